@@ -1,0 +1,18 @@
+"""Helpers on text columns."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_among(column: str, values: Collection[str]) -> Column:
+    """``column IN (values)`` for long lists, which ``isin`` would hand to the JVM value by value.
+
+    The values are written in hexadecimal, so that none of their characters needs quoting.
+    """
+    if not values:
+        return F.lit(False)
+    return F.expr(f"{column} IN ({', '.join(f"string(X'{value.encode().hex()}')" for value in sorted(values))})")
