@@ -1,0 +1,316 @@
+"""The command line: one subcommand per job, all working on the tables and topics of a workspace."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import logging
+import re
+from argparse import Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from minutebook import schemas
+from minutebook.functions.calendar import GRANULARITIES
+from minutebook.functions.instants import as_utc
+from minutebook.operators import event_upkeep, lookup, quarantine, series_upkeep
+from minutebook.operators.ingest import IngestOutputs
+from minutebook.operators.publish import publish, republish_events
+from minutebook.operators.requests import AGGREGATE_FUNCTIONS, SETTLED_AGE
+from minutebook.operators.rollup import backfill
+from minutebook.operators.series import local_days
+from minutebook.operators.specs import Rule, parse_spec
+from minutebook.operators.stages import load_backlog
+from minutebook.session import build_session
+from minutebook.sources.json_lines import write_json_lines
+from minutebook.sources.loads import Load
+from minutebook.sources.table import Table
+from minutebook.sources.topic import SubscriberFolders
+from minutebook.sources.workspace import Workspace
+from minutebook.streaming import monitors
+from minutebook.streaming.ingest import LOAD_INTERVAL, run_ingest
+from minutebook.streaming.rollup import ROLLUP_INTERVAL, run_rollup
+from minutebook.streaming.runner import Run
+from minutebook.streaming.serve import SERVING_INTERVAL, ServingOutputs, run_serving, serve
+from minutebook.streaming.subscriptions import run_fan_out
+from minutebook.streaming.system import LiveSystem
+
+Job = Callable[[Workspace, Namespace], DataFrame | None]
+
+
+def moment(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it has an offset."""
+    return as_utc(datetime.fromisoformat(text))
+
+
+def duration(text: str) -> timedelta:
+    """A length of time such as ``90s``, ``10m``, ``168h`` or ``60d``."""
+    match = re.fullmatch(r"(\d+)([smhd])", text)
+    if match is None:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number followed by s, m, h or d")
+    return timedelta(seconds=int(match[1]) * {"s": 1, "m": 60, "h": 3600, "d": 86400}[match[2]])
+
+
+def spec(text: str) -> list[Rule]:
+    """A rollup spec; a malformed one stops the command before Spark starts."""
+    try:
+        return parse_spec(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _place(place: str, what: str) -> dict:
+    return {"dest": place, "metavar": "ADDRESS", "help": f"{what} (default: WORKSPACE/{place})"}
+
+
+OPTIONS = {
+    "--source": _place("topics/raw_messages", "the raw messages: a folder or kafka://host:port/topic"),
+    "--topic": _place("topics/events", "the republished events: a folder or kafka://host:port/topic"),
+    "--requests": _place("topics/interval_requests", "the folder of series requests"),
+    "--events-table": _place("tables/events", "the event table"),
+    "--invalid-table": _place("tables/invalid_messages", "the table of invalid messages"),
+    "--store": _place("tables/intervals_minutes", "the interval table"),
+    "--input": {"required": True, "help": "the file or folder to read"},
+    "--spec": {"type": spec, "default": [], "help": "rollup rules type:function:attribute,... (default: counts only)"},
+    "--every": {"type": duration, "help": "time between batches, such as 90s (default: the job's usual interval)"},
+    "--drain": {"action": "store_true", "help": "handle what is there, then stop"},
+    "--memory": {"type": duration, "help": "how long ids are remembered to drop repeats (default: for good)"},
+    "--shards": {"type": int, "help": "write tasks per load (default: by the size of the load)"},
+    "--settled-age": {"type": duration, "default": SETTLED_AGE, "help": "age from which answers are stored (default: 168h)"},
+    "--no-answer-store": {"action": "store_true", "help": "compute every answer"},
+    "--no-counts": {"action": "store_true", "help": "only the rules' series, for rules that are added later"},
+    "--start": {"type": moment, "required": True, "help": "start of the time range"},
+    "--end": {"type": moment, "required": True, "help": "end of the time range"},
+    "--now": {"type": moment, "help": "the clock (default: the present)"},
+    "--name": {"required": True, "help": "the name of the series"},
+    "--prefix": {"default": "", "help": "the literal start of the series names"},
+    "--zone": {"default": "UTC", "help": "an IANA time zone (default: UTC)"},
+    "--granularity": {"choices": GRANULARITIES, "default": "MINUTE"},
+    "--function": {"choices": AGGREGATE_FUNCTIONS, "default": "NONE", "help": "NONE is the series' own function"},
+    "--exclude-end": {"action": "store_true", "help": "leave out rows at exactly the end of the range"},
+    "--event-lifetime": {"type": duration, "help": "default: 730d"},
+    "--invalid-lifetime": {"type": duration, "help": "default: 60d"},
+    "--to": {"required": True, "help": "the folder to write"},
+    "plan": {"help": "a function of minutebook.plans, such as series.series_catalog"},
+}
+_STREAM = ("--every", "--drain")
+_RANGE = ("--start", "--end")
+_INGEST_OUTPUTS = ("--topic", "--events-table", "--invalid-table", "--shards")
+
+_COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Job], Job]:
+    """Offer a job as a subcommand with the named ``OPTIONS``. Its docstring is its help."""
+
+    def register(job: Job) -> Job:
+        _COMMANDS[name] = job, options
+        return job
+
+    return register
+
+
+@command("publish", "--input", "--source", "--now")
+def _publish(space: Workspace, args: Namespace) -> None:
+    """Stamp, encode and send a Parquet table of event drafts."""
+    drafts = space.spark.read.schema(schemas.EVENT_DRAFT).parquet(args.input)
+    space.topic("raw_messages").send(publish(drafts, F.col("publisher"), clock=args.now))
+
+
+@command("ingest", "--source", *_INGEST_OUTPUTS, "--memory", *_STREAM)
+def _ingest(space: Workspace, args: Namespace) -> None:
+    """Stream raw messages into the event table, the quarantine and the topic."""
+    messages, run = space.topic("raw_messages").read_stream(), _run(space, args, LOAD_INTERVAL)
+    run_ingest(messages, IngestOutputs.of(space), run, args.memory).awaitTermination()
+
+
+@command("rollup", "--topic", "--store", "--spec", "--memory", *_STREAM)
+def _rollup(space: Workspace, args: Namespace) -> None:
+    """Stream republished events into per-minute series."""
+    messages, run = space.topic("events").read_stream(), _run(space, args, ROLLUP_INTERVAL)
+    run_rollup(messages, args.spec, space.table("intervals_minutes"), run, memory=args.memory).awaitTermination()
+
+
+@command("serve", "--requests", "--store", "--settled-age", "--no-answer-store", *_STREAM)
+def _serve(space: Workspace, args: Namespace) -> None:
+    """Answer a stream of series requests into the table of responses."""
+    requests = space.topic("interval_requests", schemas.INTERVAL_REQUEST).read_stream()
+    outputs, run = ServingOutputs.of(space, not args.no_answer_store), _run(space, args, SERVING_INTERVAL)
+    run_serving(requests, space.table("intervals_minutes"), outputs, run, args.settled_age).awaitTermination()
+
+
+@command("live", "--source", "--requests", *_INGEST_OUTPUTS, "--store", "--spec", "--every")
+def _live(space: Workspace, args: Namespace) -> None:
+    """Run ingest, rollup and serving side by side until stopped."""
+    with LiveSystem(space, args.spec, args.every) as system:
+        system.wait()
+
+
+@command("fan-out", "--topic", "--input", "--to", "--memory", *_STREAM)
+def _fan_out(space: Workspace, args: Namespace) -> None:
+    """Stream the topic into one folder for each row of a Parquet table of subscriptions."""
+    subscriptions = space.spark.read.schema(schemas.SUBSCRIPTION).parquet(args.input)
+    folders, run = SubscriberFolders(space.spark, args.to), _run(space, args, SERVING_INTERVAL)
+    run_fan_out(space.topic("events").read_stream(), subscriptions, folders, run, args.memory).awaitTermination()
+
+
+@command("watch-invalid", "--source", "--memory", *_STREAM)
+def _watch_invalid(space: Workspace, args: Namespace) -> None:
+    """Keep a table of the sliding hours in which too many messages are invalid."""
+    windows = space.table("invalid_windows", monitors.INVALID_WINDOWS)
+    alerts = space.table("invalid_alerts", monitors.INVALID_ALERTS)
+    messages, run = space.topic("raw_messages").read_stream(), _run(space, args, LOAD_INTERVAL)
+    monitors.run_invalid_rate(messages, windows, alerts, run, args.memory).awaitTermination()
+
+
+@command("hourly-view", "--store", *_STREAM)
+def _hourly_view(space: Workspace, args: Namespace) -> None:
+    """Keep a table of all series by hour current with the interval table."""
+    rows, view = space.table("intervals_minutes").read_appends(), space.table("hourly_values", series_upkeep.MERGED_VALUES)
+    monitors.run_hourly_view(rows, view, _run(space, args, ROLLUP_INTERVAL)).awaitTermination()
+
+
+@command("daily-series", "--input", "--events-table", "--invalid-table", "--store", "--spec", "--zone")
+def _daily_series(space: Workspace, args: Namespace) -> DataFrame:
+    """Ingest and roll up a Parquet backlog of messages, then give all series by local day."""
+    messages = space.spark.read.schema(schemas.MESSAGE).parquet(args.input)
+    return local_days(load_backlog(messages, args.spec, space, Load(args.input)).full_scan(), args.zone)
+
+
+@command("query", "--store", "--name", *_RANGE, "--zone", "--granularity", "--function", "--exclude-end", "--now")
+def _query(space: Workspace, args: Namespace) -> DataFrame:
+    """Give the values of one series."""
+    shape = (args.zone, args.granularity, args.function, not args.exclude_end)
+    request = lookup.Request(args.name, args.start, args.end, *shape)
+    return lookup.series_values(space.table("intervals_minutes"), request, args.now)
+
+
+@command("answer", "--input", "--store", "--settled-age", "--no-answer-store")
+def _answer(space: Workspace, args: Namespace) -> DataFrame:
+    """Answer a Parquet table of series requests, setting malformed ones aside."""
+    requests = space.spark.read.schema(schemas.INTERVAL_REQUEST).parquet(args.input)
+    outputs, load = ServingOutputs.of(space, not args.no_answer_store), Load.fresh()
+    serve(requests, space.table("intervals_minutes"), outputs, load, args.settled_age)
+    return outputs.responses.read_loads([load]).drop("day")
+
+
+@command("list", "--store", "--prefix", "--now")
+def _list(space: Workspace, args: Namespace) -> DataFrame:
+    """List series by the start of their names."""
+    return lookup.series_with_prefix(space.table("intervals_minutes"), args.prefix, args.now)
+
+
+@command("backfill", "--events-table", *_RANGE, "--store", "--spec", "--no-counts")
+def _backfill(space: Workspace, args: Namespace) -> None:
+    """Roll up the stored events of a time range. Repeating the same command adds nothing."""
+    name = f"{args.start.isoformat()}/{args.end.isoformat()}"
+    backfill(_stored_events(space, args), args.spec, space.table("intervals_minutes"), name, not args.no_counts)
+
+
+@command("rebuild-counts", "--events-table", *_RANGE, "--store")
+def _rebuild_counts(space: Workspace, args: Namespace) -> None:
+    """Replace the counts of a time range by counts of the stored events."""
+    series_upkeep.rebuild_counts(space.table("intervals_minutes"), space.table("events").full_scan(), args.start, args.end)
+
+
+@command("merge", "--input", "--events-table", "--invalid-table")
+def _merge(space: Workspace, args: Namespace) -> None:
+    """Ingest a Parquet backlog of messages, storing only events whose id is new."""
+    messages = space.spark.read.schema(schemas.MESSAGE).parquet(args.input)
+    event_upkeep.merge_backlog(messages, space.table("events"), space.table("invalid_messages"), Load(args.input))
+
+
+@command("replay", "--invalid-table", *_RANGE, "--source")
+def _replay(space: Workspace, args: Namespace) -> DataFrame:
+    """Mend and resend quarantined messages whose id attribute was missing or wrong."""
+    invalid = space.table("invalid_messages")
+    return quarantine.replay(invalid.read(args.start, args.end), space.topic("raw_messages"), invalid)
+
+
+@command("republish", "--events-table", *_RANGE, "--topic")
+def _republish(space: Workspace, args: Namespace) -> None:
+    """Send the stored events of a time range to a topic."""
+    space.topic("events").send(republish_events(_stored_events(space, args)))
+
+
+@command("export", "--events-table", *_RANGE, "--to")
+def _export(space: Workspace, args: Namespace) -> None:
+    """Write the stored events of a time range as JSON lines."""
+    write_json_lines(_stored_events(space, args), args.to)
+
+
+@command("compact", "--events-table", "--store", "--settled-age", "--now")
+def _compact(space: Workspace, args: Namespace) -> None:
+    """Compact the event table and the settled days of the interval table; print the folders no longer used."""
+    with _printing_retired_folders(space.table("events")) as events:
+        event_upkeep.compact_events(events)
+    with _printing_retired_folders(space.table("intervals_minutes")) as intervals:
+        series_upkeep.compact_in_place(intervals, (args.now or datetime.now(UTC)) - args.settled_age)
+
+
+@command("expire", "--events-table", "--invalid-table", "--event-lifetime", "--invalid-lifetime", "--now")
+def _expire(space: Workspace, args: Namespace) -> None:
+    """Remove old days from the event table and the quarantine; print the folders no longer used."""
+    for name, lifetime in (("events", args.event_lifetime), ("invalid_messages", args.invalid_lifetime)):
+        with _printing_retired_folders(space.table(name)) as table:
+            table.expire(args.now or datetime.now(UTC), lifetime)
+
+
+@command("report", "plan", "--input")
+def _report(space: Workspace, args: Namespace) -> DataFrame:
+    """Run one of the ready-made plans over a dataset folder."""
+    module, _, function = args.plan.partition(".")
+    return getattr(importlib.import_module(f"minutebook.plans.{module}"), function)(space.spark, args.input)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="minutebook", description=__doc__)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (job, options) in _COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subcommand.set_defaults(job=job, shards=None)
+        subcommand.add_argument("--workspace", required=job is not _report, help="the folder of the deployment")
+        if job.__annotations__["return"] == "DataFrame":
+            subcommand.add_argument("--output", help="a new folder for the result as Parquet (default: print JSON lines)")
+        for option in options:
+            subcommand.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("minutebook").setLevel(logging.INFO)
+    elsewhere = {place: address for place, address in vars(args).items() if "/" in place and address}
+    spark = build_session(f"minutebook {args.command}")
+    result = args.job(Workspace(spark, args.workspace, args.shards, elsewhere), args)
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        for (line,) in result.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
+            print(line)
+
+
+def _run(space: Workspace, args: Namespace, usual_interval: timedelta) -> Run:
+    every = usual_interval if args.every is None else args.every
+    return Run(space.checkpoint(args.command), None if args.drain else every)
+
+
+def _stored_events(space: Workspace, args: Namespace) -> DataFrame:
+    return space.table("events").read(args.start, args.end)
+
+
+@contextmanager
+def _printing_retired_folders(table: Table) -> Iterator[Table]:
+    before = table.snapshot()
+    yield table
+    for path in table.retired_since(before):
+        print(path)

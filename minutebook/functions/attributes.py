@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from minutebook.functions import instants
-from minutebook.schemas import ATTRIBUTE
+from minutebook.schemas import ATTRIBUTE, STORED_ATTRIBUTE
 
 PLAIN_KINDS = ("bool", "int", "float", "string", "bytes")
 KINDS = (*PLAIN_KINDS, "timestamp", "duration")
@@ -25,15 +26,16 @@ def typed_attribute(key: str, kind: str, value: Column) -> Column:
     A timestamp comes from a timestamp column, a duration from microseconds, and bytes from a
     binary column or the UTF-8 form of text.
     """
-    if kind not in KINDS:
-        raise ValueError(f"unknown attribute kind: {kind}")
     if kind == "timestamp":
         value = instants.timestamp_to_parts(value)
     elif kind == "duration":
         value = instants.micros_to_parts(value.cast("long"))
-    filled = {"key": F.lit(key), slot(kind): value}
-    fields = (filled.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in ATTRIBUTE)
-    return F.when(value.isNotNull(), F.struct(*fields))
+    return _with_one_slot(ATTRIBUTE, key, kind, value)
+
+
+def stored_attribute(key: str, kind: str, value: Column) -> Column:
+    """Like :func:`typed_attribute`, in the form that tables hold."""
+    return _with_one_slot(STORED_ATTRIBUTE, key, kind, value)
 
 
 def attributes_from_columns(kinds: Mapping[str, str]) -> Column:
@@ -80,6 +82,14 @@ def flat_columns(attribute: Column) -> list[Column]:
     ]
 
 
+def _with_one_slot(shape: StructType, key: str, kind: str, value: Column) -> Column:
+    if kind not in KINDS:
+        raise ValueError(f"unknown attribute kind: {kind}")
+    filled = {"key": F.lit(key), slot(kind): value}
+    fields = F.struct(*(filled.get(name, F.lit(None)) for name in shape.names)).cast(shape)
+    return F.when(value.isNotNull(), fields)
+
+
 def _plain_slots(attribute: Column) -> list[Column]:
     return [attribute[slot(kind)].alias(slot(kind)) for kind in PLAIN_KINDS]
 

@@ -24,6 +24,11 @@ def by_own_function(total: Column | str, lowest: Column | str, highest: Column |
     return F.when(name.endswith(".min"), lowest).when(name.endswith(".max"), highest).otherwise(total)
 
 
+def function_of(name: str) -> str:
+    """``SUM``, ``MIN`` or ``MAX``: the function of a series whose name is known in advance."""
+    return {".min": "MIN", ".max": "MAX"}.get(name[-4:], "SUM")
+
+
 def own_function() -> Column:
     """``SUM``, ``MIN`` or ``MAX``: the function of the series in the ``name`` column."""
     return by_own_function("SUM", "MIN", "MAX")

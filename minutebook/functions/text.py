@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 
 def is_among(column: str, values: Collection[str]) -> Column:
-    """``column IN (values)`` for long lists, which ``isin`` would hand to the JVM value by value.
+    """``column IN (values)`` for long lists, which ``isin`` would hand to the JVM value by value."""
+    return F.expr(f"{column} IN ({', '.join(map(_literal, sorted(values)))})") if values else F.lit(False)
 
-    The values are written in hexadecimal, so that none of their characters needs quoting.
-    """
-    if not values:
-        return F.lit(False)
-    return F.expr(f"{column} IN ({', '.join(f"string(X'{value.encode().hex()}')" for value in sorted(values))})")
+
+def _literal(text: str) -> str:
+    """Text that would need quoting is written in hexadecimal, which no parser setting reinterprets."""
+    return f"'{text}'" if re.fullmatch(r"[\w ./:+-]*", text, re.ASCII) else f"string(X'{text.encode().hex()}')"

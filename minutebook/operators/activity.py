@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from minutebook.functions.attributes import to_stored, typed_attribute
+from minutebook.functions.attributes import stored_attribute
 from minutebook.functions.rules import is_blank
+from minutebook.schemas import BOOLEAN, LONG, optional, record
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def activity_events(activity: DataFrame, integer_properties: Sequence[str]) -> DataFrame:
@@ -23,22 +24,21 @@ def activity_events(activity: DataFrame, integer_properties: Sequence[str]) -> D
     time = F.col("ts")
     if isinstance(activity.schema["ts"].dataType, TimestampNTZType):
         time = F.timestamp_micros(F.expr("CAST(CAST(ts - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6)) * 1000000 AS LONG)"))
+    # The properties are parsed inside an envelope, because from_json ignores whatever follows the first value.
+    members = record(*(optional(name, LONG) for name in integer_properties))
+    envelope = record(optional("body", members), optional("complete", BOOLEAN))
+    parsed = F.from_json(F.concat(F.lit('{"body":'), "props", F.lit(',"complete":true}')), envelope, _STRICT_JSON)
+    properties = F.when(F.col("parsed.complete"), F.col("parsed.body"))
     attributes = F.array(
-        typed_attribute("value", "float", F.col("value")),
-        *(typed_attribute(name, "int", _integer_member(F.col("props"), name)) for name in integer_properties),
+        stored_attribute("value", "float", F.col("value")),
+        *(stored_attribute(name, "int", properties[name]) for name in integer_properties),
     )
-    return activity.where(F.col("ts").isNotNull() & ~is_blank(F.col("event_type"))).select(
+    usable = activity.where(F.col("ts").isNotNull() & ~is_blank(F.col("event_type")))
+    return usable.withColumn("parsed", parsed).select(
         F.col("event_id").cast("string").alias("id"),
         F.col("event_type").alias("type"),
         F.lit("activity").alias("source"),
         F.col("user_id").cast("string").alias("customer"),
         time.alias("event_ts"),
-        F.explode(F.array(to_stored(F.array_compact(attributes)))).alias("attributes"),
+        F.array_compact(attributes).alias("attributes"),
     )
-
-
-def _integer_member(text: Column, name: str) -> Column:
-    """Parsed inside an envelope, because ``from_json`` ignores whatever follows the first value."""
-    schema = f"body struct<`{name}`: long>, complete boolean, corrupt string"
-    parsed = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')), schema, _STRICT_JSON)
-    return F.when(parsed["complete"] & parsed["corrupt"].isNull(), parsed["body"][name])

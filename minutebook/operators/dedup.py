@@ -32,14 +32,14 @@ def first_messages(messages: DataFrame) -> DataFrame:
 
 
 def first_arrivals(events: DataFrame, attributes_of: Iterable[str] | None = None) -> DataFrame:
-    """The earliest-arrived row of each event id.
+    """The earliest-arrived row of each event id, or in a table without ``arrived_at`` the earliest by event time.
 
     Attributes are most of an event's size. If only those of some types are needed, name the types in
     ``attributes_of``: the others become null before the shuffle.
     """
     if attributes_of is not None:
         events = events.withColumn("attributes", F.when(is_among("type", set(attributes_of)), F.col("attributes")))
-    return keep_first(events, "id", "arrived_at")
+    return keep_first(events, "id", "arrived_at" if "arrived_at" in events.columns else "event_ts")
 
 
 def classify_repeats(messages: DataFrame) -> DataFrame:

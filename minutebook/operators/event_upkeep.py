@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.instants import utc_date
-from minutebook.operators.dedup import first_messages, keep_first
+from minutebook.operators.dedup import first_arrivals, first_messages
 from minutebook.operators.ingest import judge, quarantined, valid_events
 from minutebook.session import concurrently, materialize, persisted
 from minutebook.sources.loads import Load
@@ -41,9 +41,8 @@ def merge_backlog(messages: DataFrame, events: Table, invalid: Table, load: Load
 def compact_events(events: Table, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
     """Rewrite fragmented days into few clustered files, keep each id once, and return the days rewritten.
 
-    Of an id's rows the earliest-arrived stays, or in a table without ``arrived_at`` the earliest
-    by event time. A first pass over the ids alone finds the days that hold repeats, so days that
-    are in one piece and have none aren't read in full. No day ends up with more files than it had.
+    A first pass over the ids alone finds the days that hold repeats, so days that are in one piece
+    and have none aren't read in full. No day ends up with more files than it had.
     """
     snapshot = events.snapshot()
     stored = snapshot.read_days(snapshot.days)
@@ -53,9 +52,8 @@ def compact_events(events: Table, rows_per_file: int = ROWS_PER_FILE) -> list[da
 
     days = {day for (day,) in repeats} | {day for day, folders in snapshot.folders.items() if len(folders) > 1}
     files = {day: min(files, math.ceil(rows / rows_per_file)) for day, rows, files in sizes if day in days}
-    order = F.col("arrived_at").asc_nulls_first() if "arrived_at" in stored.columns else F.col("event_ts")
     if days:
-        events.rewrite(days, lambda rows: keep_first(rows, "id", order), files=files)
+        events.rewrite(days, first_arrivals, files=files)
     return sorted(days)
 
 

@@ -5,13 +5,13 @@ minutes then aggregate by the request's function. Each request also has its own
 
 Joining requests to rows by name would pair every request for a popular series with every row of
 it. Instead each request is cut into one *probe* per UTC day, and each series into *pieces* of three
-widths: single rows, quarter hours and days. A probe joins the widest pieces that give its exact
-answer, so a busy series spreads over as many tasks as it has days, and the days inside a range cost
-one piece each, or 96 if an interval ends within them, however many rows they hold.
+widths: minutes, quarter hours and days. A probe joins the widest pieces that give its exact answer.
+So a busy series spreads over as many tasks as it has days, and a day inside a range costs one
+piece, or 96 if an interval ends within it, however many rows it holds.
 
-A minute that was *revised*, by a row written after its day had ended and after the earliest read,
-looks different to different requests. It stays out of the wider pieces and is offered row by row at
-every width.
+A minute has one piece per *version*, valid from one write to the next. If it was *revised*, by a row
+written after its day had ended and after the earliest read, then requests see different versions.
+Such a minute stays out of the summaries, and its versions are offered beside them.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import interval_start, zoned_text
-from minutebook.functions.instants import DAY, EPOCH, MINUTE, QUARTER_HOUR, micros, utc_date
+from minutebook.functions.instants import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, micros, utc_date
 from minutebook.functions.series import by_own_function, merged
 from minutebook.functions.text import is_among
+from minutebook.session import spread
 
-# Widths of pieces. All times in this module are microseconds since 1970.
-_ROW, _MINUTE, _QUARTER, _DAY = 0, micros(MINUTE), micros(QUARTER_HOUR), micros(DAY)
+# All times in this module are microseconds since 1970.
+_MINUTE, _QUARTER, _HOUR, _DAY = map(micros, (MINUTE, QUARTER_HOUR, HOUR, DAY))
 # Since then, all zones have kept their offsets and their clock changes on UTC quarter hours.
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
 
@@ -72,8 +73,10 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
 
     # Spark would estimate the probes by the size of the requests and might broadcast them.
     pairs = _probes(ranges, scope).hint("merge").join(_pieces(rows, scope.earliest_read), ["name", "midnight", "width"])
-    seen = pairs.where(F.col("time").between(F.col("first"), F.col("last")) & (F.col("written") <= F.col("read")))
-    return _fold(seen)
+    is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
+    is_inside = F.expr("first <= begin AND end <= last")
+    is_needed = F.when(F.isnull("row_time"), is_inside).otherwise(~is_inside & F.expr("row_time BETWEEN first AND last"))
+    return _fold(pairs.where(is_current & is_needed))
 
 
 def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -118,47 +121,73 @@ def _within(rows: DataFrame, scope: _Scope) -> DataFrame:
 
 
 def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:
-    """One row per request and UTC day of its range, with the ``width`` of the pieces that it needs."""
+    """One row per request and UTC day of its range, with the ``width`` of the pieces that it needs.
+
+    ``opening`` and ``closing`` are the starts of the intervals that hold the day's first and last instant.
+    """
     first, last = F.greatest("first", F.lit(scope.first)), F.least("last", F.lit(scope.last))
     midnights = F.sequence(_floor(first, _DAY), _floor(last, _DAY), F.lit(_DAY))
-    days = ranges.where(first <= last).withColumn("midnight", F.explode(midnights))
-
     begin, end = F.col("midnight"), F.col("midnight") + (_DAY - 1)
     wholly_seen = (F.col("first") <= begin) & (end <= F.col("last")) & (end <= F.col("read"))
-    needs_rows = ~wholly_seen | (F.col("granularity") == "MINUTE") | (begin < micros(QUARTERS_ALIGN_SINCE - EPOCH))
-    width = F.when(needs_rows, _ROW).when(_interval_of(begin) == _interval_of(end), _DAY).otherwise(_QUARTER)
-    return days.withColumn("width", width)
+    needs_minutes = ~wholly_seen | (F.col("granularity") == "MINUTE") | _is_historic(begin)
+    width = F.when(needs_minutes, _MINUTE).when(F.col("opening") == F.col("closing"), _DAY).otherwise(_QUARTER)
+    return (
+        spread(ranges.where(first <= last), "request_id")
+        .withColumn("midnight", F.explode(midnights))
+        .withColumns({"opening": _interval_of(begin), "closing": _interval_of(end)})
+        .withColumn("width", width)
+    )
 
 
-def _pieces(rows: DataFrame, earliest_read: int) -> DataFrame:
-    """Statistics of the series at each width. A piece with an ``open_minute`` is only part of that minute."""
+def _versions(rows: DataFrame, earliest_read: int) -> DataFrame:
+    """Each row with the ``minute_value`` that holds from its writing until it is ``superseded``.
+
+    ``begin`` and ``end`` span the times of its minute's rows, which differ only in hand-loaded series.
+    """
     # Rows that every request sees merge here, in the map tasks, however many a minute has.
     time, written = F.unix_micros("interval_ts"), F.greatest(F.unix_micros("insert_ts"), F.lit(earliest_read))
     distinct = rows.groupBy("name", time.alias("time"), written.alias("written")).agg(merged().alias("value"))
     placed = distinct.withColumns({"midnight": _floor(F.col("time"), _DAY), "minute": _floor(F.col("time"), _MINUTE)})
-    last_written = F.max("written").over(Window.partitionBy("name", "midnight", "minute"))
-    revised = last_written > F.greatest(F.col("midnight") + (_DAY - 1), F.lit(earliest_read))
-    marked = placed.repartition("name", "midnight").withColumn("revised", revised)
-
-    widths = F.when(F.col("revised"), F.lit([_ROW, _QUARTER, _DAY])).otherwise(F.lit([_ROW]))
-    single = marked.select(
-        "name", "midnight", F.explode(widths).alias("width"), "time", "written", F.col("minute").alias("open_minute"),
-        *_one_minute(F.col("value")),
-    )
-    minutes = marked.where(~F.col("revised")).groupBy("name", "midnight", "minute").agg(merged().alias("value"))
-    summaries = (
-        minutes.select("*", F.explode(F.lit([_QUARTER, _DAY])).alias("width"), *_one_minute(F.col("value")))
-        .groupBy("name", "midnight", "width", _floor(F.col("minute"), F.col("width")).alias("time"))
-        .agg(F.lit(earliest_read).alias("written"), *_combined())
+
+    by_writing = Window.partitionBy("name", "midnight", "minute").orderBy("written")
+    so_far = by_writing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = by_writing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return placed.repartition("name", "midnight").withColumns(
+        {
+            "minute_value": by_own_function(*(function("value").over(so_far) for function in (F.sum, F.min, F.max))),
+            "superseded": F.lead("written").over(by_writing),
+            "begin": F.min("time").over(in_all),
+            "end": F.max("time").over(in_all),
+            "revised": F.max("written").over(in_all) > F.greatest(F.col("midnight") + (_DAY - 1), F.lit(earliest_read)),
+        }
     )
-    return single.unionByName(summaries, allowMissingColumns=True)
+
+
+def _pieces(rows: DataFrame, earliest_read: int) -> DataFrame:
+    """Statistics of the series at each width. A piece with a ``row_time`` is for a range that cuts its minute."""
+
+    def piece(width: int, **changed: Column | int | None) -> Column:
+        usual = {name: F.col(name) for name in ("begin", "end", "written", "superseded")}
+        fields = {"width": width, **usual, "row_time": None, "value": F.col("minute_value"), **changed}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def wider(width: int) -> Column:
+        start = _floor(F.col("time"), width)
+        share_of_summary = piece(width, begin=start, end=start, written=earliest_read)
+        return F.when(F.col("revised"), piece(width)).when(F.isnull("superseded"), share_of_summary)
+
+    single_row = piece(_MINUTE, superseded=None, row_time=F.col("time"), value=F.col("value"))
+    offers = F.array(piece(_MINUTE), wider(_QUARTER), wider(_DAY), F.when(F.col("begin") < F.col("end"), single_row))
+    offered = _versions(rows, earliest_read).select("name", "midnight", F.inline(offers)).where(F.isnotnull("width"))
+    keys = offered.drop("value").columns
+    return offered.select(*keys, *_one_minute(F.col("value"))).groupBy(keys).agg(*_combined())
 
 
 def _fold(seen: DataFrame) -> DataFrame:
-    """Merge the open minutes that each request sees, then aggregate all its pieces per interval."""
+    """Merge the single rows that each request sees into their minutes, then aggregate all its pieces per interval."""
     keys = ["request_id", "name", "query_function", "interval_start"]
-    located = seen.withColumn("interval_start", F.unix_seconds(_interval_of(F.col("time"))))
-    partial = located.groupBy(*keys, "open_minute").agg(*_combined())
+    open_minute = F.when(F.isnotnull("row_time"), F.col("begin")).alias("open_minute")
+    partial = seen.withColumn("interval_start", _interval_of_piece()).groupBy(*keys, open_minute).agg(*_combined())
     minute_value = by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))
     statistics = F.when(F.col("open_minute").isNull(), F.struct("minutes", "total", "lowest", "highest"))
     closed = partial.withColumn("closed", statistics.otherwise(F.struct(*_one_minute(minute_value))))
@@ -171,7 +200,20 @@ def _fold(seen: DataFrame) -> DataFrame:
         .when(function == "MAX", F.col("highest"))
         .when(function == "AVG", F.col("total") / F.col("minutes"))
     )
-    return whole.select("request_id", "interval_start", "minutes", value.alias("value"))
+    epoch_seconds = F.unix_seconds(F.timestamp_micros("interval_start"))
+    return whole.select("request_id", epoch_seconds.alias("interval_start"), "minutes", value.alias("value"))
+
+
+def _interval_of_piece() -> Column:
+    """Where a piece's interval starts. Zone rules are slow to apply, so on regular days it follows from the probe."""
+    time, opening, closing, granularity = map(F.col, ("begin", "opening", "closing", "granularity"))
+    step = F.when(granularity == "MINUTE", _MINUTE).when(granularity == "HOUR", _HOUR)
+    return (
+        F.when(_is_historic(time) | ((closing - opening) % step != 0), _interval_of(time))
+        .when(step.isNotNull(), opening + _floor(time - opening, step))
+        .when(time < closing, opening)
+        .otherwise(closing)
+    )
 
 
 def _one_minute(value: Column) -> list[Column]:
@@ -184,7 +226,11 @@ def _combined() -> list[Column]:
 
 
 def _interval_of(time: Column) -> Column:
-    return interval_start(F.timestamp_micros(time), F.col("time_zone"), F.col("granularity"))
+    return F.unix_micros(interval_start(F.timestamp_micros(time), F.col("time_zone"), F.col("granularity")))
+
+
+def _is_historic(time: Column) -> Column:
+    return time < micros(QUARTERS_ALIGN_SINCE - EPOCH)
 
 
 def _floor(time: Column, width: Column | int) -> Column:

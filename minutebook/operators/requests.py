@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import GRANULARITIES, zone_names
-from minutebook.functions.instants import MILLISECOND, SECOND, as_utc, floored, instant, shifted
+from minutebook.functions.instants import MILLISECOND, SECOND, floored, instant, shifted
 from minutebook.functions.series import own_function
 from minutebook.functions.text import is_among
 from minutebook.schemas import INTERVAL_REQUEST, STRING, record, required
@@ -36,43 +35,6 @@ REJECTED_REQUESTS = Layout(
 )
 
 
-@dataclass(frozen=True)
-class Request:
-    """One series request. Making a malformed one raises ``ValueError`` with the reason."""
-
-    name: str
-    start: datetime
-    end: datetime
-    time_zone: str = "UTC"
-    granularity: str = "MINUTE"
-    aggregate_function: str = "NONE"
-    no_cache: bool = False
-
-    def __post_init__(self) -> None:
-        if self.start is None or self.end is None:
-            raise ValueError(MISSING_BOUND)
-        if as_utc(self.start) >= as_utc(self.end):
-            raise ValueError(EMPTY_RANGE)
-        if self.time_zone not in zone_names():
-            raise ValueError(UNKNOWN_ZONE)
-        if self.granularity not in GRANULARITIES:
-            raise ValueError(UNKNOWN_GRANULARITY)
-        if self.aggregate_function not in AGGREGATE_FUNCTIONS:
-            raise ValueError(UNKNOWN_FUNCTION)
-
-    def as_table(self, spark: SparkSession, now: datetime | None = None) -> DataFrame:
-        """A request table that holds only this request, made at ``now``."""
-        values = {
-            **vars(self),
-            "request_id": 0,
-            "requested_at": instant(now or datetime.now(UTC)),
-            "start_ts": instant(self.start),
-            "end_ts": instant(self.end),
-        }
-        columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in INTERVAL_REQUEST)
-        return spark.range(1, numPartitions=1).select(*columns)
-
-
 def check(requests: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Add ``error``, ``series_function``, ``query_function``, ``settled`` and ``read_ts`` to requests.
 

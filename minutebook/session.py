@@ -83,6 +83,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` over all cores before a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would give few rows to few tasks, however much work they cause.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+    return rows.repartition(tasks, *keys)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

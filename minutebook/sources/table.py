@@ -190,11 +190,10 @@ class Table:
             self._commit({}, expired)
         return sorted(expired)
 
-    def retired_paths(self, since_version: int = 1) -> list[str]:
-        """Folders that were part of the table and no longer are. Their storage may be reclaimed."""
+    def retired_since(self, earlier: Snapshot) -> list[str]:
+        """The folders of an earlier version that the table no longer uses, whose storage may be reclaimed."""
         latest = self.snapshot()
-        earlier = (self._read_version(version) for version in range(since_version, latest.version))
-        return sorted({path for old in earlier for path in old.paths(old.days)} - set(latest.paths(latest.days)))
+        return sorted(set(earlier.paths(earlier.days)) - set(latest.paths(latest.days)))
 
     def _write(
         self, rows: DataFrame, schema: StructType, folder: str, files: Mapping[date, int] | None = None

@@ -77,12 +77,14 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, schema: StructType = MESSAGE) -> Topic:
     """The topic at ``kafka://host:port/name``, or at a folder path."""
     parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
-    return FolderTopic(spark, address)
+    if parts.scheme != "kafka":
+        return FolderTopic(spark, address, schema)
+    if schema != MESSAGE:
+        raise ValueError(f"{address} can only carry messages")
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

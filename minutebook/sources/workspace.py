@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,28 +11,38 @@ from minutebook.schemas import MESSAGE
 from minutebook.session import scratch_folder
 from minutebook.sources.catalog import Layout, layout_named
 from minutebook.sources.table import Table
-from minutebook.sources.topic import FolderTopic
+from minutebook.sources.topic import Topic, open_topic
 
 
 class Workspace:
-    """Named places under ``root``, by default a new scratch folder that lasts as long as the application."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None, shards: int | None = None) -> None:
+    """Named places under ``root``, by default a new scratch folder that lasts as long as the application.
+
+    ``elsewhere`` moves single places, such as ``tables/events`` or ``topics/raw_messages``, to other addresses.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        shards: int | None = None,
+        elsewhere: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark)
         self.shards = shards
+        self._elsewhere = elsewhere or {}
 
-    def path(self, name: str) -> str:
-        """The path of ``name`` in this workspace."""
-        return f"{self.root}/{name}"
+    def path(self, place: str) -> str:
+        """The address of ``place``."""
+        return self._elsewhere.get(place, f"{self.root}/{place}")
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table ``name``, laid out as the catalogue says unless ``layout`` is given."""
         return Table(self.spark, self.path(f"tables/{name}"), layout or layout_named(name), self.shards)
 
-    def topic(self, name: str, schema: StructType = MESSAGE) -> FolderTopic:
-        """The folder topic ``name``."""
-        return FolderTopic(self.spark, self.path(f"topics/{name}"), schema)
+    def topic(self, name: str, schema: StructType = MESSAGE) -> Topic:
+        """The topic ``name``."""
+        return open_topic(self.spark, self.path(f"topics/{name}"), schema)
 
     def checkpoint(self, job: str) -> str:
         """Where the streaming ``job`` keeps its progress and state."""
