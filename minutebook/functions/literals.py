@@ -1,7 +1,8 @@
-"""Helpers on text columns."""
+"""Large constants in plans. The usual functions would hand them to the JVM value by value."""
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection
 
@@ -9,8 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """Nested lists and dicts as one literal of ``data_type``."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def is_among(column: str, values: Collection[str]) -> Column:
-    """``column IN (values)`` for long lists, which ``isin`` would hand to the JVM value by value."""
+    """``column IN (values)``, which Parquet scans can use as a filter."""
     return F.expr(f"{column} IN ({', '.join(map(_literal, sorted(values)))})") if values else F.lit(False)
 
 

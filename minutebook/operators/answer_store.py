@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -13,9 +11,9 @@ from minutebook.operators.intervals import answer_requests, pack
 from minutebook.operators.requests import read_time
 from minutebook.operators.spans import time_span
 from minutebook.schemas import DOUBLE, INTERVAL_REQUEST, LONG, TIMESTAMP, record, required
-from minutebook.session import materialize
 from minutebook.sources.catalog import Layout
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 
 PACKED_ANSWER = record(required("timestamps", ArrayType(LONG)), required("interval_values", ArrayType(DOUBLE)))
@@ -48,11 +46,13 @@ def serve_with_store(rows: DataFrame, requests: DataFrame, store: Table, load: L
     Hits take the stored answer and its read time. Misses are computed and stored, empty answers
     too; bypasses are only computed.
     """
-    marked = materialize(mark_outcomes(requests, live_entries(store, requests)))
+    entries = live_entries(store, requests)
+    marked = materialize(mark_outcomes(requests, entries))
     unanswered = marked.where(F.col("outcome") != "hit")
     computed = materialize(pack(unanswered, answer_requests(rows, unanswered)))
     misses = computed.where(F.col("outcome") == "miss").select(ANSWER_STORE.schema.names)
-    store.append(misses, load)
+    # A request that is served a second time is its own miss again, but must not be stored twice.
+    store.append(misses if entries is None else misses.join(entries, ENTRY.names, "left_anti"), load)
 
     hits = marked.where(F.col("outcome") == "hit").withColumn("read_ts", read_time(F.col("stored_at")))
-    return computed.unionByName(hits.join(store.full_scan().drop("day").dropDuplicates(ENTRY.names), ENTRY.names))
+    return computed.unionByName(hits.join(store.full_scan().drop("day"), ENTRY.names))

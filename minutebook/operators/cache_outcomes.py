@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import DAY, HOUR, period_number, shifted
+from minutebook.functions.instants import DAY, HOUR, period_number, shifted, utc_date
 from minutebook.operators.requests import SETTLED_AGE, STALENESS, accepted, check, read_time
-from minutebook.session import materialize
+from minutebook.sources.scratch import materialize
 
 LIFETIME = DAY
 REQUEST_KEY = ["name", "start_ts", "end_ts", "time_zone", "granularity", "aggregate_function"]
@@ -52,6 +52,18 @@ def outcome_totals(marked: DataFrame) -> dict[str, int]:
     return {"hit": 0, "miss": 0, "bypass": 0, **dict(marked.groupBy("outcome").count().collect())}
 
 
+def daily_outcomes(marked: DataFrame) -> DataFrame:
+    """Per UTC day and granularity: the requests, how many were settled, and what the store did with them."""
+    outcome, settled = F.col("outcome"), F.count_if("settled")
+    return marked.groupBy(utc_date("requested_at").alias("day"), "granularity").agg(
+        F.count("*").alias("requests"),
+        settled.alias("settled"),
+        F.count_if(outcome == "hit").alias("hits"),
+        F.count_if(outcome == "miss").alias("misses"),
+        F.try_divide(F.count_if(outcome == "hit"), settled).alias("hit_ratio"),
+    )
+
+
 def overlooked_rows(requests: DataFrame, rows: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Per hit in a log of requests, the rows of its range that were written since its answer was stored."""
     hits = mark_outcomes(accepted(check(requests, settled_age))).where(F.col("outcome") == "hit")

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebook.functions.literals import is_among
 from minutebook.functions.messages import identity, publish_order
-from minutebook.functions.text import is_among
 
 
 def keep_first(rows: DataFrame, key: str, order: Column | str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.attributes import entry_named, kind_of, slot
 from minutebook.functions.instants import DAY, HOUR, MINUTE, micros, utc_date
 from minutebook.operators.selection import value_at_rank
-from minutebook.session import materialize
+from minutebook.sources.scratch import materialize
 
 # An event falls in the first band whose limit its delay stays under, or else in "later".
 LATENESS_BANDS = {"early": timedelta(0), "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from minutebook.functions.instants import utc_date
 from minutebook.operators.dedup import first_arrivals, first_messages
 from minutebook.operators.ingest import judge, quarantined, valid_events
-from minutebook.session import concurrently, materialize, persisted
+from minutebook.session import concurrently, persisted
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 
 ROWS_PER_FILE = 4_000_000
@@ -45,7 +46,7 @@ def compact_events(events: Table, rows_per_file: int = ROWS_PER_FILE) -> list[da
     and have none aren't read in full. No day ends up with more files than it had.
     """
     snapshot = events.snapshot()
-    stored = snapshot.read_days(snapshot.days)
+    stored = events.full_scan()
     by_id = stored.groupBy("id").agg(F.count("*").alias("copies"), F.collect_set("day").alias("days"))
     with_repeats = by_id.where(F.col("copies") > 1).select(F.explode("days")).distinct()
     repeats, sizes = concurrently(events.spark, with_repeats.collect, day_sizes(stored).drop("attributes").collect)

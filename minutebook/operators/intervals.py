@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import interval_start, zoned_text
 from minutebook.functions.instants import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, micros, utc_date
+from minutebook.functions.literals import is_among
 from minutebook.functions.series import by_own_function, merged
-from minutebook.functions.text import is_among
 from minutebook.session import spread
 
 # All times in this module are microseconds since 1970.
@@ -152,7 +152,7 @@ def _versions(rows: DataFrame, earliest_read: int) -> DataFrame:
     by_writing = Window.partitionBy("name", "midnight", "minute").orderBy("written")
     so_far = by_writing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_all = by_writing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return placed.repartition("name", "midnight").withColumns(
+    return spread(placed, "name", "midnight").withColumns(
         {
             "minute_value": by_own_function(*(function("value").over(so_far) for function in (F.sum, F.min, F.max))),
             "superseded": F.lead("written").over(by_writing),

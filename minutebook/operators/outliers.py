@@ -17,7 +17,7 @@ from minutebook.functions.numbers import is_finite
 from minutebook.functions.series import is_count_series
 from minutebook.operators.series import merge_minutes
 from minutebook.schemas import DOUBLE, INT, LONG, optional, record
-from minutebook.session import materialize
+from minutebook.sources.scratch import materialize
 
 # Tasks carry this code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,8 +12,9 @@ from minutebook.functions.rules import ID_MISMATCH, all_violations, is_blank, re
 from minutebook.operators.dedup import keep_first
 from minutebook.operators.ingest import decode, judge, quarantined, validate
 from minutebook.schemas import ID_ATTRIBUTE
-from minutebook.session import concurrently, materialize
+from minutebook.session import concurrently
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 from minutebook.sources.topic import Topic
 

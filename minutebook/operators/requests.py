@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import GRANULARITIES, zone_names
 from minutebook.functions.instants import MILLISECOND, SECOND, floored, instant, shifted
+from minutebook.functions.literals import is_among
 from minutebook.functions.series import own_function
-from minutebook.functions.text import is_among
 from minutebook.schemas import INTERVAL_REQUEST, STRING, record, required
 from minutebook.sources.catalog import Layout
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebook.functions.instants import HOUR, period_number
+from minutebook.functions.literals import constant
 from minutebook.functions.numbers import is_finite
 from minutebook.functions.series import is_count_series
 
 HOURS = 24
 # Profiles or centres that differ by less than this in each hour differ only by rounding.
 _NOISE = 1e-10
+_CENTRES = "array<array<double>>"
 
 
 def hourly_profiles(rows: DataFrame) -> DataFrame:
@@ -58,14 +58,10 @@ def assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    ranked = F.transform(_constant(centres), lambda c, n: F.struct(distance(c).alias("distance"), n.alias("cluster")))
+    ranked = F.transform(constant(centres, _CENTRES), lambda c, n: F.struct(distance(c).alias("distance"), n.alias("cluster")))
     return profiles.select("*", F.inline(F.array(F.array_min(ranked))))
 
 
 def centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
     """The centres as rows of ``cluster`` and ``centre``."""
-    return spark.range(1, numPartitions=1).select(F.posexplode(_constant(centres)).alias("cluster", "centre"))
-
-
-def _constant(centres: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return spark.range(1, numPartitions=1).select(F.posexplode(constant(centres, _CENTRES)).alias("cluster", "centre"))

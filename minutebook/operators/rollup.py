@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.attributes import entry_named, numeric_value
 from minutebook.functions.instants import MINUTE, floored, instant
+from minutebook.functions.literals import constant
 from minutebook.functions.series import COUNT_MEASURE, merged, series_name
 from minutebook.operators.dedup import first_arrivals
 from minutebook.operators.specs import Rule
@@ -33,7 +34,7 @@ def measurements(events: DataFrame, rules: Sequence[Rule], counts: bool = True)
     by_type = {rule.type: list(always) for rule in rules}
     for rule in rules:
         by_type[rule.type].append({"measure": rule.measure, "attribute": rule.attribute})
-    measures = F.coalesce(_constant(by_type, f"map<string, {_MEASURES}>")[F.col("type")], _constant(always, _MEASURES))
+    measures = F.coalesce(constant(by_type, f"map<string, {_MEASURES}>")[F.col("type")], constant(always, _MEASURES))
     key = F.col("attribute")
     value = F.when(key.isNull(), 1.0).otherwise(numeric_value(entry_named(F.col("attributes"), key)))
     measured = events.select("*", F.inline(measures)).withColumn("value", value).drop("attribute")
@@ -70,7 +71,3 @@ def backfill(
     load = Load(f"backfill {json.dumps([name, counts, sorted(rules)])}")
     events = first_arrivals(event_log, attributes_of=(rule.type for rule in rules))
     intervals.append(partial_rows(events, rules, load, counts=counts), load)
-
-
-def _constant(value: object, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -15,7 +15,7 @@ from minutebook.operators.dedup import first_arrivals
 from minutebook.operators.requests import SETTLED_AGE
 from minutebook.operators.rollup import measurements
 from minutebook.operators.specs import Rule, rule_table
-from minutebook.session import materialize
+from minutebook.sources.scratch import materialize
 
 
 def rule_coverage(events: DataFrame, specs: DataFrame) -> DataFrame:

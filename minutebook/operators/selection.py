@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.session import materialize
+from minutebook.sources.scratch import materialize
 
 BUCKETS = 2**16
 

@@ -54,7 +54,7 @@ def merge_into(table: Table, rows: DataFrame, period: timedelta, load: Load) ->
         )
 
     parts = rows.withColumns({"interval_ts": floored("interval_ts", period), "partial_rows": F.lit(1)})
-    table.upsert(merge(parts), merge, load)
+    table.upsert(parts.select(MERGED_VALUES.schema.names), merge, load)
 
 
 def catch_up(table: Table, rows: DataFrame, period: timedelta = MINUTE) -> None:

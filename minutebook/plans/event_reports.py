@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from minutebook.operators import customers, event_reports, sketches
 from minutebook.operators.dedup import first_arrivals
 from minutebook.plans import sql_parts as sql
-from minutebook.session import materialize
 from minutebook.sources.catalog import Layout
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
@@ -163,7 +162,9 @@ WEEKLY_COHORTS_SQL = f"""
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the customers per type and day, and estimate days, weeks and months from those."""
-    return sketches.distinct_customers(materialize(sketches.daily_customer_sketches(_event_log(spark, data_dir))))
+    daily, path = sketches.daily_customer_sketches(_event_log(spark, data_dir)), Workspace(spark).path("sketches")
+    daily.write.parquet(path)
+    return sketches.distinct_customers(spark.read.schema(daily.schema).parquet(path))
 
 
 def approx_attribute_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

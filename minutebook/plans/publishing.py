@@ -14,9 +14,10 @@ from minutebook.operators.ingest import IngestOutputs, decode, judge
 from minutebook.operators.publish import DRAFT_VALUES, described, publish, republish_events
 from minutebook.operators.quarantine import outcomes_by_sender
 from minutebook.plans import sql_parts as sql
-from minutebook.session import materialize, persisted
+from minutebook.session import persisted
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.json_lines import read_json_lines, write_json_lines
+from minutebook.sources.scratch import materialize
 from minutebook.sources.topic import SubscriberFolders
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.runner import Run

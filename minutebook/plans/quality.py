@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.operators.quarantine import delivery_accounts, find_shadowed, quarantine_report, replay
 from minutebook.plans import sql_parts as sql
 from minutebook.schemas import STORED_EVENT
-from minutebook.session import materialize
 from minutebook.sources.dataset import read_input, stream_input
+from minutebook.sources.scratch import materialize
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.monitors import INVALID_ALERTS, INVALID_WINDOWS, run_invalid_rate, with_alerts
 from minutebook.streaming.runner import Run

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.operators import derived_series, outliers, rhythms, trends
 from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import PRESENT
-from minutebook.session import materialize
 from minutebook.sources.dataset import read_input
+from minutebook.sources.scratch import materialize
 from minutebook.sources.workspace import Workspace
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebook.operators.answer_store import ANSWER_STORE, serve_with_store
-from minutebook.operators.cache_outcomes import overlooked_rows
+from minutebook.operators.cache_outcomes import daily_outcomes, mark_outcomes, overlooked_rows
 from minutebook.operators.intervals import answer_requests, pack, unpack
 from minutebook.operators.prefixes import matching_series
 from minutebook.operators.requests import REJECTED_REQUESTS, SETTLED_AGE, accepted, check, cut_to_seconds, rejected
@@ -160,6 +160,19 @@ def stream_cache_outcomes(spark: SparkSession, data_dir: str, settled_age: timed
 CACHE_OUTCOMES_SQL = f"SELECT request_id, outcome, stored_by, stored_at + INTERVAL 24 HOUR AS expires_at FROM {_WITH_OUTCOMES}"
 
 
+def answer_store_report(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
+    """The service's daily counts of requests, hits and misses, which show what the answer store saves."""
+    return daily_outcomes(mark_outcomes(accepted(check(read_input(spark, data_dir, "interval_requests"), settled_age))))
+
+
+DAILY_OUTCOMES_SQL = f"""
+    SELECT {sql.utc_date("requested_at")} AS day, granularity, count(*) AS requests,
+        count(stored_by) AS settled, count(*) FILTER (outcome = 'hit') AS hits,
+        count(*) FILTER (outcome = 'miss') AS misses, hits / nullif(hits + misses, 0) AS hit_ratio
+    FROM {_WITH_OUTCOMES} GROUP BY 1, 2
+"""
+
+
 def stale_cached_answers(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """The requests that the answer store served although late rows had since arrived in their range."""
     return overlooked_rows(read_input(spark, data_dir, "interval_requests"), _series(spark, data_dir), settled_age)

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-BINARY, BOOLEAN, DOUBLE = BinaryType(), BooleanType(), DoubleType()
+BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
 INT, LONG, STRING, TIMESTAMP = IntegerType(), LongType(), StringType(), TimestampType()
 
 

@@ -1,22 +1,19 @@
-"""Spark session set-up and scratch space."""
+"""Session settings, and small helpers for how actions run."""
 
 from __future__ import annotations
 
-import tempfile
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.sources.folders import Folder
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,32 +54,26 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def partitioned_io(spark: SparkSession) -> AbstractContextManager[None]:
+    """Default settings for writing or listing many day folders."""
+    settings = {
+        # Unlike the default INT96, this type has statistics, which let time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The cost of a small load is opening a file per day, so its days should still spread over all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        # One listing task per core, not one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return default_settings(spark, settings)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/minutebook-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
-
-
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and tells the planner the
-    true size of the rows, so that it broadcasts them only if they are small.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` over all cores before a step that multiplies them.
 
@@ -101,19 +92,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""
-    rows.persist()
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="minutebook-"))
-    return context.getCheckpointDir()

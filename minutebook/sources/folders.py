@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # A local file system checks the target of a rename before renaming, not in the same step.
@@ -18,9 +17,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop("Path")(self.path)
-        self._files = self._path.getFileSystem(self._conf)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -37,30 +35,19 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._files.deleteOnExit(self._path)
-
     def staging(self) -> Folder:
         """A new path inside this folder that Spark's readers skip."""
-        return self / f"_staging/{uuid.uuid4().hex}"
+        return self / f"_staging/_{uuid.uuid4().hex}"
 
     def publish_as(self, target: Folder) -> bool:
-        """Rename this path to ``target`` in one step; false, changing nothing, if that exists."""
-        rename_options = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
-        context = self._hadoop("FileContext").getFileContext(self._files.getUri(), self._conf)
+        """Rename this path to ``target`` in one step; false if that already exists."""
         self._files.mkdirs(target._path.getParent())
-        try:
-            with _rename_lock:
-                context.rename(self._path, target._path, rename_options)
-        except Py4JJavaError:
-            if target.exists() and self.exists():
-                return False
-            raise
-        return True
+        with _rename_lock:
+            if not target.exists() and self._files.rename(self._path, target._path):
+                return True
+        if not target.exists():
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        return False
 
     def read_text(self) -> str:
         """The content of the small file at this path."""
@@ -78,5 +65,16 @@ class Folder:
         finally:
             stream.close()
 
-    def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+class ScratchFolder(Folder):
+    """A new folder with a random name inside ``parent``. It goes when discarded, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/minutebook-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

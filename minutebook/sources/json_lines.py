@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.functions.event_json import event_to_json
 from minutebook.functions.events import event_of_row
 from minutebook.functions.instants import utc_date
-from minutebook.session import default_settings
-from minutebook.sources.table import WRITE_SETTINGS
+from minutebook.schemas import DATE, STRING, optional, record
+from minutebook.session import no_rows, partitioned_io
+from minutebook.sources.folders import Folder
+
+_LINE = record(optional("line", STRING), optional("day", DATE))
 
 
 def write_json_lines(events: DataFrame, path: str) -> None:
     """Write stored events to the new folder ``path``, in the JSON form that ingest accepts."""
     by_day = events.withColumn("day", utc_date("event_ts")).hint("rebalance", "day")
-    with default_settings(events.sparkSession, WRITE_SETTINGS):
+    with partitioned_io(events.sparkSession):
         by_day.select(event_to_json(event_of_row()), "day").write.partitionBy("day").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path`` as rows of ``line`` and ``day``."""
-    return spark.read.schema("line string, day date").text(path)
+    if not any(name.startswith("day=") for name in Folder(spark, path).names()):
+        return no_rows(spark, _LINE)
+    with partitioned_io(spark):
+        return spark.read.schema(_LINE).text(path)

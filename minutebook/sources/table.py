@@ -13,78 +13,31 @@ that fails before writing its version leaves the table as it was.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from minutebook.functions.instants import as_utc, instant, utc_date
-from minutebook.schemas import optional, record
-from minutebook.session import default_settings, no_rows, persisted
+from minutebook.functions.literals import constant
+from minutebook.schemas import DATE, optional, record
+from minutebook.session import no_rows, partitioned_io
 from minutebook.sources.catalog import Layout
 from minutebook.sources.evolution import check_evolution, conform, implied_schema
 from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
+from minutebook.sources.versions import FoldersByDay, Snapshot, VersionLog
 
-WRITE_SETTINGS = {
-    # Unlike the default INT96, this type has statistics, which let time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The cost of a small load is opening a file per day, so its days should still spread over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
-
-class ConcurrentRewriteError(RuntimeError):
-    """Another job replaced the rows that this one was rewriting. Nothing changed; run it again."""
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table."""
-
-    table: Table
-    version: int
-    schema: StructType
-    folders: Mapping[date, list[str]] = field(default_factory=dict)
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-    @property
-    def days(self) -> list[date]:
-        """The days that hold rows."""
-        return sorted(self.folders)
-
-    def days_between(self, start: datetime | None, end: datetime | None) -> list[date]:
-        """The days with rows that the range from ``start``, included, to ``end``, excluded, touches."""
-        first = as_utc(start).date() if start else date.min
-        last = (as_utc(end) - timedelta(microseconds=1)).date() if end else date.max
-        return [day for day in self.days if first <= day <= last]
-
-    def includes(self, load: Load | None) -> bool:
-        """Whether ``load`` has already taken effect."""
-        return load is not None and load.writer in self.progress and self.progress[load.writer] >= load.number
-
-    def paths(self, days: Iterable[date]) -> list[str]:
-        """The folders that hold the rows of ``days``."""
-        data = self.table.data.path
-        return [f"{data}/{folder}/day={day}" for day in days for folder in self.folders.get(day, ())]
-
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of whole days, with their partition as column ``day``."""
-        spark, paths = self.table.spark, self.paths(days)
-        schema = record(*self.schema, optional("day", DateType()))
-        if not paths:
-            return no_rows(spark, schema)
-        listing_tasks = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            return spark.read.schema(schema).option("basePath", self.table.data.path).parquet(*paths).drop("load")
+_APPENDED, _REWRITTEN = "load=append-", "load=rewrite-"
 
 
 class Table:
-    """A table at ``path``, created by its first write. ``shards`` fixes the number of write tasks per load."""
+    """A table at ``path``, created by its first write. ``shards`` fixes the number of write tasks per load.
+
+    All reads add the partition as the column ``day``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, shards: int | None = None) -> None:
         self.spark = spark
@@ -92,44 +45,38 @@ class Table:
         self.shards = shards
         self.root = Folder(spark, path)
         self.data = self.root / "data"
-        self._known = Snapshot(self, 0, layout.schema)
+        self._versions = VersionLog(self.root, layout.schema, layout.description)
 
     def snapshot(self) -> Snapshot:
-        """The latest version. Versions are numbered without gaps, so a doubling search finds it."""
-        known = self._known
-        version, step = known.version, 1
-        while step:
-            if self._version_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known = latest = known if version == known.version else self._read_version(version)
-        return latest
+        """The latest version."""
+        return self._versions.latest()
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start``, included, to ``end``, excluded. Only the days between are opened."""
         if self.layout.needs_time_range and (start is None or end is None):
             raise ValueError(f"reading {self.root.path} needs a time range on {self.layout.time_column}")
-        snapshot, time = self.snapshot(), F.col(self.layout.time_column)
-        rows = snapshot.read_days(snapshot.days_between(start, end))
+        rows, time = self.read_days(self.snapshot().days_between(start, end)), F.col(self.layout.time_column)
         rows = rows.where(time >= instant(start)) if start else rows
         return rows.where(time < instant(end)) if end else rows
 
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of whole days."""
+        return self._scan(self.snapshot().folders_of(days))
+
     def full_scan(self) -> DataFrame:
         """Every row, for audits and maintenance that mean to read all days."""
-        snapshot = self.snapshot()
-        return snapshot.read_days(snapshot.days)
+        return self._scan(self.snapshot().folders)
 
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows that ``loads`` appended, as far as they haven't been rewritten since."""
-        snapshot, wanted = self.snapshot(), {_append_folder(load) for load in loads}
-        folders = {day: [name for name in names if name in wanted] for day, names in snapshot.folders.items()}
-        return replace(snapshot, folders=folders).read_days(folders)
+        wanted = {_APPENDED + load.name for load in loads}
+        return self._scan({day: sorted(wanted.intersection(names)) for day, names in self.snapshot().folders.items()})
 
     def read_appends(self) -> DataFrame:
         """A stream of the appended rows, which rewrites of the table don't disturb."""
-        reader = self.spark.readStream.schema(self.snapshot().schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.data.path}/load=append-*")
+        reader = self.spark.readStream.schema(self.snapshot().schema)
+        rows = reader.parquet(f"{self.data.path}/{_APPENDED}*", recursiveFileLookup=True)
+        return rows.withColumn("day", utc_date(self.layout.time_column))
 
     def append(self, rows: DataFrame, load: Load | None = None, schema: StructType | None = None) -> None:
         """Add ``rows``, unless ``load`` was added before.
@@ -142,8 +89,8 @@ class Table:
             return
         schema = schema or implied_schema(base.schema, rows.drop("day"))
         check_evolution(base.schema, schema)
-        folder = _append_folder(load or Load.fresh())
-        self._commit(self._write(rows, schema, folder), {}, load, None if schema == base.schema else schema)
+        added = self._write(conform(rows, schema), _APPENDED + (load or Load.fresh()).name)
+        self._versions.commit(added, {}, load, None if schema == base.schema else schema)
 
     def rewrite(
         self,
@@ -159,25 +106,18 @@ class Table:
         base = self.snapshot()
         if base.includes(load):
             return
-        retired = {day: base.folders[day] for day in days if day in base.folders}
-        folder = f"load=rewrite-{Load.fresh().name}"
-        self._commit(self._write(change(base.read_days(retired)), base.schema, folder, files), retired, load)
+        retired = base.folders_of(days)
+        rows = conform(change(self._scan(retired)), base.schema)
+        self._versions.commit(self._write(rows, _REWRITTEN + Load.fresh().name, files), retired, load)
 
     def upsert(self, increment: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
-        """Rewrite only the days that ``increment`` touches, as ``merge`` of their rows and the increment."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return merge(increment.unionByName(stored.select(increment.columns)))
-
-        if not self.snapshot().days:
-            self.rewrite([], merged, load)
-            return
-        with persisted(increment):
-            self.rewrite(self.days_of(increment), merged, load)
+        """Rewrite only the days that ``increment`` touches, as ``merge`` of their rows and the increment's."""
+        days = self.days_of(increment) if self.snapshot().days else []
+        self.rewrite(days, lambda stored: merge(stored.drop("day").unionByName(increment)), load)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(utc_date(self.layout.time_column)).distinct().collect()]
+        return [day for (day,) in rows.select(utc_date(self.layout.time_column)).distinct().collect()]
 
     def expire(self, now: datetime, lifetime: timedelta | None = None) -> list[date]:
         """Remove and return the days that ended at least ``lifetime`` (by default the layout's) ago."""
@@ -185,85 +125,43 @@ class Table:
         if lifetime is None:
             raise ValueError(f"{self.root.path} has no default lifetime")
         first_kept = (as_utc(now) - lifetime).date()
-        expired = {day: folders for day, folders in self.snapshot().folders.items() if day < first_kept}
+        expired = {day: names for day, names in self.snapshot().folders.items() if day < first_kept}
         if expired:
-            self._commit({}, expired)
+            self._versions.commit({}, expired)
         return sorted(expired)
 
     def retired_since(self, earlier: Snapshot) -> list[str]:
         """The folders of an earlier version that the table no longer uses, whose storage may be reclaimed."""
-        latest = self.snapshot()
-        return sorted(set(earlier.paths(earlier.days)) - set(latest.paths(latest.days)))
+        return sorted(set(self._paths(earlier.folders)) - set(self._paths(self.snapshot().folders)))
+
+    def _paths(self, folders: FoldersByDay) -> list[str]:
+        return [f"{self.data.path}/{name}/day={day}" for day, names in folders.items() for name in names]
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, folder: str, files: Mapping[date, int] | None = None
-    ) -> dict[date, list[str]]:
+    def _scan(self, folders: FoldersByDay) -> DataFrame:
+        schema, paths = record(*self.snapshot().schema, optional("day", DATE)), self._paths(folders)
+        if not paths:
+            return no_rows(self.spark, schema)
+        with partitioned_io(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths).drop("load")
+
+    def _write(self, rows: DataFrame, folder: str, files: Mapping[date, int] | None = None) -> FoldersByDay:
         target = self.data / folder
         if not target.exists():
-            dated = conform(rows, schema).withColumn("day", utc_date(self.layout.time_column))
-            clustered = self._spread(dated, files).sortWithinPartitions("day", *self.layout.cluster_by)
-            staging = self.root.staging()
-            with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            dated, staging = rows.withColumn("day", utc_date(self.layout.time_column)), self.root.staging()
+            clustered = self._distribute(dated, files).sortWithinPartitions("day", *self.layout.cluster_by)
+            with partitioned_io(rows.sparkSession):
                 clustered.write.partitionBy("day").parquet(staging.path)
             staging.publish_as(target)
-        return {date.fromisoformat(name[4:]): [folder] for name in target.names() if name.startswith("day=")}
+        days = (name.removeprefix("day=") for name in target.names() if name.startswith("day="))
+        return {date.fromisoformat(day): [folder] for day in days}
 
-    def _spread(self, rows: DataFrame, files: Mapping[date, int] | None) -> DataFrame:
+    def _distribute(self, rows: DataFrame, files: Mapping[date, int] | None) -> DataFrame:
         """Give each task few days, while a day that holds most of the load is split among many tasks."""
         row_hash = F.xxhash64(rows.columns[0], self.layout.time_column)
         if files:
-            counts = F.from_json(F.lit(json.dumps({str(day): n for day, n in files.items()})), "map<string,int>")
+            counts = constant({str(day): count for day, count in files.items()}, "map<string, int>")
             tasks = max(sum(files.values()) - len(files), self.spark.sparkContext.defaultParallelism)
             return rows.repartition(tasks, "day", F.pmod(row_hash, counts[F.col("day").cast("string")]))
         if self.shards:
             return rows.repartitionByRange(self.shards, "day", *self.layout.cluster_by, row_hash)
         return rows.hint("rebalance", "day")
-
-    def _commit(
-        self,
-        added: Mapping[date, list[str]],
-        retired: Mapping[date, list[str]],
-        load: Load | None = None,
-        schema: StructType | None = None,
-    ) -> None:
-        """Write the next version; if another writer takes its number first, build on theirs."""
-        while not (base := self.snapshot()).includes(load):
-            if any(not set(names) <= set(base.folders.get(day, ())) for day, names in retired.items()):
-                raise ConcurrentRewriteError(self.root.path)
-            check_evolution(base.schema, schema or base.schema)
-            folders = {
-                day: [name for name in base.folders.get(day, []) + added.get(day, []) if name not in retired.get(day, ())]
-                for day in {*base.folders, *added}
-            }
-            successor = replace(
-                base,
-                version=base.version + 1,
-                schema=schema or base.schema,
-                folders={day: names for day, names in folders.items() if names},
-                progress={**base.progress, load.writer: load.number} if load else base.progress,
-            )
-            if self._write_version(successor):
-                return
-
-    def _version_file(self, version: int) -> Folder:
-        return self.root / f"_versions/{version}.json"
-
-    def _write_version(self, snapshot: Snapshot) -> bool:
-        content = {
-            "description": self.layout.description,
-            "schema": snapshot.schema.jsonValue(),
-            "folders": {str(day): snapshot.folders[day] for day in snapshot.days},
-            "progress": snapshot.progress,
-        }
-        draft = self.root.staging()
-        draft.write_text(json.dumps(content))
-        return draft.publish_as(self._version_file(snapshot.version))
-
-    def _read_version(self, version: int) -> Snapshot:
-        content = json.loads(self._version_file(version).read_text())
-        folders = {date.fromisoformat(day): names for day, names in content["folders"].items()}
-        return Snapshot(self, version, StructType.fromJson(content["schema"]), folders, content["progress"])
-
-
-def _append_folder(load: Load) -> str:
-    return f"load=append-{load.name}"

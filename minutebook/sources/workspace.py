@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from minutebook.schemas import MESSAGE
-from minutebook.session import scratch_folder
 from minutebook.sources.catalog import Layout, layout_named
+from minutebook.sources.scratch import scratch_folder
 from minutebook.sources.table import Table
 from minutebook.sources.topic import Topic, open_topic
 

@@ -60,7 +60,7 @@ def run_invalid_rate(
     def record_counts(counts: DataFrame, load: Load) -> None:
         days = windows.days_of(counts)
         windows.rewrite(days, lambda stored: _summed(stored.drop("day").unionByName(counts)), load)
-        alerting = with_alerts(windows.snapshot().read_days(days)).where("alert")
+        alerting = with_alerts(windows.read_days(days)).where("alert")
         alerts.rewrite(days, lambda _: alerting, load)
 
     return start_deduplicated(messages, record_counts, run, prepare=_window_counts, memory=memory)

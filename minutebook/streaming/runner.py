@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutebook.functions.instants import MILLISECOND
 from minutebook.session import default_settings
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
@@ -33,7 +35,8 @@ def start(stream: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
     def on_batch(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for a repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Load(query_id, number))
+        with scratch_scope(), _adaptive_like(stream.sparkSession, batch.sparkSession):
+            handle(batch, Load(query_id, number))
 
     trigger = {"availableNow": True} if run.every is None else {"processingTime": f"{run.every // MILLISECOND} milliseconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -49,6 +52,18 @@ def loads_of(query: StreamingQuery) -> list[Load]:
     return [Load(str(query.id), progress.batchId) for progress in query.recentProgress if progress.numInputRows]
 
 
+@contextmanager
+def _adaptive_like(application: SparkSession, of_stream: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stream with state, but the batch code after it needs it to split hot days."""
+    key = "spark.sql.adaptive.enabled"
+    usual = of_stream.conf.get(key)
+    of_stream.conf.set(key, application.conf.get(key))
+    try:
+        yield
+    finally:
+        of_stream.conf.set(key, usual)
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {
         # State lives on disk and each batch uploads only its changes, so it may outgrow the heap.

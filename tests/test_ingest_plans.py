@@ -3,8 +3,10 @@
 from collections import Counter
 from datetime import timedelta
 
+from minutebook.operators.ingest import judge
 from minutebook.plans import event_tables, ingest, quality
 from minutebook.plans.common import MIDWEEK
+from minutebook.sources.dataset import read_input
 from tests.support import model, protos
 from tests.support.frames import assert_same_rows, input_rows, rows_of
 
@@ -100,6 +102,12 @@ def test_dry_run_gives_each_message_its_first_error(spark, data_dir):
     assert_same_rows(ingest.validate_messages(spark, data_dir), expected)
 
 
+def test_quarantined_messages_fail_again_for_their_recorded_reason(spark, sample_dir):
+    names = {"message_data": "payload", "message_attributes": "attributes", "error": "recorded", "event": "text"}
+    judged = judge(read_input(spark, sample_dir, "invalid_messages").withColumnsRenamed(names))
+    assert judged.where("error IS DISTINCT FROM recorded").isEmpty()
+
+
 def test_all_violations_are_listed_in_order(spark, data_dir):
     expected = (
         {"message_id": message.message_id, "position": position, "error": error}

@@ -43,6 +43,7 @@ PLANS = [
     (serving.serve_request_stream, serving.PACKED_RESPONSES_SQL),
     (serving.cached_interval_values, serving.CACHED_VALUES_SQL),
     (serving.stream_cache_outcomes, serving.CACHE_OUTCOMES_SQL),
+    (serving.answer_store_report, serving.DAILY_OUTCOMES_SQL),
     (serving.stale_cached_answers, serving.STALE_HITS_SQL),
     (serving.list_series, serving.LISTED_SERIES_SQL),
     (series.series_snapshot, series.SNAPSHOT_SQL),
