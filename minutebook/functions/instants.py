@@ -10,10 +10,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from minutebook.functions.numbers import round_down
+
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
-QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -50,8 +51,7 @@ def shifted(ts: Column | str, span: timedelta) -> Column:
 
 def floored(ts: Column | str, unit: timedelta) -> Column:
     """``ts`` rounded down to a multiple of ``unit`` on the UTC time line, also before 1970."""
-    position = F.unix_micros(ts)
-    return F.timestamp_micros(position - F.pmod(position, micros(unit)))
+    return F.timestamp_micros(round_down(F.unix_micros(ts), micros(unit)))
 
 
 def period_number(ts: Column | str, unit: timedelta) -> Column:

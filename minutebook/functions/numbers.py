@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def is_finite(value: Column | str) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark ranks above infinity."""
     return F.abs(value) < float("inf")
+
+
+def round_down(value: Column, step: Column | int) -> Column:
+    """The largest multiple of ``step`` that isn't above an integer, also for negative ones."""
+    return value - F.pmod(value, step)

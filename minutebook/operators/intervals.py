@@ -4,14 +4,10 @@ An answer has two levels: the rows of a minute merge by the series' own function
 minutes then aggregate by the request's function. Each request also has its own read time.
 
 Joining requests to rows by name would pair every request for a popular series with every row of
-it. Instead each request is cut into one *probe* per UTC day, and each series into *pieces* of three
-widths: minutes, quarter hours and days. A probe joins the widest pieces that give its exact answer.
-So a busy series spreads over as many tasks as it has days, and a day inside a range costs one
-piece, or 96 if an interval ends within it, however many rows it holds.
-
-A minute has one piece per *version*, valid from one write to the next. If it was *revised*, by a row
-written after its day had ended and after the earliest read, then requests see different versions.
-Such a minute stays out of the summaries, and its versions are offered beside them.
+it. Instead each request is cut into one *probe* per UTC day, which joins the widest pre-aggregated
+pieces (see :mod:`minutebook.operators.pieces`) that give its exact answer. So a busy series spreads
+over as many tasks as it has days, and a day inside a range costs one piece, or 96 if an interval
+ends within it, however many rows it holds.
 """
 
 from __future__ import annotations
@@ -19,28 +15,29 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import interval_start, zoned_text
-from minutebook.functions.instants import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, micros, utc_date
+from minutebook.functions.instants import EPOCH, micros, utc_date
 from minutebook.functions.literals import is_among
-from minutebook.functions.series import by_own_function, merged
+from minutebook.functions.numbers import round_down
+from minutebook.functions.series import by_own_function
+from minutebook.operators import pieces
+from minutebook.operators.pieces import DAY, HOUR, MINUTE, combined, cut_into_pieces, one_minute
 from minutebook.session import spread
 
-# All times in this module are microseconds since 1970.
-_MINUTE, _QUARTER, _HOUR, _DAY = map(micros, (MINUTE, QUARTER_HOUR, HOUR, DAY))
 # Since then, all zones have kept their offsets and their clock changes on UTC quarter hours.
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
-
 # Up to this many requested names go to the Parquet scan as a filter; with more, all names are read.
 MAX_PUSHED_NAMES = 2000
 # If the requests span more than this, they are first narrowed to the time that the table covers.
-_LONG_SPAN = 1500 * _DAY
+_LONG_SPAN = 1500 * DAY
+_END_OF_TIME = 2**63 - 1
 
 
 class _Scope(NamedTuple):
-    """What all the requests together can see."""
+    """What all the requests together can see. Like all times here, these are microseconds since 1970."""
 
     first: int
     last: int
@@ -63,7 +60,7 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
         "query_function",
         F.unix_micros("start_ts").alias("first"),
         (F.unix_micros("end_ts") - (0 if end_inclusive else 1)).alias("last"),
-        F.coalesce(F.unix_micros("read_ts"), F.lit(2**63 - 1)).alias("read"),
+        F.coalesce(F.unix_micros("read_ts"), F.lit(_END_OF_TIME)).alias("read"),
     )
     scope = _scope_of(ranges)
     rows = _within(rows, scope)
@@ -72,11 +69,12 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
         scope = scope._replace(first=first or 0, last=last or 0)
 
     # Spark would estimate the probes by the size of the requests and might broadcast them.
-    pairs = _probes(ranges, scope).hint("merge").join(_pieces(rows, scope.earliest_read), ["name", "midnight", "width"])
+    probes = _probes(ranges, scope).hint("merge")
+    pairs = probes.join(cut_into_pieces(rows, scope.earliest_read), ["name", "shelf", "slot"])
     is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
     is_inside = F.expr("first <= begin AND end <= last")
-    is_needed = F.when(F.isnull("row_time"), is_inside).otherwise(~is_inside & F.expr("row_time BETWEEN first AND last"))
-    return _fold(pairs.where(is_current & is_needed))
+    is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
+    return _fold(pairs.where(is_current & F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)))
 
 
 def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -89,10 +87,8 @@ def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def unpack(responses: DataFrame) -> DataFrame:
     """Packed responses as rows numbered in time order, with each start in the request's time zone."""
-    points = responses.select(
-        "request_id", "time_zone", F.posexplode(F.arrays_zip("timestamps", "interval_values")).alias("index", "point")
-    )
-    return points.select(
+    points = F.posexplode(F.arrays_zip("timestamps", "interval_values")).alias("index", "point")
+    return responses.select("request_id", "time_zone", points).select(
         "request_id",
         (F.col("index") + 1).alias("position"),
         zoned_text(F.col("point.timestamps"), F.col("time_zone")).alias("local_start"),
@@ -114,91 +110,49 @@ def _scope_of(ranges: DataFrame) -> _Scope:
 def _within(rows: DataFrame, scope: _Scope) -> DataFrame:
     """Filter on plain columns, so that the scan skips partitions and row groups."""
     first, last, read = (F.timestamp_micros(F.lit(time)) for time in (scope.first, scope.last, scope.latest_read))
-    rows = rows.where(F.col("interval_ts").between(first, last) & (F.col("insert_ts") <= read))
+    rows = rows.where(F.col("interval_ts").between(first, last))
+    if scope.latest_read < _END_OF_TIME:
+        rows = rows.where(F.col("insert_ts") <= read)
     if "day" in rows.columns:
         rows = rows.where(F.col("day").between(utc_date(first), utc_date(last)))
     return rows if scope.names is None else rows.where(is_among("name", scope.names))
 
 
 def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:
-    """One row per request and UTC day of its range, with the ``width`` of the pieces that it needs.
+    """For each request, one row per UTC day of its range and one for fleeting versions.
 
     ``opening`` and ``closing`` are the starts of the intervals that hold the day's first and last instant.
     """
     first, last = F.greatest("first", F.lit(scope.first)), F.least("last", F.lit(scope.last))
-    midnights = F.sequence(_floor(first, _DAY), _floor(last, _DAY), F.lit(_DAY))
-    begin, end = F.col("midnight"), F.col("midnight") + (_DAY - 1)
+    midnights = F.sequence(round_down(first, DAY), round_down(last, DAY), F.lit(DAY))
+    begin, end = F.col("midnight"), F.col("midnight") + (DAY - 1)
     wholly_seen = (F.col("first") <= begin) & (end <= F.col("last")) & (end <= F.col("read"))
-    needs_minutes = ~wholly_seen | (F.col("granularity") == "MINUTE") | _is_historic(begin)
-    width = F.when(needs_minutes, _MINUTE).when(F.col("opening") == F.col("closing"), _DAY).otherwise(_QUARTER)
+    shelf = (
+        F.when(begin.isNull(), pieces.FLEETING)
+        .when(~wholly_seen | (F.col("granularity") == "MINUTE") | _is_historic(begin), pieces.MINUTES)
+        .when(F.col("opening") < F.col("closing"), pieces.QUARTERS)
+        .otherwise(pieces.DAYS)
+    )
     return (
         spread(ranges.where(first <= last), "request_id")
-        .withColumn("midnight", F.explode(midnights))
+        .withColumn("midnight", F.explode(F.array_append(midnights, F.lit(None))))
         .withColumns({"opening": _interval_of(begin), "closing": _interval_of(end)})
-        .withColumn("width", width)
-    )
-
-
-def _versions(rows: DataFrame, earliest_read: int) -> DataFrame:
-    """Each row with the ``minute_value`` that holds from its writing until it is ``superseded``.
-
-    ``begin`` and ``end`` span the times of its minute's rows, which differ only in hand-loaded series.
-    """
-    # Rows that every request sees merge here, in the map tasks, however many a minute has.
-    time, written = F.unix_micros("interval_ts"), F.greatest(F.unix_micros("insert_ts"), F.lit(earliest_read))
-    distinct = rows.groupBy("name", time.alias("time"), written.alias("written")).agg(merged().alias("value"))
-    placed = distinct.withColumns({"midnight": _floor(F.col("time"), _DAY), "minute": _floor(F.col("time"), _MINUTE)})
-
-    by_writing = Window.partitionBy("name", "midnight", "minute").orderBy("written")
-    so_far = by_writing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_all = by_writing.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return spread(placed, "name", "midnight").withColumns(
-        {
-            "minute_value": by_own_function(*(function("value").over(so_far) for function in (F.sum, F.min, F.max))),
-            "superseded": F.lead("written").over(by_writing),
-            "begin": F.min("time").over(in_all),
-            "end": F.max("time").over(in_all),
-            "revised": F.max("written").over(in_all) > F.greatest(F.col("midnight") + (_DAY - 1), F.lit(earliest_read)),
-        }
+        .withColumns({"shelf": shelf, "slot": F.coalesce(begin, round_down(F.col("read"), HOUR))})
     )
 
 
-def _pieces(rows: DataFrame, earliest_read: int) -> DataFrame:
-    """Statistics of the series at each width. A piece with a ``row_time`` is for a range that cuts its minute."""
-
-    def piece(width: int, **changed: Column | int | None) -> Column:
-        usual = {name: F.col(name) for name in ("begin", "end", "written", "superseded")}
-        fields = {"width": width, **usual, "row_time": None, "value": F.col("minute_value"), **changed}
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-    def wider(width: int) -> Column:
-        start = _floor(F.col("time"), width)
-        share_of_summary = piece(width, begin=start, end=start, written=earliest_read)
-        return F.when(F.col("revised"), piece(width)).when(F.isnull("superseded"), share_of_summary)
-
-    single_row = piece(_MINUTE, superseded=None, row_time=F.col("time"), value=F.col("value"))
-    offers = F.array(piece(_MINUTE), wider(_QUARTER), wider(_DAY), F.when(F.col("begin") < F.col("end"), single_row))
-    offered = _versions(rows, earliest_read).select("name", "midnight", F.inline(offers)).where(F.isnotnull("width"))
-    keys = offered.drop("value").columns
-    return offered.select(*keys, *_one_minute(F.col("value"))).groupBy(keys).agg(*_combined())
-
-
 def _fold(seen: DataFrame) -> DataFrame:
-    """Merge the single rows that each request sees into their minutes, then aggregate all its pieces per interval."""
+    """Merge the single rows that each request sees into their minutes, then add up all its pieces per interval."""
     keys = ["request_id", "name", "query_function", "interval_start"]
-    open_minute = F.when(F.isnotnull("row_time"), F.col("begin")).alias("open_minute")
-    partial = seen.withColumn("interval_start", _interval_of_piece()).groupBy(*keys, open_minute).agg(*_combined())
-    minute_value = by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))
-    statistics = F.when(F.col("open_minute").isNull(), F.struct("minutes", "total", "lowest", "highest"))
-    closed = partial.withColumn("closed", statistics.otherwise(F.struct(*_one_minute(minute_value))))
-    whole = closed.select(*keys, "closed.*").groupBy(*keys).agg(*_combined())
-
-    function = F.col("query_function")
-    value = (
-        F.when(function == "SUM", F.col("total"))
-        .when(function == "MIN", F.col("lowest"))
-        .when(function == "MAX", F.col("highest"))
-        .when(function == "AVG", F.col("total") / F.col("minutes"))
+    cut_minute = F.when(F.isnotnull("row_time"), F.col("begin")).alias("cut_minute")
+    parts = seen.withColumn("interval_start", _interval_of_piece()).groupBy(*keys, cut_minute).agg(*combined())
+    as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
+    closed = F.when(F.isnull("cut_minute"), F.struct("minutes", "total", "lowest", "highest")).otherwise(as_minute)
+    whole = parts.withColumn("closed", closed).select(*keys, "closed.*").groupBy(keys).agg(*combined())
+
+    value = F.expr(
+        "CASE query_function WHEN 'SUM' THEN total WHEN 'MIN' THEN lowest WHEN 'MAX' THEN highest"
+        " WHEN 'AVG' THEN total / minutes END"
     )
     epoch_seconds = F.unix_seconds(F.timestamp_micros("interval_start"))
     return whole.select("request_id", epoch_seconds.alias("interval_start"), "minutes", value.alias("value"))
@@ -207,31 +161,18 @@ def _fold(seen: DataFrame) -> DataFrame:
 def _interval_of_piece() -> Column:
     """Where a piece's interval starts. Zone rules are slow to apply, so on regular days it follows from the probe."""
     time, opening, closing, granularity = map(F.col, ("begin", "opening", "closing", "granularity"))
-    step = F.when(granularity == "MINUTE", _MINUTE).when(granularity == "HOUR", _HOUR)
+    step = F.when(granularity == "MINUTE", MINUTE).when(granularity == "HOUR", HOUR)
     return (
-        F.when(_is_historic(time) | ((closing - opening) % step != 0), _interval_of(time))
-        .when(step.isNotNull(), opening + _floor(time - opening, step))
+        F.when(opening.isNull() | _is_historic(time) | ((closing - opening) % step != 0), _interval_of(time))
+        .when(step.isNotNull(), opening + round_down(time - opening, step))
         .when(time < closing, opening)
         .otherwise(closing)
     )
 
 
-def _one_minute(value: Column) -> list[Column]:
-    return [F.lit(1).cast("long").alias("minutes"), value.alias("total"), value.alias("lowest"), value.alias("highest")]
-
-
-def _combined() -> list[Column]:
-    functions = {"minutes": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
-    return [function(name).alias(name) for name, function in functions.items()]
-
-
 def _interval_of(time: Column) -> Column:
     return F.unix_micros(interval_start(F.timestamp_micros(time), F.col("time_zone"), F.col("granularity")))
 
 
 def _is_historic(time: Column) -> Column:
     return time < micros(QUARTERS_ALIGN_SINCE - EPOCH)
-
-
-def _floor(time: Column, width: Column | int) -> Column:
-    return time - F.pmod(time, width)

@@ -91,10 +91,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions read them."""
+    """Compute all of ``rows`` once, and keep them cached while several actions read them."""
     with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -16,9 +16,9 @@ _LINE = record(optional("line", STRING), optional("day", DATE))
 
 def write_json_lines(events: DataFrame, path: str) -> None:
     """Write stored events to the new folder ``path``, in the JSON form that ingest accepts."""
-    by_day = events.withColumn("day", utc_date("event_ts")).hint("rebalance", "day")
+    lines = events.select(event_to_json(event_of_row()), utc_date("event_ts").alias("day"))
     with partitioned_io(events.sparkSession):
-        by_day.select(event_to_json(event_of_row()), "day").write.partitionBy("day").text(path)
+        lines.hint("rebalance", "day").write.partitionBy("day").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -45,9 +45,8 @@ def start_deduplicated(
         counted, counts_per_delivery = keyed.withWatermark("publish_time", slide).groupBy("key", windows).count(), 2
 
     def on_batch(batch: DataFrame, load: Load) -> None:
+        # The state is saved as the batch is read, so it must be read even if all outputs already have it.
         with persisted(prepare(_first_of_new_keys(batch, counts_per_delivery))) as rows:
-            # The state is saved as the batch is read, so it is read even if all outputs already have it.
-            rows.count()
             handle(rows, load)
 
     stream = keyed.select("key", "message").unionByName(counted.select("key", "count"), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from minutebook import schemas
 from minutebook.operators import cache_outcomes, event_upkeep, intervals, lookup, outliers, series_upkeep
-from minutebook.operators.requests import accepted, check
+from minutebook.operators.requests import AGGREGATE_FUNCTIONS, accepted, check
 from minutebook.operators.rollup import backfill, rollup
 from minutebook.operators.selection import value_at_rank
 from minutebook.operators.specs import Rule, parse_spec
@@ -18,6 +18,7 @@ from minutebook.sources.dataset import read_input
 from minutebook.sources.loads import Load
 from minutebook.sources.topic import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.support import model
+from tests.support.awkward_data import GRANULARITIES, ZONES, write_table
 from tests.support.frames import assert_same_rows, at, frame, input_rows, rows_of, sql_rows, tuples_of
 from tests.support.protos import attribute
 
@@ -109,6 +110,30 @@ def test_requests_for_more_names_than_can_be_pushed_down(awkward, awkward_dir, m
     assert_same_rows(answers.drop("minutes"), sql_rows(awkward_dir, serving.INTERVAL_VALUES_SQL))
 
 
+@pytest.mark.parametrize("day", ["2024-11-03", "2024-10-05", "2024-04-06", "2024-09-08", "2024-12-31", "2010-11-07"])
+def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, day):
+    rng, midnight = random.Random(day), at(day)
+
+    def moment(hours_before, hours_after, seconds):
+        return midnight + timedelta(seconds=rng.randrange(-3600 * hours_before, 3600 * hours_after, seconds))
+
+    rows, requests = [], []
+    for time in [moment(50, 50, rng.choice([60, 900])) for _ in range(1500)]:
+        written = time + timedelta(hours=rng.choice([0, 0, 0, -2, 30]))
+        for _ in range(rng.choice([1, 2, 6])):
+            written += timedelta(minutes=rng.choice([0, 15, 45, 60, 75]))
+            row_time, value = time + timedelta(seconds=rng.choice([0, 0, 0, 20, 40])), float(rng.randrange(-9, 30))
+            rows += [(name, row_time, len(rows), value, written) for name in ("a.count", "a.x.min")]
+    for number in range(600):
+        start, end = sorted(rng.choice(rows)[1] for _ in range(2))
+        shape = map(rng.choice, ([*ZONES, "America/St_Johns"], [*GRANULARITIES, "HOUR", "DAY"], AGGREGATE_FUNCTIONS))
+        asked_at = moment(0, 100, 900) + timedelta(minutes=1)
+        requests.append((number, asked_at, rng.choice(rows)[0], start, end, *shape, False))
+    write_table(tmp_path, "intervals_minutes", rows)
+    write_table(tmp_path, "interval_requests", [row for row in requests if day > "2012" or row[6] in ("MINUTE", "HOUR")])
+    assert_same_rows(serving.interval_values(spark, str(tmp_path)), sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL))
+
+
 def test_hot_request_keys_get_the_same_outcomes(awkward, awkward_dir):
     marked = cache_outcomes.mark_outcomes(accepted(check(awkward("interval_requests"))), max_per_task=3)
     columns = ("request_id", "outcome", "stored_by")
