@@ -1,4 +1,4 @@
-"""Calendar intervals in any time zone. Zone and granularity may be constants or differ by row."""
+"""Calendar intervals in any time zone. The zone may be a constant, which is faster, or differ by row."""
 
 from __future__ import annotations
 
@@ -40,8 +40,10 @@ def iso_year(day: Column | str) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 
-def first_day(day: Column, unit: str) -> Column:
+def first_day(day: Column, unit: Column | str) -> Column:
     """The first date of the calendar ``unit`` that holds ``day``. WEEK starts on Sunday, ISOWEEK on Monday."""
+    if isinstance(unit, Column):
+        return F.coalesce(*(F.when(unit == name, first_day(day, name)) for name in CALENDAR_UNITS))
     match unit:
         case "DAY":
             return day
@@ -56,21 +58,16 @@ def first_day(day: Column, unit: str) -> Column:
     raise ValueError("unrecognized granularity")
 
 
-def interval_start(ts: Column | str, zone: Column | str, granularity: Column | str) -> Column:
-    """The start of the interval that holds ``ts``; null where a granularity column is unknown.
+def interval_start(ts: Column | str, zone: Column | str, granularity: str) -> Column:
+    """The start of the interval that holds ``ts``.
 
     Minutes and hours are found by stepping back what the local clock shows, not by converting a
     truncated local time, so that an hour that the clock repeats stays two intervals.
     """
-    if isinstance(granularity, str):
-        if granularity in CLOCK_UNITS:
-            return _step_back(ts, zone, micros(CLOCK_UNITS[granularity]))
+    if granularity not in CLOCK_UNITS:
         return day_start(first_day(local_date(ts, zone), granularity), zone)
-
-    day = local_date(ts, zone)
-    width = F.coalesce(*(F.when(granularity == name, micros(unit)) for name, unit in CLOCK_UNITS.items()))
-    first = F.coalesce(*(F.when(granularity == unit, first_day(day, unit)) for unit in CALENDAR_UNITS))
-    return F.when(width.isNotNull(), _step_back(ts, zone, width)).otherwise(day_start(first, zone))
+    shown = F.pmod(F.unix_micros(F.from_utc_timestamp(ts, zone)), micros(CLOCK_UNITS[granularity]))
+    return F.timestamp_micros(F.unix_micros(ts) - shown)
 
 
 def zoned_text(epoch_seconds: Column, zone: Column | str) -> Column:
@@ -80,8 +77,3 @@ def zoned_text(epoch_seconds: Column, zone: Column | str) -> Column:
     # Offsets from the days of local mean time have seconds.
     offset_text = F.substr(wall_clock_text(offset), F.lit(12), F.when(offset % 60 == 0, 5).otherwise(8))
     return F.concat(wall_clock_text(local), F.when(local < epoch_seconds, "-").otherwise("+"), offset_text)
-
-
-def _step_back(ts: Column | str, zone: Column | str, width: Column | int) -> Column:
-    shown = F.pmod(F.unix_micros(F.from_utc_timestamp(ts, zone)), width)
-    return F.timestamp_micros(F.unix_micros(ts) - shown)

@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.calendar import interval_start, zoned_text
-from minutebook.functions.instants import EPOCH, micros, utc_date
+from minutebook.functions.calendar import CALENDAR_UNITS, first_day, zoned_text
+from minutebook.functions.instants import EPOCH, SECOND, floored, micros, utc_date, utc_midnight
 from minutebook.functions.literals import is_among
 from minutebook.functions.numbers import round_down
 from minutebook.functions.series import by_own_function
@@ -77,6 +77,12 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
     return _fold(pairs.where(is_current & F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)))
 
 
+def answer_for_clients(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answers as a client gets them: it sends its bounds in whole seconds, and unpacks the response."""
+    sent = requests.withColumns({bound: floored(bound, SECOND) for bound in ("start_ts", "end_ts")})
+    return unpack(pack(sent, answer_requests(rows, sent)))
+
+
 def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Add to each request its answer as the parallel arrays ``timestamps`` and ``interval_values``."""
     points = F.sort_array(F.collect_list(F.struct("interval_start", "value")))
@@ -121,58 +127,63 @@ def _within(rows: DataFrame, scope: _Scope) -> DataFrame:
 def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:
     """For each request, one row per UTC day of its range and one for fleeting versions.
 
-    ``opening`` and ``closing`` are the starts of the intervals that hold the day's first and last instant.
+    Zone rules are slow to apply, so a probe carries the zone's ``offset`` if that holds all day, and
+    the ``interval`` if the whole day lies in one.
     """
     first, last = F.greatest("first", F.lit(scope.first)), F.least("last", F.lit(scope.last))
     midnights = F.sequence(round_down(first, DAY), round_down(last, DAY), F.lit(DAY))
-    begin, end = F.col("midnight"), F.col("midnight") + (DAY - 1)
+    begin, end, offset = F.col("midnight"), F.col("midnight") + (DAY - 1), F.col("offset")
+    is_modern = begin >= micros(QUARTERS_ALIGN_SINCE - EPOCH)
     wholly_seen = (F.col("first") <= begin) & (end <= F.col("last")) & (end <= F.col("read"))
     shelf = (
         F.when(begin.isNull(), pieces.FLEETING)
-        .when(~wholly_seen | (F.col("granularity") == "MINUTE") | _is_historic(begin), pieces.MINUTES)
-        .when(F.col("opening") < F.col("closing"), pieces.QUARTERS)
+        .when(~(wholly_seen & is_modern) | (F.col("granularity") == "MINUTE"), pieces.MINUTES)
+        .when(F.isnull("interval"), pieces.QUARTERS)
         .otherwise(pieces.DAYS)
     )
     return (
         spread(ranges.where(first <= last), "request_id")
         .withColumn("midnight", F.explode(F.array_append(midnights, F.lit(None))))
-        .withColumns({"opening": _interval_of(begin), "closing": _interval_of(end)})
+        .withColumn("offset", _offset_at(begin))
+        .withColumn("offset", F.when(is_modern & (offset == _offset_at(end)), offset))
+        .withColumn("interval", _interval_at(end, offset))
+        .withColumn("interval", F.when(F.col("interval") <= begin + offset, F.col("interval")))
         .withColumns({"shelf": shelf, "slot": F.coalesce(begin, round_down(F.col("read"), HOUR))})
     )
 
 
 def _fold(seen: DataFrame) -> DataFrame:
     """Merge the single rows that each request sees into their minutes, then add up all its pieces per interval."""
-    keys = ["request_id", "name", "query_function", "interval_start"]
-    cut_minute = F.when(F.isnotnull("row_time"), F.col("begin")).alias("cut_minute")
-    parts = seen.withColumn("interval_start", _interval_of_piece()).groupBy(*keys, cut_minute).agg(*combined())
+    time = F.col("begin")
+    located = seen.withColumns(
+        {
+            "interval": F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))),
+            "zone_of_days": F.when(is_among("granularity", CALENDAR_UNITS), F.col("time_zone")),
+            "cut_minute": F.when(F.isnotnull("row_time"), time),
+        }
+    )
+    keys = ["request_id", "name", "query_function", "zone_of_days", "interval"]
+    parts = located.groupBy(*keys, "cut_minute").agg(*combined())
     as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
     closed = F.when(F.isnull("cut_minute"), F.struct("minutes", "total", "lowest", "highest")).otherwise(as_minute)
     whole = parts.withColumn("closed", closed).select(*keys, "closed.*").groupBy(keys).agg(*combined())
 
+    interval = F.timestamp_micros("interval")
+    start = F.unix_seconds(F.coalesce(F.to_utc_timestamp(interval, F.col("zone_of_days")), interval))
     value = F.expr(
         "CASE query_function WHEN 'SUM' THEN total WHEN 'MIN' THEN lowest WHEN 'MAX' THEN highest"
         " WHEN 'AVG' THEN total / minutes END"
     )
-    epoch_seconds = F.unix_seconds(F.timestamp_micros("interval_start"))
-    return whole.select("request_id", epoch_seconds.alias("interval_start"), "minutes", value.alias("value"))
+    return whole.select("request_id", start.alias("interval_start"), "minutes", value.alias("value"))
 
 
-def _interval_of_piece() -> Column:
-    """Where a piece's interval starts. Zone rules are slow to apply, so on regular days it follows from the probe."""
-    time, opening, closing, granularity = map(F.col, ("begin", "opening", "closing", "granularity"))
-    step = F.when(granularity == "MINUTE", MINUTE).when(granularity == "HOUR", HOUR)
-    return (
-        F.when(opening.isNull() | _is_historic(time) | ((closing - opening) % step != 0), _interval_of(time))
-        .when(step.isNotNull(), opening + round_down(time - opening, step))
-        .when(time < closing, opening)
-        .otherwise(closing)
-    )
-
+def _offset_at(time: Column) -> Column:
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(time), F.col("time_zone"))) - time
 
-def _interval_of(time: Column) -> Column:
-    return F.unix_micros(interval_start(F.timestamp_micros(time), F.col("time_zone"), F.col("granularity")))
 
-
-def _is_historic(time: Column) -> Column:
-    return time < micros(QUARTERS_ALIGN_SINCE - EPOCH)
+def _interval_at(time: Column, offset: Column) -> Column:
+    """The start of the minute or hour that holds ``time``, or of a longer interval in local time."""
+    granularity, local = F.col("granularity"), time + offset
+    step = F.when(granularity == "MINUTE", MINUTE).when(granularity == "HOUR", HOUR)
+    local_start = utc_midnight(first_day(utc_date(F.timestamp_micros(local)), granularity))
+    return F.coalesce(time - F.pmod(local, step), F.unix_micros(local_start))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import GRANULARITIES, zone_names
-from minutebook.functions.instants import MILLISECOND, SECOND, floored, instant, shifted
+from minutebook.functions.instants import MILLISECOND, floored, instant, shifted
 from minutebook.functions.literals import is_among
 from minutebook.functions.series import own_function
 from minutebook.schemas import INTERVAL_REQUEST, STRING, record, required
@@ -74,8 +74,3 @@ def accepted(checked: DataFrame) -> DataFrame:
 def rejected(checked: DataFrame) -> DataFrame:
     """The malformed requests, as rows of their table."""
     return checked.where(F.col("error").isNotNull()).select(REJECTED_REQUESTS.schema.names)
-
-
-def cut_to_seconds(requests: DataFrame) -> DataFrame:
-    """Floor the bounds of checked requests to whole seconds, the precision at which clients ask."""
-    return requests.withColumns({bound: floored(bound, SECOND) for bound in ("start_ts", "end_ts")})

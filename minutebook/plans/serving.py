@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from minutebook.operators.answer_store import ANSWER_STORE, serve_with_store
 from minutebook.operators.cache_outcomes import daily_outcomes, mark_outcomes, overlooked_rows
-from minutebook.operators.intervals import answer_requests, pack, unpack
+from minutebook.operators.intervals import answer_for_clients, answer_requests
 from minutebook.operators.prefixes import matching_series
-from minutebook.operators.requests import REJECTED_REQUESTS, SETTLED_AGE, accepted, check, cut_to_seconds, rejected
+from minutebook.operators.requests import REJECTED_REQUESTS, SETTLED_AGE, accepted, check, rejected
 from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import PRESENT
+from minutebook.session import concurrently
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.runner import Run
@@ -78,7 +80,7 @@ CHECKED_REQUESTS_SQL = f"SELECT request_id, error, series_function, query_functi
 
 def interval_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request as of a minute before it was made; malformed ones go to a table with their reason."""
-    return answer_requests(_series(spark, data_dir), _screened_requests(spark, data_dir)).drop("minutes")
+    return _answered(spark, data_dir, answer_requests).drop("minutes")
 
 
 INTERVAL_VALUES_SQL = f"SELECT request_id, interval_start, value FROM {_answers_sql(_ACCEPTED)}"
@@ -96,8 +98,7 @@ HALF_OPEN_VALUES_SQL = f"SELECT * FROM {_answers_sql(_ACCEPTED, 'interval_ts >=
 
 def client_zoned_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a client sees: bounds checked and cut to seconds, and answers unpacked into ordered local times."""
-    requests = cut_to_seconds(_screened_requests(spark, data_dir))
-    return unpack(pack(requests, answer_requests(_series(spark, data_dir), requests)))
+    return _answered(spark, data_dir, answer_for_clients)
 
 
 _CUT_TO_SECONDS = f"""(
@@ -203,7 +204,12 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "intervals_minutes")
 
 
-def _screened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def _answered(spark: SparkSession, data_dir: str, answer: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``answer`` to the series and the accepted requests, while the malformed ones go to their table."""
     checked = check(read_input(spark, data_dir, "interval_requests"))
-    Workspace(spark).table("rejected_requests", REJECTED_REQUESTS).append(rejected(checked))
-    return accepted(checked)
+    answers, _ = concurrently(
+        spark,
+        lambda: answer(_series(spark, data_dir), accepted(checked)),
+        lambda: Workspace(spark).table("rejected_requests", REJECTED_REQUESTS).append(rejected(checked)),
+    )
+    return answers

@@ -61,10 +61,8 @@ def test_rules_apply_in_order(spark):
         ("UTC", "ISOYEAR", "2021-01-03T12:00", "2019-12-30"),
     ],
 )
-def test_interval_starts_with_constants_and_with_columns(spark, zone, granularity, moment, start):
-    time = instants.instant(at(moment))
-    found = values_of(spark, interval_start(time, zone, granularity), interval_start(time, F.lit(zone), F.lit(granularity)))
-    assert found == [at(start), at(start)]
+def test_interval_starts(spark, zone, granularity, moment, start):
+    assert values_of(spark, interval_start(instants.instant(at(moment)), zone, granularity)) == [at(start)]
 
 
 def test_local_times_show_their_offset(spark):
