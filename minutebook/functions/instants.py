@@ -18,6 +18,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # The range of a valid time: 0001-01-01T00:00:00Z to 9999-12-31T23:59:59.999999999Z.
 MIN_SECONDS = -62135596800
@@ -30,6 +31,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` as the text that Spark's triggers, windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; a time without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -44,6 +50,12 @@ def instant(moment: datetime | Column | None = None) -> Column:
     return moment
 
 
+def read_as_utc(wall_clock: Column) -> Column:
+    """A timestamp without a zone as the instant at which a UTC clock shows it."""
+    seconds = (wall_clock - F.expr(_WALL_CLOCK_EPOCH)).cast("decimal(19,6)")
+    return F.timestamp_micros((seconds * 1_000_000).cast("long"))
+
+
 def shifted(ts: Column | str, span: timedelta) -> Column:
     """``ts`` moved by an exact length of time, whatever clock changes lie between."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))
@@ -104,7 +116,7 @@ def micros_to_parts(duration: Column) -> Column:
 
 def wall_clock_text(epoch_seconds: Column) -> Column:
     """What a UTC clock shows at ``epoch_seconds``, like ``2024-11-03T01:00:00``."""
-    reading = F.timestamp_add("SECOND", epoch_seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    reading = F.timestamp_add("SECOND", epoch_seconds, F.expr(_WALL_CLOCK_EPOCH))
     return F.translate(reading.cast("string"), " ", "T")
 
 

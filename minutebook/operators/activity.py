@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from minutebook.functions.attributes import stored_attribute
+from minutebook.functions.instants import read_as_utc
 from minutebook.functions.rules import is_blank
 from minutebook.schemas import BOOLEAN, LONG, optional, record
 
@@ -23,7 +24,8 @@ def activity_events(activity: DataFrame, integer_properties: Sequence[str]) -> D
     """
     time = F.col("ts")
     if isinstance(activity.schema["ts"].dataType, TimestampNTZType):
-        time = F.timestamp_micros(F.expr("CAST(CAST(ts - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19, 6)) * 1000000 AS LONG)"))
+        time = read_as_utc(time)
+
     # The properties are parsed inside an envelope, because from_json ignores whatever follows the first value.
     members = record(*(optional(name, LONG) for name in integer_properties))
     envelope = record(optional("body", members), optional("complete", BOOLEAN))

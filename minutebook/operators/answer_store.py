@@ -4,29 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from minutebook.operators.cache_outcomes import LIFETIME, REQUEST_KEY, mark_outcomes
+from minutebook.operators.cache_outcomes import mark_outcomes
 from minutebook.operators.intervals import answer_requests, pack
 from minutebook.operators.requests import read_time
 from minutebook.operators.spans import time_span
-from minutebook.schemas import DOUBLE, INTERVAL_REQUEST, LONG, TIMESTAMP, record, required
-from minutebook.sources.catalog import Layout
+from minutebook.schemas import STORED_ANSWER, STORED_KEY
+from minutebook.sources.catalog import ANSWER_LIFETIME
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 
-PACKED_ANSWER = record(required("timestamps", ArrayType(LONG)), required("interval_values", ArrayType(DOUBLE)))
-ENTRY = record(*(INTERVAL_REQUEST[name] for name in REQUEST_KEY), required("stored_at", TIMESTAMP), required("stored_by", LONG))
-
-ANSWER_STORE = Layout(
-    "Packed answers to settled requests, with the request that stored each and when.",
-    record(*ENTRY, *PACKED_ANSWER),
-    time_column="stored_at",
-    cluster_by=("name",),
-    lifetime=LIFETIME,
-)
-
 
 def live_entries(store: Table, requests: DataFrame) -> DataFrame | None:
     """The entries that could serve any of ``requests``, after dropping the days of the store that can't.
@@ -37,7 +25,7 @@ def live_entries(store: Table, requests: DataFrame) -> DataFrame | None:
     if span is None:
         return None
     store.expire(span.first)
-    return store.read(start=span.first - LIFETIME)
+    return store.read(start=span.first - ANSWER_LIFETIME)
 
 
 def serve_with_store(rows: DataFrame, requests: DataFrame, store: Table, load: Load | None = None) -> DataFrame:
@@ -46,13 +34,17 @@ def serve_with_store(rows: DataFrame, requests: DataFrame, store: Table, load: L
     Hits take the stored answer and its read time. Misses are computed and stored, empty answers
     too; bypasses are only computed.
     """
+    outcome = F.col("outcome")
     entries = live_entries(store, requests)
     marked = materialize(mark_outcomes(requests, entries))
-    unanswered = marked.where(F.col("outcome") != "hit")
-    computed = materialize(pack(unanswered, answer_requests(rows, unanswered)))
-    misses = computed.where(F.col("outcome") == "miss").select(ANSWER_STORE.schema.names)
-    # A request that is served a second time is its own miss again, but must not be stored twice.
-    store.append(misses if entries is None else misses.join(entries, ENTRY.names, "left_anti"), load)
 
-    hits = marked.where(F.col("outcome") == "hit").withColumn("read_ts", read_time(F.col("stored_at")))
-    return computed.unionByName(hits.join(store.full_scan().drop("day"), ENTRY.names))
+    unanswered = marked.where(outcome != "hit")
+    computed = materialize(pack(unanswered, answer_requests(rows, unanswered)))
+    misses = computed.where(outcome == "miss").select(STORED_ANSWER.names)
+    if entries is not None:
+        # A request that is served a second time is its own miss again, but must not be stored twice.
+        misses = misses.join(entries, STORED_KEY.names, "left_anti")
+    store.append(misses, load)
+
+    hits = marked.where(outcome == "hit").withColumn("read_ts", read_time(F.col("stored_at")))
+    return computed.unionByName(hits.join(store.full_scan().drop("day"), STORED_KEY.names))

@@ -12,13 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import DAY, HOUR, period_number, shifted, utc_date
+from minutebook.functions.instants import HOUR, period_number, shifted, utc_date
 from minutebook.operators.requests import SETTLED_AGE, STALENESS, accepted, check, read_time
+from minutebook.schemas import REQUEST_KEY
+from minutebook.session import spread
+from minutebook.sources.catalog import ANSWER_LIFETIME
 from minutebook.sources.scratch import materialize
 
-LIFETIME = DAY
-REQUEST_KEY = ["name", "start_ts", "end_ts", "time_zone", "granularity", "aggregate_function"]
-
 # A key that is asked for more often than this has its chain followed a day at a time, not in one task.
 MAX_REQUESTS_PER_TASK = 200_000
 
@@ -30,21 +30,25 @@ def mark_outcomes(
 
     ``entries`` are those that earlier requests stored: their key, ``stored_at`` and ``stored_by``.
     """
+    asked_at = F.col("requested_at")
     settled = requests.where("settled")
-    candidates = settled.select(*REQUEST_KEY, F.col("requested_at").alias("stored_at"), F.col("request_id").alias("stored_by"))
+    candidates = settled.select(*REQUEST_KEY, asked_at.alias("stored_at"), F.col("request_id").alias("stored_by"))
     if entries is not None:
         candidates = candidates.unionByName(entries.select(candidates.columns))
 
     # An entry is alive in two periods, and joining on the period spreads a hot key over time.
-    period = period_number("stored_at", LIFETIME)
+    period = _period("stored_at")
     lives = _misses(candidates, max_per_task).withColumn("period", F.explode(F.array(period, period + 1)))
-    nearby = settled.withColumn("period", period_number("requested_at", LIFETIME)).join(lives, [*REQUEST_KEY, "period"])
-    asked = F.col("requested_at")
-    served = nearby.where((F.col("stored_at") <= asked) & (asked < shifted("stored_at", LIFETIME))).drop("period")
-
-    is_miss = (F.col("stored_by") == F.col("request_id")) & (F.col("stored_at") == asked)
+    is_miss = (F.col("stored_by") == F.col("request_id")) & (F.col("stored_at") == asked_at)
+    served = (
+        settled.withColumn("period", _period(asked_at))
+        .join(lives, [*REQUEST_KEY, "period"])
+        .where((F.col("stored_at") <= asked_at) & (asked_at < _expiry("stored_at")))
+        .withColumn("outcome", F.when(is_miss, "miss").otherwise("hit"))
+        .drop("period")
+    )
     bypassed = requests.where(~F.col("settled")).withColumn("outcome", F.lit("bypass"))
-    return served.withColumn("outcome", F.when(is_miss, "miss").otherwise("hit")).unionByName(bypassed, True)
+    return served.unionByName(bypassed, allowMissingColumns=True)
 
 
 def outcome_totals(marked: DataFrame) -> dict[str, int]:
@@ -54,29 +58,32 @@ def outcome_totals(marked: DataFrame) -> dict[str, int]:
 
 def daily_outcomes(marked: DataFrame) -> DataFrame:
     """Per UTC day and granularity: the requests, how many were settled, and what the store did with them."""
-    outcome, settled = F.col("outcome"), F.count_if("settled")
-    return marked.groupBy(utc_date("requested_at").alias("day"), "granularity").agg(
+    days = marked.groupBy(utc_date("requested_at").alias("day"), "granularity").agg(
         F.count("*").alias("requests"),
-        settled.alias("settled"),
-        F.count_if(outcome == "hit").alias("hits"),
-        F.count_if(outcome == "miss").alias("misses"),
-        F.try_divide(F.count_if(outcome == "hit"), settled).alias("hit_ratio"),
+        F.count_if("settled").alias("settled"),
+        F.count_if(F.col("outcome") == "hit").alias("hits"),
+        F.count_if(F.col("outcome") == "miss").alias("misses"),
     )
+    return days.withColumn("hit_ratio", F.try_divide("hits", "settled"))
 
 
 def overlooked_rows(requests: DataFrame, rows: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Per hit in a log of requests, the rows of its range that were written since its answer was stored."""
-    hits = mark_outcomes(accepted(check(requests, settled_age))).where(F.col("outcome") == "hit")
-    hits = hits.withColumn("stored_read_ts", read_time(F.col("stored_at")))
+    marked = mark_outcomes(accepted(check(requests, settled_age)))
+    hits = marked.where(F.col("outcome") == "hit").withColumn("stored_read_ts", read_time(F.col("stored_at")))
     # The miss was settled too, so only the few rows that came this late can have been overlooked.
     late = rows.where(F.col("insert_ts") >= shifted("interval_ts", settled_age - STALENESS))
+
     # Hits and rows meet by the hour of writing: a hit spans at most 25 of them, whatever its range.
     hours = F.sequence(period_number("stored_read_ts", HOUR), period_number("read_ts", HOUR))
-    written = late.withColumn("hour", period_number("insert_ts", HOUR))
-    pairs = hits.withColumn("hour", F.explode(hours)).hint("merge").join(written, ["name", "hour"])
-    missed = pairs.where("interval_ts BETWEEN start_ts AND end_ts AND insert_ts > stored_read_ts AND insert_ts <= read_ts")
-    return missed.groupBy("request_id", "stored_by").agg(
-        F.count("*").alias("overlooked_rows"), F.min("insert_ts").alias("first_overlooked_ts")
+    return (
+        spread(hits, "request_id")
+        .withColumn("hour", F.explode(hours))
+        .hint("merge")
+        .join(late.withColumn("hour", period_number("insert_ts", HOUR)), ["name", "hour"])
+        .where("interval_ts BETWEEN start_ts AND end_ts AND stored_read_ts < insert_ts AND insert_ts <= read_ts")
+        .groupBy("request_id", "stored_by")
+        .agg(F.count("*").alias("overlooked_rows"), F.min("insert_ts").alias("first_overlooked_ts"))
     )
 
 
@@ -91,12 +98,12 @@ def _misses(candidates: DataFrame, max_per_task: int) -> DataFrame:
 
 def _chain_per_key(candidates: DataFrame) -> DataFrame:
     """Fold the requests of each key in time order."""
-    in_order = F.sort_array(F.collect_list(F.struct("stored_at", "stored_by")))
 
     def extended(chain: Column, request: Column) -> Column:
-        expiry = shifted(F.element_at(chain, -1)["stored_at"], LIFETIME)
-        return F.when(request["stored_at"] >= expiry, F.concat(chain, F.array(request))).otherwise(chain)
+        has_expired = request["stored_at"] >= _expiry(F.element_at(chain, -1)["stored_at"])
+        return F.when(has_expired, F.concat(chain, F.array(request))).otherwise(chain)
 
+    in_order = F.sort_array(F.collect_list(F.struct("stored_at", "stored_by")))
     misses = F.aggregate("asked", F.slice("asked", 1, 1), extended)
     return candidates.groupBy(REQUEST_KEY).agg(in_order.alias("asked")).select(*REQUEST_KEY, F.inline(misses))
 
@@ -107,12 +114,24 @@ def _chain_by_period(candidates: DataFrame) -> DataFrame:
     A key misses at most once per period, at its first request after the previous period's entry
     expired. That is a minimum, which all tasks can work on together.
     """
-    staged = materialize(candidates.withColumn("period", period_number("stored_at", LIFETIME)), partition_by="period")
+    staged = materialize(candidates.withColumn("period", _period("stored_at")), partition_by="period")
     found = [candidates.limit(0)]
     for (period,) in sorted(staged.select("period").distinct().collect()):
-        expiries = found[-1].select(*REQUEST_KEY, shifted("stored_at", LIFETIME).alias("expiry"))
-        asked = staged.where(F.col("period") == period).join(expiries, REQUEST_KEY, "left")
-        unserved = asked.where("expiry IS NULL OR stored_at >= expiry")
-        first = unserved.groupBy(REQUEST_KEY).agg(F.min(F.struct("stored_at", "stored_by")).alias("first"))
-        found.append(materialize(first.select(*REQUEST_KEY, "first.*")))
+        expiries = found[-1].select(*REQUEST_KEY, _expiry("stored_at").alias("expiry"))
+        first_unserved = (
+            staged.where(F.col("period") == period)
+            .join(expiries, REQUEST_KEY, "left")
+            .where("expiry IS NULL OR stored_at >= expiry")
+            .groupBy(REQUEST_KEY)
+            .agg(F.min(F.struct("stored_at", "stored_by")).alias("first"))
+        )
+        found.append(materialize(first_unserved.select(*REQUEST_KEY, "first.*")))
     return reduce(DataFrame.unionByName, found)
+
+
+def _period(time: Column | str) -> Column:
+    return period_number(time, ANSWER_LIFETIME)
+
+
+def _expiry(stored_at: Column | str) -> Column:
+    return shifted(stored_at, ANSWER_LIFETIME)

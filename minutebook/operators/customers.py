@@ -36,8 +36,11 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     first, and the window sees a number of rows per customer that the calendar bounds.
     """
     visitor = ["customer", "source"]
-    slices = events.where(F.col("customer").isNotNull()).groupBy(*visitor, period_number("event_ts", gap), "type").agg(
-        F.min(F.struct("event_ts", "id")).alias("first"), F.max("event_ts").alias("last_ts"), F.count("*").alias("events")
+    identified = events.where(F.isnotnull("customer"))
+    slices = identified.groupBy(*visitor, period_number("event_ts", gap), "type").agg(
+        F.min(F.struct("event_ts", "id")).alias("first"),
+        F.max("event_ts").alias("last_ts"),
+        F.count("*").alias("events"),
     )
     in_order = Window.partitionBy(visitor).orderBy("first")
     previous_end = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -63,7 +66,8 @@ def funnel(event_log: DataFrame, view: str, cart: str, pay: str, within: timedel
     later steps count if they follow strictly in order, at most ``within`` after entering. Each
     event id counts once.
     """
-    visit, time, step = ["source", "session"], F.col("event_ts"), F.col("type")
+    visit = ["source", "session"]
+    time, step = F.col("event_ts"), F.col("type")
     session = entry_named(F.col("attributes"), "session")["string_value"]
     events = first_arrivals(event_log.withColumn("session", session))
     steps = events.where((F.col("session") != "") & step.isin(view, cart, pay))

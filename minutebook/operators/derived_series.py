@@ -22,8 +22,11 @@ def daily_means(rows: DataFrame) -> DataFrame:
     stem = F.left("name", F.length("name") - F.length(F.substring_index("name", ".", -2)))
     sums = daily_totals(rows.where(F.col("name").endswith(".sum") & (stem != "")))
     counts = daily_counts(rows).toDF("count_name", "day", "events")
-    paired = sums.withColumn("count_name", F.concat(stem, F.lit(COUNT_MEASURE))).join(counts, ["count_name", "day"], "left")
-    return paired.select("name", "day", "count_name", "total", "events", F.try_divide("total", "events").alias("mean"))
+    return (
+        sums.withColumn("count_name", F.concat(stem, F.lit(COUNT_MEASURE)))
+        .join(counts, ["count_name", "day"], "left")
+        .select("name", "day", "count_name", "total", "events", F.try_divide("total", "events").alias("mean"))
+    )
 
 
 def weekly_error_ratio(rows: DataFrame, call_type: str, error_type: str) -> DataFrame:

@@ -66,10 +66,13 @@ def pivot_attributes(events: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """
 
     def value(entry: Column, kind: str) -> Column:
-        return F.coalesce(entry[slot(kind)], entry["int_value"].cast("double")) if kind == "float" else entry[slot(kind)]
+        if kind == "float":
+            return F.coalesce(entry["float_value"], entry["int_value"].cast("double"))
+        return entry[slot(kind)]
 
     wide = {key: value(entry_named(F.col("attributes"), key), kind) for key, kind in kinds.items()}
     used_keys = F.array(*(F.when(column.isNotNull(), key) for key, column in wide.items()))
+    # Naming the keys as attributes.key beside these lookups trips Spark's pruning of nested fields.
     other_keys = F.sort_array(F.array_except(F.transform("attributes", lambda entry: entry["key"]), used_keys))
     return events.withColumns({**wide, "other_keys": other_keys}).drop("attributes")
 

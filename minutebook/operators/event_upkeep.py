@@ -17,10 +17,10 @@ from minutebook.sources.loads import Load
 from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 2_000_000
 
 
-def merge_backlog(messages: DataFrame, events: Table, invalid: Table, load: Load) -> DataFrame:
+def merge_backlog(messages: DataFrame, events: Table, invalid: Table, load: Load | None = None) -> DataFrame:
     """Ingest ``messages``, inserting only events whose id isn't stored on any day.
 
     Returns the ``id`` and ``day`` of all valid events, inserted or not. Running it again is safe: the
@@ -45,17 +45,17 @@ def compact_events(events: Table, rows_per_file: int = ROWS_PER_FILE) -> list[da
     A first pass over the ids alone finds the days that hold repeats, so days that are in one piece
     and have none aren't read in full. No day ends up with more files than it had.
     """
-    snapshot = events.snapshot()
+    fragmented = events.snapshot().fragmented_days
     stored = events.full_scan()
     by_id = stored.groupBy("id").agg(F.count("*").alias("copies"), F.collect_set("day").alias("days"))
     with_repeats = by_id.where(F.col("copies") > 1).select(F.explode("days")).distinct()
     repeats, sizes = concurrently(events.spark, with_repeats.collect, day_sizes(stored).drop("attributes").collect)
 
-    days = {day for (day,) in repeats} | {day for day, folders in snapshot.folders.items() if len(folders) > 1}
-    files = {day: min(files, math.ceil(rows / rows_per_file)) for day, rows, files in sizes if day in days}
+    days = sorted({*fragmented, *(day for (day,) in repeats)})
     if days:
-        events.rewrite(days, first_arrivals, files=files)
-    return sorted(days)
+        wanted_files = {day: min(files, math.ceil(rows / rows_per_file)) for day, rows, files in sizes if day in days}
+        events.rewrite(days, first_arrivals, files=wanted_files)
+    return days
 
 
 def expire_and_report(table: Table, now: datetime, lifetime: timedelta | None = None) -> DataFrame:
@@ -77,8 +77,9 @@ def compact_and_report(events: Table) -> DataFrame:
 
 def rows_per_day(**tables: DataFrame) -> DataFrame:
     """Per ``day``, the number of rows in each of the given tables, in a column of its name."""
-    labelled = reduce(DataFrame.union, (rows.select("day", F.lit(name).alias("table")) for name, rows in tables.items()))
-    return labelled.groupBy("day").agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
+    labelled = [rows.select("day", F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, labelled).groupBy("day").agg(*counts)
 
 
 def day_sizes(stored: DataFrame) -> DataFrame:

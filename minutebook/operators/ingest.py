@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from minutebook.functions.messages import message_attribute
 from minutebook.functions.payloads import decode_payload, encode_event
 from minutebook.functions.rules import first_violation
 from minutebook.operators.dedup import first_messages
-from minutebook.schemas import ID_ATTRIBUTE
+from minutebook.schemas import ID_ATTRIBUTE, TIMESTAMP_ATTRIBUTE
 from minutebook.session import concurrently, persisted
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
@@ -42,7 +43,7 @@ def judge(messages: DataFrame) -> DataFrame:
 
 def valid_events(judged: DataFrame) -> DataFrame:
     """The events of the valid messages, as rows of the event table."""
-    return judged.where(F.col("error").isNull()).select(row_of_event(F.col("event")))
+    return judged.where(F.col("error").isNull()).select(*_stored_columns())
 
 
 def quarantined(judged: DataFrame, received_at: datetime | Column | None = None) -> DataFrame:
@@ -73,8 +74,12 @@ def republished(judged: DataFrame) -> DataFrame:
 
 
 def events_in(messages: DataFrame) -> DataFrame:
-    """The events of republished messages, with their ``publish_time``; what isn't a binary event with a time is skipped."""
-    events = decode(messages).where(F.col("form") == "binary").select(*row_of_event(F.col("event")), "publish_time")
+    """The events of republished messages, with their ``publish_time``.
+
+    They passed the ingest rules before, so they aren't checked again; only what isn't a binary event
+    with a time is skipped.
+    """
+    events = decode(messages).where(F.col("form") == "binary").select(*_stored_columns(), "publish_time")
     return events.where(F.col("event_ts").isNotNull())
 
 
@@ -103,6 +108,17 @@ class IngestOutputs:
             writes.append(partial(self.topic.send, republished(judged), load))
         concurrently(judged.sparkSession, *writes)
 
+    def rows_added(self, loads: Sequence[Load]) -> DataFrame:
+        """The ``row_count`` per ``output`` and ``day`` that ``loads`` added, read from all three outputs."""
+        event_day = F.substring(message_attribute(TIMESTAMP_ATTRIBUTE), 1, 10).cast("date")
+        written = {
+            "events": self.events.read_loads(loads),
+            "invalid": self.invalid.read_loads(loads),
+            "topic": self.topic.read_loads(loads).withColumn("day", event_day),
+        }
+        labelled = [rows.select(F.lit(output).alias("output"), "day") for output, rows in written.items()]
+        return reduce(DataFrame.union, labelled).groupBy("output", "day").agg(F.count("*").alias("row_count"))
+
 
 def ingest_backlog(messages: DataFrame, outputs: IngestOutputs, load: Load | None = None) -> None:
     """Ingest a bounded set of messages as one load, decoding each kept message once."""
@@ -116,6 +132,11 @@ def _first_error() -> Column:
     return first_violation(F.col("event"), message_attribute(ID_ATTRIBUTE))
 
 
+@cache
+def _stored_columns() -> list[Column]:
+    return row_of_event(F.col("event"))
+
+
 @cache
 def _event_as_text() -> Column:
     return event_to_text(F.col("event"))

@@ -43,19 +43,27 @@ class Request:
 
 
 def series_values(intervals: Table, request: Request, now: datetime | None = None) -> DataFrame:
-    """The non-empty intervals in time order: ``interval_start`` in epoch seconds, ``local_start``, ``value``, ``read_ts``."""
+    """The non-empty intervals of the request, in time order.
+
+    Each has its ``interval_start`` in epoch seconds, the same as ``local_start`` text, its ``value``
+    and the ``read_ts`` as of which the series was read.
+    """
+    read_ts = read_time(now)
     end = as_utc(request.end) + timedelta(microseconds=1 if request.end_inclusive else 0)
-    rows = intervals.read(request.start, end).where(F.col("name") == request.name)
-    rows = rows.where(F.col("insert_ts") <= read_time(now))
+    rows = intervals.read(request.start, end).where((F.col("name") == request.name) & (F.col("insert_ts") <= read_ts))
 
     own = function_of(request.name)
     function = own if request.aggregate_function == "NONE" else request.aggregate_function
     # A sum of sums or a minimum of minima needs no merged minutes, which saves a shuffle.
     values = rows if function == own else merge_minutes(rows)
-    start = F.unix_seconds(interval_start("interval_ts", request.time_zone, request.granularity)).alias("interval_start")
-    answer = values.groupBy(start).agg(F.call_function(function, "value").alias("value"))
-    local_start = zoned_text(F.col("interval_start"), request.time_zone).alias("local_start")
-    return answer.select("interval_start", local_start, "value", read_time(now).alias("read_ts")).orderBy("interval_start")
+    start = F.unix_seconds(interval_start("interval_ts", request.time_zone, request.granularity))
+    local_start = zoned_text(F.col("interval_start"), request.time_zone)
+    return (
+        values.groupBy(start.alias("interval_start"))
+        .agg(F.call_function(function, "value").alias("value"))
+        .select("interval_start", local_start.alias("local_start"), "value", read_ts.alias("read_ts"))
+        .orderBy("interval_start")
+    )
 
 
 def series_with_prefix(intervals: Table, prefix: str, now: datetime | None = None) -> DataFrame:

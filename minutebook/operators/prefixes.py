@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.functions.literals import constant
 from minutebook.functions.messages import message_attribute
 from minutebook.functions.series import own_function
 from minutebook.operators.requests import read_time
@@ -18,8 +19,11 @@ def prefix_join(rows: DataFrame, text: Column, prefixes: DataFrame, prefix: Colu
     length that a prefix has, which makes it a join on equal keys.
     """
     lengths = sorted(length for (length,) in prefixes.select(F.length(prefix)).distinct().collect())
-    cuts = rows.withColumn("_length", F.explode(F.lit(lengths).cast("array<int>"))).where(F.col("_length") <= F.length(text))
-    keyed = cuts.withColumn("_prefix", F.left(text, F.col("_length")))
+    keyed = (
+        rows.withColumn("_length", F.explode(constant(lengths, "array<int>")))
+        .where(F.col("_length") <= F.length(text))
+        .withColumn("_prefix", F.left(text, F.col("_length")))
+    )
     wanted = prefixes.withColumns({"_prefix": prefix, "_length": F.length(prefix)})
     return keyed.join(wanted, ["_prefix", "_length"]).drop("_prefix", "_length")
 
@@ -39,7 +43,8 @@ def route(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     A null condition always holds, while a missing attribute fails any prefix or equality.
     """
     event_type, source, customer = map(message_attribute, (TYPE_ATTRIBUTE, SOURCE_ATTRIBUTE, CUSTOMER_ATTRIBUTE))
-    matches = prefix_join(messages, F.coalesce(event_type, F.lit("")), subscriptions, F.coalesce("type_prefix", F.lit("")))
+    empty = F.lit("")
+    matches = prefix_join(messages, F.coalesce(event_type, empty), subscriptions, F.coalesce("type_prefix", empty))
     conditions = {
         "type_prefix": event_type.isNotNull(),
         "source": F.col("source") == source,

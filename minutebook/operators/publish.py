@@ -53,7 +53,8 @@ def publish(
 
 def republish_events(events: DataFrame, clock: datetime | Column | None = None) -> DataFrame:
     """Stored events as the messages that ingest would have republished for them."""
-    return _with_message(events.withColumn("event", event_of_row()), filterable_attributes(F.col("event")), instant(clock))
+    in_flight = events.withColumn("event", event_of_row())
+    return _with_message(in_flight, filterable_attributes(F.col("event")), instant(clock))
 
 
 def described(messages: DataFrame) -> DataFrame:
@@ -63,5 +64,10 @@ def described(messages: DataFrame) -> DataFrame:
 
 
 def _with_message(rows: DataFrame, attributes: Column, publish_time: Column) -> DataFrame:
-    message = {"message_id": F.uuid(), "publish_time": publish_time, "attributes": attributes, "payload": encode_event("event")}
+    message = {
+        "message_id": F.uuid(),
+        "publish_time": publish_time,
+        "attributes": attributes,
+        "payload": encode_event("event"),
+    }
     return rows.withColumns(message).drop("event")

@@ -51,17 +51,23 @@ def outcomes_by_sender(judged: DataFrame) -> DataFrame:
 def delivery_accounts(messages: DataFrame) -> DataFrame:
     """Every delivery per sending source and UTC day, as a repeat, a valid message or an invalid one."""
     source = F.col("event.source")
-    verdict = F.struct(publish_order(), F.col("error").isNull().alias("valid"), (F.col("form") == "json").alias("json"))
-    by_identity = judge(messages).groupBy(
+    verdict = F.struct(publish_order(), F.isnull("error").alias("valid"), (F.col("form") == "json").alias("json"))
+    deliveries = judge(messages).select(
         identity().alias("identity"),
         F.when(~is_blank(source), source).otherwise("").alias("source"),
         utc_date("publish_time").alias("day"),
-    ).agg(F.count("*").alias("deliveries"), F.min(verdict).alias("first"))
+        verdict.alias("verdict"),
+    )
+    by_identity = deliveries.groupBy("identity", "source", "day").agg(
+        F.count("*").alias("deliveries"),
+        F.min("verdict").alias("first"),
+    )
 
     # By now an identity has one row per source and day, however often it was delivered.
     is_kept = F.row_number().over(Window.partitionBy("identity").orderBy("first")) == 1
     kept = F.col("kept")
-    return by_identity.withColumn("kept", F.when(is_kept, F.col("first"))).groupBy("source", "day").agg(
+    marked = by_identity.withColumn("kept", F.when(is_kept, F.col("first")))
+    return marked.groupBy("source", "day").agg(
         F.sum("deliveries").alias("deliveries"),
         (F.sum("deliveries") - F.count(kept)).alias("repeats"),
         F.count_if(kept["valid"]).alias("valid"),

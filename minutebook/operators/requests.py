@@ -11,8 +11,7 @@ from minutebook.functions.calendar import GRANULARITIES, zone_names
 from minutebook.functions.instants import MILLISECOND, floored, instant, shifted
 from minutebook.functions.literals import is_among
 from minutebook.functions.series import own_function
-from minutebook.schemas import INTERVAL_REQUEST, STRING, record, required
-from minutebook.sources.catalog import Layout
+from minutebook.schemas import REJECTED_REQUEST
 
 AGGREGATE_FUNCTIONS = ("NONE", "SUM", "MIN", "MAX", "AVG")
 
@@ -28,12 +27,6 @@ UNKNOWN_ZONE = "unknown time zone"
 UNKNOWN_GRANULARITY = "unrecognized granularity"
 UNKNOWN_FUNCTION = "unrecognized aggregate function"
 
-REJECTED_REQUESTS = Layout(
-    "Malformed series requests, with the reason.",
-    record(*INTERVAL_REQUEST, required("error", STRING)),
-    time_column="requested_at",
-)
-
 
 def check(requests: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Add ``error``, ``series_function``, ``query_function``, ``settled`` and ``read_ts`` to requests.
@@ -73,4 +66,4 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The malformed requests, as rows of their table."""
-    return checked.where(F.col("error").isNotNull()).select(REJECTED_REQUESTS.schema.names)
+    return checked.where(F.col("error").isNotNull()).select(REJECTED_REQUEST.names)

@@ -54,12 +54,13 @@ def fit_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
 def assign(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the nearest ``cluster`` and the squared ``distance`` to its centre."""
 
-    def distance(centre: Column) -> Column:
+    def candidate(centre: Column, number: Column) -> Column:
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-    ranked = F.transform(constant(centres, _CENTRES), lambda c, n: F.struct(distance(c).alias("distance"), n.alias("cluster")))
-    return profiles.select("*", F.inline(F.array(F.array_min(ranked))))
+    nearest = F.array_min(F.transform(constant(centres, _CENTRES), candidate))
+    return profiles.select("*", F.inline(F.array(nearest)))
 
 
 def centre_table(spark: SparkSession, centres: list[list[float]]) -> DataFrame:

@@ -46,10 +46,9 @@ def rollup(events: DataFrame, rules: Sequence[Rule] = (), counts: bool = True, b
 
     A hot series costs the shuffle at most one row per minute and map task.
     """
+    name = series_name(F.col("measure")).alias("name")
     minute = floored("event_ts", MINUTE).alias("interval_ts")
-    return measurements(events, rules, counts).groupBy(series_name(F.col("measure")).alias("name"), minute, *by).agg(
-        merged().alias("value")
-    )
+    return measurements(events, rules, counts).groupBy(name, minute, *by).agg(merged().alias("value"))
 
 
 def partial_rows(

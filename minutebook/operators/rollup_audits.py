@@ -59,8 +59,13 @@ def count_differences(rows: DataFrame, event_log: DataFrame) -> DataFrame:
         .agg(*(F.coalesce(F.sum(side), F.lit(0)).cast("long").alias(side) for side in ("stored", "expected")))
     )
     correction = F.col("expected") - F.col("stored")
-    status = F.when(F.col("stored") == 0, "missing").when(F.col("expected") == 0, "orphan").when(correction > 0, "short")
-    return minutes.where(correction != 0).withColumns({"status": status.otherwise("excess"), "correction": correction})
+    status = (
+        F.when(F.col("stored") == 0, "missing")
+        .when(F.col("expected") == 0, "orphan")
+        .when(correction > 0, "short")
+        .otherwise("excess")
+    )
+    return minutes.where(correction != 0).withColumns({"status": status, "correction": correction})
 
 
 def revised_days(rows: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:

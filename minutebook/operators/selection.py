@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +10,17 @@ from minutebook.sources.scratch import materialize
 BUCKETS = 2**16
 
 
-def value_at_rank(rows: DataFrame, groups: DataFrame, keys: Sequence[str], column: str, buckets: int = BUCKETS) -> DataFrame:
+def value_at_rank(
+    rows: DataFrame, groups: DataFrame, keys: list[str], column: str, buckets: int = BUCKETS
+) -> DataFrame:
     """For each of ``groups``, the integer ``column`` of its row at ``rank``, counted from 1, as ``ranked_value``.
 
     ``groups`` has the ``keys``, the ``rank``, and the group's smallest and largest value as ``low``
     and ``high``; its other columns pass through. Each pass counts the rows in equal buckets of the
     remaining range and keeps the bucket that holds the rank. No task sorts more than ``buckets``
-    rows of a group, and four passes settle any 64-bit range.
+    rows of a group, and four passes settle any range that a long can span.
     """
-    keys, value = list(keys), F.col(column)
+    value = F.col(column)
     carried = groups.drop("low", "high", "rank").columns
     groups = materialize(groups)
     while not groups.where("low < high").isEmpty():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,14 @@ from minutebook.operators.dedup import first_arrivals
 from minutebook.operators.rollup import partial_rows
 from minutebook.operators.series import merge_minutes
 from minutebook.operators.spans import time_span
-from minutebook.schemas import INTERVAL_ROW, LONG, record, required
-from minutebook.sources.catalog import Layout
+from minutebook.schemas import MERGED_VALUE
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
 
-MERGED_VALUES = Layout(
-    "One merged value per series and period, with the number of partial rows in it and their latest write.",
-    record(*(field for field in INTERVAL_ROW if field.name != "insert_id"), required("partial_rows", LONG)),
-    time_column="interval_ts",
-    cluster_by=("name", "interval_ts"),
-)
-
-# The writer whose load number is the latest ``insert_ts``, in microseconds, that a merged table holds.
+# These jobs record how far they have come as their load number: the latest ``insert_ts`` merged, in
+# microseconds, and the ordinal of the first day that compaction hasn't merged.
 _MERGED_THROUGH = "merged through"
+_COMPACTED_BEFORE = "compacted before"
 
 
 def compacted(rows: DataFrame) -> DataFrame:
@@ -37,16 +31,27 @@ def compacted(rows: DataFrame) -> DataFrame:
     return merge_minutes(rows).withColumn("insert_id", F.xxhash64("name", "interval_ts", "insert_ts"))
 
 
-def compact_in_place(intervals: Table, before: datetime) -> None:
-    """Compact the days before ``before`` that several loads have written to."""
-    folders = intervals.snapshot().folders
-    days = [day for day, loads in folders.items() if len(loads) > 1 and day < as_utc(before).date()]
+def compact_in_place(intervals: Table, settled_before: datetime) -> None:
+    """Merge the minutes of the days that ended by ``settled_before``, and only join the files of later days.
+
+    Settled days that were merged before are rewritten only if late rows have come since.
+    """
+    snapshot = intervals.snapshot()
+    first_unmerged = date.fromordinal(snapshot.progress.get(_COMPACTED_BEFORE, 1))
+    first_unsettled = max(as_utc(settled_before).date(), first_unmerged)
+    days = {*snapshot.fragmented_days, *(day for day in snapshot.days if first_unmerged <= day < first_unsettled)}
+
+    def tidied(rows: DataFrame) -> DataFrame:
+        is_settled = F.col("day") < first_unsettled
+        return compacted(rows.where(is_settled)).unionByName(rows.where(~is_settled), allowMissingColumns=True)
+
     if days:
-        intervals.rewrite(days, compacted)
+        mark = Load(_COMPACTED_BEFORE, first_unsettled.toordinal()) if first_unmerged < first_unsettled else None
+        intervals.rewrite(days, tidied, mark)
 
 
 def merge_into(table: Table, rows: DataFrame, period: timedelta, load: Load) -> None:
-    """Merge partial rows into a table of ``MERGED_VALUES`` per UTC ``period``, once per ``load``."""
+    """Merge partial rows into a table of merged values per UTC ``period``, once per ``load``."""
 
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy("name", "interval_ts").agg(
@@ -54,7 +59,7 @@ def merge_into(table: Table, rows: DataFrame, period: timedelta, load: Load) ->
         )
 
     parts = rows.withColumns({"interval_ts": floored("interval_ts", period), "partial_rows": F.lit(1)})
-    table.upsert(parts.select(MERGED_VALUES.schema.names), merge, load)
+    table.upsert(parts.select(MERGED_VALUE.names), merge, load)
 
 
 def catch_up(table: Table, rows: DataFrame, period: timedelta = MINUTE) -> None:
@@ -71,11 +76,14 @@ def catch_up(table: Table, rows: DataFrame, period: timedelta = MINUTE) -> None:
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each value of a merged table as ``inserted``, ``updated`` or ``kept`` since an earlier version."""
-    old = before.select("name", "interval_ts", F.col("value").alias("old_value"), F.col("partial_rows").alias("old_rows"))
-    change = F.when(F.col("old_rows").isNull(), "inserted").when(F.col("old_rows") < F.col("partial_rows"), "updated")
-    return after.join(old, ["name", "interval_ts"], "left").select(
-        "name", "interval_ts", change.otherwise("kept").alias("change"), "old_value", "value"
+    key = ["name", "interval_ts"]
+    old = before.select(*key, F.col("value").alias("old_value"), F.col("partial_rows").alias("old_rows"))
+    change = (
+        F.when(F.isnull("old_rows"), "inserted")
+        .when(F.col("old_rows") < F.col("partial_rows"), "updated")
+        .otherwise("kept")
     )
+    return after.join(old, key, "left").select(*key, change.alias("change"), "old_value", "value")
 
 
 def rebuild_counts(intervals: Table, event_log: DataFrame, start: datetime, end: datetime) -> None:
@@ -95,6 +103,7 @@ def rebuild_counts(intervals: Table, event_log: DataFrame, start: datetime, end:
     counts = partial_rows(first_arrivals(event_log).where(in_range("event_ts")), [], Load.fresh())
 
     def repaired(stored: DataFrame) -> DataFrame:
-        return stored.where(~(in_range("interval_ts") & is_count_series())).unionByName(counts, allowMissingColumns=True)
+        kept = stored.where(~(in_range("interval_ts") & is_count_series()))
+        return kept.unionByName(counts, allowMissingColumns=True)
 
     intervals.rewrite(intervals.snapshot().days_between(start, end), repaired)

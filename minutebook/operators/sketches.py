@@ -42,7 +42,8 @@ def monthly_percentiles(events: DataFrame) -> DataFrame:
     """The exact count and extremes and the estimated median and tail of each numeric attribute per month."""
     month = first_day(utc_date("event_ts"), "MONTH").alias("month")
     entries = events.select("type", month, F.explode("attributes").alias("entry"))
-    numbers = entries.withColumn("number", numeric_value(F.col("entry"))).where("number IS NOT NULL AND NOT isnan(number)")
+    numbers = entries.withColumn("number", numeric_value(F.col("entry")))
+    numbers = numbers.where(F.isnotnull("number") & ~F.isnan("number"))
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx("number", list(quantiles.values()), PERCENTILE_ACCURACY)
     return numbers.groupBy("type", "entry.key", "month").agg(

@@ -47,14 +47,21 @@ def rules_named(specs: DataFrame, spec_name: str) -> list[Rule]:
 
 def rule_table(specs: DataFrame) -> DataFrame:
     """Check a table of specs: a row per distinct rule, or for a malformed spec one row with its first error."""
-    items = specs.where(F.col("spec") != "").select("spec_name", F.posexplode(F.split("spec", ",")).alias("index", "item"))
-    distinct = items.groupBy("spec_name", "item").agg((F.min("index") + 1).alias("position"))
+    items = (
+        specs.where(F.col("spec") != "")
+        .select("spec_name", F.posexplode(F.split("spec", ",")).alias("index", "item"))
+        .groupBy("spec_name", "item")
+        .agg((F.min("index") + 1).alias("position"))
+    )
     is_rule = F.col("item").rlike(RULE_PATTERN)
+    fields = [
+        F.when(is_rule, F.regexp_extract("item", RULE_PATTERN, group)).alias(name)
+        for group, name in enumerate(Rule._fields, 1)
+    ]
+    error = F.when(~is_rule, F.concat(F.lit(ERROR_PREFIX), "item")).alias("error")
     first_error = F.min(F.when(~is_rule, F.col("position"))).over(Window.partitionBy("spec_name"))
-    reported = distinct.withColumn("first_error", first_error).where("first_error IS NULL OR position = first_error")
-    return reported.select(
-        "spec_name",
-        "position",
-        *(F.when(is_rule, F.regexp_extract("item", RULE_PATTERN, n)).alias(name) for n, name in enumerate(Rule._fields, 1)),
-        F.when(~is_rule, F.concat(F.lit(ERROR_PREFIX), "item")).alias("error"),
+    return (
+        items.withColumn("first_error", first_error)
+        .where("first_error IS NULL OR position = first_error")
+        .select("spec_name", "position", *fields, error)
     )

@@ -32,7 +32,8 @@ def smoothed(rows: DataFrame, level_weight: float = 0.3, trend_weight: float = 0
         totals = F.array_append(F.array_repeat(F.lit(0.0), F.datediff(today["day"], last["day"]) - 1), today["total"])
         return F.concat(states, F.array(F.aggregate(totals, last, step)))
 
-    series = daily_counts(rows).groupBy("name").agg(F.sort_array(F.collect_list(F.struct("day", "total"))).alias("days"))
+    in_order = F.sort_array(F.collect_list(F.struct("day", "total")))
+    series = daily_counts(rows).groupBy("name").agg(in_order.alias("days"))
     first = F.col("days")[0]
     start = F.array(_state(first["day"], first["total"], first["total"], F.lit(0.0)))
     start = start.cast("array<struct<day: date, total: double, level: double, trend: double>>")
@@ -59,10 +60,13 @@ def forecast(rows: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     ``baseline`` is the mean of the same weekday over the last four weeks. Four days make a noisy
     mean, so ``forecast`` shrinks it toward the mean of all days of its kind, workday or weekend.
     """
-    history, offset = 7 * TRAINING_WEEKS, F.col("offset")
+    offset = F.col("offset")
     totals = daily_counts(rows.where(is_finite("value"))).withColumn("offset", F.datediff("day", F.lit(first_day)))
-    nearby = F.when(offset.between(-history, days - 1), F.struct("offset", "total"))
-    series = totals.groupBy("name").agg(F.min(offset).alias("since"), F.map_from_entries(F.collect_list(nearby)).alias("totals"))
+    nearby = F.when(offset.between(-7 * TRAINING_WEEKS, days - 1), F.struct("offset", "total"))
+    series = totals.groupBy("name").agg(
+        F.min(offset).alias("since"),
+        F.map_from_entries(F.collect_list(nearby)).alias("totals"),
+    )
 
     def is_weekend(day: Column) -> Column:
         return F.pmod(day + first_day.weekday(), 7) >= 5

@@ -1,10 +1,10 @@
-"""What the plans share: the dataset's clock, its home zone, and its rollup settings."""
+"""What the plans share: the dataset's clock and home zone, its main tables and its rollup settings."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators.specs import Rule, rules_named
 from minutebook.sources.dataset import read_input
@@ -15,6 +15,16 @@ MIDWEEK = datetime(2025, 1, 2, 12, tzinfo=UTC)
 HOME_ZONE = "America/Denver"
 
 
+def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's stored events, repeats included."""
+    return read_input(spark, data_dir, "event_log")
+
+
+def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partial rows of the dataset's series."""
+    return read_input(spark, data_dir, "intervals_minutes")
+
+
 def configured_rules(spark: SparkSession, data_dir: str, spec_name: str = "live") -> list[Rule]:
     """The rules of one of the dataset's rollup specs; a malformed spec raises ``ValueError``."""
     return rules_named(read_input(spark, data_dir, "rollup_specs"), spec_name)

@@ -77,7 +77,8 @@ ACTIVITY_DAYS_SQL = f"""
         SELECT {sql.COUNT_NAME} AS name, day_start, 1::DOUBLE AS value FROM activity
         UNION ALL
         SELECT concat_ws('.', type, customer, attribute, function), day_start, if(attribute = 'k', k, value)
-        FROM activity JOIN (VALUES ('purchase', 'sum', 'value'), ('purchase', 'min', 'value'), ('purchase', 'max', 'value'),
+        FROM activity JOIN (VALUES
+            ('purchase', 'sum', 'value'), ('purchase', 'min', 'value'), ('purchase', 'max', 'value'),
             ('view', 'max', 'k'), ('error', 'sum', 'k')) AS rules(type, function, attribute) USING (type))
     SELECT name, day_start, {sql.merged()} AS value FROM measured WHERE value NOTNULL GROUP BY 1, 2
 """

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from minutebook.operators import customers, event_reports, sketches
 from minutebook.operators.dedup import first_arrivals
 from minutebook.plans import sql_parts as sql
+from minutebook.plans.common import event_log
 from minutebook.sources.catalog import Layout
-from minutebook.sources.dataset import read_input, stream_input
+from minutebook.sources.dataset import stream_input
 from minutebook.sources.workspace import Workspace
-from minutebook.streaming.monitors import SERIES_SUMMARY, run_series_summary
+from minutebook.streaming.monitors import run_series_summary
 from minutebook.streaming.runner import Run
 
 # The attributes of a paid order that get a column, with the kind that each column takes.
@@ -20,7 +21,7 @@ ORDER_COLUMNS = {"amount": "float", "quantity": "int", "currency": "string", "de
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive from each source, to choose the age at which series count as settled."""
-    return event_reports.lateness(first_arrivals(_event_log(spark, data_dir)))
+    return event_reports.lateness(first_arrivals(event_log(spark, data_dir)))
 
 
 LATENESS_SQL = f"""
@@ -35,7 +36,7 @@ LATENESS_SQL = f"""
 
 def attribute_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute schema that each event type has in practice, with the keys whose kind drifts."""
-    return event_reports.attribute_kinds(_event_log(spark, data_dir))
+    return event_reports.attribute_kinds(event_log(spark, data_dir))
 
 
 ATTRIBUTE_KINDS_SQL = """
@@ -56,9 +57,11 @@ ATTRIBUTE_KINDS_SQL = """
 
 def pivot_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the paid orders as a wide table with one typed column per known attribute, and return its rows."""
-    orders = first_arrivals(_event_log(spark, data_dir), attributes_of=["order_paid"]).where(F.col("type") == "order_paid")
-    wide = event_reports.pivot_attributes(orders.select("id", "customer", "event_ts", "attributes"), ORDER_COLUMNS)
-    table = Workspace(spark).table("orders", Layout("Paid orders with typed columns.", wide.schema, "event_ts", ("customer",)))
+    events = first_arrivals(event_log(spark, data_dir), attributes_of=["order_paid"])
+    orders = events.where(F.col("type") == "order_paid").select("id", "customer", "event_ts", "attributes")
+    wide = event_reports.pivot_attributes(orders, ORDER_COLUMNS)
+    layout = Layout("Paid orders with typed columns.", wide.schema, time_column="event_ts", cluster_by=("customer",))
+    table = Workspace(spark).table("orders", layout)
     table.append(wide)
     return table.full_scan().drop("day")
 
@@ -77,7 +80,7 @@ WIDE_ORDERS_SQL = f"""
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals by type, source and customer with subtotals, which per-customer series can't give."""
-    return event_reports.monthly_traffic(_event_log(spark, data_dir))
+    return event_reports.monthly_traffic(event_log(spark, data_dir))
 
 
 MONTHLY_TRAFFIC_SQL = f"""
@@ -90,7 +93,7 @@ MONTHLY_TRAFFIC_SQL = f"""
 
 def top_customers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The busiest customers of each event type and week."""
-    return customers.busiest(first_arrivals(_event_log(spark, data_dir)), top)
+    return customers.busiest(first_arrivals(event_log(spark, data_dir)), top)
 
 
 BUSIEST_CUSTOMERS_SQL = f"""
@@ -105,7 +108,7 @@ BUSIEST_CUSTOMERS_SQL = f"""
 
 def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's events per source, grouped into sessions that end after 30 quiet minutes."""
-    return customers.sessions(first_arrivals(_event_log(spark, data_dir)))
+    return customers.sessions(first_arrivals(event_log(spark, data_dir)))
 
 
 SESSIONS_SQL = f"""
@@ -113,7 +116,8 @@ SESSIONS_SQL = f"""
         SELECT *, coalesce(event_ts > lag(event_ts) OVER (PARTITION BY customer, source ORDER BY event_ts, id)
             + INTERVAL 30 MINUTE, true) AS opens
         FROM {sql.FIRST_ARRIVALS} WHERE customer NOTNULL),
-    numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY customer, source ORDER BY event_ts, id) AS number FROM marked)
+    numbered AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY customer, source ORDER BY event_ts, id) AS number FROM marked)
     SELECT customer, source, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
         count(DISTINCT type) AS types, first(type ORDER BY event_ts, id) AS first_type
     FROM numbered GROUP BY customer, source, number
@@ -122,12 +126,13 @@ SESSIONS_SQL = f"""
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits go from a page view to the cart to a paid order within an hour, per source and day."""
-    return customers.funnel(_event_log(spark, data_dir), "page_view", "cart_add", "order_paid")
+    return customers.funnel(event_log(spark, data_dir), "page_view", "cart_add", "order_paid")
 
 
 ORDER_FUNNEL_SQL = f"""
     WITH steps AS MATERIALIZED (
-        SELECT source, type, event_ts, list_filter(attributes, lambda entry: entry.key = 'session')[1].string_value AS visit
+        SELECT source, type, event_ts,
+            list_filter(attributes, lambda entry: entry.key = 'session')[1].string_value AS visit
         FROM {sql.FIRST_ARRIVALS} WHERE visit <> ''),
     views AS (SELECT source, visit, min(event_ts) AS entered FROM steps WHERE type = 'page_view' GROUP BY ALL),
     carts AS (
@@ -146,11 +151,12 @@ ORDER_FUNNEL_SQL = f"""
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of customers by the week in which their first event arrived."""
-    return customers.weekly_cohorts(_event_log(spark, data_dir))
+    return customers.weekly_cohorts(event_log(spark, data_dir))
 
 
 WEEKLY_COHORTS_SQL = f"""
-    WITH weeks AS (SELECT DISTINCT customer, {sql.utc_date("arrived_at", "week")} AS week FROM event_log WHERE customer NOTNULL),
+    WITH weeks AS (
+        SELECT DISTINCT customer, {sql.utc_date("arrived_at", "week")} AS week FROM event_log WHERE customer NOTNULL),
     cohorts AS (
         SELECT customer, min(week) AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
         FROM weeks GROUP BY customer)
@@ -162,14 +168,14 @@ WEEKLY_COHORTS_SQL = f"""
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the customers per type and day, and estimate days, weeks and months from those."""
-    daily, path = sketches.daily_customer_sketches(_event_log(spark, data_dir)), Workspace(spark).path("sketches")
+    daily, path = sketches.daily_customer_sketches(event_log(spark, data_dir)), Workspace(spark).path("sketches")
     daily.write.parquet(path)
     return sketches.distinct_customers(spark.read.schema(daily.schema).parquet(path))
 
 
 def approx_attribute_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly median and tail percentiles of every numeric attribute, which sums and extremes can't give."""
-    return sketches.monthly_percentiles(_event_log(spark, data_dir))
+    return sketches.monthly_percentiles(event_log(spark, data_dir))
 
 
 def approx_heavy_series(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
@@ -179,10 +185,6 @@ def approx_heavy_series(spark: SparkSession, data_dir: str, min_share: float = 0
     and none with less than 0.15%.
     """
     workspace = Workspace(spark)
-    summary = workspace.table("series_summary", SERIES_SUMMARY)
+    summary = workspace.table("series_summary")
     run_series_summary(stream_input(spark, data_dir, "event_log"), summary, Run(workspace.checkpoint("series_summary")))
     return sketches.heavy_series(summary.full_scan(), min_share)
-
-
-def _event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "event_log")

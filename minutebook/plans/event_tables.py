@@ -12,9 +12,9 @@ from minutebook.operators.event_reports import day_contents
 from minutebook.operators.event_upkeep import expire_and_report, merge_backlog, rows_per_day
 from minutebook.operators.spans import split_at
 from minutebook.plans import sql_parts as sql
-from minutebook.plans.common import PRESENT
+from minutebook.plans.common import PRESENT, event_log
 from minutebook.session import concurrently
-from minutebook.sources.catalog import EVENTS, INVALID_MESSAGES
+from minutebook.sources.catalog import EVENT_LIFETIME, INVALID_LIFETIME
 from minutebook.sources.dataset import read_input
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
@@ -22,11 +22,14 @@ from minutebook.sources.workspace import Workspace
 
 
 def load_event_table(
-    spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2024, 11, 15, tzinfo=UTC), shards: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    second_load_from: datetime = datetime(2024, 11, 15, tzinfo=UTC),
+    shards: int | None = None,
 ) -> DataFrame:
     """Bulk-load the event log in two loads by arrival time, and report what each day holds of each type."""
     events = Workspace(spark, shards=shards).table("events")
-    loads = split_at(read_input(spark, data_dir, "event_log"), "arrived_at", second_load_from)
+    loads = split_at(event_log(spark, data_dir), "arrived_at", second_load_from)
     concurrently(spark, *(partial(events.append, rows.drop("arrived_at")) for rows in loads))
     return day_contents(events.full_scan())
 
@@ -45,7 +48,7 @@ def scan_event_range(
     start: datetime = datetime(2024, 11, 1, 6, tzinfo=UTC),
     end: datetime = datetime(2024, 12, 1, 7, tzinfo=UTC),
 ) -> DataFrame:
-    """Store the event log, read one type in a time range from only the days that it touches, and flatten the attributes."""
+    """Store the event log, read one type from only the days of a time range, and flatten the attributes."""
     events = _stored_event_log(Workspace(spark), data_dir).read(start, end).where(F.col("type") == event_type)
     return events.select("id", "source", "customer", "event_ts", F.inline("attributes"))
 
@@ -60,8 +63,8 @@ def apply_retention(
     spark: SparkSession,
     data_dir: str,
     now: datetime = PRESENT,
-    event_lifetime: timedelta = EVENTS.lifetime,
-    invalid_lifetime: timedelta = INVALID_MESSAGES.lifetime,
+    event_lifetime: timedelta = EVENT_LIFETIME,
+    invalid_lifetime: timedelta = INVALID_LIFETIME,
 ) -> DataFrame:
     """Store events and invalid messages, expire their old days, and count each day's rows before and after."""
     workspace = Workspace(spark)
@@ -93,12 +96,12 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = merge_backlog(messages, events, workspace.table("invalid_messages"), Load("backlog"))
 
     inserted = F.col("rows_after") - F.col("rows_before")
-    return rows_per_day(rows_before=before, candidates=candidates, rows_after=events.full_scan()).select(
-        "day", "rows_before", inserted.alias("inserted"), (F.col("candidates") - inserted).alias("skipped"), "rows_after"
-    )
+    skipped = F.col("candidates") - inserted
+    days = rows_per_day(rows_before=before, candidates=candidates, rows_after=events.full_scan())
+    return days.select("day", "rows_before", inserted.alias("inserted"), skipped.alias("skipped"), "rows_after")
 
 
 def _stored_event_log(workspace: Workspace, data_dir: str) -> Table:
     events = workspace.table("events")
-    events.append(read_input(workspace.spark, data_dir, "event_log").drop("arrived_at"))
+    events.append(event_log(workspace.spark, data_dir).drop("arrived_at"))
     return events

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook import schemas
 from minutebook.functions.attributes import flat_columns
-from minutebook.functions.messages import identity, message_attribute
+from minutebook.functions.messages import identity
 from minutebook.operators.dedup import classify_repeats, distinct_messages, first_messages
 from minutebook.operators.ingest import IngestOutputs, decode, judge, quarantined, republished, valid_events
 from minutebook.operators.publish import described
@@ -31,7 +29,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = IngestOutputs.of(workspace)
     run_ingest(stream_input(spark, data_dir, "raw_messages"), outputs, Run(workspace.checkpoint("ingest")))
 
-    stored = outputs.events.full_scan().select(F.col("id").alias("identity"), F.lit("events").alias("destination"), "day")
+    stored = outputs.events.full_scan().selectExpr("id AS identity", "'events' AS destination", "day")
     invalid = outputs.invalid.full_scan().withColumnRenamed("message_attributes", "attributes")
     turned_away = invalid.select(identity().alias("identity"), F.lit("invalid").alias("destination"), "day", "error")
     return stored.unionByName(turned_away, allowMissingColumns=True)
@@ -43,20 +41,17 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime = MIDWE
     The first run sees the messages published before ``stop_at``, the second the rest, the third nothing new.
     """
     workspace = Workspace(spark)
-    queue, outputs = workspace.topic("raw_messages"), IngestOutputs.of(workspace)
-    event_day = F.left(message_attribute(schemas.TIMESTAMP_ATTRIBUTE), F.lit(10)).cast("date")
-    added = []
-    for run, arrivals in enumerate([*split_at(read_input(spark, data_dir, "raw_messages"), "publish_time", stop_at), None], 1):
-        if arrivals:
+    queue = workspace.topic("raw_messages")
+    outputs = IngestOutputs.of(workspace)
+
+    def run(number: int, arrivals: DataFrame | None) -> DataFrame:
+        if arrivals is not None:
             queue.send(arrivals)
-        loads = loads_of(run_ingest(queue.read_stream(), outputs, Run(workspace.checkpoint("ingest"))))
-        written = {
-            "events": outputs.events.read_loads(loads),
-            "invalid": outputs.invalid.read_loads(loads),
-            "topic": outputs.topic.read_loads(loads).withColumn("day", event_day),
-        }
-        added += [rows.select(F.lit(run).alias("run"), F.lit(name).alias("output"), "day") for name, rows in written.items()]
-    return reduce(DataFrame.union, added).groupBy("run", "output", "day").agg(F.count("*").alias("row_count"))
+        query = run_ingest(queue.read_stream(), outputs, Run(workspace.checkpoint("ingest")))
+        return outputs.rows_added(loads_of(query)).select(F.lit(number).alias("run"), "*")
+
+    before, after = split_at(read_input(spark, data_dir, "raw_messages"), "publish_time", stop_at)
+    return run(1, before).union(run(2, after)).union(run(3, None))
 
 
 def ingest_events_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.instants import MINUTE, floored
 from minutebook.functions.series import merged
-from minutebook.operators.series_upkeep import MERGED_VALUES, catch_up, changes_between, compacted, rebuild_counts
+from minutebook.operators.series_upkeep import catch_up, changes_between, compacted, rebuild_counts
 from minutebook.operators.spans import split_at
 from minutebook.plans import sql_parts as sql
-from minutebook.sources.dataset import read_input, stream_input
+from minutebook.plans.common import event_log, series_rows
+from minutebook.sources.dataset import stream_input
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.monitors import run_hourly_view
 from minutebook.streaming.runner import Run
@@ -21,7 +22,7 @@ from minutebook.streaming.runner import Run
 def compact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an interval table with one merged row per series and minute, and return its rows."""
     intervals = Workspace(spark).table("intervals_minutes")
-    intervals.append(compacted(read_input(spark, data_dir, "intervals_minutes")))
+    intervals.append(compacted(series_rows(spark, data_dir)))
     return intervals.full_scan().drop("day")
 
 
@@ -29,8 +30,8 @@ def upsert_minute_values(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 12, 23, tzinfo=UTC)
 ) -> DataFrame:
     """Build a table of merged minutes as of ``first_run_at``, upsert the rows written since, and show each change."""
-    rows = read_input(spark, data_dir, "intervals_minutes")
-    minutes = Workspace(spark).table("minute_values", MERGED_VALUES)
+    rows = series_rows(spark, data_dir)
+    minutes = Workspace(spark).table("minute_values")
     earlier, _ = split_at(rows, "insert_ts", first_run_at)
     catch_up(minutes, earlier)
     before = minutes.full_scan()
@@ -54,8 +55,8 @@ def rebuild_count_range(
 ) -> DataFrame:
     """Recount a range of the stored interval table from the event log, and sum up the repaired table by day."""
     intervals = Workspace(spark).table("intervals_minutes")
-    intervals.append(read_input(spark, data_dir, "intervals_minutes"))
-    rebuild_counts(intervals, read_input(spark, data_dir, "event_log"), start, end)
+    intervals.append(series_rows(spark, data_dir))
+    rebuild_counts(intervals, event_log(spark, data_dir), start, end)
     minutes = F.count_distinct(floored("interval_ts", MINUTE))
     return intervals.full_scan().groupBy("name", "day").agg(merged().alias("value"), minutes.alias("minutes"))
 
@@ -76,10 +77,10 @@ REPAIRED_DAYS_SQL = f"""
 def stream_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a table of all series by UTC hour from the stream of partial rows, and return it."""
     workspace = Workspace(spark)
-    view = workspace.table("hourly_values", MERGED_VALUES)
+    view = workspace.table("hourly_values")
     run_hourly_view(stream_input(spark, data_dir, "intervals_minutes"), view, Run(workspace.checkpoint("hourly_view")))
-    return view.full_scan().select(
-        "name", F.col("interval_ts").alias("hour_start"), "value", "partial_rows", F.col("insert_ts").alias("last_insert_ts")
+    return view.full_scan().selectExpr(
+        "name", "interval_ts AS hour_start", "value", "partial_rows", "insert_ts AS last_insert_ts"
     )
 
 

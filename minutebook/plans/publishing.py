@@ -14,6 +14,7 @@ from minutebook.operators.ingest import IngestOutputs, decode, judge
 from minutebook.operators.publish import DRAFT_VALUES, described, publish, republish_events
 from minutebook.operators.quarantine import outcomes_by_sender
 from minutebook.plans import sql_parts as sql
+from minutebook.plans.common import event_log
 from minutebook.session import persisted
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.json_lines import read_json_lines, write_json_lines
@@ -27,7 +28,9 @@ from minutebook.streaming.subscriptions import run_fan_out
 _TRACED_MESSAGE = schemas.record(*schemas.MESSAGE, schemas.EVENT_DRAFT["draft_id"])
 
 
-def publish_events(spark: SparkSession, data_dir: str, clock: Column | None = None, new_id: Column | None = None) -> DataFrame:
+def publish_events(
+    spark: SparkSession, data_dir: str, clock: Column | None = None, new_id: Column | None = None
+) -> DataFrame:
     """Stamp, encode and send every draft, and return what the sent messages hold.
 
     By default the clock is the time at which each draft was submitted, and ids are random UUIDs.
@@ -101,7 +104,7 @@ TYPED_ATTRIBUTES_SQL = """
 def republish_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored events, each id once, onto a topic from which a new consumer can catch up."""
     topic = Workspace(spark).topic("events")
-    topic.send(republish_events(first_arrivals(read_input(spark, data_dir, "event_log"))))
+    topic.send(republish_events(first_arrivals(event_log(spark, data_dir))))
     return described(topic.read())
 
 
@@ -109,7 +112,8 @@ def filtered_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the topic out to one folder per subscription, and list what each received."""
     workspace = Workspace(spark)
     folders = SubscriberFolders(spark, workspace.path("subscribers"))
-    messages, subscriptions = stream_input(spark, data_dir, "topic_messages"), read_input(spark, data_dir, "subscriptions")
+    messages = stream_input(spark, data_dir, "topic_messages")
+    subscriptions = read_input(spark, data_dir, "subscriptions")
     run_fan_out(messages, subscriptions, folders, Run(workspace.checkpoint("fan_out")))
     event_id = message_attribute(schemas.ID_ATTRIBUTE).alias("event_id")
     return folders.read().select("subscription", "message_id", event_id, "publish_time")
@@ -128,12 +132,14 @@ SUBSCRIPTION_DELIVERIES_SQL = f"""
 def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored events, each id once, as JSON lines that ingest accepts, and read the lines back."""
     path = Workspace(spark).path("export")
-    write_json_lines(first_arrivals(read_input(spark, data_dir, "event_log")), path)
+    write_json_lines(first_arrivals(event_log(spark, data_dir)), path)
     members = F.from_json("line", "id string, attributes map<string, struct<boolValue: boolean>>")
     lines = read_json_lines(spark, path).withColumn("members", members)
     return lines.select("members.id", "day", F.size("members.attributes").alias("attribute_count"), "line")
 
 
-def _published_drafts(spark: SparkSession, data_dir: str, clock: Column | None = None, new_id: Column | None = None) -> DataFrame:
+def _published_drafts(
+    spark: SparkSession, data_dir: str, clock: Column | None = None, new_id: Column | None = None
+) -> DataFrame:
     clock = F.col("submitted_at") if clock is None else clock
     return publish(read_input(spark, data_dir, "event_drafts"), F.col("publisher"), clock=clock, new_id=new_id)

@@ -10,7 +10,7 @@ from minutebook.schemas import STORED_EVENT
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.scratch import materialize
 from minutebook.sources.workspace import Workspace
-from minutebook.streaming.monitors import INVALID_ALERTS, INVALID_WINDOWS, run_invalid_rate, with_alerts
+from minutebook.streaming.monitors import run_invalid_rate, with_alerts
 from minutebook.streaming.runner import Run
 
 
@@ -52,6 +52,7 @@ def replay_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_invalid_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of invalid messages in sliding hours of the stream, and store the windows that alert."""
     workspace = Workspace(spark)
-    windows, alerts = workspace.table("invalid_windows", INVALID_WINDOWS), workspace.table("invalid_alerts", INVALID_ALERTS)
-    run_invalid_rate(stream_input(spark, data_dir, "raw_messages"), windows, alerts, Run(workspace.checkpoint("invalid_rate")))
+    windows, alerts = workspace.table("invalid_windows"), workspace.table("invalid_alerts")
+    messages = stream_input(spark, data_dir, "raw_messages")
+    run_invalid_rate(messages, windows, alerts, Run(workspace.checkpoint("invalid_rate")))
     return with_alerts(windows.full_scan().drop("day"))

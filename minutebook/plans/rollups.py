@@ -16,7 +16,7 @@ from minutebook.operators.series import merge_minutes
 from minutebook.operators.spans import split_at
 from minutebook.operators.specs import Rule, rule_table
 from minutebook.plans import sql_parts as sql
-from minutebook.plans.common import MIDWEEK, configured_rules
+from minutebook.plans.common import MIDWEEK, configured_rules, event_log
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.rollup import ROLLUP_INTERVAL, end_of_arrival_minute, run_event_rollup, run_rollup
@@ -73,7 +73,7 @@ ADDED_RULE_MINUTES_SQL = f"""
 
 def minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup without rules: the number of rows per type, customer and minute, under their series names."""
-    return rollup(read_input(spark, data_dir, "event_log"))
+    return rollup(event_log(spark, data_dir))
 
 
 MINUTE_COUNTS_SQL = f"""
@@ -110,7 +110,7 @@ PARSED_SPECS_SQL = f"""
 
 def rollup_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every configured rule, how many stored events feed it and how many it silently skips."""
-    return rule_coverage(read_input(spark, data_dir, "event_log"), read_input(spark, data_dir, "rollup_specs"))
+    return rule_coverage(event_log(spark, data_dir), read_input(spark, data_dir, "rollup_specs"))
 
 
 RULE_COVERAGE_SQL = f"""
@@ -129,7 +129,7 @@ RULE_COVERAGE_SQL = f"""
 
 def series_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series names that different types, customers or attributes share because they hold dots."""
-    return name_collisions(read_input(spark, data_dir, "event_log"), configured_rules(spark, data_dir))
+    return name_collisions(event_log(spark, data_dir), configured_rules(spark, data_dir))
 
 
 NAME_COLLISIONS_SQL = f"""
@@ -140,5 +140,5 @@ NAME_COLLISIONS_SQL = f"""
 
 def _backfilled(spark: SparkSession, data_dir: str, rules: Sequence[Rule], counts: bool) -> DataFrame:
     intervals = Workspace(spark).table("intervals_minutes")
-    backfill(read_input(spark, data_dir, "event_log"), rules, intervals, counts=counts)
+    backfill(event_log(spark, data_dir), rules, intervals, counts=counts)
     return intervals.full_scan().select(*_MINUTE_VALUE)

@@ -12,8 +12,7 @@ from minutebook.functions.calendar import iso_year, local_date
 from minutebook.operators.rollup_audits import revised_days
 from minutebook.operators.series import catalog, downsample, minute_statistics, snapshot
 from minutebook.plans import sql_parts as sql
-from minutebook.plans.common import HOME_ZONE
-from minutebook.sources.dataset import read_input
+from minutebook.plans.common import HOME_ZONE, series_rows
 
 HOURLY_ZONES = (HOME_ZONE, "Asia/Kolkata", "Australia/Lord_Howe")
 DAILY_ZONES = (HOME_ZONE, "America/Santiago")
@@ -22,14 +21,18 @@ REPORTING_ZONE = "Asia/Kolkata"
 
 def _downsampled_sql(zones: Sequence[str], granularities: Sequence[str]) -> str:
     return f"""(
-        SELECT time_zone, granularity, name, {sql.interval_start("interval_ts")} AS interval_start, {sql.merged()} AS value
-        FROM intervals_minutes, unnest({list(zones)}) AS zones(time_zone), unnest({list(granularities)}) AS units(granularity)
+        SELECT time_zone, granularity, name, {sql.interval_start("interval_ts")} AS interval_start,
+            {sql.merged()} AS value
+        FROM intervals_minutes,
+            unnest({list(zones)}) AS zones(time_zone), unnest({list(granularities)}) AS units(granularity)
         GROUP BY 1, 2, 3, 4)"""
 
 
-def series_snapshot(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 12, 15, 12, tzinfo=UTC)) -> DataFrame:
+def series_snapshot(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 12, 15, 12, tzinfo=UTC)
+) -> DataFrame:
     """The merged minutes of all series as a read at ``now`` saw them, one minute stale."""
-    return snapshot(_series(spark, data_dir), now)
+    return snapshot(series_rows(spark, data_dir), now)
 
 
 SNAPSHOT_SQL = f"""
@@ -41,7 +44,7 @@ SNAPSHOT_SQL = f"""
 
 def series_hourly(spark: SparkSession, data_dir: str, zones: Sequence[str] = HOURLY_ZONES) -> DataFrame:
     """All series by local hour, also across clock changes and in half-hour zones."""
-    return downsample(_series(spark, data_dir), zones, ["HOUR"]).drop("granularity")
+    return downsample(series_rows(spark, data_dir), zones, ["HOUR"]).drop("granularity")
 
 
 LOCAL_HOURS_SQL = f"SELECT * EXCLUDE (granularity) FROM {_downsampled_sql(HOURLY_ZONES, ['HOUR'])}"
@@ -50,7 +53,8 @@ LOCAL_HOURS_SQL = f"SELECT * EXCLUDE (granularity) FROM {_downsampled_sql(HOURLY
 def series_daily(spark: SparkSession, data_dir: str, zones: Sequence[str] = DAILY_ZONES) -> DataFrame:
     """All series by local calendar day, including short days, long days and days without a midnight."""
     day = local_date("interval_start", F.col("time_zone")).alias("local_date")
-    return downsample(_series(spark, data_dir), zones, ["DAY"]).select("time_zone", "name", day, "interval_start", "value")
+    days = downsample(series_rows(spark, data_dir), zones, ["DAY"])
+    return days.select("time_zone", "name", day, "interval_start", "value")
 
 
 LOCAL_DAYS_SQL = f"""
@@ -61,7 +65,7 @@ LOCAL_DAYS_SQL = f"""
 
 def series_weekly(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """All series by local week, both from Sunday and from Monday."""
-    return downsample(_series(spark, data_dir), [zone], ["WEEK", "ISOWEEK"]).drop("time_zone")
+    return downsample(series_rows(spark, data_dir), [zone], ["WEEK", "ISOWEEK"]).drop("time_zone")
 
 
 LOCAL_WEEKS_SQL = f"SELECT * EXCLUDE (time_zone) FROM {_downsampled_sql([HOME_ZONE], ['WEEK', 'ISOWEEK'])}"
@@ -69,45 +73,50 @@ LOCAL_WEEKS_SQL = f"SELECT * EXCLUDE (time_zone) FROM {_downsampled_sql([HOME_ZO
 
 def series_month_quarter(spark: SparkSession, data_dir: str, zone: str = REPORTING_ZONE) -> DataFrame:
     """All series by local month and quarter."""
-    return downsample(_series(spark, data_dir), [zone], ["MONTH", "QUARTER"]).drop("time_zone")
+    return downsample(series_rows(spark, data_dir), [zone], ["MONTH", "QUARTER"]).drop("time_zone")
 
 
-LOCAL_MONTHS_AND_QUARTERS_SQL = f"SELECT * EXCLUDE (time_zone) FROM {_downsampled_sql([REPORTING_ZONE], ['MONTH', 'QUARTER'])}"
+LOCAL_MONTHS_AND_QUARTERS_SQL = f"""
+    SELECT * EXCLUDE (time_zone) FROM {_downsampled_sql([REPORTING_ZONE], ["MONTH", "QUARTER"])}
+"""
 
 
 def series_yearly(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """All series by local calendar year and by ISO week-numbering year."""
     first_day = local_date("interval_start", zone)
     year = F.when(F.col("granularity") == "YEAR", F.year(first_day)).otherwise(iso_year(first_day)).alias("year")
-    years = downsample(_series(spark, data_dir), [zone], ["YEAR", "ISOYEAR"])
+    years = downsample(series_rows(spark, data_dir), [zone], ["YEAR", "ISOYEAR"])
     return years.select("granularity", "name", year, "interval_start", "value")
 
 
 LOCAL_YEARS_SQL = f"""
-    SELECT granularity, name, year(timezone(time_zone, interval_start) + INTERVAL 7 DAY)::INT AS year, interval_start, value
+    SELECT granularity, name, year(timezone(time_zone, interval_start) + INTERVAL 7 DAY)::INT AS year,
+        interval_start, value
     FROM {_downsampled_sql([HOME_ZONE], ["YEAR", "ISOYEAR"])}
 """
 
 
 def daily_minute_statistics(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Per series and local day, statistics of the merged minutes, such as the mean of sums or maximum of minima."""
-    return minute_statistics(_series(spark, data_dir), zone, "DAY").withColumnRenamed("interval_start", "day_start")
+    return minute_statistics(series_rows(spark, data_dir), zone, "DAY").withColumnRenamed("interval_start", "day_start")
 
 
 DAILY_MINUTE_STATISTICS_SQL = f"""
     SELECT name, timezone('{HOME_ZONE}', timezone('{HOME_ZONE}', interval_ts)::DATE::TIMESTAMP) AS day_start,
-        count(*) AS minutes, sum(value) AS sum_value, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+        count(*) AS minutes, sum(value) AS sum_value, avg(value) AS avg_value,
+        min(value) AS min_value, max(value) AS max_value
     FROM {sql.MERGED_MINUTES} GROUP BY 1, 2
 """
 
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its function, time span, size, overall value and latest minute."""
-    return catalog(_series(spark, data_dir))
+    return catalog(series_rows(spark, data_dir))
 
 
 SERIES_CATALOG_SQL = f"""
-    SELECT name, {sql.OWN_FUNCTION} AS aggregate_function, min(interval_ts) AS first_minute, max(interval_ts) AS last_minute,
+    SELECT name, {sql.OWN_FUNCTION} AS aggregate_function,
+        min(interval_ts) AS first_minute, max(interval_ts) AS last_minute,
         count(*) AS minutes, sum(partial_rows)::BIGINT AS partial_rows, {sql.merged()} AS overall_value,
         arg_max(value, interval_ts) AS last_value, max(insert_ts) AS last_insert_ts
     FROM {sql.MERGED_MINUTES} GROUP BY name
@@ -116,16 +125,13 @@ SERIES_CATALOG_SQL = f"""
 
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series days that late rows revised after they counted as settled, with the values before and after."""
-    return revised_days(_series(spark, data_dir))
+    return revised_days(series_rows(spark, data_dir))
 
 
 REVISED_DAYS_SQL = f"""
     SELECT name, day, {sql.merged("if(late, NULL, value)")} AS settled_value, {sql.merged()} AS final_value,
         count(*) FILTER (late) AS late_rows, max(insert_ts) FILTER (late) AS last_insert_ts
-    FROM (SELECT *, {sql.utc_date("interval_ts")} AS day, timezone('UTC', insert_ts) > day + 8 AS late FROM intervals_minutes)
+    FROM (SELECT *, {sql.utc_date("interval_ts")} AS day, timezone('UTC', insert_ts) > day + 8 AS late
+          FROM intervals_minutes)
     GROUP BY 1, 2 HAVING late_rows > 0
 """
-
-
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "intervals_minutes")

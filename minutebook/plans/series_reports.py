@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators import derived_series, outliers, rhythms, trends
 from minutebook.plans import sql_parts as sql
-from minutebook.plans.common import PRESENT
-from minutebook.sources.dataset import read_input
+from minutebook.plans.common import PRESENT, series_rows
 from minutebook.sources.scratch import materialize
 from minutebook.sources.workspace import Workspace
 
 
 def mean_from_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attribute's daily mean per event: its sum series divided by the matching count series."""
-    return derived_series.daily_means(_series(spark, data_dir))
+    return derived_series.daily_means(series_rows(spark, data_dir))
 
 
 DAILY_MEANS_SQL = f"""
-    SELECT sums.name, sums.day, count_name, sums.total, counts.total AS events, sums.total / nullif(counts.total, 0) AS mean
+    SELECT sums.name, sums.day, count_name, sums.total, counts.total AS events,
+        sums.total / nullif(counts.total, 0) AS mean
     FROM (SELECT *, array_to_string(string_split(name, '.')[:-3] || ['count'], '.') AS count_name
           FROM {sql.DAILY_TOTALS} WHERE name LIKE '%.%.sum') AS sums
     LEFT JOIN {sql.DAILY_TOTALS} AS counts ON counts.name = count_name AND counts.day = sums.day
@@ -29,12 +29,13 @@ DAILY_MEANS_SQL = f"""
 
 def api_error_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly share of API errors per customer, from two families of count series."""
-    return derived_series.weekly_error_ratio(_series(spark, data_dir), "api_call", "api_error")
+    return derived_series.weekly_error_ratio(series_rows(spark, data_dir), "api_call", "api_error")
 
 
 ERROR_RATIO_SQL = f"""
     SELECT name[position('.' IN name) + 1:-6] AS scope, {sql.utc_date("interval_ts", "week")} AS week,
-        sum(if(starts_with(name, 'api_call.'), value, 0)) AS calls, sum(if(starts_with(name, 'api_error.'), value, 0)) AS errors,
+        sum(if(starts_with(name, 'api_call.'), value, 0)) AS calls,
+        sum(if(starts_with(name, 'api_error.'), value, 0)) AS errors,
         errors / nullif(calls + errors, 0) AS error_ratio
     FROM intervals_minutes
     WHERE suffix(name, '.count') AND (starts_with(name, 'api_call.') OR starts_with(name, 'api_error.')) GROUP BY 1, 2
@@ -43,7 +44,7 @@ ERROR_RATIO_SQL = f"""
 
 def dense_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily count series with a trailing mean, last week's value and a month-to-date total."""
-    return derived_series.gap_free_counts(_series(spark, data_dir))
+    return derived_series.gap_free_counts(series_rows(spark, data_dir))
 
 
 _CALENDAR_DAYS = f"""(
@@ -63,11 +64,12 @@ GAP_FREE_COUNTS_SQL = f"""
 
 def series_silences(spark: SparkSession, data_dir: str, now: datetime = PRESENT) -> DataFrame:
     """The stretches of over 72 hours in which a count series got no events, including those still going on."""
-    return derived_series.silences(_series(spark, data_dir), now)
+    return derived_series.silences(series_rows(spark, data_dir), now)
 
 
 SILENCES_SQL = f"""
-    SELECT name, interval_ts AS last_active, lead(interval_ts) OVER (PARTITION BY name ORDER BY interval_ts) AS next_active,
+    SELECT name, interval_ts AS last_active,
+        lead(interval_ts) OVER (PARTITION BY name ORDER BY interval_ts) AS next_active,
         (epoch_us(coalesce(next_active, '{PRESENT}')) - epoch_us(interval_ts)) // 60000000 AS gap_minutes
     FROM {sql.MERGED_MINUTES} WHERE suffix(name, '.count') AND interval_ts < '{PRESENT}' QUALIFY gap_minutes > 72 * 60
 """
@@ -75,7 +77,7 @@ SILENCES_SQL = f"""
 
 def smooth_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count series as a daily level and trend, by double exponential smoothing."""
-    return trends.smoothed(_series(spark, data_dir))
+    return trends.smoothed(series_rows(spark, data_dir))
 
 
 SMOOTHED_COUNTS_SQL = f"""
@@ -83,7 +85,8 @@ SMOOTHED_COUNTS_SQL = f"""
     walk AS (
         SELECT *, total AS level, 0::DOUBLE AS trend FROM days WHERE number = 1
         UNION ALL
-        SELECT days.*, 0.3 * coalesce(days.total, 0) + 0.7 * (level + trend) AS new_level, 0.1 * (new_level - level) + 0.9 * trend
+        SELECT days.*, 0.3 * coalesce(days.total, 0) + 0.7 * (level + trend) AS new_level,
+            0.1 * (new_level - level) + 0.9 * trend
         FROM walk JOIN days ON days.name = walk.name AND days.number = walk.number + 1)
     SELECT name, day, total, level, trend FROM walk WHERE total NOTNULL
 """
@@ -91,7 +94,7 @@ SMOOTHED_COUNTS_SQL = f"""
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' normal minute level, found by removing outliers until none remain, as a base for alerts."""
-    return outliers.baselines(_series(spark, data_dir))
+    return outliers.baselines(series_rows(spark, data_dir))
 
 
 CLIPPED_BASELINES_SQL = f"""
@@ -99,22 +102,25 @@ CLIPPED_BASELINES_SQL = f"""
         SELECT name, count(*) AS minutes, list(value) AS remaining, 0 AS rounds
         FROM {sql.MERGED_MINUTES} WHERE isfinite(value) GROUP BY name
         UNION ALL
-        SELECT name, minutes, list_filter(remaining, lambda value: abs(value - mean) <= 3.5 * deviation) AS near, rounds + 1
+        SELECT name, minutes, list_filter(remaining, lambda value: abs(value - mean) <= 3.5 * deviation) AS near,
+            rounds + 1
         FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS deviation FROM clipping)
         WHERE deviation > 0 AND len(near) < len(remaining))
-    SELECT name, minutes, len(remaining) AS kept, rounds, list_avg(remaining) AS mean, list_stddev_pop(remaining) AS deviation
+    SELECT name, minutes, len(remaining) AS kept, rounds,
+        list_avg(remaining) AS mean, list_stddev_pop(remaining) AS deviation
     FROM clipping QUALIFY rounds = max(rounds) OVER (PARTITION BY name)
 """
 
 
 def count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a count series lies far above its own typical level for weekdays or weekends."""
-    return outliers.spikes(_series(spark, data_dir))
+    return outliers.spikes(series_rows(spark, data_dir))
 
 
 COUNT_SPIKES_SQL = f"""
     WITH minutes AS (
-        SELECT *, isodow({sql.utc_date("interval_ts")}) >= 6 AS weekend, median(value) OVER (PARTITION BY name, weekend) AS median
+        SELECT *, isodow({sql.utc_date("interval_ts")}) >= 6 AS weekend,
+            median(value) OVER (PARTITION BY name, weekend) AS median
         FROM {sql.MERGED_MINUTES} WHERE suffix(name, '.count') AND isfinite(value))
     SELECT name, interval_ts, value, median, median(abs(value - median)) OVER (PARTITION BY name, weekend) AS mad,
         (value - median) / greatest(mad, 1) AS score
@@ -124,7 +130,7 @@ COUNT_SPIKES_SQL = f"""
 
 def fit_series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear growth trend through the daily totals of every count series."""
-    return trends.linear_trends(_series(spark, data_dir))
+    return trends.linear_trends(series_rows(spark, data_dir))
 
 
 LINEAR_TRENDS_SQL = f"""
@@ -137,16 +143,12 @@ LINEAR_TRENDS_SQL = f"""
 
 def forecast_daily_counts(spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 23)) -> DataFrame:
     """Two weeks of forecast daily totals for every count series, beside a simple baseline and what happened."""
-    return trends.forecast(_series(spark, data_dir), first_day)
+    return trends.forecast(series_rows(spark, data_dir), first_day)
 
 
 def cluster_daily_rhythms(spark: SparkSession, data_dir: str, clusters: int = 3) -> DataFrame:
     """Group the count series by their rhythm over the hours of the day, and write the centres of the groups."""
-    profiles = materialize(rhythms.hourly_profiles(_series(spark, data_dir)))
+    profiles = materialize(rhythms.hourly_profiles(series_rows(spark, data_dir)))
     centres = rhythms.fit_centres(profiles, clusters)
     rhythms.centre_table(spark, centres).write.parquet(Workspace(spark).path("rhythm_centres"))
     return rhythms.assign(profiles, centres).select("name", "total", "peak_hour", "cluster", "distance")
-
-
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "intervals_minutes")

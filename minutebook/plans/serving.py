@@ -8,18 +8,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.operators.answer_store import ANSWER_STORE, serve_with_store
+from minutebook.operators.answer_store import serve_with_store
 from minutebook.operators.cache_outcomes import daily_outcomes, mark_outcomes, overlooked_rows
 from minutebook.operators.intervals import answer_for_clients, answer_requests
 from minutebook.operators.prefixes import matching_series
-from minutebook.operators.requests import REJECTED_REQUESTS, SETTLED_AGE, accepted, check, rejected
+from minutebook.operators.requests import SETTLED_AGE, accepted, check, rejected
+from minutebook.operators.serve import ServingOutputs
 from minutebook.plans import sql_parts as sql
-from minutebook.plans.common import PRESENT
+from minutebook.plans.common import PRESENT, series_rows
 from minutebook.session import concurrently
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.runner import Run
-from minutebook.streaming.serve import OUTCOMES, STORED_KEYS, ServingOutputs, run_outcome_tracking, run_serving
+from minutebook.streaming.serve import run_outcome_tracking, run_serving
 
 _CHECKED = f"""(
     SELECT *, {sql.OWN_FUNCTION} AS series_function,
@@ -58,7 +59,9 @@ _WITH_OUTCOMES = f"""(
     FROM {_ACCEPTED} LEFT JOIN walk USING (request_id))"""
 
 
-def _answers_sql(requests: str, visible: str = "interval_ts BETWEEN start_ts AND end_ts AND insert_ts <= read_ts") -> str:
+def _answers_sql(
+    requests: str, visible: str = "interval_ts BETWEEN start_ts AND end_ts AND insert_ts <= read_ts"
+) -> str:
     return f"""(
         SELECT request_id, epoch({sql.interval_start("minute")})::BIGINT AS interval_start, count(*) AS minutes,
             CASE query_function WHEN 'SUM' THEN sum(value) WHEN 'MIN' THEN min(value)
@@ -90,7 +93,7 @@ def interval_values_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request without its end instant and with all late rows, so that adjacent ranges add up."""
     requests = accepted(check(read_input(spark, data_dir, "interval_requests")))
     unlimited = requests.withColumn("read_ts", F.lit(None).cast("timestamp"))
-    return answer_requests(_series(spark, data_dir), unlimited, end_inclusive=False)
+    return answer_requests(series_rows(spark, data_dir), unlimited, end_inclusive=False)
 
 
 HALF_OPEN_VALUES_SQL = f"SELECT * FROM {_answers_sql(_ACCEPTED, 'interval_ts >= start_ts AND interval_ts < end_ts')}"
@@ -121,7 +124,7 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     outputs = ServingOutputs.of(workspace, store_answers=False)
     requests = stream_input(spark, data_dir, "interval_requests")
-    run_serving(requests, _series(spark, data_dir), outputs, Run(workspace.checkpoint("serve")))
+    run_serving(requests, series_rows(spark, data_dir), outputs, Run(workspace.checkpoint("serve")))
     return outputs.responses.full_scan().select("request_id", "timestamps", "interval_values", "read_ts")
 
 
@@ -135,9 +138,9 @@ PACKED_RESPONSES_SQL = f"""
 
 def cached_interval_values(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Answer the requests through an answer store, which serves repeats of settled requests for one day."""
-    store = Workspace(spark).table("answer_store", ANSWER_STORE)
+    store = Workspace(spark).table("answer_store")
     requests = accepted(check(read_input(spark, data_dir, "interval_requests"), settled_age))
-    responses = serve_with_store(_series(spark, data_dir), requests, store)
+    responses = serve_with_store(series_rows(spark, data_dir), requests, store)
     store.expire(PRESENT)
     points = F.inline(F.arrays_zip("timestamps", "interval_values")).alias("interval_start", "value")
     return responses.select("request_id", points, "outcome", "read_ts")
@@ -145,20 +148,23 @@ def cached_interval_values(spark: SparkSession, data_dir: str, settled_age: time
 
 CACHED_VALUES_SQL = f"""
     WITH served AS MATERIALIZED {_WITH_OUTCOMES}
-    SELECT request_id, interval_start, value, outcome, read_ts FROM {_answers_sql("served")} JOIN served USING (request_id)
+    SELECT request_id, interval_start, value, outcome, read_ts
+    FROM {_answers_sql("served")} JOIN served USING (request_id)
 """
 
 
 def stream_cache_outcomes(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """Track the answer store over the request stream: each request as a hit, a miss or a bypass."""
     workspace = Workspace(spark)
-    keys, outcomes = workspace.table("stored_keys", STORED_KEYS), workspace.table("outcomes", OUTCOMES)
+    keys, outcomes = workspace.table("stored_keys"), workspace.table("request_outcomes")
     requests = stream_input(spark, data_dir, "interval_requests")
     run_outcome_tracking(requests, keys, outcomes, Run(workspace.checkpoint("outcomes")), settled_age)
     return outcomes.full_scan().select("request_id", "outcome", "stored_by", "expires_at")
 
 
-CACHE_OUTCOMES_SQL = f"SELECT request_id, outcome, stored_by, stored_at + INTERVAL 24 HOUR AS expires_at FROM {_WITH_OUTCOMES}"
+CACHE_OUTCOMES_SQL = f"""
+    SELECT request_id, outcome, stored_by, stored_at + INTERVAL 24 HOUR AS expires_at FROM {_WITH_OUTCOMES}
+"""
 
 
 def answer_store_report(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
@@ -176,7 +182,7 @@ DAILY_OUTCOMES_SQL = f"""
 
 def stale_cached_answers(spark: SparkSession, data_dir: str, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
     """The requests that the answer store served although late rows had since arrived in their range."""
-    return overlooked_rows(read_input(spark, data_dir, "interval_requests"), _series(spark, data_dir), settled_age)
+    return overlooked_rows(read_input(spark, data_dir, "interval_requests"), series_rows(spark, data_dir), settled_age)
 
 
 STALE_HITS_SQL = f"""
@@ -190,7 +196,7 @@ STALE_HITS_SQL = f"""
 
 def list_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose names start with each requested prefix, with their aggregate function."""
-    return matching_series(_series(spark, data_dir), read_input(spark, data_dir, "listing_requests"))
+    return matching_series(series_rows(spark, data_dir), read_input(spark, data_dir, "listing_requests"))
 
 
 LISTED_SERIES_SQL = f"""
@@ -200,16 +206,12 @@ LISTED_SERIES_SQL = f"""
 """
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "intervals_minutes")
-
-
 def _answered(spark: SparkSession, data_dir: str, answer: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Apply ``answer`` to the series and the accepted requests, while the malformed ones go to their table."""
     checked = check(read_input(spark, data_dir, "interval_requests"))
     answers, _ = concurrently(
         spark,
-        lambda: answer(_series(spark, data_dir), accepted(checked)),
-        lambda: Workspace(spark).table("rejected_requests", REJECTED_REQUESTS).append(rejected(checked)),
+        lambda: answer(series_rows(spark, data_dir), accepted(checked)),
+        lambda: Workspace(spark).table("rejected_requests").append(rejected(checked)),
     )
     return answers

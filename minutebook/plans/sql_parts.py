@@ -46,7 +46,8 @@ SPEC_ITEMS = """(
     SELECT spec_name, position::INT AS position, item, fields[1] AS type, fields[2] AS function,
         array_to_string(fields[3:], ':') AS attribute, len(fields) < 3 OR fields[2] NOT IN ('sum', 'min', 'max') AS bad
     FROM (SELECT *, string_split(item, ':') AS fields
-          FROM rollup_specs, unnest(string_split(spec, ',')) WITH ORDINALITY AS items(item, position) WHERE spec <> ''))"""
+          FROM rollup_specs, unnest(string_split(spec, ',')) WITH ORDINALITY AS items(item, position)
+          WHERE spec <> ''))"""
 
 
 def rules(spec_name: str) -> str:
@@ -74,5 +75,6 @@ MERGED_MINUTES = f"""(
         max(insert_ts) AS insert_ts, count(*) AS partial_rows
     FROM intervals_minutes GROUP BY 1, 2)"""
 
-DAILY_TOTALS = f"(SELECT name, {utc_date('interval_ts')} AS day, sum(value) AS total FROM intervals_minutes GROUP BY 1, 2)"
+DAILY_TOTALS = f"""(
+    SELECT name, {utc_date("interval_ts")} AS day, sum(value) AS total FROM intervals_minutes GROUP BY 1, 2)"""
 DAILY_COUNTS = f"(SELECT * FROM {DAILY_TOTALS} WHERE suffix(name, '.count'))"

@@ -1,4 +1,4 @@
-"""The shapes of messages, events, series rows and requests."""
+"""The shapes of messages, events, series rows, requests and what the jobs derive from them."""
 
 from __future__ import annotations
 
@@ -17,8 +17,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
-INT, LONG, STRING, TIMESTAMP = IntegerType(), LongType(), StringType(), TimestampType()
+BINARY = BinaryType()
+BOOLEAN = BooleanType()
+DATE = DateType()
+DOUBLE = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+STRING = StringType()
+TIMESTAMP = TimestampType()
 
 
 def required(name: str, data_type: DataType) -> StructField:
@@ -122,6 +128,15 @@ INTERVAL_ROW = record(
     required("insert_ts", TIMESTAMP),
 )
 
+# Partial rows merged into one, with the latest of their write times.
+MERGED_VALUE = record(
+    required("name", STRING),
+    required("interval_ts", TIMESTAMP),
+    required("value", DOUBLE),
+    required("insert_ts", TIMESTAMP),
+    required("partial_rows", LONG),
+)
+
 INTERVAL_REQUEST = record(
     required("request_id", LONG),
     required("requested_at", TIMESTAMP),
@@ -133,6 +148,32 @@ INTERVAL_REQUEST = record(
     required("aggregate_function", STRING),
     required("no_cache", BOOLEAN),
 )
+REJECTED_REQUEST = record(*INTERVAL_REQUEST, required("error", STRING))
+
+PACKED_ANSWER = record(required("timestamps", ArrayType(LONG)), required("interval_values", ArrayType(DOUBLE)))
+RESPONSE = record(
+    required("request_id", LONG),
+    required("requested_at", TIMESTAMP),
+    required("time_zone", STRING),
+    *PACKED_ANSWER,
+    required("read_ts", TIMESTAMP),
+)
+
+# Requests that are equal in these fields share a stored answer.
+REQUEST_KEY = ["name", "start_ts", "end_ts", "time_zone", "granularity", "aggregate_function"]
+STORED_KEY = record(
+    *(INTERVAL_REQUEST[name] for name in REQUEST_KEY),
+    required("stored_at", TIMESTAMP),
+    required("stored_by", LONG),
+)
+STORED_ANSWER = record(*STORED_KEY, *PACKED_ANSWER)
+REQUEST_OUTCOME = record(
+    required("request_id", LONG),
+    required("requested_at", TIMESTAMP),
+    required("outcome", STRING),
+    optional("stored_by", LONG),
+    optional("expires_at", TIMESTAMP),
+)
 
 LISTING_REQUEST = record(
     required("request_id", LONG),
@@ -149,3 +190,13 @@ SUBSCRIPTION = record(
     optional("customer", STRING),
     optional("has_customer", BOOLEAN),
 )
+
+INVALID_WINDOW = record(
+    required("window_start", TIMESTAMP),
+    required("messages", LONG),
+    required("invalid", LONG),
+    required("undecodable", LONG),
+)
+INVALID_ALERT = record(*INVALID_WINDOW, required("invalid_share", DOUBLE))
+
+SERIES_COUNTER = record(optional("name", STRING), required("events", LONG), required("updated_at", TIMESTAMP))

@@ -1,4 +1,4 @@
-"""The layouts of the core tables."""
+"""The tables that the jobs keep, by name."""
 
 from __future__ import annotations
 
@@ -22,35 +22,97 @@ class Layout:
     needs_time_range: bool = False
 
 
-EVENTS = Layout(
-    "Events that passed the ingest rules.",
-    schemas.STORED_EVENT,
-    time_column="event_ts",
-    cluster_by=("type", "source", "customer"),
-    lifetime=timedelta(days=730),
-    needs_time_range=True,
-)
+EVENT_LIFETIME = timedelta(days=730)
+INVALID_LIFETIME = timedelta(days=60)
+ANSWER_LIFETIME = timedelta(days=1)
+REQUEST_LOG_LIFETIME = timedelta(days=60)
 
-INVALID_MESSAGES = Layout(
-    "Messages that ingest turned away, with the reason and their original bytes.",
-    schemas.INVALID_MESSAGE,
-    time_column="received_at",
-    lifetime=timedelta(days=60),
-    needs_time_range=True,
-)
-
-INTERVALS = Layout(
-    "Partial values of series per minute; the rows of one minute merge when they are read.",
-    schemas.INTERVAL_ROW,
-    time_column="interval_ts",
-    cluster_by=("name", "interval_ts"),
-)
-
-LAYOUTS = {"events": EVENTS, "invalid_messages": INVALID_MESSAGES, "intervals_minutes": INTERVALS}
+LAYOUTS = {
+    "events": Layout(
+        "Events that passed the ingest rules.",
+        schemas.STORED_EVENT,
+        time_column="event_ts",
+        cluster_by=("type", "source", "customer"),
+        lifetime=EVENT_LIFETIME,
+        needs_time_range=True,
+    ),
+    "invalid_messages": Layout(
+        "Messages that ingest turned away, with the reason and their original bytes.",
+        schemas.INVALID_MESSAGE,
+        time_column="received_at",
+        lifetime=INVALID_LIFETIME,
+        needs_time_range=True,
+    ),
+    "intervals_minutes": Layout(
+        "Partial values of series per minute; the rows of one minute merge when they are read.",
+        schemas.INTERVAL_ROW,
+        time_column="interval_ts",
+        cluster_by=("name", "interval_ts"),
+    ),
+    "minute_values": Layout(
+        "One merged value per series and minute.",
+        schemas.MERGED_VALUE,
+        time_column="interval_ts",
+        cluster_by=("name", "interval_ts"),
+    ),
+    "hourly_values": Layout(
+        "One merged value per series and UTC hour.",
+        schemas.MERGED_VALUE,
+        time_column="interval_ts",
+        cluster_by=("name", "interval_ts"),
+    ),
+    "responses": Layout(
+        "One packed response per accepted request, with the time as of which it was read.",
+        schemas.RESPONSE,
+        time_column="requested_at",
+        cluster_by=("request_id",),
+        lifetime=REQUEST_LOG_LIFETIME,
+    ),
+    "rejected_requests": Layout(
+        "Malformed series requests, with the reason.",
+        schemas.REJECTED_REQUEST,
+        time_column="requested_at",
+        lifetime=REQUEST_LOG_LIFETIME,
+    ),
+    "answer_store": Layout(
+        "Packed answers to settled requests, with the request that stored each and when.",
+        schemas.STORED_ANSWER,
+        time_column="stored_at",
+        cluster_by=("name",),
+        lifetime=ANSWER_LIFETIME,
+    ),
+    "stored_keys": Layout(
+        "The keys that an answer store would hold, without their answers.",
+        schemas.STORED_KEY,
+        time_column="stored_at",
+        lifetime=ANSWER_LIFETIME,
+    ),
+    "request_outcomes": Layout(
+        "Whether each request hit, missed or bypassed the answer store.",
+        schemas.REQUEST_OUTCOME,
+        time_column="requested_at",
+        lifetime=REQUEST_LOG_LIFETIME,
+    ),
+    "invalid_windows": Layout(
+        "Counts of kept messages in hour-long windows that start every quarter hour.",
+        schemas.INVALID_WINDOW,
+        time_column="window_start",
+    ),
+    "invalid_alerts": Layout(
+        "The windows in which too many messages are invalid.",
+        schemas.INVALID_ALERT,
+        time_column="window_start",
+    ),
+    "series_summary": Layout(
+        "Counters for the busiest count series, and under a null name the number of all events.",
+        schemas.SERIES_COUNTER,
+        time_column="updated_at",
+    ),
+}
 
 
 def layout_named(name: str) -> Layout:
-    """The layout of a core table."""
+    """The layout of a table of the catalogue."""
     if name not in LAYOUTS:
         raise ValueError(f"unknown table {name!r}; known are {', '.join(LAYOUTS)}")
     return LAYOUTS[name]

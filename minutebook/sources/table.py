@@ -110,6 +110,11 @@ class Table:
         rows = conform(change(self._scan(retired)), base.schema)
         self._versions.commit(self._write(rows, _REWRITTEN + Load.fresh().name, files), retired, load)
 
+    def compact(self) -> None:
+        """Rewrite each fragmented day as one folder of few files, with the same rows."""
+        if days := self.snapshot().fragmented_days:
+            self.rewrite(days, lambda rows: rows)
+
     def upsert(self, increment: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
         """Rewrite only the days that ``increment`` touches, as ``merge`` of their rows and the increment's."""
         days = self.days_of(increment) if self.snapshot().days else []

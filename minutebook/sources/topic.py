@@ -66,7 +66,8 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""
-        return from_kafka_records(self.spark.read.format("kafka").options(**self._connection, subscribe=self.name).load())
+        reader = self.spark.read.format("kafka").options(**self._connection, subscribe=self.name)
+        return from_kafka_records(reader.load())
 
     def read_stream(self, **options: str | int) -> DataFrame:
         """The topic as a stream; ``options`` go to Spark's Kafka source."""

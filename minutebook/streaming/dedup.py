@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutebook.functions.instants import micros
-from minutebook.functions.messages import identity, publish_order
+from minutebook.functions.instants import interval_text
+from minutebook.functions.messages import identity
 from minutebook.session import persisted
 from minutebook.sources.loads import Load
 from minutebook.streaming.runner import BatchHandler, Run, start
@@ -35,28 +35,33 @@ def start_deduplicated(
     Keys are remembered for good, or with ``memory`` for at least that much publish time. A message
     that comes too far out of order to be compared is passed on, never lost.
     """
-    keyed = messages.select((identity() if key is None else key).alias("key"), "publish_time", F.struct("*").alias("message"))
-    if memory is None:
-        counted, counts_per_delivery = keyed.groupBy("key").count(), 1
-    else:
-        # Any two deliveries less than ``memory`` apart share one of these half-overlapping windows.
-        slide, length = (f"{micros(span)} microseconds" for span in (memory, 2 * memory))
-        windows = F.window("publish_time", length, slide)
-        counted, counts_per_delivery = keyed.withWatermark("publish_time", slide).groupBy("key", windows).count(), 2
+    key = identity() if key is None else key
+    keyed = messages.select(key.alias("key"), "publish_time", F.struct("*").alias("message"))
+    counts, counts_per_delivery = _running_counts(keyed, memory)
 
     def on_batch(batch: DataFrame, load: Load) -> None:
         # The state is saved as the batch is read, so it must be read even if all outputs already have it.
         with persisted(prepare(_first_of_new_keys(batch, counts_per_delivery))) as rows:
             handle(rows, load)
 
-    stream = keyed.select("key", "message").unionByName(counted.select("key", "count"), allowMissingColumns=True)
+    stream = keyed.select("key", "message").unionByName(counts.select("key", "count"), allowMissingColumns=True)
     return start(stream, on_batch, run)
 
 
+def _running_counts(keyed: DataFrame, memory: timedelta | None) -> tuple[DataFrame, int]:
+    """The deliveries of each key so far, and in how many of those counts each delivery is included."""
+    if memory is None:
+        return keyed.groupBy("key").count(), 1
+    # Any two deliveries less than ``memory`` apart share one of these half-overlapping windows.
+    windows = F.window("publish_time", interval_text(2 * memory), interval_text(memory))
+    return keyed.withWatermark("publish_time", interval_text(memory)).groupBy("key", windows).count(), 2
+
+
 def _first_of_new_keys(batch: DataFrame, counts_per_delivery: int) -> DataFrame:
-    order = F.when(F.col("message").isNotNull(), publish_order())
-    by_key = batch.select("*", "message.publish_time", "message.message_id").groupBy("key").agg(
-        F.min_by("message", order).alias("first"),
-        F.sum(F.coalesce("count", F.lit(-counts_per_delivery))).alias("counted_earlier"),
+    publish_order = F.when(F.isnotnull("message"), F.struct("message.publish_time", "message.message_id"))
+    by_key = batch.groupBy("key").agg(
+        F.min_by("message", publish_order).alias("first"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("counted_ever"),
+        (F.count("message") * counts_per_delivery).alias("counted_now"),
     )
-    return by_key.where(F.col("counted_earlier") <= 0).select("first.*")
+    return by_key.where(F.col("counted_ever") <= F.col("counted_now")).select("first.*")

@@ -14,7 +14,9 @@ from minutebook.streaming.runner import Run
 LOAD_INTERVAL = timedelta(seconds=90)
 
 
-def run_ingest(messages: DataFrame, outputs: IngestOutputs, run: Run, memory: timedelta | None = None) -> StreamingQuery:
+def run_ingest(
+    messages: DataFrame, outputs: IngestOutputs, run: Run, memory: timedelta | None = None
+) -> StreamingQuery:
     """Ingest a stream of raw messages, decoding each once for all outputs.
 
     Repeats are dropped before decoding, so an invalid message also hides a later valid one with its

@@ -12,8 +12,6 @@ from minutebook.functions.instants import HOUR
 from minutebook.operators.ingest import judge
 from minutebook.operators.series_upkeep import merge_into
 from minutebook.operators.sketches import SERIES_COUNTERS, add_to_counters
-from minutebook.schemas import DOUBLE, LONG, STRING, TIMESTAMP, optional, record, required
-from minutebook.sources.catalog import Layout
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
 from minutebook.streaming.dedup import start_deduplicated
@@ -23,29 +21,9 @@ from minutebook.streaming.runner import Run, start
 ALERT_MIN_INVALID = 3
 ALERT_ONE_IN = 10
 
-_WINDOW_COUNTS = ("messages", "invalid", "undecodable")
-
-INVALID_WINDOWS = Layout(
-    "Counts of kept messages in hour-long windows that start every quarter hour.",
-    record(required("window_start", TIMESTAMP), *(required(name, LONG) for name in _WINDOW_COUNTS)),
-    time_column="window_start",
-)
-
-INVALID_ALERTS = Layout(
-    "The windows in which too many messages are invalid.",
-    record(*INVALID_WINDOWS.schema, required("invalid_share", DOUBLE)),
-    time_column="window_start",
-)
-
-SERIES_SUMMARY = Layout(
-    "Counters for the busiest count series, and under a null name the number of all events.",
-    record(optional("name", STRING), required("events", LONG), required("updated_at", TIMESTAMP)),
-    time_column="updated_at",
-)
-
 
 def run_hourly_view(rows: DataFrame, view: Table, run: Run) -> StreamingQuery:
-    """Merge a stream of partial rows into a table of ``MERGED_VALUES`` per UTC hour, however late they are."""
+    """Merge a stream of partial rows into a table of merged values per UTC hour, however late they are."""
     return start(rows, lambda batch, load: merge_into(view, batch, HOUR, load), run)
 
 
@@ -99,4 +77,5 @@ def _window_counts(messages: DataFrame) -> DataFrame:
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in _WINDOW_COUNTS))
+    sums = [F.sum(name).alias(name) for name in ("messages", "invalid", "undecodable")]
+    return counts.groupBy("window_start").agg(*sums)

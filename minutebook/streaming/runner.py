@@ -10,13 +10,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from minutebook.functions.instants import MILLISECOND
+from minutebook.functions.instants import interval_text
 from minutebook.session import default_settings
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -31,16 +33,17 @@ class Run:
 
 def start(stream: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. A batch that is repeated after a crash comes with the same load."""
+    spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for a repeat.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope(), _adaptive_like(stream.sparkSession, batch.sparkSession):
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope(), _adaptive_like(spark, batch.sparkSession):
             handle(batch, Load(query_id, number))
 
-    trigger = {"availableNow": True} if run.every is None else {"processingTime": f"{run.every // MILLISECOND} milliseconds"}
+    trigger = {"availableNow": True} if run.every is None else {"processingTime": interval_text(run.every)}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
+    with default_settings(spark, _stream_settings(spark)):
         query = writer.start(checkpointLocation=run.checkpoint)
     if run.every is None:
         query.awaitTermination()
@@ -52,9 +55,21 @@ def loads_of(query: StreamingQuery) -> list[Load]:
     return [Load(str(query.id), progress.batchId) for progress in query.recentProgress if progress.numInputRows]
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # State lives on disk and each batch uploads only its changes, so it may outgrow the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The partitions of state are fixed by the first run, so they default to one per core.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Old state can wait for the next batch that has rows.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 @contextmanager
 def _adaptive_like(application: SparkSession, of_stream: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off for a stream with state, but the batch code after it needs it to split hot days."""
+    """Spark turns adaptive execution off in a stream with state, but the writes after it need it for hot days."""
     key = "spark.sql.adaptive.enabled"
     usual = of_stream.conf.get(key)
     of_stream.conf.set(key, application.conf.get(key))
@@ -62,15 +77,3 @@ def _adaptive_like(application: SparkSession, of_stream: SparkSession) -> Iterat
         yield
     finally:
         of_stream.conf.set(key, usual)
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    return {
-        # State lives on disk and each batch uploads only its changes, so it may outgrow the heap.
-        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Batches with state aren't resized at run time, so they get one partition per core.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Old state can wait for the next batch that has rows.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }

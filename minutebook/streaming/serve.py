@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,85 +10,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.instants import shifted
-from minutebook.operators.answer_store import ANSWER_STORE, ENTRY, PACKED_ANSWER, live_entries, serve_with_store
-from minutebook.operators.cache_outcomes import LIFETIME, mark_outcomes, outcome_totals
-from minutebook.operators.intervals import answer_requests, pack
-from minutebook.operators.requests import REJECTED_REQUESTS, SETTLED_AGE, accepted, check, rejected
-from minutebook.schemas import LONG, STRING, TIMESTAMP, optional, record, required
+from minutebook.operators.answer_store import live_entries
+from minutebook.operators.cache_outcomes import mark_outcomes, outcome_totals
+from minutebook.operators.requests import SETTLED_AGE, accepted, check
+from minutebook.operators.serve import ServingOutputs, serve
+from minutebook.schemas import REQUEST_OUTCOME, STORED_KEY
 from minutebook.session import concurrently, persisted
-from minutebook.sources.catalog import Layout
+from minutebook.sources.catalog import ANSWER_LIFETIME
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
-from minutebook.sources.workspace import Workspace
 from minutebook.streaming.runner import Run, start
 
 log = logging.getLogger(__name__)
 
-SERVING_INTERVAL = timedelta(seconds=5)
+SERVING_INTERVAL = timedelta(seconds=10)
 
-_REQUEST = (required("request_id", LONG), required("requested_at", TIMESTAMP))
 
-RESPONSES = Layout(
-    "One packed response per accepted request, with the time as of which it was read.",
-    record(*_REQUEST, required("time_zone", STRING), *PACKED_ANSWER, required("read_ts", TIMESTAMP)),
-    time_column="requested_at",
-    cluster_by=("request_id",),
-)
-
-OUTCOMES = Layout(
-    "Whether each request hit, missed or bypassed the answer store.",
-    record(*_REQUEST, required("outcome", STRING), optional("stored_by", LONG), optional("expires_at", TIMESTAMP)),
-    time_column="requested_at",
-)
-
-STORED_KEYS = Layout("The keys in the answer store, without answers.", ENTRY, time_column="stored_at", lifetime=LIFETIME)
-
-
-@dataclass(frozen=True)
-class ServingOutputs:
-    """Where the serving job writes. Without a ``store``, every request is computed."""
-
-    responses: Table
-    rejected: Table
-    store: Table | None = None
-
-    @staticmethod
-    def of(workspace: Workspace, store_answers: bool = True) -> ServingOutputs:
-        """The outputs at their usual places in a workspace."""
-        return ServingOutputs(
-            workspace.table("responses", RESPONSES),
-            workspace.table("rejected_requests", REJECTED_REQUESTS),
-            workspace.table("answer_store", ANSWER_STORE) if store_answers else None,
-        )
-
-
-def serve(
+def run_serving(
     requests: DataFrame,
     intervals: Table | DataFrame,
     outputs: ServingOutputs,
-    load: Load | None = None,
+    run: Run,
     settled_age: timedelta = SETTLED_AGE,
-) -> None:
-    """Answer a batch of requests from the latest version of the series, setting malformed ones aside."""
-    rows = intervals.full_scan() if isinstance(intervals, Table) else intervals
-    checked = check(requests, settled_age)
-
-    def respond() -> None:
-        sound = accepted(checked)
-        if outputs.store:
-            responses = serve_with_store(rows, sound, outputs.store, load)
-        else:
-            responses = pack(sound, answer_requests(rows, sound))
-        outputs.responses.append(responses.select(RESPONSES.schema.names), load)
-
-    concurrently(requests.sparkSession, respond, lambda: outputs.rejected.append(rejected(checked), load))
+) -> StreamingQuery:
+    """Answer each request of a stream once. If ``intervals`` is a table, each batch reads its latest version."""
 
+    def answer(batch: DataFrame, load: Load) -> None:
+        rows = intervals.full_scan() if isinstance(intervals, Table) else intervals
+        serve(rows, batch, outputs, load, settled_age)
 
-def run_serving(
-    requests: DataFrame, intervals: Table | DataFrame, outputs: ServingOutputs, run: Run, settled_age: timedelta = SETTLED_AGE
-) -> StreamingQuery:
-    """Answer each request of a stream once. Other jobs may keep writing to ``intervals`` meanwhile."""
-    return start(requests, lambda batch, load: serve(batch, intervals, outputs, load, settled_age), run)
+    return start(requests, answer, run)
 
 
 def run_outcome_tracking(
@@ -104,12 +54,13 @@ def run_outcome_tracking(
     def track(batch: DataFrame, load: Load) -> None:
         sound = accepted(check(batch, settled_age))
         with persisted(mark_outcomes(sound, live_entries(keys, sound))) as marked:
-            log.info("answer store outcomes in batch %d: %s", load.number, outcome_totals(marked))
-            expiring = marked.withColumn("expires_at", shifted("stored_at", LIFETIME))
+            with_expiry = marked.withColumn("expires_at", shifted("stored_at", ANSWER_LIFETIME))
+            misses = marked.where(F.col("outcome") == "miss")
             concurrently(
                 batch.sparkSession,
-                lambda: outcomes.append(expiring.select(OUTCOMES.schema.names), load),
-                lambda: keys.append(marked.where(F.col("outcome") == "miss").select(ENTRY.names), load),
+                lambda: outcomes.append(with_expiry.select(REQUEST_OUTCOME.names), load),
+                lambda: keys.append(misses.select(STORED_KEY.names), load),
+                lambda: log.info("answer store outcomes in batch %d: %s", load.number, outcome_totals(marked)),
             )
 
     return start(requests, track, run)

@@ -9,13 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.operators.ingest import IngestOutputs
+from minutebook.operators.serve import ServingOutputs
 from minutebook.operators.specs import Rule
 from minutebook.schemas import INTERVAL_REQUEST
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.ingest import LOAD_INTERVAL, run_ingest
 from minutebook.streaming.rollup import ROLLUP_INTERVAL, run_rollup
 from minutebook.streaming.runner import Run
-from minutebook.streaming.serve import SERVING_INTERVAL, ServingOutputs, run_serving
+from minutebook.streaming.serve import SERVING_INTERVAL, run_serving
 
 
 class LiveSystem:
@@ -39,12 +40,16 @@ class LiveSystem:
         self.ingested = IngestOutputs.of(workspace)
         self.intervals = workspace.table("intervals_minutes")
         self.served = ServingOutputs.of(workspace, store_answers)
-        self._workspace, self._rules, self._every, self._rollup_clock = workspace, rules, every, rollup_clock
+        self._workspace = workspace
+        self._rules = rules
+        self._every = every
+        self._rollup_clock = rollup_clock
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> LiveSystem:
         try:
-            self._start()
+            for start_job in (self._ingest, self._rollup, self._serve):
+                self._queries.append(start_job())
         except BaseException:
             self.stop()
             raise
@@ -68,11 +73,16 @@ class LiveSystem:
         while self._queries:
             self._queries.pop().stop()
 
-    def _start(self) -> None:
-        def run(job: str, usual: timedelta) -> Run:
-            return Run(self._workspace.checkpoint(job), usual if self._every is None else self._every)
+    def _ingest(self) -> StreamingQuery:
+        return run_ingest(self.messages.read_stream(), self.ingested, self._run("ingest", LOAD_INTERVAL))
 
-        started, events = self._queries.append, self.ingested.topic.read_stream()
-        started(run_ingest(self.messages.read_stream(), self.ingested, run("ingest", LOAD_INTERVAL)))
-        started(run_rollup(events, self._rules, self.intervals, run("rollup", ROLLUP_INTERVAL), self._rollup_clock))
-        started(run_serving(self.requests.read_stream(), self.intervals, self.served, run("serve", SERVING_INTERVAL)))
+    def _rollup(self) -> StreamingQuery:
+        events = self.ingested.topic.read_stream()
+        return run_rollup(events, self._rules, self.intervals, self._run("rollup", ROLLUP_INTERVAL), self._rollup_clock)
+
+    def _serve(self) -> StreamingQuery:
+        requests = self.requests.read_stream()
+        return run_serving(requests, self.intervals, self.served, self._run("serve", SERVING_INTERVAL))
+
+    def _run(self, job: str, usual_interval: timedelta) -> Run:
+        return Run(self._workspace.checkpoint(job), usual_interval if self._every is None else self._every)

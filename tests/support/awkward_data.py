@@ -80,13 +80,14 @@ def _near(rng, text, step, steps):
 
 
 def _attributes(rng, odd_values=()):
+    times = [parts(0), parts(-2, 500000001), parts(-62135596800), parts(253402300799, 999)]
     values = [
         {"bool_value": False},
         {"int_value": rng.choice([0, -3, 12, 2**53 + 1])},
         {"float_value": rng.choice(FLOATS)},
         {"string_value": rng.choice(["", "12", *CUSTOMERS[5:]])},
         {"bytes_value": rng.choice([b"", b'\xff\x00"\\', bytes(range(200))])},
-        {"timestamp_value": rng.choice([parts(0), parts(-2, 500000001), parts(-62135596800), parts(253402300799, 999)])},
+        {"timestamp_value": rng.choice(times)},
         {"duration_value": rng.choice([parts(0), parts(-1, -500000999), parts(0, -1000), parts(90, 5000000)])},
         *odd_values,
     ]
@@ -100,7 +101,7 @@ def _raw_messages(rng):
         *({"timestamp": time} for time in (None, parts(2**63 - 1), parts(5, -1), parts(-1, 999999999))),
         {"attributes": [attribute(" "), attribute("t", timestamp_value=parts(-(2**63)))]},
         {"attributes": [attribute("k"), attribute("j", int_value=-(2**63)), attribute("k", int_value=1)]},
-        {"attributes": [attribute("far", duration_value=parts(2**62)), attribute("mixed", duration_value=parts(1, -1))]},
+        {"attributes": [attribute("far", duration_value=parts(2**62)), attribute("mix", duration_value=parts(1, -1))]},
     ]
     rows = []
     for number in range(400):
@@ -133,19 +134,25 @@ def _invalid_messages(rng, raw):
         if judged.error:
             received = judged.publish_time + timedelta(days=rng.choice([0, 0, -56, -57]))
             event_text = judged.event and ""
-            rows.append((judged.message_id, judged.payload, judged.attributes or [], received, judged.error, event_text))
+            rows.append(
+                (judged.message_id, judged.payload, judged.attributes or [], received, judged.error, event_text)
+            )
     return [*rows, ("garbled", b"\xff", [], at("2024-11-07"), "event id/attribute mismatch", None)]
 
 
 def _event_log(rng):
     rows = {}
     for _ in range(900):
-        day = rng.choice(["2024-11-01T05:00", "2024-11-07T23:00", "2024-12-01T06:00"] * 4 + ["1969-12-31T23:00", "2023-01-06T23:00"])
+        day = rng.choice(
+            ["2024-11-01T05:00", "2024-11-07T23:00", "2024-12-01T06:00"] * 4 + ["1969-12-31T23:00", "2023-01-06T23:00"]
+        )
         time = _near(rng, day, timedelta(minutes=30), 8)
         delay = rng.choice([timedelta(seconds=s) for s in (-1, 0, 59, 60, 3600, 86400, 604800, 2e6 * rng.random())])
         visit = [attribute("session", string_value=rng.choice(["", *(day + letter for letter in "abcdefgh")]))]
         attributes = _attributes(rng, [{}]) + visit * rng.choice([0, 1, 1, 1])
-        fields = {"id": f"e{rng.randrange(200, 1800)}", "type": rng.choice(TYPES), "source": rng.choice(["web", "scheduler"])}
+        fields = {
+            "id": f"e{rng.randrange(200, 1800)}", "type": rng.choice(TYPES), "source": rng.choice(["web", "scheduler"])
+        }
         event = protos.event(**fields, customer=rng.choice(CUSTOMERS), attributes=attributes)
         rows[event["id"], time + delay] = {**model.stored(event), "event_ts": time, "arrived_at": time + delay}
     return [*rows.values(), *rng.sample(list(rows.values()), 30)]
@@ -166,7 +173,9 @@ def _drafts(rng):
 
 def _series_rows(rng):
     # Around clock changes, year ends and 1970, and densely through the days of the request log.
-    starts = ["1969-12-31T12:00", "2024-04-06T12:00", "2024-09-08", "2024-10-05T12:00", "2024-11-03T03:00", "2024-12-07"]
+    starts = [
+        "1969-12-31T12:00", "2024-04-06T12:00", "2024-09-08", "2024-10-05T12:00", "2024-11-03T03:00", "2024-12-07"
+    ]
     rows = []
     for number in range(6000):
         name = rng.choice(BUSY_SERIES * 4 + SERIES)
@@ -192,7 +201,9 @@ def _requests(rng):
         name, *shape = map(rng.choice, choices)
         fields = [name, start, end, *shape]
         if rng.random() < 0.15:
-            position, fault = rng.choice([(1, None), (2, None), (2, start), (3, "+02:00"), (3, "utc"), (4, "day"), (5, "")])
+            position, fault = rng.choice(
+                [(1, None), (2, None), (2, start), (3, "+02:00"), (3, "utc"), (4, "day"), (5, "")]
+            )
             fields[position] = fault
         for _ in range(rng.choice([1, 1, 1, 2, 12])):
             rows.append((len(rows), _near(rng, "2024-12-26", timedelta(hours=12), 20), *fields, rng.random() < 0.1))
@@ -201,11 +212,25 @@ def _requests(rng):
 
 def _listings(rng):
     prefixes = ["", "a", "a.", "a.x.min", "a.x.min.", "A", "%", "100%_", "1___", "api_call.", "."]
-    return [(n, at(rng.choice(["1960-01-01", "1969-12-31T13:00", "2025-01-01"])), rng.choice(prefixes)) for n in range(30)]
+    return [
+        (n, at(rng.choice(["1960-01-01", "1969-12-31T13:00", "2025-01-01"])), rng.choice(prefixes)) for n in range(30)
+    ]
 
 
 def _activity(rng):
-    props = ['{"k": 3}', '{"k": -9}', '{"k": "3"}', '{"k": 1.5}', f'{{"k": {2**63}}}', '[{"k": 1}]', '{"k": 1} x', "{'k': 1}", None]
-    times = [None, *(at(text).replace(tzinfo=None) for text in ("2024-03-10T02:30", "2024-03-10T07:00", "1969-12-31T06:59"))]
+    props = [
+        '{"k": 3}',
+        '{"k": -9}',
+        '{"k": "3"}',
+        '{"k": 1.5}',
+        f'{{"k": {2**63}}}',
+        '[{"k": 1}]',
+        '{"k": 1} x',
+        "{'k': 1}",
+        None,
+    ]
+    times = [
+        None, *(at(text).replace(tzinfo=None) for text in ("2024-03-10T02:30", "2024-03-10T07:00", "1969-12-31T06:59"))
+    ]
     columns = [range(50), times, [None, 1, -2], ["purchase", "view", "error", " ", None], [None, *FLOATS], props]
     return [tuple(map(rng.choice, columns)) for _ in range(500)]

@@ -7,11 +7,8 @@ import pytest
 
 from minutebook import schemas
 from minutebook.cli import main
-from minutebook.operators.series_upkeep import MERGED_VALUES
 from minutebook.sources.dataset import read_input
 from minutebook.sources.topic import FolderTopic, SubscriberFolders
-from minutebook.streaming.monitors import INVALID_ALERTS
-from minutebook.streaming.serve import RESPONSES
 from tests.support import model
 from tests.support.awkward_data import write_table
 from tests.support.frames import at, tuples_of
@@ -35,7 +32,11 @@ def test_from_drafts_to_answers_and_upkeep(spark, workspace, tmp_path, run):
         return [(row["local_start"], row["value"]) for row in map(json.loads, lines)]
 
     draft = {"publisher": "till", "submitted_at": at("2020-01-01"), "type": "sale"}
-    write_table(tmp_path, "event_drafts", [{**draft, "draft_id": n, "amount": amount} for n, amount in enumerate([2.0, 5.0, None])])
+    write_table(
+        tmp_path,
+        "event_drafts",
+        [{**draft, "draft_id": n, "amount": amount} for n, amount in enumerate([2.0, 5.0, None])],
+    )
     for time in ("2024-03-01T05:00", "2024-03-01T08:00"):
         run("publish", "--input", tmp_path / "event_drafts.parquet", "--now", time)
         run("ingest", "--drain")
@@ -44,29 +45,31 @@ def test_from_drafts_to_answers_and_upkeep(spark, workspace, tmp_path, run):
     assert daily_values("sale.amount.sum") == [(day, 7.0) for day in days]
 
     run("hourly-view", "--drain")
-    assert workspace.table("hourly_values", MERGED_VALUES).full_scan().count() == 4
+    assert workspace.table("hourly_values").full_scan().count() == 4
 
     run("backfill", *ALL_TIME, "--spec", "sale:max:amount", "--no-counts")
     listed = map(json.loads, run("list", "--prefix", "sale.a", *LATER))
     assert tuples_of(listed, "name", "aggregate_function") == [("sale.amount.max", "MAX"), ("sale.amount.sum", "SUM")]
 
-    assert len(run("compact")) == 2 + 3
+    assert len(run("compact")) == 2 + 2 + 3
     run("rebuild-counts", *ALL_TIME)
     assert daily_values("sale.count") == [(day, 2.0) for day in days]
 
     run("export", *ALL_TIME, "--to", tmp_path / "export")
     run("republish", *ALL_TIME, "--topic", tmp_path / "replayed")
-    assert spark.read.text(str(tmp_path / "export")).count() == FolderTopic(spark, tmp_path / "replayed").read().count() == 4
+    assert spark.read.text(str(tmp_path / "export")).count() == 4
+    assert FolderTopic(spark, tmp_path / "replayed").read().count() == 4
 
     retired = run("expire", "--now", "2024-06-01")
-    assert [Path(path).parents[2].name for path in retired] == ["invalid_messages"] * 2
+    assert [Path(path).parents[2].name for path in retired] == ["invalid_messages"]
 
 
 def test_jobs_around_a_backlog(spark, workspace, awkward_dir, tmp_path, run):
     backlog, valid = f"{awkward_dir}/raw_messages.parquet", len(model.valid_events(awkward_dir))
+    once = ("--input", backlog, "--load", "first week")
     for _ in range(2):
-        assert sum(json.loads(line)["value"] for line in run("daily-series", "--input", backlog)) == valid
-    run("merge", "--input", backlog)
+        assert sum(json.loads(line)["value"] for line in run("daily-series", *once)) == valid
+    run("merge", *once)
     assert workspace.table("events").full_scan().count() == valid
 
     resent = [row for row in map(json.loads, run("replay", *ALL_TIME)) if row["resent"]]
@@ -77,18 +80,20 @@ def test_jobs_around_a_backlog(spark, workspace, awkward_dir, tmp_path, run):
 
     workspace.topic("watched").send(read_input(spark, awkward_dir, "raw_messages"))
     run("watch-invalid", "--source", workspace.path("topics/watched"), "--memory", "10m", "--drain")
-    assert not workspace.table("invalid_alerts", INVALID_ALERTS).full_scan().isEmpty()
+    assert not workspace.table("invalid_alerts").full_scan().isEmpty()
 
 
 def test_requests_as_a_table_and_as_a_stream(spark, workspace, awkward_dir, run):
     answered = run("answer", "--input", f"{awkward_dir}/interval_requests.parquet")
-    workspace.topic("interval_requests", schemas.INTERVAL_REQUEST).send(read_input(spark, awkward_dir, "interval_requests"))
+    workspace.topic("interval_requests", schemas.INTERVAL_REQUEST).send(
+        read_input(spark, awkward_dir, "interval_requests")
+    )
     run("serve", "--no-answer-store", "--drain")
-    assert workspace.table("responses", RESPONSES).full_scan().count() == 2 * len(answered) > 0
+    assert workspace.table("responses").full_scan().count() == 2 * len(answered) > 0
 
 
-def test_a_report_can_be_written_as_parquet(spark, awkward_dir, tmp_path, run):
-    assert run("report", "series.series_catalog", "--input", awkward_dir, "--output", tmp_path / "catalog") == []
+def test_a_report_can_be_written_as_parquet(spark, awkward_dir, tmp_path):
+    main(["report", "series.series_catalog", "--input", awkward_dir, "--output", str(tmp_path / "catalog")])
     assert "flat.count" in [row["name"] for row in spark.read.parquet(str(tmp_path / "catalog")).collect()]
 
 

@@ -16,7 +16,9 @@ from tests.support.protos import attribute, event, parts
 
 
 def values_of(spark, *columns):
-    return list(rows_of(spark.range(1).select(*(column.alias(f"c{n}") for n, column in enumerate(columns))))[0].values())
+    return list(
+        rows_of(spark.range(1).select(*(column.alias(f"c{n}") for n, column in enumerate(columns))))[0].values()
+    )
 
 
 def test_rules_apply_in_order(spark):
@@ -77,7 +79,9 @@ def test_zone_names_are_exact_iana_names(spark):
 
 def test_all_zones_keep_their_offsets_on_quarter_hours_where_queries_rely_on_it():
     months = [QUARTERS_ALIGN_SINCE + timedelta(days=30 * number) for number in range(300)]
-    offsets = {moment.astimezone(zone).utcoffset() for zone in map(ZoneInfo, available_timezones()) for moment in months}
+    offsets = {
+        moment.astimezone(zone).utcoffset() for zone in map(ZoneInfo, available_timezones()) for moment in months
+    }
     assert not any(offset % timedelta(minutes=15) for offset in offsets)
 
 
@@ -96,7 +100,9 @@ def test_times_and_durations_as_text(spark):
 
 
 def test_durations_are_cut_toward_zero_and_null_beyond_64_bits(spark):
-    cases = {(-1, -1999): -1000001, (1, -1): 999999, (9223372036854, 775807999): 2**63 - 1, (9223372036854, 775808000): None}
+    cases = {
+        (-1, -1999): -1000001, (1, -1): 999999, (9223372036854, 775807999): 2**63 - 1, (9223372036854, 775808000): None
+    }
     columns = (instants.parts_to_micros(instants.parts(F.lit(seconds), F.lit(nanos))) for seconds, nanos in cases)
     assert values_of(spark, *columns) == list(cases.values())
 

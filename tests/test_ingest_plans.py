@@ -120,7 +120,9 @@ def test_all_violations_are_listed_in_order(spark, data_dir):
 def test_merge_inserts_only_unknown_ids(spark, data_dir):
     log = input_rows(data_dir, "event_log")
     known, before = {row["id"] for row in log}, Counter(row["event_ts"].date() for row in log)
-    offered = Counter((model.to_datetime(e["timestamp"]).date(), e["id"] in known) for e in model.valid_events(data_dir))
+    offered = Counter(
+        (model.to_datetime(e["timestamp"]).date(), e["id"] in known) for e in model.valid_events(data_dir)
+    )
     expected = (
         {
             "day": day,
@@ -144,7 +146,9 @@ def test_every_delivery_is_accounted_for(spark, data_dir):
         kept = kept_by_group[source, day]
         invalid = sum(message.error is not None for message in kept)
         counts = {"deliveries": len(group), "repeats": len(group) - len(kept), "valid": len(kept) - invalid}
-        shares = {"json_form": sum(m.form == "json" for m in kept), "invalid_share": invalid / len(kept) if kept else None}
+        shares = {
+            "json_form": sum(m.form == "json" for m in kept), "invalid_share": invalid / len(kept) if kept else None
+        }
         expected.append({"source": source, "day": day, "invalid": invalid, **counts, **shares})
     assert_same_rows(quality.source_quality(spark, data_dir), expected)
 

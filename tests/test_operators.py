@@ -66,11 +66,15 @@ def test_a_single_request_merges_minutes_before_averaging_and_reads_a_minute_sta
         return "t.count", at(f"2024-05-01T10:{minute}"), int(value), value, at(f"2024-05-01T{written}")
 
     def answer(function, **options):
-        request = lookup.Request("t.count", at("2024-05-01T10:00"), at("2024-05-01T10:02"), "Asia/Kolkata", "HOUR", function, **options)
+        request = lookup.Request(
+            "t.count", at("2024-05-01T10:00"), at("2024-05-01T10:02"), "Asia/Kolkata", "HOUR", function, **options
+        )
         return tuples_of(lookup.series_values(table, request, at("2024-05-01T10:06")), "local_start", "value")
 
     table = workspace.table("intervals_minutes")
-    table.append(frame(spark, [row("00", 1.0), row("00", 3.0), row("02", 6.0), row("01", 9.0, "10:05:01")], schemas.INTERVAL_ROW))
+    table.append(
+        frame(spark, [row("00", 1.0), row("00", 3.0), row("02", 6.0), row("01", 9.0, "10:05:01")], schemas.INTERVAL_ROW)
+    )
     assert answer("AVG") == [("2024-05-01T15:00:00+05:30", 5.0)]
     assert [answer(function)[0][1] for function in ("NONE", "SUM", "MIN", "MAX")] == [10.0, 10.0, 4.0, 6.0]
     assert answer("SUM", end_inclusive=False)[0][1] == 4.0
@@ -86,7 +90,9 @@ def test_single_requests_agree_with_the_table_of_requests(spark, workspace, awkw
         request = lookup.Request(*(row[name] for name in cache_outcomes.REQUEST_KEY))
         found = lookup.series_values(table, request, row["requested_at"])
         expected = (answer for answer in answers if answer["request_id"] == row["request_id"])
-        assert_same_rows(found.select(F.lit(row["request_id"]).alias("request_id"), "interval_start", "value"), expected)
+        assert_same_rows(
+            found.select(F.lit(row["request_id"]).alias("request_id"), "interval_start", "value"), expected
+        )
 
 
 @pytest.mark.parametrize(
@@ -130,7 +136,9 @@ def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, da
         asked_at = moment(0, 100, 900) + timedelta(minutes=1)
         requests.append((number, asked_at, rng.choice(rows)[0], start, end, *shape, False))
     write_table(tmp_path, "intervals_minutes", rows)
-    write_table(tmp_path, "interval_requests", [row for row in requests if day > "2012" or row[6] in ("MINUTE", "HOUR")])
+    write_table(
+        tmp_path, "interval_requests", [row for row in requests if day > "2012" or row[6] in ("MINUTE", "HOUR")]
+    )
     assert_same_rows(serving.interval_values(spark, str(tmp_path)), sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL))
 
 
@@ -148,8 +156,12 @@ def test_crowded_series_get_the_same_baselines(awkward, awkward_dir):
 def test_ranks_are_exact_when_they_take_many_passes(spark):
     rng = random.Random(1)
     groups = {"wide": [rng.randrange(-(2**61), 2**61) for _ in range(300)], "ties": [5] * 80 + [6] * 80, "one": [-1]}
-    rows = frame(spark, [(name, v) for name in groups for v in groups[name]], record(optional("g", STRING), optional("v", LONG)))
-    wanted = rows.groupBy("g").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.expr("(count(*) + 1) div 2 AS rank"))
+    rows = frame(
+        spark, [(name, v) for name in groups for v in groups[name]], record(optional("g", STRING), optional("v", LONG))
+    )
+    wanted = rows.groupBy("g").agg(
+        F.min("v").alias("low"), F.max("v").alias("high"), F.expr("(count(*) + 1) div 2 AS rank")
+    )
     expected = sorted((name, sorted(values)[(len(values) - 1) // 2]) for name, values in groups.items())
     assert tuples_of(value_at_rank(rows, wanted, ["g"], "v", buckets=4)) == expected
 
@@ -171,23 +183,27 @@ def test_backfilling_again_doubles_nothing(workspace, awkward):
 
 
 def test_catching_up_again_doubles_nothing(workspace, awkward):
-    table = workspace.table("minutes", series_upkeep.MERGED_VALUES)
+    table = workspace.table("minute_values")
     rows = run_twice(table, lambda: series_upkeep.catch_up(table, awkward("intervals_minutes")))
     assert sum(row["partial_rows"] for row in rows) == awkward("intervals_minutes").count()
 
 
 def test_an_upsert_leaves_the_files_of_other_days_alone(spark, workspace, awkward):
-    table = workspace.table("minutes", series_upkeep.MERGED_VALUES)
+    table = workspace.table("minute_values")
     series_upkeep.catch_up(table, awkward("intervals_minutes"))
     before = table.snapshot()
-    series_upkeep.catch_up(table, frame(spark, [("x", at("2024-12-14"), 0, 1.0, at("2030-01-01"))], schemas.INTERVAL_ROW))
+    series_upkeep.catch_up(
+        table, frame(spark, [("x", at("2024-12-14"), 0, 1.0, at("2030-01-01"))], schemas.INTERVAL_ROW)
+    )
     assert [path[-10:] for path in table.retired_since(before)] == ["2024-12-14"]
 
 
 def test_rebuilding_counts_is_one_step_and_can_be_repeated(workspace, awkward):
     table, start = workspace.table("intervals_minutes"), at("2024-11-01T06:00")
     table.append(awkward("intervals_minutes"))
-    run_twice(table, lambda: series_upkeep.rebuild_counts(table, awkward("event_log"), start, start + timedelta(days=2)))
+    run_twice(
+        table, lambda: series_upkeep.rebuild_counts(table, awkward("event_log"), start, start + timedelta(days=2))
+    )
     assert table.snapshot().version == 3
     with pytest.raises(ValueError, match="whole minutes"):
         series_upkeep.rebuild_counts(table, awkward("event_log"), start, start + timedelta(seconds=90))
@@ -213,7 +229,9 @@ def test_compaction_keeps_first_arrivals_in_fewer_files_and_then_has_nothing_to_
 
 def test_messages_keep_their_attributes_as_kafka_headers(spark, awkward):
     assert isinstance(open_topic(spark, "kafka://broker.example:9092/events"), KafkaTopic)
-    position = {"topic": F.lit("events"), "partition": F.lit(0), "offset": F.lit(12), "timestamp": F.current_timestamp()}
+    position = {
+        "topic": F.lit("events"), "partition": F.lit(0), "offset": F.lit(12), "timestamp": F.current_timestamp()
+    }
     received = from_kafka_records(to_kafka_records(awkward("raw_messages")).withColumns(position))
     assert received.dtypes == awkward("raw_messages").dtypes
     assert_same_rows(received.select("attributes", "payload"), awkward("raw_messages").select("attributes", "payload"))

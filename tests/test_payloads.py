@@ -68,7 +68,9 @@ def test_encoded_events_decode_to_themselves(batch):
 
 
 @thorough
-@given(st.lists(damaged() | st.binary() | st.recursive(st.sampled_from([b"", b"k", b"\xff"]), field_sequences), max_size=8))
+@given(
+    st.lists(damaged() | st.binary() | st.recursive(st.sampled_from([b"", b"k", b"\xff"]), field_sequences), max_size=8)
+)
 def test_any_bytes_decode_as_the_runtime_decodes_them(payloads):
     assert is_same(decode_events(pa.array(payloads, pa.binary())).to_pylist(), list(map(protos.from_binary, payloads)))
 
@@ -86,7 +88,17 @@ def test_any_bytes_decode_as_the_runtime_decodes_them(payloads):
         b"\x80" * 11,
         b"\x43" * 500 + b"\x44" * 500,
     ],
-    ids=["merged", "displaced", "pieces", "bad displaced text", "negative length", "huge length", "long value", "long tag", "deep"],
+    ids=[
+        "merged",
+        "displaced",
+        "pieces",
+        "bad displaced text",
+        "negative length",
+        "huge length",
+        "long value",
+        "long tag",
+        "deep",
+    ],
 )
 def test_corners_of_the_wire_format(payload):
     assert decoded(payload)["event"] == protos.from_binary(payload)

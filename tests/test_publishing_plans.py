@@ -35,7 +35,12 @@ def test_exported_lines_decode_to_the_stored_events(spark, data_dir):
     rows = rows_of(publishing.export_events_json(spark, data_dir))
     assert all(len(row["line"].splitlines()) == 1 for row in rows)
     expected = (
-        {"id": e["id"], "day": e["event_ts"].date(), "attribute_count": len(e["attributes"]), "line": model.in_flight(e)}
+        {
+            "id": e["id"],
+            "day": e["event_ts"].date(),
+            "attribute_count": len(e["attributes"]),
+            "line": model.in_flight(e),
+        }
         for e in model.first_arrivals(data_dir)
     )
     assert_same_rows(({**row, "line": protos.from_json(row["line"].encode())} for row in rows), expected)
@@ -48,7 +53,9 @@ def test_each_draft_becomes_one_stamped_message(spark, data_dir):
 
     def message_for(draft):
         time = draft["submitted_at"].replace(microsecond=draft["submitted_at"].microsecond // 1000 * 1000)
-        columns = zip(("flag", "quantity", "amount", "note", "digest", "due_at", "elapsed_us"), protos.SLOTS, strict=True)
+        columns = zip(
+            ("flag", "quantity", "amount", "note", "digest", "due_at", "elapsed_us"), protos.SLOTS, strict=True
+        )
         attributes = [protos.attribute(key, **{slot: draft[key]}) for key, slot in columns if draft[key] is not None]
         stamps = {"id": ids[draft["draft_id"]], "source": draft["publisher"], "event_ts": time}
         event = model.in_flight({**draft, **stamps, "type": draft["type"] or "", "attributes": attributes})

@@ -20,13 +20,18 @@ def plan_of(capsys):
     return explained
 
 
-@pytest.mark.parametrize("query", [ingest.validate_messages, event_reports.customer_sessions, event_reports.top_customers])
+@pytest.mark.parametrize(
+    "query", [ingest.validate_messages, event_reports.customer_sessions, event_reports.top_customers]
+)
 def test_ranked_groups_are_cut_before_their_shuffle(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
-    assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)) == plan.count("Window [row_number")
+    cut_shuffles = re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
+    assert len(cut_shuffles) == plan.count("Window [row_number")
 
 
-@pytest.mark.parametrize("query", [rollups.minute_counts, series.series_hourly, series.series_snapshot, series.late_revisions])
+@pytest.mark.parametrize(
+    "query", [rollups.minute_counts, series.series_hourly, series.series_snapshot, series.late_revisions]
+)
 def test_one_scan_and_one_shuffle_after_a_partial_aggregate(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
@@ -40,7 +45,13 @@ def test_attributes_are_not_read_unless_needed(spark, sample_dir, plan_of, query
 
 @pytest.mark.parametrize(
     "query",
-    [serving.interval_values, serving.list_series, serving.stale_cached_answers, event_reports.order_funnel, series_reports.count_anomalies],
+    [
+        serving.interval_values,
+        serving.list_series,
+        serving.stale_cached_answers,
+        event_reports.order_funnel,
+        series_reports.count_anomalies,
+    ],
 )
 def test_joins_are_on_equal_keys_and_stay_in_the_jvm(spark, sample_dir, plan_of, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan_of(query(spark, sample_dir)))
@@ -55,11 +66,15 @@ def test_a_single_request_reaches_the_scan(spark, sample_dir, workspace, plan_of
     table = workspace.table("intervals_minutes")
     table.append(read_input(spark, sample_dir, "intervals_minutes").where("interval_ts > '2024-11-20'"))
     plans = {
-        function: lookup.series_values(table, lookup.Request("a.count", at("2024-12-01"), at("2024-12-02"), "UTC", "HOUR", function))
+        function: lookup.series_values(
+            table, lookup.Request("a.count", at("2024-12-01"), at("2024-12-02"), "UTC", "HOUR", function)
+        )
         for function in ("SUM", "AVG")
     }
     pushed = re.search("PushedFilters: .*", plan_of(plans["SUM"], "formatted"))[0]
-    assert all(part in pushed for part in ("EqualTo(name,a.count)", "LessThan(interval_ts", "LessThanOrEqual(insert_ts"))
+    assert all(
+        part in pushed for part in ("EqualTo(name,a.count)", "LessThan(interval_ts", "LessThanOrEqual(insert_ts")
+    )
     assert len(plans["SUM"].inputFiles()) == 2
     assert [plan_of(plan).count("Exchange hashpartitioning") for plan in plans.values()] == [1, 2]
     assert "StringStartsWith(name,api_)" in plan_of(lookup.series_with_prefix(table, "api_"), "formatted")

@@ -33,7 +33,9 @@ def test_restart_applies_the_new_spec_only_to_new_messages(spark, data_dir):
 def test_each_arrival_minute_gets_partial_rows_of_its_own(spark, data_dir):
     rows, rules = rows_of(rollups.rollup_by_arrival_minute(spark, data_dir)), model.rules_of(data_dir, "live")
     assert len({(row["name"], row["interval_ts"], row.pop("insert_id")) for row in rows}) == len(rows)
-    windows = model.grouped(input_rows(data_dir, "event_log"), lambda e: e["arrived_at"].replace(second=0, microsecond=0))
+    windows = model.grouped(
+        input_rows(data_dir, "event_log"), lambda e: e["arrived_at"].replace(second=0, microsecond=0)
+    )
     expected = (
         {"window_start": start, **row}
         for start, events in windows.items()

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from minutebook import schemas
 from minutebook.operators.ingest import IngestOutputs
 from minutebook.operators.series import merge_minutes
-from minutebook.operators.series_upkeep import MERGED_VALUES, compact_in_place
+from minutebook.operators.series_upkeep import compact_in_place
+from minutebook.operators.serve import ServingOutputs
 from minutebook.plans import interval_tables, publishing, quality, serving
 from minutebook.plans.common import configured_rules
 from minutebook.sources.dataset import read_input
@@ -18,7 +19,7 @@ from minutebook.streaming.dedup import start_deduplicated
 from minutebook.streaming.ingest import run_ingest
 from minutebook.streaming.rollup import run_rollup
 from minutebook.streaming.runner import Run
-from minutebook.streaming.serve import OUTCOMES, STORED_KEYS, ServingOutputs, run_outcome_tracking, run_serving
+from minutebook.streaming.serve import run_outcome_tracking, run_serving
 from minutebook.streaming.subscriptions import run_fan_out
 from tests.support import model
 from tests.support.awkward_data import message
@@ -58,7 +59,12 @@ REQUEST_ORDER = ("requested_at", "request_id")
 
 def test_ingest_writes_each_message_once(workspace, awkward_dir, replay):
     outputs = IngestOutputs.of(workspace)
-    replay("raw_messages", QUEUE_ORDER, lambda stream, run: run_ingest(stream, outputs, run), outputs.topic.send)
+    replay(
+        "raw_messages",
+        order=QUEUE_ORDER,
+        job=lambda stream, run: run_ingest(stream, outputs, run),
+        fragile=outputs.topic.send,
+    )
 
     invalid = sorted((m.message_id,) for m in model.kept_messages(awkward_dir) if m.error)
     valid = sorted((m.message_id,) for m in model.kept_messages(awkward_dir) if not m.error)
@@ -69,7 +75,9 @@ def test_ingest_writes_each_message_once(workspace, awkward_dir, replay):
 
 def test_rollup_adds_partial_rows_that_merge_to_the_batch_result(spark, workspace, awkward_dir, replay):
     intervals, rules = workspace.table("intervals_minutes"), configured_rules(spark, awkward_dir)
-    replay("topic_messages", QUEUE_ORDER, lambda stream, run: run_rollup(stream, rules, intervals, run), intervals.append)
+    replay(
+        "topic_messages", QUEUE_ORDER, lambda stream, run: run_rollup(stream, rules, intervals, run), intervals.append
+    )
 
     events = (m.event for m in model.kept_messages(awkward_dir, "topic_messages") if m.form == "binary")
     expected = model.rollup(events, rules)
@@ -81,7 +89,12 @@ def test_rollup_adds_partial_rows_that_merge_to_the_batch_result(spark, workspac
 def test_fan_out_gives_each_subscription_a_topic_of_its_own(spark, workspace, awkward_dir, replay):
     folders = SubscriberFolders(spark, workspace.path("subscribers"))
     subscriptions = read_input(spark, awkward_dir, "subscriptions")
-    replay("topic_messages", QUEUE_ORDER, lambda stream, run: run_fan_out(stream, subscriptions, folders, run), folders.send)
+    replay(
+        "topic_messages",
+        order=QUEUE_ORDER,
+        job=lambda stream, run: run_fan_out(stream, subscriptions, folders, run),
+        fragile=folders.send,
+    )
 
     expected = sql_rows(awkward_dir, publishing.SUBSCRIPTION_DELIVERIES_SQL)
     assert tuples_of(folders.read(), "subscription", "message_id") == tuples_of(expected, "subscription", "message_id")
@@ -91,36 +104,61 @@ def test_fan_out_gives_each_subscription_a_topic_of_its_own(spark, workspace, aw
 
 def test_serving_answers_each_request_once_from_a_store_that_outlives_batches(spark, workspace, awkward_dir, replay):
     outputs, rows = ServingOutputs.of(workspace), read_input(spark, awkward_dir, "intervals_minutes")
-    replay("interval_requests", REQUEST_ORDER, lambda stream, run: run_serving(stream, rows, outputs, run), outputs.store.append)
+    replay(
+        "interval_requests",
+        order=REQUEST_ORDER,
+        job=lambda stream, run: run_serving(stream, rows, outputs, run),
+        fragile=outputs.store.append,
+    )
 
     checked = model.grouped(sql_rows(awkward_dir, serving.CHECKED_REQUESTS_SQL), lambda row: row["error"] is None)
     assert tuples_of(outputs.responses.full_scan(), "request_id") == tuples_of(checked[True], "request_id")
-    assert tuples_of(outputs.rejected.full_scan(), "request_id", "error") == tuples_of(checked[False], "request_id", "error")
+    rejected = tuples_of(outputs.rejected.full_scan(), "request_id", "error")
+    assert rejected == tuples_of(checked[False], "request_id", "error")
     points = "inline(arrays_zip(timestamps, interval_values)) AS (interval_start, value)"
     expected = sql_rows(awkward_dir, f"SELECT * EXCLUDE (outcome) FROM ({serving.CACHED_VALUES_SQL})")
     assert_same_rows(outputs.responses.full_scan().selectExpr("request_id", "read_ts", points), expected)
 
 
 def test_outcome_tracking_remembers_live_keys_and_forgets_expired_ones(workspace, awkward_dir, replay, caplog):
-    keys, outcomes = workspace.table("keys", STORED_KEYS), workspace.table("outcomes", OUTCOMES)
+    keys, outcomes = workspace.table("stored_keys"), workspace.table("request_outcomes")
     caplog.set_level("INFO", "minutebook")
-    replay("interval_requests", REQUEST_ORDER, lambda stream, run: run_outcome_tracking(stream, keys, outcomes, run), keys.append)
-
-    assert_same_rows(outcomes.full_scan().drop("requested_at", "day"), sql_rows(awkward_dir, serving.CACHE_OUTCOMES_SQL))
+    replay(
+        "interval_requests",
+        order=REQUEST_ORDER,
+        job=lambda stream, run: run_outcome_tracking(stream, keys, outcomes, run),
+        fragile=keys.append,
+    )
+
+    assert_same_rows(
+        outcomes.full_scan().drop("requested_at", "day"), sql_rows(awkward_dir, serving.CACHE_OUTCOMES_SQL)
+    )
     assert keys.snapshot().days[0] > outcomes.snapshot().days[0] + timedelta(days=3)
     assert "'bypass': " in caplog.text
 
 
 def test_hourly_view_revises_old_hours_without_adding_a_row_twice(workspace, awkward_dir, replay):
-    view = workspace.table("hourly", MERGED_VALUES)
-    replay("intervals_minutes", ["insert_ts"], lambda stream, run: monitors.run_hourly_view(stream, view, run), view.rewrite)
-    stored = view.full_scan().drop("day").withColumnsRenamed({"interval_ts": "hour_start", "insert_ts": "last_insert_ts"})
+    view = workspace.table("hourly_values")
+    replay(
+        "intervals_minutes",
+        order=["insert_ts"],
+        job=lambda stream, run: monitors.run_hourly_view(stream, view, run),
+        fragile=view.rewrite,
+    )
+    stored = view.full_scan().drop("day").withColumnsRenamed(
+        {"interval_ts": "hour_start", "insert_ts": "last_insert_ts"}
+    )
     assert_same_rows(stored, sql_rows(awkward_dir, interval_tables.HOURLY_VIEW_SQL))
 
 
 def test_alerts_follow_the_windows_across_batches(spark, workspace, awkward_dir, replay):
-    windows, alerts = workspace.table("windows", monitors.INVALID_WINDOWS), workspace.table("alerts", monitors.INVALID_ALERTS)
-    replay("raw_messages", QUEUE_ORDER, lambda stream, run: monitors.run_invalid_rate(stream, windows, alerts, run), windows.rewrite)
+    windows, alerts = workspace.table("invalid_windows"), workspace.table("invalid_alerts")
+    replay(
+        "raw_messages",
+        order=QUEUE_ORDER,
+        job=lambda stream, run: monitors.run_invalid_rate(stream, windows, alerts, run),
+        fragile=windows.rewrite,
+    )
 
     in_one_batch = quality.stream_invalid_rate(spark, awkward_dir)
     assert_same_rows(monitors.with_alerts(windows.full_scan().drop("day")), in_one_batch)
@@ -128,8 +166,13 @@ def test_alerts_follow_the_windows_across_batches(spark, workspace, awkward_dir,
 
 
 def test_series_summary_stays_small_and_within_its_error(workspace, awkward_dir, replay):
-    summary, capacity = workspace.table("summary", monitors.SERIES_SUMMARY), 20
-    replay("event_log", ["type"], lambda stream, run: monitors.run_series_summary(stream, summary, run, capacity), summary.rewrite)
+    summary, capacity = workspace.table("series_summary"), 20
+    replay(
+        "event_log",
+        order=["type"],
+        job=lambda stream, run: monitors.run_series_summary(stream, summary, run, capacity),
+        fragile=summary.rewrite,
+    )
 
     events = input_rows(awkward_dir, "event_log")
     exact = model.grouped(events, lambda row: next(model.measurements(model.in_flight(row), []))[0])
@@ -166,11 +209,13 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, workspace):
 
 
 def test_a_stream_of_a_table_sees_its_appends_and_not_its_compactions(spark, workspace):
-    intervals, view = workspace.table("intervals_minutes"), workspace.table("hourly", MERGED_VALUES)
+    intervals, view = workspace.table("intervals_minutes"), workspace.table("hourly_values")
     run = Run(workspace.checkpoint("view"))
     monitors.run_hourly_view(intervals.read_appends(), view, run)
     for insert_id, value in enumerate([4.0, 3.0]):
-        intervals.append(frame(spark, [("t.count", at("2024-01-01"), insert_id, value, at("2024-01-02"))], schemas.INTERVAL_ROW))
+        intervals.append(
+            frame(spark, [("t.count", at("2024-01-01"), insert_id, value, at("2024-01-02"))], schemas.INTERVAL_ROW)
+        )
     compact_in_place(intervals, at("2025-01-01"))
     monitors.run_hourly_view(intervals.read_appends(), view, run)
     assert [row["value"] for row in rows_of(intervals.full_scan())] == [7.0]
