@@ -25,6 +25,7 @@ def lateness(events: DataFrame) -> DataFrame:
     bands = delays.groupBy("source", "band").agg(
         F.count("*").alias("events"),
         F.max("delay").alias("max_delay_us"),
+        F.count("*").alias("size"),
         F.min("delay").alias("low"),
         F.max("delay").alias("high"),
         F.expr("(count(*) + 1) div 2").alias("rank"),

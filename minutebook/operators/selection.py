@@ -15,21 +15,28 @@ def value_at_rank(
 ) -> DataFrame:
     """For each of ``groups``, the integer ``column`` of its row at ``rank``, counted from 1, as ``ranked_value``.
 
-    ``groups`` has the ``keys``, the ``rank``, and the group's smallest and largest value as ``low``
-    and ``high``; its other columns pass through. Each pass counts the rows in equal buckets of the
-    remaining range and keeps the bucket that holds the rank. No task sorts more than ``buckets``
-    rows of a group, and four passes settle any range that a long can span.
+    ``groups`` has the ``keys``, the ``rank``, the group's ``size`` in rows, and its smallest and largest
+    value as ``low`` and ``high``; its other columns pass through. Each pass counts the rows in equal
+    buckets of the remaining range and keeps the bucket that holds the rank, until so few values are
+    left that each can be a bucket of its own. No task sorts more than ``buckets`` rows of a group.
     """
-    value = F.col(column)
-    carried = groups.drop("low", "high", "rank").columns
-    groups = materialize(groups)
-    while not groups.where("low < high").isEmpty():
-        bucket = F.expr(f"({column} - low) div ((high - low) div {buckets} + 1)")
-        inside = rows.select(*keys, column).join(groups, keys).where(value.between(F.col("low"), F.col("high")))
-        histogram = inside.groupBy(*carried, "rank", bucket).agg(
-            F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size")
+    carried = groups.drop("rank", "size", "low", "high").columns
+    width = f"if(size <= {buckets}, 1, (high - low) div {buckets} + 1)"
+    rows_below = F.sum("size").over(Window.partitionBy(keys).orderBy("low")) - F.col("size")
+
+    def narrowed(ranges: DataFrame) -> DataFrame:
+        return (
+            rows.select(*keys, column)
+            .join(ranges, keys)
+            .where(f"{column} BETWEEN low AND high")
+            .groupBy(*carried, "rank", F.expr(f"({column} - low) div {width}").alias("bucket"))
+            .agg(F.count("*").alias("size"), F.min(column).alias("low"), F.max(column).alias("high"))
+            .withColumn("rank", F.col("rank") - rows_below)
+            .where("rank BETWEEN 1 AND size")
+            .drop("bucket")
         )
-        below = F.sum("size").over(Window.partitionBy(keys).orderBy("low")) - F.col("size")
-        located = histogram.withColumn("rank", F.col("rank") - below).where("rank BETWEEN 1 AND size")
-        groups = materialize(located.select(*carried, "low", "high", "rank"))
-    return groups.select(*carried, F.col("low").alias("ranked_value"))
+
+    groups = materialize(groups)
+    while not groups.where(f"{width} > 1").isEmpty():
+        groups = materialize(narrowed(groups))
+    return narrowed(groups).select(*carried, F.col("low").alias("ranked_value"))

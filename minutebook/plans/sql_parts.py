@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements of several plans share."""
+"""Pieces of DuckDB SQL that the statements of several plans share."""
 
 from __future__ import annotations
 

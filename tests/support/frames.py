@@ -64,7 +64,7 @@ def is_same(left, right):
 
 def _row_key(row):
     values = [row[name] for name in sorted(row)]
-    return _sort_key([None if isinstance(value, float) else value for value in values]), _sort_key(values)
+    return _sort_key([None if isinstance(value, float | list) else value for value in values]), _sort_key(values)
 
 
 def _sort_key(value):

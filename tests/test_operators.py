@@ -160,7 +160,10 @@ def test_ranks_are_exact_when_they_take_many_passes(spark):
         spark, [(name, v) for name in groups for v in groups[name]], record(optional("g", STRING), optional("v", LONG))
     )
     wanted = rows.groupBy("g").agg(
-        F.min("v").alias("low"), F.max("v").alias("high"), F.expr("(count(*) + 1) div 2 AS rank")
+        F.count("*").alias("size"),
+        F.min("v").alias("low"),
+        F.max("v").alias("high"),
+        F.expr("(count(*) + 1) div 2").alias("rank"),
     )
     expected = sorted((name, sorted(values)[(len(values) - 1) // 2]) for name, values in groups.items())
     assert tuples_of(value_at_rank(rows, wanted, ["g"], "v", buckets=4)) == expected
