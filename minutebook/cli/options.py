@@ -84,6 +84,7 @@ OPTIONS = {
     "--no-answer-store": _flag("compute every answer"),
     "--start": _option("start of the time range", type=moment, required=True),
     "--end": _option("end of the time range", type=moment, required=True),
+    "--since": _option("look for repeated events only from this time on (default: in all days)", type=moment),
     "--exclude-end": _flag("leave out rows at exactly the end of the range"),
     "--now": _option("the clock (default: the present)", type=moment),
     "--name": _option("the name of the series", required=True),

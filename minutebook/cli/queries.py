@@ -17,7 +17,12 @@ from minutebook.sources.workspace import Workspace
 
 def query_command(workspace: Workspace, args: Namespace) -> None:
     """Give the values of one series."""
-    request = Request(args.name, args.start, args.end, args.zone, args.granularity, args.function, not args.exclude_end)
+    try:
+        request = Request(
+            args.name, args.start, args.end, args.zone, args.granularity, args.function, not args.exclude_end
+        )
+    except ValueError as error:
+        raise SystemExit(f"malformed request: {error}") from error
     deliver(series_values(workspace.table("intervals_minutes"), request, args.now), args)
 
 
@@ -26,7 +31,7 @@ def answer_command(workspace: Workspace, args: Namespace) -> None:
     requests = workspace.spark.read.schema(schemas.INTERVAL_REQUEST).parquet(args.input)
     outputs = ServingOutputs.of(workspace, store_answers=not args.no_answer_store)
     load = args.load or Load.fresh()
-    serve(workspace.table("intervals_minutes").full_scan(), requests, outputs, load, args.settled_age)
+    serve(workspace.table("intervals_minutes"), requests, outputs, load, args.settled_age)
     deliver(outputs.responses.read_loads([load]).drop("day"), args)
 
 

@@ -66,7 +66,10 @@ def export_command(workspace: Workspace, args: Namespace) -> None:
 def compact_command(workspace: Workspace, args: Namespace) -> None:
     """Drop repeated events, merge settled minutes, join the small files of all tables; print the retired folders."""
     settled_before = (args.now or datetime.now(UTC)) - args.settled_age
-    jobs = {"events": compact_events, "intervals_minutes": lambda table: compact_in_place(table, settled_before)}
+    jobs = {
+        "events": lambda table: compact_events(table, args.since),
+        "intervals_minutes": lambda table: compact_in_place(table, settled_before),
+    }
     for name in LAYOUTS:
         with _printing_retired_folders(workspace.table(name)) as table:
             jobs.get(name, Table.compact)(table)
@@ -102,6 +105,6 @@ COMMANDS = {
     replay_command: "--workspace --invalid-table --start --end --source --load --output",
     republish_command: f"{_STORED_EVENTS} --topic --load",
     export_command: f"{_STORED_EVENTS} --to",
-    compact_command: "--workspace --events-table --invalid-table --store --settled-age --now",
+    compact_command: "--workspace --events-table --invalid-table --store --since --settled-age --now",
     expire_command: "--workspace --events-table --invalid-table --event-lifetime --invalid-lifetime --now",
 }

@@ -28,7 +28,9 @@ def live_entries(store: Table, requests: DataFrame) -> DataFrame | None:
     return store.read(start=span.first - ANSWER_LIFETIME)
 
 
-def serve_with_store(rows: DataFrame, requests: DataFrame, store: Table, load: Load | None = None) -> DataFrame:
+def serve_with_store(
+    intervals: Table | DataFrame, requests: DataFrame, store: Table, load: Load | None = None
+) -> DataFrame:
     """Packed responses to accepted requests, each with its ``outcome``.
 
     Hits take the stored answer and its read time. Misses are computed and stored, empty answers
@@ -39,7 +41,7 @@ def serve_with_store(rows: DataFrame, requests: DataFrame, store: Table, load: L
     marked = materialize(mark_outcomes(requests, entries))
 
     unanswered = marked.where(outcome != "hit")
-    computed = materialize(pack(unanswered, answer_requests(rows, unanswered)))
+    computed = materialize(pack(unanswered, answer_requests(intervals, unanswered)))
     misses = computed.where(outcome == "miss").select(STORED_ANSWER.names)
     if entries is not None:
         # A request that is served a second time is its own miss again, but must not be stored twice.

@@ -39,14 +39,16 @@ def merge_backlog(messages: DataFrame, events: Table, invalid: Table, load: Load
     return offered
 
 
-def compact_events(events: Table, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+def compact_events(events: Table, since: datetime | None = None, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
     """Rewrite fragmented days into few clustered files, keep each id once, and return the days rewritten.
 
     A first pass over the ids alone finds the days that hold repeats, so days that are in one piece
-    and have none aren't read in full. No day ends up with more files than it had.
+    and have none aren't read in full. With ``since``, that pass skips earlier days that are in one
+    piece. No day ends up with more files than it had.
     """
-    fragmented = events.snapshot().fragmented_days
-    stored = events.full_scan()
+    snapshot = events.snapshot()
+    fragmented = snapshot.fragmented_days
+    stored = events.read_days({*fragmented, *snapshot.days_between(since, None)})
     by_id = stored.groupBy("id").agg(F.count("*").alias("copies"), F.collect_set("day").alias("days"))
     with_repeats = by_id.where(F.col("copies") > 1).select(F.explode("days")).distinct()
     repeats, sizes = concurrently(events.spark, with_repeats.collect, day_sizes(stored).drop("attributes").collect)

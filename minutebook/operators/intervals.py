@@ -26,10 +26,12 @@ from minutebook.functions.series import by_own_function
 from minutebook.operators import pieces
 from minutebook.operators.pieces import DAY, HOUR, MINUTE, combined, cut_into_pieces, one_minute
 from minutebook.session import spread
+from minutebook.sources.scratch import materialize
+from minutebook.sources.table import Table
 
 # Since then, all zones have kept their offsets and their clock changes on UTC quarter hours.
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
-# Up to this many requested names go to the Parquet scan as a filter; with more, all names are read.
+# Up to this many requested names go to the Parquet scan as a filter; more are joined to it.
 MAX_PUSHED_NAMES = 2000
 # If the requests span more than this, they are first narrowed to the time that the table covers.
 _LONG_SPAN = 1500 * DAY
@@ -46,7 +48,7 @@ class _Scope(NamedTuple):
     names: list[str] | None
 
 
-def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool = True) -> DataFrame:
+def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclusive: bool = True) -> DataFrame:
     """One row per ``request_id`` and non-empty interval: ``interval_start``, ``minutes`` and ``value``.
 
     ``requests`` are checked and accepted. Each sees the rows written up to its ``read_ts``, or all
@@ -63,7 +65,7 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
         F.coalesce(F.unix_micros("read_ts"), F.lit(_END_OF_TIME)).alias("read"),
     )
     scope = _scope_of(ranges)
-    rows = _within(rows, scope)
+    rows = _rows_in_scope(intervals, ranges, scope)
     if scope.last - scope.first > _LONG_SPAN:
         first, last = rows.agg(F.unix_micros(F.min("interval_ts")), F.unix_micros(F.max("interval_ts"))).first()
         scope = scope._replace(first=first or 0, last=last or 0)
@@ -77,10 +79,10 @@ def answer_requests(rows: DataFrame, requests: DataFrame, end_inclusive: bool =
     return _fold(pairs.where(is_current & F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)))
 
 
-def answer_for_clients(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_for_clients(intervals: Table | DataFrame, requests: DataFrame) -> DataFrame:
     """Answers as a client gets them: it sends its bounds in whole seconds, and unpacks the response."""
     sent = requests.withColumns({bound: floored(bound, SECOND) for bound in ("start_ts", "end_ts")})
-    return unpack(pack(sent, answer_requests(rows, sent)))
+    return unpack(pack(sent, answer_requests(intervals, sent)))
 
 
 def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:
@@ -113,15 +115,20 @@ def _scope_of(ranges: DataFrame) -> _Scope:
     return _Scope(min(firsts), max(lasts), min(earliest_reads), max(latest_reads), list(names))
 
 
-def _within(rows: DataFrame, scope: _Scope) -> DataFrame:
-    """Filter on plain columns, so that the scan skips partitions and row groups."""
+def _rows_in_scope(intervals: Table | DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
+    """Open only the days in scope, and filter on plain columns, so that the scan skips row groups."""
+    rows = intervals
+    if isinstance(intervals, Table):
+        wanted = range(scope.first // DAY, scope.last // DAY + 1)
+        rows = intervals.read_days(day for day in intervals.snapshot().days if (day - EPOCH.date()).days in wanted)
+
     first, last, read = (F.timestamp_micros(F.lit(time)) for time in (scope.first, scope.last, scope.latest_read))
     rows = rows.where(F.col("interval_ts").between(first, last))
     if scope.latest_read < _END_OF_TIME:
         rows = rows.where(F.col("insert_ts") <= read)
-    if "day" in rows.columns:
-        rows = rows.where(F.col("day").between(utc_date(first), utc_date(last)))
-    return rows if scope.names is None else rows.where(is_among("name", scope.names))
+    if scope.names is None:
+        return rows.join(materialize(ranges.select("name").distinct()), "name", "left_semi")
+    return rows.where(is_among("name", scope.names))
 
 
 def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:

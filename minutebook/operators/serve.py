@@ -33,21 +33,21 @@ class ServingOutputs:
 
 
 def serve(
-    rows: DataFrame,
+    intervals: Table | DataFrame,
     requests: DataFrame,
     outputs: ServingOutputs,
     load: Load | None = None,
     settled_age: timedelta = SETTLED_AGE,
 ) -> None:
-    """Write one packed response per request from the interval ``rows``, and set malformed requests aside."""
+    """Write one packed response per request, and set malformed requests aside."""
     checked = check(requests, settled_age)
 
     def respond() -> None:
         sound = accepted(checked)
         if outputs.store:
-            responses = serve_with_store(rows, sound, outputs.store, load)
+            responses = serve_with_store(intervals, sound, outputs.store, load)
         else:
-            responses = pack(sound, answer_requests(rows, sound))
+            responses = pack(sound, answer_requests(intervals, sound))
         outputs.responses.append(responses.select(RESPONSE.names), load)
 
     concurrently(requests.sparkSession, respond, lambda: outputs.rejected.append(rejected(checked), load))

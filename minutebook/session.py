@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,12 +31,20 @@ _holders_lock = threading.Lock()
 
 def build_session(app_name: str = "minutebook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` and ``spark-submit`` options win."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # A SparkConf knows the submitted options only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves unset, for the length of the block."""
@@ -76,14 +84,21 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark doesn't resize: as many as configured, or else one per core."""
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may not have all its executors yet, so there Spark's default is the least.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` over all cores before a step that multiplies them.
 
     Spark sizes tasks by their input, so it would give few rows to few tasks, however much work they cause.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-# A local file system checks the target of a rename before renaming, not in the same step.
-_rename_lock = threading.Lock()
+# Unlike HDFS, most file systems don't check the target of a rename in the same step as renaming.
+_create_lock = threading.Lock()
 
 
 class Folder:
-    """A path on any file system that Spark reaches. Publishing needs one whose rename is atomic."""
+    """A path on any file system that Spark reaches. Drafts go to its ``_staging``, which Spark's readers skip."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -35,36 +37,45 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._path)
 
-    def staging(self) -> Folder:
-        """A new path inside this folder that Spark's readers skip."""
-        return self / f"_staging/_{uuid.uuid4().hex}"
+    def read_text(self, name: str) -> str:
+        """The content of the small file ``name``."""
+        with closing(self._files.open((self / name)._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-    def publish_as(self, target: Folder) -> bool:
-        """Rename this path to ``target`` in one step; false if that already exists."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make the small file ``name`` appear with all its content; false if it already exists."""
+        draft, target = self / _draft_name(), self / name
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        with _create_lock:
+            return draft._rename(target)
+
+    def write_once(self, key: str, write: Callable[[str], None], target: Folder) -> None:
+        """Move what ``write`` puts at the path given to it into ``target``, once for each ``key``.
+
+        A receipt names the first draft that was written in full. After a failure at any step, calling
+        this again moves what is left of that draft, so it is also safe where a folder moves file by file.
+        """
+        receipt = f"_staging/{key}.receipt"
+        if not (self / receipt).exists():
+            draft = _draft_name()
+            write(f"{self.path}/{draft}")
+            self.create_text(receipt, draft)
+        (self / self.read_text(receipt))._move_into(target)
+
+    def _move_into(self, target: Folder) -> None:
+        if self.exists() and not self._rename(target) and self._files.isDirectory(self._path):
+            for name in self.names():
+                (self / name)._move_into(target / name)
+
+    def _rename(self, target: Folder) -> bool:
         self._files.mkdirs(target._path.getParent())
-        with _rename_lock:
-            if not target.exists() and self._files.rename(self._path, target._path):
-                return True
+        if not target.exists() and self._files.rename(self._path, target._path):
+            return True
         if not target.exists():
             raise OSError(f"could not rename {self.path} to {target.path}")
         return False
 
-    def read_text(self) -> str:
-        """The content of the small file at this path."""
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Write a small new file at this path."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
 
 class ScratchFolder(Folder):
     """A new folder with a random name inside ``parent``. It goes when discarded, or when the application ends."""
@@ -78,3 +89,7 @@ class ScratchFolder(Folder):
         """Remove the folder and what was written to it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def _draft_name() -> str:
+    return f"_staging/_{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutebook.session import is_local
 from minutebook.sources.folders import ScratchFolder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch cleanup", default=None)
@@ -47,7 +48,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="minutebook-"))
     return context.getCheckpointDir()

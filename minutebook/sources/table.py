@@ -14,6 +14,7 @@ that fails before writing its version leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,12 @@ from pyspark.sql.types import StructType
 from minutebook.functions.instants import as_utc, instant, utc_date
 from minutebook.functions.literals import constant
 from minutebook.schemas import DATE, optional, record
-from minutebook.session import no_rows, partitioned_io
+from minutebook.session import no_rows, partitioned_io, task_count
 from minutebook.sources.catalog import Layout
 from minutebook.sources.evolution import check_evolution, conform, implied_schema
 from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
-from minutebook.sources.versions import FoldersByDay, Snapshot, VersionLog
+from minutebook.sources.versions import ConcurrentRewriteError, FoldersByDay, Snapshot, VersionLog
 
 _APPENDED, _REWRITTEN = "load=append-", "load=rewrite-"
 
@@ -90,7 +91,9 @@ class Table:
         schema = schema or implied_schema(base.schema, rows.drop("day"))
         check_evolution(base.schema, schema)
         added = self._write(conform(rows, schema), _APPENDED + (load or Load.fresh()).name)
-        self._versions.commit(added, {}, load, None if schema == base.schema else schema)
+        new_schema = None if schema == base.schema else schema
+        if added or new_schema or base.version == 0:
+            self._versions.commit(added, {}, load, new_schema)
 
     def rewrite(
         self,
@@ -130,9 +133,11 @@ class Table:
         if lifetime is None:
             raise ValueError(f"{self.root.path} has no default lifetime")
         first_kept = (as_utc(now) - lifetime).date()
-        expired = {day: names for day, names in self.snapshot().folders.items() if day < first_kept}
-        if expired:
-            self._versions.commit({}, expired)
+        while expired := {day: names for day, names in self.snapshot().folders.items() if day < first_kept}:
+            # If another job has just rewritten one of the days, its new folder is as old.
+            with suppress(ConcurrentRewriteError):
+                self._versions.commit({}, expired)
+                break
         return sorted(expired)
 
     def retired_since(self, earlier: Snapshot) -> list[str]:
@@ -150,13 +155,11 @@ class Table:
             return self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths).drop("load")
 
     def _write(self, rows: DataFrame, folder: str, files: Mapping[date, int] | None = None) -> FoldersByDay:
+        dated = rows.withColumn("day", utc_date(self.layout.time_column))
+        clustered = self._distribute(dated, files).sortWithinPartitions("day", *self.layout.cluster_by)
         target = self.data / folder
-        if not target.exists():
-            dated, staging = rows.withColumn("day", utc_date(self.layout.time_column)), self.root.staging()
-            clustered = self._distribute(dated, files).sortWithinPartitions("day", *self.layout.cluster_by)
-            with partitioned_io(rows.sparkSession):
-                clustered.write.partitionBy("day").parquet(staging.path)
-            staging.publish_as(target)
+        with partitioned_io(rows.sparkSession):
+            self.root.write_once(folder, clustered.write.partitionBy("day").parquet, target)
         days = (name.removeprefix("day=") for name in target.names() if name.startswith("day="))
         return {date.fromisoformat(day): [folder] for day in days}
 
@@ -165,7 +168,7 @@ class Table:
         row_hash = F.xxhash64(rows.columns[0], self.layout.time_column)
         if files:
             counts = constant({str(day): count for day, count in files.items()}, "map<string, int>")
-            tasks = max(sum(files.values()) - len(files), self.spark.sparkContext.defaultParallelism)
+            tasks = max(sum(files.values()) - len(files), task_count(self.spark))
             return rows.repartition(tasks, "day", F.pmod(row_hash, counts[F.col("day").cast("string")]))
         if self.shards:
             return rows.repartitionByRange(self.shards, "day", *self.layout.cluster_by, row_hash)

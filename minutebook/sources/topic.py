@@ -17,7 +17,7 @@ from minutebook.sources.loads import Load
 
 
 class FolderTopic:
-    """A queue that is a folder. The files of one ``send`` appear together, and once per load."""
+    """A queue that is a folder. The files of a ``send`` appear only when all are written, and once per load."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE) -> None:
         self.spark = spark
@@ -26,11 +26,8 @@ class FolderTopic:
 
     def send(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the queue, unless ``load`` was sent before."""
-        target = self.root / f"load={(load or Load.fresh()).name}"
-        if not target.exists():
-            staging = self.root.staging()
-            rows.select(self.schema.names).write.parquet(staging.path)
-            staging.publish_as(target)
+        folder = f"load={(load or Load.fresh()).name}"
+        self.root.write_once(folder, rows.select(self.schema.names).write.parquet, self.root / folder)
 
     def read(self) -> DataFrame:
         """Everything sent so far."""
@@ -116,12 +113,9 @@ class SubscriberFolders:
 
     def send(self, routed: DataFrame, load: Load) -> None:
         """Write all subscriptions in one pass, then hand each its part unless it already has ``load``."""
-        staging = self.root.staging()
-        messages = routed.select("subscription", *MESSAGE.names).hint("rebalance", "subscription")
-        messages.write.partitionBy("subscription").parquet(staging.path)
-        for name in staging.names():
-            if name.startswith("subscription="):
-                (staging / name).publish_as(self.root / f"{name}/load={load.name}")
+        messages = routed.select("subscription", F.lit(load.name).alias("load"), *MESSAGE.names)
+        writer = messages.hint("rebalance", "subscription").write.partitionBy("subscription", "load")
+        self.root.write_once(load.name, writer.parquet, self.root)
 
     def read(self) -> DataFrame:
         """The messages of all subscriptions, with the column ``subscription``."""

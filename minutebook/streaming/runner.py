@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.instants import interval_text
-from minutebook.session import default_settings
+from minutebook.session import default_settings, task_count
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import scratch_scope
 
@@ -60,8 +60,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # State lives on disk and each batch uploads only its changes, so it may outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # The partitions of state are fixed by the first run, so they default to one per core.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The partitions of state are fixed by the first run, and each costs time in every batch.
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
         # Old state can wait for the next batch that has rows.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }

@@ -34,12 +34,7 @@ def run_serving(
     settled_age: timedelta = SETTLED_AGE,
 ) -> StreamingQuery:
     """Answer each request of a stream once. If ``intervals`` is a table, each batch reads its latest version."""
-
-    def answer(batch: DataFrame, load: Load) -> None:
-        rows = intervals.full_scan() if isinstance(intervals, Table) else intervals
-        serve(rows, batch, outputs, load, settled_age)
-
-    return start(requests, answer, run)
+    return start(requests, lambda batch, load: serve(intervals, batch, outputs, load, settled_age), run)
 
 
 def run_outcome_tracking(

@@ -97,6 +97,11 @@ def test_a_report_can_be_written_as_parquet(spark, awkward_dir, tmp_path):
     assert "flat.count" in [row["name"] for row in spark.read.parquet(str(tmp_path / "catalog")).collect()]
 
 
+def test_a_malformed_request_is_reported(spark, run):
+    with pytest.raises(SystemExit, match="start must be before end"):
+        run("query", "--name", "sale.count", "--start", "2024-01-02", "--end", "2024-01-01")
+
+
 def test_a_malformed_spec_stops_the_job_before_it_starts(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["rollup", "--workspace", str(tmp_path), "--spec", "sale:SUM:amount"])

@@ -212,6 +212,20 @@ def test_rebuilding_counts_is_one_step_and_can_be_repeated(workspace, awkward):
         series_upkeep.rebuild_counts(table, awkward("event_log"), start, start + timedelta(seconds=90))
 
 
+def test_compaction_merges_minutes_only_once_they_are_settled(spark, workspace):
+    table = workspace.table("intervals_minutes")
+    for insert_id in range(2):
+        rows = [("t.count", at(day), insert_id, 1.0, at(day)) for day in ("2024-01-01", "2024-01-09")]
+        table.append(frame(spark, rows, schemas.INTERVAL_ROW))
+
+    series_upkeep.compact_in_place(table, at("2024-01-05"))
+    assert table.snapshot().fragmented_days == []
+    assert tuples_of(table.full_scan(), "value") == [(1.0,), (1.0,), (2.0,)]
+    run_twice(table, lambda: series_upkeep.compact_in_place(table, at("2024-01-10")))
+    assert tuples_of(table.full_scan(), "value") == [(2.0,), (2.0,)]
+    assert table.snapshot().version == 4
+
+
 def test_merging_a_backlog_again_inserts_and_quarantines_nothing(workspace, awkward):
     events, invalid = workspace.table("events"), workspace.table("invalid_messages")
     run_twice(events, lambda: event_upkeep.merge_backlog(awkward("raw_messages"), events, invalid, Load("backlog")))

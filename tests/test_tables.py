@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,9 @@ from pyspark.sql.types import ArrayType
 from minutebook.schemas import LONG, STORED_ATTRIBUTE, STORED_EVENT, STRING, optional, record, required
 from minutebook.session import concurrently
 from minutebook.sources.evolution import SchemaError, check_evolution
+from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import materialize, scratch_scope
 from minutebook.sources.versions import ConcurrentRewriteError, VersionLog
 from minutebook.sources.workspace import Workspace
 from tests.support.frames import at, frame, tuples_of
@@ -93,6 +96,23 @@ def test_a_load_that_fails_before_its_commit_is_invisible_and_can_be_repeated(sp
     assert table.full_scan().count() == 1
 
 
+def test_a_load_whose_folder_was_only_half_moved_is_completed(spark, table, monkeypatch):
+    rename = Folder._rename
+
+    def move_one_day_and_crash(folder, target):
+        if "load=append" not in target.path or target.path.endswith(".receipt"):
+            return rename(folder, target)
+        rename(folder / "day=2024-01-01", target / "day=2024-01-01")
+        raise OSError("lost the connection")
+
+    rows = events_at(spark, "2024-01-01", "2024-01-02")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "_rename", move_one_day_and_crash)
+        table.append(rows, Load("stream", 0))
+    table.append(rows, Load("stream", 0))
+    assert tuples_of(table.full_scan(), "id") == [("e0",), ("e1",)]
+
+
 def test_a_rewrite_that_fails_midway_loses_nothing(spark, table):
     table.append(events_at(spark, "2024-01-01", "2024-01-02"))
     with pytest.raises(PySparkException, match="required field source is null"):
@@ -177,3 +197,14 @@ def test_other_schema_changes_are_refused(proposed, reason):
 def test_a_nested_field_may_be_added():
     wider = ArrayType(record(*STORED_ATTRIBUTE, optional("enum_value", LONG)))
     check_evolution(STORED_EVENT, with_field(required("attributes", wider)))
+
+
+def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        (passing,) = concurrently(spark, lambda: materialize(spark.range(3)))
+        file = Folder(spark, passing.inputFiles()[0])
+        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        assert file.exists() and urlsplit(shared).path in file.path
+    assert not file.exists()
+    assert lasting.count() == 3
