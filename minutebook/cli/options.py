@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import importlib
 import re
 from argparse import ArgumentTypeError, Namespace
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import GRANULARITIES
@@ -43,6 +45,15 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def plan(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A ready-made plan, named as ``module.function``."""
+    module, _, function = text.partition(".")
+    try:
+        return getattr(importlib.import_module(f"minutebook.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ArgumentTypeError(f"minutebook.plans has no {text}") from error
+
+
 def _option(description: str, **details: object) -> dict:
     return {"help": description, **details}
 
@@ -94,7 +105,7 @@ OPTIONS = {
     "--function": _option("default: NONE, the series' own function", choices=AGGREGATE_FUNCTIONS, default="NONE"),
     "--event-lifetime": _option("how long events are kept (default: 730d)", type=duration),
     "--invalid-lifetime": _option("how long invalid messages are kept (default: 60d)", type=duration),
-    "plan": _option("a function of minutebook.plans, such as series.series_catalog"),
+    "plan": _option("a function of minutebook.plans, such as series.series_catalog", type=plan),
 }
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
 from argparse import Namespace
 
 from minutebook import schemas
@@ -49,9 +48,7 @@ def daily_series_command(workspace: Workspace, args: Namespace) -> None:
 
 def report_command(workspace: Workspace, args: Namespace) -> None:
     """Run one of the ready-made plans over a dataset folder."""
-    module, _, function = args.plan.partition(".")
-    plan = getattr(importlib.import_module(f"minutebook.plans.{module}"), function)
-    deliver(plan(workspace.spark, args.input), args)
+    deliver(args.plan(workspace.spark, args.input), args)
 
 
 COMMANDS = {

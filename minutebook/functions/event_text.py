@@ -29,7 +29,7 @@ def _attribute(attribute: Column) -> Column:
     value = F.coalesce(
         *(_field(name, attribute[name]) for name in ("bool_value", "int_value", "float_value")),
         _field("string_value", _quoted(_escaped(attribute["string_value"]))),
-        _field("bytes_value", _quoted(_hex_escaped(attribute["bytes_value"]))),
+        _field("bytes_value", _quoted(_octal_escaped(attribute["bytes_value"]))),
         *(_time(name, attribute[name]) for name in ("timestamp_value", "duration_value")),
     )
     key = _field("key", _quoted(_escaped(attribute["key"])))
@@ -60,8 +60,10 @@ def _escaped(text: Column) -> Column:
     readable = text
     for character, escape in _ESCAPES.items():
         readable = F.replace(readable, F.lit(character), F.lit(escape))
-    return F.when(text.rlike(_UNPRINTABLE), _hex_escaped(text)).otherwise(readable)
+    return F.when(text.rlike(_UNPRINTABLE), _octal_escaped(text)).otherwise(readable)
 
 
-def _hex_escaped(value: Column) -> Column:
-    return F.regexp_replace(F.hex(value), "..", r"\\x$0")
+def _octal_escaped(value: Column) -> Column:
+    each_byte = F.regexp_extract_all(F.hex(value), F.lit(".."), 0)
+    escapes = F.transform(each_byte, lambda byte: F.concat(F.lit("\\"), F.lpad(F.conv(byte, 16, 8), 3, "0")))
+    return F.array_join(escapes, "")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import CALENDAR_UNITS, first_day, zoned_text
 from minutebook.functions.instants import EPOCH, SECOND, floored, micros, utc_date, utc_midnight
-from minutebook.functions.literals import is_among
+from minutebook.functions.literals import constant, is_among
 from minutebook.functions.numbers import round_down
 from minutebook.functions.series import by_own_function
 from minutebook.operators import pieces
@@ -33,7 +33,7 @@ from minutebook.sources.table import Table
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
 # Up to this many requested names go to the Parquet scan as a filter; more are joined to it.
 MAX_PUSHED_NAMES = 2000
-# If the requests span more than this, they are first narrowed to the time that the table covers.
+# If the requests span more than this, it pays to look up which days have rows.
 _LONG_SPAN = 1500 * DAY
 _END_OF_TIME = 2**63 - 1
 
@@ -66,12 +66,9 @@ def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclu
     )
     scope = _scope_of(ranges)
     rows = _rows_in_scope(intervals, ranges, scope)
-    if scope.last - scope.first > _LONG_SPAN:
-        first, last = rows.agg(F.unix_micros(F.min("interval_ts")), F.unix_micros(F.max("interval_ts"))).first()
-        scope = scope._replace(first=first or 0, last=last or 0)
 
     # Spark would estimate the probes by the size of the requests and might broadcast them.
-    probes = _probes(ranges, scope).hint("merge")
+    probes = _probes(ranges, _midnights_to_probe(rows, scope)).hint("merge")
     pairs = probes.join(cut_into_pieces(rows, scope.earliest_read), ["name", "shelf", "slot"])
     is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
     is_inside = F.expr("first <= begin AND end <= last")
@@ -131,14 +128,21 @@ def _rows_in_scope(intervals: Table | DataFrame, ranges: DataFrame, scope: _Scop
     return rows.where(is_among("name", scope.names))
 
 
-def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:
+def _midnights_to_probe(rows: DataFrame, scope: _Scope) -> Column:
+    """The UTC days of a request's range. A range such as "all time" has millions, so there only those with rows."""
+    first, last = round_down(F.col("first"), DAY), F.col("last")
+    if scope.last - scope.first <= _LONG_SPAN:
+        return F.sequence(first, last, F.lit(DAY))
+    days = rows.select(round_down(F.unix_micros("interval_ts"), DAY)).distinct().collect()
+    return F.filter(constant([midnight for (midnight,) in days], "array<long>"), lambda day: day.between(first, last))
+
+
+def _probes(ranges: DataFrame, midnights: Column) -> DataFrame:
     """For each request, one row per UTC day of its range and one for fleeting versions.
 
     Zone rules are slow to apply, so a probe carries the zone's ``offset`` if that holds all day, and
     the ``interval`` if the whole day lies in one.
     """
-    first, last = F.greatest("first", F.lit(scope.first)), F.least("last", F.lit(scope.last))
-    midnights = F.sequence(round_down(first, DAY), round_down(last, DAY), F.lit(DAY))
     begin, end, offset = F.col("midnight"), F.col("midnight") + (DAY - 1), F.col("offset")
     is_modern = begin >= micros(QUARTERS_ALIGN_SINCE - EPOCH)
     wholly_seen = (F.col("first") <= begin) & (end <= F.col("last")) & (end <= F.col("read"))
@@ -149,7 +153,7 @@ def _probes(ranges: DataFrame, scope: _Scope) -> DataFrame:
         .otherwise(pieces.DAYS)
     )
     return (
-        spread(ranges.where(first <= last), "request_id")
+        spread(ranges, "request_id")
         .withColumn("midnight", F.explode(F.array_append(midnights, F.lit(None))))
         .withColumn("offset", _offset_at(begin))
         .withColumn("offset", F.when(is_modern & (offset == _offset_at(end)), offset))
