@@ -81,24 +81,33 @@ def pivot_attributes(events: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
 def monthly_traffic(events: DataFrame) -> DataFrame:
     """Exact rows, distinct ids and distinct customers per month, by type, source and customer, with subtotals.
 
-    Two distinct counts in one rollup would copy every event twelve times. Customers are instead
-    counted from the distinct groups, which are few, and the two results are added up.
+    Two distinct counts in one rollup would shuffle every event twelve times. Instead, rows and customers
+    are counted from the finest groups, which are few, and ids are only compared where they repeat.
     """
     dimensions = ["type", "source", "customer"]
-    monthly = events.select(F.trunc(utc_date("event_ts"), "month").alias("month"), *dimensions, "id")
+    month = F.trunc(utc_date("event_ts"), "month").alias("month")
+    monthly = events.select(month, *dimensions, "id", F.xxhash64("id").alias("id_hash"))
 
     def at_all_levels(rows: DataFrame, *measures: Column) -> DataFrame:
         levels = [["month", *dimensions[:depth]] for depth in range(len(dimensions) + 1)]
         level = len(dimensions) - F.bit_count(F.grouping_id())
         return rows.groupingSets(levels, "month", *dimensions).agg(level.alias("level"), *measures)
 
-    ids = at_all_levels(monthly, F.count("*").alias("events"), F.count_distinct("id").alias("distinct_events"))
-    groups = monthly.drop("id").distinct().withColumn("member", F.col("customer"))
-    customers = at_all_levels(groups, F.count_distinct("member").alias("customers"))
+    finest = monthly.groupBy("month", *dimensions).count().withColumn("member", F.col("customer"))
+    totals = at_all_levels(finest, F.sum("count").alias("events"), F.count_distinct("member").alias("customers"))
+
+    # The hashes only pick the rows to compare, so a collision changes no count.
+    repeated = monthly.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
+    suspects = monthly.join(materialize(repeated), "id_hash", "left_semi")
+    repeats = at_all_levels(suspects, (F.count("*") - F.count_distinct("id")).alias("repeats"))
     return (
-        ids.unionByName(customers, allowMissingColumns=True)
+        totals.unionByName(repeats, allowMissingColumns=True)
         .groupBy("month", "level", *dimensions)
-        .agg(*(F.sum(name).alias(name) for name in ("events", "distinct_events", "customers")))
+        .agg(
+            F.sum("events").alias("events"),
+            (F.sum("events") - F.zeroifnull(F.sum("repeats"))).alias("distinct_events"),
+            F.sum("customers").alias("customers"),
+        )
     )
 
 

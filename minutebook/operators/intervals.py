@@ -73,7 +73,8 @@ def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclu
     is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
     is_inside = F.expr("first <= begin AND end <= last")
     is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
-    return _fold(pairs.where(is_current & F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)))
+    is_needed = F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)
+    return _fold(pairs.where(is_current & is_needed), ranges)
 
 
 def answer_for_clients(intervals: Table | DataFrame, requests: DataFrame) -> DataFrame:
@@ -163,24 +164,22 @@ def _probes(ranges: DataFrame, midnights: Column) -> DataFrame:
     )
 
 
-def _fold(seen: DataFrame) -> DataFrame:
+def _fold(seen: DataFrame, ranges: DataFrame) -> DataFrame:
     """Merge the single rows that each request sees into their minutes, then add up all its pieces per interval."""
     time = F.col("begin")
-    located = seen.withColumns(
-        {
-            "interval": F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))),
-            "zone_of_days": F.when(is_among("granularity", CALENDAR_UNITS), F.col("time_zone")),
-            "cut_minute": F.when(F.isnotnull("row_time"), time),
-        }
-    )
-    keys = ["request_id", "name", "query_function", "zone_of_days", "interval"]
-    parts = located.groupBy(*keys, "cut_minute").agg(*combined())
+    interval = F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))).alias("interval")
+    cut_minute = F.when(F.isnotnull("row_time"), time).alias("cut_minute")
+    # Every pair passes through this aggregate, so its keys are only numbers; the request's text rejoins afterwards.
+    parts = seen.groupBy("request_id", interval, cut_minute).agg(*combined()).join(ranges, "request_id")
+
+    keys = ["request_id", "time_zone", "granularity", "query_function", "interval"]
     as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
     closed = F.when(F.isnull("cut_minute"), F.struct("minutes", "total", "lowest", "highest")).otherwise(as_minute)
     whole = parts.withColumn("closed", closed).select(*keys, "closed.*").groupBy(keys).agg(*combined())
 
-    interval = F.timestamp_micros("interval")
-    start = F.unix_seconds(F.coalesce(F.to_utc_timestamp(interval, F.col("zone_of_days")), interval))
+    start = F.timestamp_micros("interval")
+    is_local = is_among("granularity", CALENDAR_UNITS)
+    start = F.unix_seconds(F.when(is_local, F.to_utc_timestamp(start, F.col("time_zone"))).otherwise(start))
     value = F.expr(
         "CASE query_function WHEN 'SUM' THEN total WHEN 'MIN' THEN lowest WHEN 'MAX' THEN highest"
         " WHEN 'AVG' THEN total / minutes END"
