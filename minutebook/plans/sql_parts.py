@@ -36,10 +36,13 @@ def interval_start(ts: str) -> str:
         WHEN 'WEEK' THEN {local}::DATE - dayofweek({local})::INT
         WHEN 'ISOWEEK' THEN date_trunc('week', {local})
         ELSE date_trunc(lower(granularity), {local}) END::TIMESTAMP"""
+    # Where midnight comes twice, DuckDB takes the later one.
+    hour_before = f"timezone(time_zone, {first_day}) - INTERVAL 1 HOUR"
     return f"""CASE granularity
         WHEN 'MINUTE' THEN {floored(ts)}
         WHEN 'HOUR' THEN {ts} - ({local} - date_trunc('hour', {local}))
-        ELSE timezone(time_zone, {first_day}) END"""
+        ELSE if(timezone(time_zone, {hour_before}) = {first_day}, {hour_before}, timezone(time_zone, {first_day}))
+        END"""
 
 
 SPEC_ITEMS = """(

@@ -32,11 +32,8 @@ def test_from_drafts_to_answers_and_upkeep(spark, workspace, tmp_path, run):
         return [(row["local_start"], row["value"]) for row in map(json.loads, lines)]
 
     draft = {"publisher": "till", "submitted_at": at("2020-01-01"), "type": "sale"}
-    write_table(
-        tmp_path,
-        "event_drafts",
-        [{**draft, "draft_id": n, "amount": amount} for n, amount in enumerate([2.0, 5.0, None])],
-    )
+    drafts = [{**draft, "draft_id": n, "amount": amount} for n, amount in enumerate([2.0, 5.0, None])]
+    write_table(tmp_path, "event_drafts", drafts)
     for time in ("2024-03-01T05:00", "2024-03-01T08:00"):
         run("publish", "--input", tmp_path / "event_drafts.parquet", "--now", time)
         run("ingest", "--drain")
@@ -85,9 +82,8 @@ def test_jobs_around_a_backlog(spark, workspace, awkward_dir, tmp_path, run):
 
 def test_requests_as_a_table_and_as_a_stream(spark, workspace, awkward_dir, run):
     answered = run("answer", "--input", f"{awkward_dir}/interval_requests.parquet")
-    workspace.topic("interval_requests", schemas.INTERVAL_REQUEST).send(
-        read_input(spark, awkward_dir, "interval_requests")
-    )
+    requests = read_input(spark, awkward_dir, "interval_requests")
+    workspace.topic("interval_requests", schemas.INTERVAL_REQUEST).send(requests)
     run("serve", "--no-answer-store", "--drain")
     assert workspace.table("responses").full_scan().count() == 2 * len(answered) > 0
 

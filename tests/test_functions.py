@@ -16,16 +16,15 @@ from tests.support.protos import attribute, event, parts
 
 
 def values_of(spark, *columns):
-    return list(
-        rows_of(spark.range(1).select(*(column.alias(f"c{n}") for n, column in enumerate(columns))))[0].values()
-    )
+    (row,) = rows_of(spark.range(1).select(*(column.alias(f"c{n}") for n, column in enumerate(columns))))
+    return list(row.values())
 
 
 def test_rules_apply_in_order(spark):
     good, late, unset = attribute("a", int_value=0), attribute("t", timestamp_value=parts(-(2**63))), attribute("u")
     cases = [
         (None, "e1", "invalid protobuf"),
-        (event(id="\t \x1c", type=""), None, "blank event id"),
+        (event(id="\t\u2003\x1c", type=""), None, "blank event id"),
         (event(type=""), None, "event id/attribute mismatch"),
         (event(), "E1", "event id/attribute mismatch"),
         (event(type=" ", source=""), "e1", "blank event type"),

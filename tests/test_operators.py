@@ -132,13 +132,12 @@ def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, da
             rows += [(name, row_time, len(rows), value, written) for name in ("a.count", "a.x.min")]
     for number in range(600):
         start, end = sorted(rng.choice(rows)[1] for _ in range(2))
-        shape = map(rng.choice, ([*ZONES, "America/St_Johns"], [*GRANULARITIES, "HOUR", "DAY"], AGGREGATE_FUNCTIONS))
+        zones = [*ZONES, "America/St_Johns", "America/Havana"]
+        shape = map(rng.choice, (zones, [*GRANULARITIES, "HOUR", "DAY"], AGGREGATE_FUNCTIONS))
         asked_at = moment(0, 100, 900) + timedelta(minutes=1)
         requests.append((number, asked_at, rng.choice(rows)[0], start, end, *shape, False))
     write_table(tmp_path, "intervals_minutes", rows)
-    write_table(
-        tmp_path, "interval_requests", [row for row in requests if day > "2012" or row[6] in ("MINUTE", "HOUR")]
-    )
+    write_table(tmp_path, "interval_requests", requests)
     assert_same_rows(serving.interval_values(spark, str(tmp_path)), sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL))
 
 

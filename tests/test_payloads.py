@@ -35,6 +35,10 @@ def delimited(number, content):
     return bytes([number << 3 | 2, len(content)]) + content
 
 
+def group(content, closing_number):
+    return bytes([8 << 3 | 3]) + content + bytes([closing_number << 3 | 4])
+
+
 def field_sequences(content):
     """Fields of any number and wire type in any order, so that they repeat, clash and nest."""
     numbers = st.integers(1, 8)
@@ -42,8 +46,7 @@ def field_sequences(content):
         st.builds(lambda number, value: bytes([number << 3, value]), numbers, st.integers(0, 3)),
         st.builds(lambda number, wire: bytes([number << 3 | wire]) + bytes(9 - wire), numbers, st.sampled_from([1, 5])),
         st.builds(delimited, st.sampled_from([1, 2, 2, 4, 5, 6, 6, 7]), content),
-        st.builds(lambda opening, body, closing: bytes([opening << 3 | 3]) + body + bytes([closing << 3 | 4]),
-                  st.just(8), content, st.sampled_from([8, 8, 8, 7])),
+        st.builds(group, content, st.sampled_from([8, 8, 8, 7])),
     )
     return st.lists(field, max_size=4).map(b"".join).filter(lambda payload: len(payload) < 128)
 
