@@ -110,26 +110,31 @@ def _split(data: np.ndarray, begin: np.ndarray, limit: np.ndarray) -> tuple[np.n
     while len(row):
         tag, content = _read_varints(data, position)
         wire = tag & 7
+        # A second varint is read in any case; the wire type then says whether it was a value, a length or neither.
         value, after = _read_varints(data, np.minimum(content, limit[row]))
         end = np.choose(wire, [after, content + 8, after + value, content, content, content + 4, -1, -1])
         level = depth[row] + (wire == GROUP_START)
         depth[row] = level - (wire == GROUP_END)
-        sound = (tag >= 8) & (tag < 2**32) & (content <= end) & (end <= limit[row])
-        sound &= ((wire != DELIMITED) | (value >= 0)) & (depth[row] >= 0) & (level <= _MAX_GROUP_DEPTH)
-        malformed[row[~sound]] = True
         steps.append(np.stack([row, tag, value, end, level]))
+
+        has_number = (tag >= 8) & (tag < 2**32)
+        fits = (content <= end) & (end <= limit[row]) & ((wire != DELIMITED) | (value >= 0))
+        sound = has_number & fits & (depth[row] >= 0) & (level <= _MAX_GROUP_DEPTH)
+        malformed[row[~sound]] = True
         unfinished = sound & (end < limit[row])
         row, position = row[unfinished], end[unfinished]
 
-    malformed |= depth != 0
     fields = np.concatenate(steps, axis=1)
     row, tag, _, _, level = fields
     # Groups are an obsolete way to nest fields. They are skipped, but each must close under its own number.
+    malformed |= depth != 0
     marks = np.flatnonzero(np.isin(tag & 7, (GROUP_START, GROUP_END)) & ~malformed[row])
     opening, closing = marks[np.lexsort((level[marks], row[marks]))].reshape(-1, 2).T
     malformed[row[opening][tag[opening] >> 3 != tag[closing] >> 3]] = True
+
     kept = np.flatnonzero((level == 0) & ~malformed[row])
-    return malformed, fields[:4].take(kept[np.argsort(row[kept], kind="stable")], axis=1)
+    in_wire_order = kept[np.argsort(row[kept], kind="stable")]
+    return malformed, fields[:4].take(in_wire_order, axis=1)
 
 
 def _read_varints(data: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

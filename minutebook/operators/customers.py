@@ -24,8 +24,10 @@ def busiest(events: DataFrame, top: int = 10) -> DataFrame:
     # and go afterwards, so that both uses of the counts share one shuffle.
     order = Window.partitionBy("type", "week").orderBy(F.isnull("customer"), F.desc("events"), "customer")
     leaders = counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
-    return leaders.where(F.col("customer").isNotNull()).join(totals, ["type", "week"]).select(
-        "type", "week", "position", "customer", "events", (F.col("events") / F.col("total")).alias("share")
+    return (
+        leaders.where(F.isnotnull("customer"))
+        .join(totals, ["type", "week"])
+        .select("type", "week", "position", "customer", "events", (F.col("events") / F.col("total")).alias("share"))
     )
 
 

@@ -50,13 +50,19 @@ def weekly_error_ratio(rows: DataFrame, call_type: str, error_type: str) -> Data
 def gap_free_counts(rows: DataFrame) -> DataFrame:
     """Daily counts with empty days as zeros, a trailing weekly mean, last week's value and the month so far."""
     by_day = Window.partitionBy("name").orderBy("day")
-    stretches = daily_counts(rows).select(
-        "name", "total", F.col("day").alias("since"), F.coalesce(F.lead("day").over(by_day) - 1, "day").alias("until")
-    )
-    filled = F.col("day") > F.col("since")
-    days = stretches.withColumn("day", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))))
-    days = days.withColumn("day", F.date_from_unix_date("day")).select(
-        "name", "day", F.when(filled, 0.0).otherwise(F.col("total")).alias("value"), filled.alias("filled")
+    # Each day with rows brings along the empty days that follow it.
+    empty_days = F.coalesce(F.datediff(F.lead("day").over(by_day), "day") - 1, F.lit(0))
+    filled = F.col("step") > 0
+    days = (
+        daily_counts(rows)
+        .withColumn("empty_days", empty_days)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select(
+            "name",
+            F.date_add("day", "step").alias("day"),
+            F.when(filled, 0.0).otherwise(F.col("total")).alias("value"),
+            filled.alias("filled"),
+        )
     )
     this_month = Window.partitionBy("name", F.trunc("day", "month")).orderBy("day")
     return days.withColumns(
@@ -73,9 +79,12 @@ def silences(rows: DataFrame, now: datetime, longer_than: timedelta = timedelta(
 
     No such stretch fits inside a period of that length, so only the ends of periods are compared.
     """
-    minute, clock = floored("interval_ts", MINUTE), instant(now)
-    periods = rows.where(is_count_series() & (minute < clock)).groupBy("name", period_number(minute, longer_than)).agg(
-        F.min(minute).alias("first_active"), F.max(minute).alias("last_active")
+    minute = floored("interval_ts", MINUTE)
+    clock = instant(now)
+    periods = (
+        rows.where(is_count_series() & (minute < clock))
+        .groupBy("name", period_number(minute, longer_than))
+        .agg(F.min(minute).alias("first_active"), F.max(minute).alias("last_active"))
     )
     next_active = F.lead("first_active").over(Window.partitionBy("name").orderBy("first_active"))
     end = F.coalesce("next_active", clock)

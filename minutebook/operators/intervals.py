@@ -51,8 +51,8 @@ class _Scope(NamedTuple):
 def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclusive: bool = True) -> DataFrame:
     """One row per ``request_id`` and non-empty interval: ``interval_start``, ``minutes`` and ``value``.
 
-    ``requests`` are checked and accepted. Each sees the rows written up to its ``read_ts``, or all
-    rows if that is null. ``interval_start`` is in epoch seconds.
+    ``requests`` are checked and accepted, and have distinct ids. Each sees the rows written up to its
+    ``read_ts``, or all rows if that is null. ``interval_start`` is in epoch seconds.
     """
     ranges = requests.select(
         "request_id",
@@ -103,6 +103,7 @@ def unpack(responses: DataFrame) -> DataFrame:
 
 
 def _scope_of(ranges: DataFrame) -> _Scope:
+    """One small job finds the limits and, if they are few enough, the names."""
     limits = (F.min("first"), F.max("last"), F.min("read"), F.max("read"))
     by_name = ranges.groupBy("name").agg(*limits).orderBy("name").take(MAX_PUSHED_NAMES + 1)
     if len(by_name) > MAX_PUSHED_NAMES:

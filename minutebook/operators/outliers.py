@@ -1,7 +1,8 @@
 """What is normal for a series, and which minutes aren't.
 
 Both operators work on *levels*: the distinct minute values of a series with their number of
-minutes. A busy count series has very many minutes but few levels.
+minutes. A busy count series has very many minutes but few levels, and no series has more than
+1,440 a day, whatever its traffic.
 """
 
 import sys
@@ -43,7 +44,8 @@ def spikes(rows: DataFrame, min_score: float = 6.0, min_minutes: int = 10) -> Da
     """
     minutes = merge_minutes(rows.where(is_count_series())).where(is_finite("value"))
     minutes = minutes.withColumn("weekend", F.weekday(utc_date("interval_ts")) >= 5)
-    group, excess = Window.partitionBy("name", "weekend"), F.col("value") - F.col("median")
+    group = Window.partitionBy("name", "weekend")
+    excess = F.col("value") - F.col("median")
     unusual_levels = (
         minutes.groupBy("name", "weekend", "value")
         .count()
@@ -86,7 +88,8 @@ def _clip_batch(level_lists: pa.Array, deviations: float) -> pa.Array:
     value, count = (field.to_numpy() for field in level_lists.flatten().flatten())
     sizes = level_lists.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    minutes, rounds = np.add.reduceat(count, starts), np.zeros(len(sizes), np.int32)
+    minutes = np.add.reduceat(count, starts)
+    rounds = np.zeros(len(sizes), np.int32)
     while True:
         kept = np.add.reduceat(count, starts)
         # Measured from the smallest value left, equal values have a deviation of exactly 0.

@@ -16,7 +16,7 @@ def prefix_join(rows: DataFrame, text: Column, prefixes: DataFrame, prefix: Colu
     """Join each row to the ``prefixes`` that its ``text`` starts with.
 
     A ``startswith`` condition would be a nested loop over both tables. Here the text is cut at each
-    length that a prefix has, which makes it a join on equal keys.
+    length that a prefix has, which makes it a join on equal keys. Only those lengths are collected.
     """
     lengths = sorted(length for (length,) in prefixes.select(F.length(prefix)).distinct().collect())
     keyed = (

@@ -84,7 +84,8 @@ def find_shadowed(messages: DataFrame) -> DataFrame:
     """
     is_valid = F.col("error").isNull()
     # Payloads are smaller than decoded events, so they are shuffled and the few results decoded again.
-    by_identity = judge(messages).groupBy(identity().alias("identity")).agg(
+    judged = judge(messages).withColumn("identity", identity())
+    by_identity = judged.groupBy("identity").agg(
         F.min(F.struct("publish_time", "message_id", "error")).alias("first"),
         F.min(F.when(is_valid, F.struct("publish_time", "message_id", "payload"))).alias("valid"),
     )

@@ -21,7 +21,8 @@ def hourly_profiles(rows: DataFrame) -> DataFrame:
     """Per count series: its ``total``, its ``peak_hour``, and as ``profile`` the shares of the 24 UTC hours."""
     hour = F.pmod(period_number("interval_ts", HOUR), HOURS).cast("int").alias("hour")
     usable = rows.where(is_count_series() & (F.col("value") > 0) & is_finite("value"))
-    series = usable.groupBy("name", hour).agg(F.sum("value").alias("events")).groupBy("name").agg(
+    hourly = usable.groupBy("name", hour).agg(F.sum("value").alias("events"))
+    series = hourly.groupBy("name").agg(
         F.sum("events").alias("total"),
         F.min_by("hour", F.struct(-F.col("events"), "hour")).alias("peak_hour"),
         F.map_from_entries(F.collect_list(F.struct("hour", "events"))).alias("by_hour"),

@@ -72,7 +72,8 @@ def daily_counts(rows: DataFrame) -> DataFrame:
 
 def catalog(rows: DataFrame) -> DataFrame:
     """One row per series with its function, time span, size, overall value and latest minute."""
-    return merge_minutes(rows).groupBy("name").agg(
+    minutes = merge_minutes(rows)
+    return minutes.groupBy("name").agg(
         own_function().alias("aggregate_function"),
         F.min("interval_ts").alias("first_minute"),
         F.max("interval_ts").alias("last_minute"),

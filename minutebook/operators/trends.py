@@ -45,9 +45,11 @@ def linear_trends(rows: DataFrame, min_days: int = 3) -> DataFrame:
     x = F.unix_date("day")
     varies = F.min("total") < F.max("total")
     slope = F.when(varies, F.regr_slope("total", x)).otherwise(0.0)
-    fits = daily_counts(rows).where(is_finite("total")).groupBy("name").agg(
+    mean_days_since_first = (F.sum(x) - F.count("*") * F.min(x)) / F.count("*")
+    totals = daily_counts(rows).where(is_finite("total"))
+    fits = totals.groupBy("name").agg(
         F.count("*").alias("days"),
-        (F.avg("total") - slope * (F.sum(x) - F.count("*") * F.min(x)) / F.count("*")).alias("intercept"),
+        (F.avg("total") - slope * mean_days_since_first).alias("intercept"),
         slope.alias("slope"),
         F.when(varies, F.regr_r2("total", x)).alias("r_squared"),
     )

@@ -60,7 +60,8 @@ def live_event_system(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_activity_series(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Map an existing activity table to events, store their minute rollups, and read them by local day."""
     events = activity_events(read_input(spark, data_dir, "events"), integer_properties=["k"])
-    intervals, load = Workspace(spark).table("intervals_minutes"), Load("activity import")
+    intervals = Workspace(spark).table("intervals_minutes")
+    load = Load("activity import")
     intervals.append(partial_rows(events, parse_spec(ACTIVITY_SPEC), load), load)
     return local_days(intervals.full_scan(), zone)
 

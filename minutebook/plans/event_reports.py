@@ -168,7 +168,8 @@ WEEKLY_COHORTS_SQL = f"""
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the customers per type and day, and estimate days, weeks and months from those."""
-    daily, path = sketches.daily_customer_sketches(event_log(spark, data_dir)), Workspace(spark).path("sketches")
+    path = Workspace(spark).path("customer_sketches")
+    daily = sketches.daily_customer_sketches(event_log(spark, data_dir))
     daily.write.parquet(path)
     return sketches.distinct_customers(spark.read.schema(daily.schema).parquet(path))
 

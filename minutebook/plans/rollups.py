@@ -27,7 +27,8 @@ _MINUTE_VALUE = ("name", "interval_ts", "value")
 
 def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming rollup job over the topic with the live spec, and merge the partial rows that it wrote."""
-    rules, workspace = configured_rules(spark, data_dir), Workspace(spark)
+    rules = configured_rules(spark, data_dir)
+    workspace = Workspace(spark)
     intervals = workspace.table("intervals_minutes")
     run_rollup(stream_input(spark, data_dir, "topic_messages"), rules, intervals, Run(workspace.checkpoint("rollup")))
     return merge_minutes(intervals.full_scan()).select(*_MINUTE_VALUE)
@@ -36,7 +37,8 @@ def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_restart(spark: SparkSession, data_dir: str, stop_at: datetime = MIDWEEK) -> DataFrame:
     """Roll up with the live spec until ``stop_at``, restart with the next spec, and merge the rows of each run."""
     workspace = Workspace(spark)
-    topic, intervals = workspace.topic("events"), workspace.table("intervals_minutes")
+    topic = workspace.topic("events")
+    intervals = workspace.table("intervals_minutes")
 
     def run(number: int, spec_name: str, arrivals: DataFrame) -> DataFrame:
         rules = configured_rules(spark, data_dir, spec_name)
@@ -84,8 +86,10 @@ MINUTE_COUNTS_SQL = f"""
 
 def rollup_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the event stream up in one-minute windows of arrival, so that late events become further partial rows."""
-    rules, workspace = configured_rules(spark, data_dir), Workspace(spark)
-    events, intervals = stream_input(spark, data_dir, "event_log"), workspace.table("intervals_minutes")
+    rules = configured_rules(spark, data_dir)
+    workspace = Workspace(spark)
+    events = stream_input(spark, data_dir, "event_log")
+    intervals = workspace.table("intervals_minutes")
     run_event_rollup(events, rules, intervals, Run(workspace.checkpoint("rollup")), end_of_arrival_minute("arrived_at"))
     # A window that two batches shared has a row from each.
     window_start = shifted("insert_ts", -ROLLUP_INTERVAL).alias("window_start")

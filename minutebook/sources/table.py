@@ -56,7 +56,8 @@ class Table:
         """The rows from ``start``, included, to ``end``, excluded. Only the days between are opened."""
         if self.layout.needs_time_range and (start is None or end is None):
             raise ValueError(f"reading {self.root.path} needs a time range on {self.layout.time_column}")
-        rows, time = self.read_days(self.snapshot().days_between(start, end)), F.col(self.layout.time_column)
+        time = F.col(self.layout.time_column)
+        rows = self.read_days(self.snapshot().days_between(start, end))
         rows = rows.where(time >= instant(start)) if start else rows
         return rows.where(time < instant(end)) if end else rows
 
@@ -148,7 +149,8 @@ class Table:
         return [f"{self.data.path}/{name}/day={day}" for day, names in folders.items() for name in names]
 
     def _scan(self, folders: FoldersByDay) -> DataFrame:
-        schema, paths = record(*self.snapshot().schema, optional("day", DATE)), self._paths(folders)
+        schema = record(*self.snapshot().schema, optional("day", DATE))
+        paths = self._paths(folders)
         if not paths:
             return no_rows(self.spark, schema)
         with partitioned_io(self.spark):
