@@ -24,7 +24,7 @@ from minutebook.functions.literals import constant, is_among
 from minutebook.functions.numbers import round_down
 from minutebook.functions.series import by_own_function
 from minutebook.operators import pieces
-from minutebook.operators.pieces import DAY, HOUR, MINUTE, combined, cut_into_pieces, one_minute
+from minutebook.operators.pieces import DAY, HOUR, MINUTE, Eras, combined, cut_into_pieces, one_minute
 from minutebook.session import spread
 from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
@@ -33,9 +33,12 @@ from minutebook.sources.table import Table
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
 # Up to this many requested names go to the Parquet scan as a filter; more are joined to it.
 MAX_PUSHED_NAMES = 2000
+# A series with more requests than this is summed up for several eras: one per day of reading, up to a limit.
+POPULAR_FROM = 10_000
+MAX_ERAS = 16
 # If the requests span more than this, it pays to look up which days have rows.
 _LONG_SPAN = 1500 * DAY
-_END_OF_TIME = 2**63 - 1
+_END_OF_TIME = 2**62
 
 
 class _Scope(NamedTuple):
@@ -46,6 +49,7 @@ class _Scope(NamedTuple):
     earliest_read: int
     latest_read: int
     names: list[str] | None
+    popular: list[str]
 
 
 def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclusive: bool = True) -> DataFrame:
@@ -66,10 +70,12 @@ def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclu
     )
     scope = _scope_of(ranges)
     rows = _rows_in_scope(intervals, ranges, scope)
+    era_count = min(MAX_ERAS, (scope.latest_read - scope.earliest_read) // DAY + 1)
+    eras = Eras(scope.earliest_read, scope.latest_read, scope.popular, era_count)
 
     # Spark would estimate the probes by the size of the requests and might broadcast them.
-    probes = _probes(ranges, _midnights_to_probe(rows, scope)).hint("merge")
-    pairs = probes.join(cut_into_pieces(rows, scope.earliest_read), ["name", "shelf", "slot"])
+    probes = _probes(ranges, _midnights_to_probe(rows, scope), eras).hint("merge")
+    pairs = probes.join(cut_into_pieces(rows, eras), ["name", "shelf", "slot", "era"])
     is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
     is_inside = F.expr("first <= begin AND end <= last")
     is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
@@ -105,13 +111,15 @@ def unpack(responses: DataFrame) -> DataFrame:
 def _scope_of(ranges: DataFrame) -> _Scope:
     """One small job finds the limits and, if they are few enough, the names."""
     limits = (F.min("first"), F.max("last"), F.min("read"), F.max("read"))
-    by_name = ranges.groupBy("name").agg(*limits).orderBy("name").take(MAX_PUSHED_NAMES + 1)
-    if len(by_name) > MAX_PUSHED_NAMES:
-        return _Scope(*ranges.agg(*limits).first(), names=None)
-    if not by_name:
-        return _Scope(0, 0, 0, 0, names=[])
-    names, firsts, lasts, earliest_reads, latest_reads = zip(*by_name, strict=True)
-    return _Scope(min(firsts), max(lasts), min(earliest_reads), max(latest_reads), list(names))
+    by_name = ranges.groupBy("name").agg(F.count("*").alias("requests"), *limits)
+    most_asked = by_name.orderBy(F.desc("requests")).take(MAX_PUSHED_NAMES + 1)
+    popular = [name for name, requests, *_ in most_asked if requests > POPULAR_FROM]
+    if len(most_asked) > MAX_PUSHED_NAMES:
+        return _Scope(*ranges.agg(*limits).first(), None, popular)
+    if not most_asked:
+        return _Scope(0, 0, 0, 0, [], popular)
+    names, _, firsts, lasts, earliest_reads, latest_reads = zip(*most_asked, strict=True)
+    return _Scope(min(firsts), max(lasts), min(earliest_reads), max(latest_reads), list(names), popular)
 
 
 def _rows_in_scope(intervals: Table | DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
@@ -139,7 +147,7 @@ def _midnights_to_probe(rows: DataFrame, scope: _Scope) -> Column:
     return F.filter(constant([midnight for (midnight,) in days], "array<long>"), lambda day: day.between(first, last))
 
 
-def _probes(ranges: DataFrame, midnights: Column) -> DataFrame:
+def _probes(ranges: DataFrame, midnights: Column, eras: Eras) -> DataFrame:
     """For each request, one row per UTC day of its range and one for fleeting versions.
 
     Zone rules are slow to apply, so a probe carries the zone's ``offset`` if that holds all day, and
@@ -154,6 +162,8 @@ def _probes(ranges: DataFrame, midnights: Column) -> DataFrame:
         .when(F.isnull("interval"), pieces.QUARTERS)
         .otherwise(pieces.DAYS)
     )
+    # For a join key that might be null, Spark would add a filter that computes all of the above again.
+    era = F.zeroifnull(F.when(F.col("shelf").isin(pieces.QUARTERS, pieces.DAYS), eras.start_of(F.col("read"))))
     return (
         spread(ranges, "request_id")
         .withColumn("midnight", F.explode(F.array_append(midnights, F.lit(None))))
@@ -162,6 +172,7 @@ def _probes(ranges: DataFrame, midnights: Column) -> DataFrame:
         .withColumn("interval", _interval_at(end, offset))
         .withColumn("interval", F.when(F.col("interval") <= begin + offset, F.col("interval")))
         .withColumns({"shelf": shelf, "slot": F.coalesce(begin, round_down(F.col("read"), HOUR))})
+        .withColumn("era", era)
     )
 
 

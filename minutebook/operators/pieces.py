@@ -2,13 +2,13 @@
 
 A piece has the count, sum, minimum and maximum of some merged minutes, the span ``begin`` to ``end``
 that a range must cover to use it, and the read times from ``written`` to ``superseded`` at which it
-holds. Requests find it by series ``name``, ``shelf`` and ``slot``:
+holds. Requests find it by series ``name``, ``shelf``, ``slot`` and ``era``:
 
 - The shelves ``MINUTES``, ``QUARTERS`` and ``DAYS`` each hold the whole series, at that width, with
   one slot per UTC day. A minute has one piece per *version*, from one write to the next.
-- A minute is *revised* if a row was written after its day had ended and after the earliest read.
-  Requests see different versions of it, so it stays out of the summaries of quarter hours and days
-  and lies beside them.
+- Quarter hours and days are summed up once per *era*, a stretch of read times. A minute that changes
+  within the era, after its day has ended, looks different to different requests. It stays out of the
+  summaries, and its versions lie beside them.
 - Versions that lasted under an hour lie only on the shelf ``FLEETING``, with one slot per hour of
   reading, so that a minute with very many writes isn't compared with every request for its day.
 - Hand-loaded rows have seconds, so a bound may cut through their minute. Such rows are also pieces
@@ -19,10 +19,13 @@ All times are microseconds since 1970.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions import instants
+from minutebook.functions.literals import is_among
 from minutebook.functions.numbers import round_down
 from minutebook.functions.series import by_own_function, merged
 from minutebook.session import spread
@@ -33,28 +36,59 @@ QUARTER_HOUR, HOUR, DAY = 15 * MINUTE, 60 * MINUTE, 1440 * MINUTE
 FLEETING, MINUTES, QUARTERS, DAYS = range(4)
 
 
-def cut_into_pieces(rows: DataFrame, earliest_read: int) -> DataFrame:
-    """The pieces of interval rows, for requests that read at ``earliest_read`` or later."""
-    written, superseded = F.col("written"), F.col("superseded")
+@dataclass(frozen=True)
+class Eras:
+    """The read times of the requests, cut into ``count`` eras for ``popular`` series and left as one for the others.
+
+    More eras cost more summaries, but leave fewer changing minutes for each request to add up.
+    """
+
+    earliest: int
+    latest: int
+    popular: list[str]
+    count: int
+
+    def length(self) -> Column:
+        """The length of the eras of the series in the ``name`` column."""
+        span = self.latest - self.earliest
+        return F.when(is_among("name", self.popular), span // self.count + 1).otherwise(span + 1).cast("long")
+
+    def start_of(self, read: Column) -> Column:
+        """The first read time of the era that holds ``read``."""
+        return self.earliest + round_down(read - self.earliest, self.length())
+
+
+def cut_into_pieces(rows: DataFrame, eras: Eras) -> DataFrame:
+    """The pieces of interval rows that were written by the end of ``eras``."""
+    written, superseded, era = F.col("written"), F.col("superseded"), F.col("era")
+    last_seen = F.coalesce(superseded, F.lit(eras.latest))
+    eras_seen = F.sequence(eras.start_of(written), last_seen, eras.length())
+    versions = _versions(rows, eras.earliest).withColumn("era", F.explode(eras_seen))
+
+    is_there_from_start = written <= F.greatest(era, F.col("midnight") + (DAY - 1))
+    is_steady = is_there_from_start & (superseded.isNull() | (superseded - era >= eras.length()))
+    is_fleeting = superseded.isNotNull() & (superseded - written < HOUR)
+    # The other shelves know no eras, so a version goes there only once.
+    is_first_era = era <= written
 
     def summarised(shelf: int, width: int) -> Column:
         start = round_down(F.col("time"), width)
-        share_of_summary = _piece(shelf, begin=start, end=start, written=earliest_read)
-        return F.when(F.col("revised"), _piece(shelf)).when(superseded.isNull(), share_of_summary)
+        share_of_summary = _piece(shelf, begin=start, end=start, written=era, superseded=None)
+        return F.when(~is_fleeting, F.when(is_steady, share_of_summary).otherwise(_piece(shelf)))
 
     first_hour, last_hour = round_down(written, HOUR), round_down(superseded, HOUR)
-    single_row = F.when(
-        F.col("begin") < F.col("end"),
-        _piece(MINUTES, superseded=None, row_time=F.col("time"), minute_value=F.col("value")),
-    )
-    fleeting = F.array(
-        _piece(FLEETING, slot=first_hour), F.when(first_hour < last_hour, _piece(FLEETING, slot=last_hour)), single_row
+    version = F.when(is_fleeting, _piece(FLEETING, era=0, slot=first_hour)).otherwise(_piece(MINUTES, era=0))
+    single_row = _piece(MINUTES, era=0, superseded=None, row_time=F.col("time"), minute_value=F.col("value"))
+    offers = F.array(
+        F.when(is_first_era, version),
+        F.when(is_first_era & is_fleeting & (first_hour < last_hour), _piece(FLEETING, era=0, slot=last_hour)),
+        F.when(is_first_era & (F.col("begin") < F.col("end")), single_row),
+        summarised(QUARTERS, QUARTER_HOUR),
+        summarised(DAYS, DAY),
     )
-    lasting = F.array(_piece(MINUTES), summarised(QUARTERS, QUARTER_HOUR), summarised(DAYS, DAY), single_row)
-    offers = F.inline(F.when(superseded - written < HOUR, fleeting).otherwise(lasting))
 
     # The versions are partitioned by name and midnight, so adding up the summaries needs no shuffle.
-    offered = _versions(rows, earliest_read).select("name", "midnight", offers).where(F.isnotnull("shelf"))
+    offered = versions.select("name", "midnight", F.inline(offers)).where(F.isnotnull("shelf"))
     keys = offered.drop("minute_value").columns
     return offered.select(*keys, *one_minute(F.col("minute_value"))).groupBy(keys).agg(*combined()).drop("midnight")
 
@@ -89,13 +123,12 @@ def _versions(rows: DataFrame, earliest_read: int) -> DataFrame:
             "superseded": F.lead("written").over(by_writing),
             "row_time": F.lit(None),
             "minute_value": by_own_function(*(function("value").over(so_far) for function in (F.sum, F.min, F.max))),
-            "revised": F.max("written").over(in_all) > F.greatest(F.col("midnight") + (DAY - 1), F.lit(earliest_read)),
         }
     )
 
 
 def _piece(shelf: int, **changed: Column | int | None) -> Column:
     """A version as a piece on ``shelf``, but for the ``changed`` fields."""
-    names = ("slot", "begin", "end", "written", "superseded", "row_time", "minute_value")
+    names = ("slot", "era", "begin", "end", "written", "superseded", "row_time", "minute_value")
     fields = (F.lit(changed[name]).alias(name) if name in changed else name for name in names)
     return F.struct(F.lit(shelf).alias("shelf"), *fields)

@@ -110,14 +110,15 @@ def test_a_malformed_single_request_raises_its_reason(spark, fault, reason):
         lookup.Request(**{"name": "t.count", "start": at("2024-01-01"), "end": at("2024-01-02"), **fault})
 
 
-def test_requests_for_more_names_than_can_be_pushed_down(awkward, awkward_dir, monkeypatch):
+def test_requests_for_popular_series_and_more_names_than_can_be_pushed_down(awkward, awkward_dir, monkeypatch):
     monkeypatch.setattr(intervals, "MAX_PUSHED_NAMES", 3)
+    monkeypatch.setattr(intervals, "POPULAR_FROM", 50)
     answers = intervals.answer_requests(awkward("intervals_minutes"), accepted(check(awkward("interval_requests"))))
     assert_same_rows(answers.drop("minutes"), sql_rows(awkward_dir, serving.INTERVAL_VALUES_SQL))
 
 
 @pytest.mark.parametrize("day", ["2024-11-03", "2024-10-05", "2024-04-06", "2024-09-08", "2024-12-31", "2010-11-07"])
-def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, day):
+def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, monkeypatch, day):
     rng, midnight = random.Random(day), at(day)
 
     def moment(hours_before, hours_after, seconds):
@@ -138,7 +139,10 @@ def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, da
         requests.append((number, asked_at, rng.choice(rows)[0], start, end, *shape, False))
     write_table(tmp_path, "intervals_minutes", rows)
     write_table(tmp_path, "interval_requests", requests)
-    assert_same_rows(serving.interval_values(spark, str(tmp_path)), sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL))
+    expected = sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL)
+    assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
+    monkeypatch.setattr(intervals, "POPULAR_FROM", 0)
+    assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
 
 
 def test_hot_request_keys_get_the_same_outcomes(awkward, awkward_dir):

@@ -7,6 +7,7 @@ import pytest
 from minutebook.operators import lookup
 from minutebook.operators.ingest import judge, valid_events
 from minutebook.plans import event_reports, ingest, rollups, series, series_reports, serving
+from minutebook.session import default_settings
 from minutebook.sources.dataset import read_input
 from tests.support.frames import at
 
@@ -57,6 +58,12 @@ def test_joins_are_on_equal_keys_and_stay_in_the_jvm(spark, sample_dir, plan_of,
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", plan_of(query(spark, sample_dir)))
 
 
+def test_the_request_join_generates_no_method_too_long_for_the_jit(spark, sample_dir, plan_of):
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(serving.interval_values(spark, sample_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_payloads_cross_into_python_once(spark, sample_dir, plan_of):
     plan = plan_of(valid_events(judge(read_input(spark, sample_dir, "raw_messages"))))
     assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 0)
