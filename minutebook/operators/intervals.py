@@ -3,11 +3,12 @@
 An answer has two levels: the rows of a minute merge by the series' own function, and the merged
 minutes then aggregate by the request's function. Each request also has its own read time.
 
-Joining requests to rows by name would pair every request for a popular series with every row of
-it. Instead each request is cut into one *probe* per UTC day, which joins the widest pre-aggregated
-pieces (see :mod:`minutebook.operators.pieces`) that give its exact answer. So a busy series spreads
-over as many tasks as it has days, and a day inside a range costs one piece, or 96 if an interval
-ends within it, however many rows it holds.
+A few requests per series, as in a batch of a stream, are simply broadcast to the rows. With more, that
+would pair every request for a popular series with every row of it. Then each request is cut into one
+*probe* per UTC day, which joins the widest pre-aggregated pieces (see
+:mod:`minutebook.operators.pieces`) that give its exact answer. So a busy series spreads over as many
+tasks as it has days, and a day inside a range costs one piece, or 96 if an interval ends within it,
+however many rows it holds.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from minutebook.functions.calendar import CALENDAR_UNITS, first_day, zoned_text
 from minutebook.functions.instants import EPOCH, SECOND, floored, micros, utc_date, utc_midnight
 from minutebook.functions.literals import constant, is_among
 from minutebook.functions.numbers import round_down
-from minutebook.functions.series import by_own_function
+from minutebook.functions.series import by_own_function, merged
 from minutebook.operators import pieces
 from minutebook.operators.pieces import DAY, HOUR, MINUTE, Eras, combined, cut_into_pieces, one_minute
 from minutebook.session import spread
@@ -33,6 +34,10 @@ from minutebook.sources.table import Table
 QUARTERS_ALIGN_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
 # Up to this many requested names go to the Parquet scan as a filter; more are joined to it.
 MAX_PUSHED_NAMES = 2000
+# Requests are broadcast only if no series has more than this many, and all together fit in this many bytes.
+MAX_BROADCAST_PER_SERIES = 128
+MAX_BROADCAST_BYTES = 16 * 2**20
+_REQUEST_BYTES_BESIDES_NAME = 160
 # A series with more requests than this is summed up for several eras: one per day of reading, up to a limit.
 POPULAR_FROM = 10_000
 MAX_ERAS = 16
@@ -50,6 +55,7 @@ class _Scope(NamedTuple):
     latest_read: int
     names: list[str] | None
     popular: list[str]
+    fits_broadcast: bool
 
 
 def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclusive: bool = True) -> DataFrame:
@@ -70,17 +76,17 @@ def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclu
     )
     scope = _scope_of(ranges)
     rows = _rows_in_scope(intervals, ranges, scope)
-    era_count = min(MAX_ERAS, (scope.latest_read - scope.earliest_read) // DAY + 1)
-    eras = Eras(scope.earliest_read, scope.latest_read, scope.popular, era_count)
+    parts = _parts_from_rows(rows, ranges) if scope.fits_broadcast else _parts_from_pieces(rows, ranges, scope)
+    whole = parts.groupBy("request_id", "time_zone", "granularity", "query_function", "interval").agg(*combined())
 
-    # Spark would estimate the probes by the size of the requests and might broadcast them.
-    probes = _probes(ranges, _midnights_to_probe(rows, scope), eras).hint("merge")
-    pairs = probes.join(cut_into_pieces(rows, eras), ["name", "shelf", "slot", "era"])
-    is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
-    is_inside = F.expr("first <= begin AND end <= last")
-    is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
-    is_needed = F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute)
-    return _fold(pairs.where(is_current & is_needed), ranges)
+    start = F.timestamp_micros("interval")
+    is_local = is_among("granularity", CALENDAR_UNITS)
+    start = F.unix_seconds(F.when(is_local, F.to_utc_timestamp(start, F.col("time_zone"))).otherwise(start))
+    value = F.expr(
+        "CASE query_function WHEN 'SUM' THEN total WHEN 'MIN' THEN lowest WHEN 'MAX' THEN highest"
+        " WHEN 'AVG' THEN total / minutes END"
+    )
+    return whole.select("request_id", start.alias("interval_start"), "minutes", value.alias("value"))
 
 
 def answer_for_clients(intervals: Table | DataFrame, requests: DataFrame) -> DataFrame:
@@ -115,11 +121,13 @@ def _scope_of(ranges: DataFrame) -> _Scope:
     most_asked = by_name.orderBy(F.desc("requests")).take(MAX_PUSHED_NAMES + 1)
     popular = [name for name, requests, *_ in most_asked if requests > POPULAR_FROM]
     if len(most_asked) > MAX_PUSHED_NAMES:
-        return _Scope(*ranges.agg(*limits).first(), None, popular)
+        return _Scope(*ranges.agg(*limits).first(), names=None, popular=popular, fits_broadcast=False)
     if not most_asked:
-        return _Scope(0, 0, 0, 0, [], popular)
-    names, _, firsts, lasts, earliest_reads, latest_reads = zip(*most_asked, strict=True)
-    return _Scope(min(firsts), max(lasts), min(earliest_reads), max(latest_reads), list(names), popular)
+        return _Scope(0, 0, 0, 0, names=[], popular=[], fits_broadcast=True)
+    names, counts, firsts, lasts, earliest_reads, latest_reads = zip(*most_asked, strict=True)
+    size = sum(requests * (len(name.encode()) + _REQUEST_BYTES_BESIDES_NAME) for name, requests, *_ in most_asked)
+    fits = max(counts) <= MAX_BROADCAST_PER_SERIES and size <= MAX_BROADCAST_BYTES
+    return _Scope(min(firsts), max(lasts), min(earliest_reads), max(latest_reads), list(names), popular, fits)
 
 
 def _rows_in_scope(intervals: Table | DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
@@ -138,6 +146,51 @@ def _rows_in_scope(intervals: Table | DataFrame, ranges: DataFrame, scope: _Scop
     return rows.where(is_among("name", scope.names))
 
 
+def _parts_from_rows(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each request with the statistics and the ``interval`` of every minute that it sees."""
+    time, minute = F.unix_micros("interval_ts"), F.col("minute")
+    return (
+        rows.join(F.broadcast(ranges), "name")
+        .where(time.between(F.col("first"), F.col("last")) & (F.unix_micros("insert_ts") <= F.col("read")))
+        .withColumn("minute", round_down(time, MINUTE))
+        .groupBy("request_id", "name", "time_zone", "granularity", "query_function", "minute")
+        .agg(*one_minute(merged()))
+        .withColumn("offset", _offset_at(minute))
+        .withColumn("interval", _interval_at(minute, F.col("offset")))
+    )
+
+
+def _parts_from_pieces(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
+    """Each request with the statistics that it sees per ``interval``; a minute that a bound cuts has a row apart."""
+    time = F.col("begin")
+    interval = F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))).alias("interval")
+    cut_minute = F.when(F.isnotnull("row_time"), time).alias("cut_minute")
+    as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
+    closed = F.when(F.isnull("cut_minute"), F.struct("minutes", "total", "lowest", "highest")).otherwise(as_minute)
+    # Every pair passes through this aggregate, so its keys are only numbers; the request's text rejoins afterwards.
+    return (
+        _pieces_seen(rows, ranges, scope)
+        .groupBy("request_id", interval, cut_minute)
+        .agg(*combined())
+        .join(ranges, "request_id")
+        .withColumn("closed", closed)
+        .select(*ranges.columns, "interval", "closed.*")
+    )
+
+
+def _pieces_seen(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
+    """The pairs of a probe and a piece that belongs in its answer."""
+    era_count = min(MAX_ERAS, (scope.latest_read - scope.earliest_read) // DAY + 1)
+    eras = Eras(scope.earliest_read, scope.latest_read, scope.popular, era_count)
+    # Spark would estimate the probes by the size of the requests and might broadcast them.
+    probes = _probes(ranges, _midnights_to_probe(rows, scope), eras).hint("merge")
+    pairs = probes.join(cut_into_pieces(rows, eras), ["name", "shelf", "slot", "era"])
+    is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
+    is_inside = F.expr("first <= begin AND end <= last")
+    is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
+    return pairs.where(is_current & F.when(F.isnull("row_time"), is_inside).otherwise(is_inside_cut_minute))
+
+
 def _midnights_to_probe(rows: DataFrame, scope: _Scope) -> Column:
     """The UTC days of a request's range. A range such as "all time" has millions, so there only those with rows."""
     first, last = round_down(F.col("first"), DAY), F.col("last")
@@ -176,29 +229,6 @@ def _probes(ranges: DataFrame, midnights: Column, eras: Eras) -> DataFrame:
     )
 
 
-def _fold(seen: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Merge the single rows that each request sees into their minutes, then add up all its pieces per interval."""
-    time = F.col("begin")
-    interval = F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))).alias("interval")
-    cut_minute = F.when(F.isnotnull("row_time"), time).alias("cut_minute")
-    # Every pair passes through this aggregate, so its keys are only numbers; the request's text rejoins afterwards.
-    parts = seen.groupBy("request_id", interval, cut_minute).agg(*combined()).join(ranges, "request_id")
-
-    keys = ["request_id", "time_zone", "granularity", "query_function", "interval"]
-    as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
-    closed = F.when(F.isnull("cut_minute"), F.struct("minutes", "total", "lowest", "highest")).otherwise(as_minute)
-    whole = parts.withColumn("closed", closed).select(*keys, "closed.*").groupBy(keys).agg(*combined())
-
-    start = F.timestamp_micros("interval")
-    is_local = is_among("granularity", CALENDAR_UNITS)
-    start = F.unix_seconds(F.when(is_local, F.to_utc_timestamp(start, F.col("time_zone"))).otherwise(start))
-    value = F.expr(
-        "CASE query_function WHEN 'SUM' THEN total WHEN 'MIN' THEN lowest WHEN 'MAX' THEN highest"
-        " WHEN 'AVG' THEN total / minutes END"
-    )
-    return whole.select("request_id", start.alias("interval_start"), "minutes", value.alias("value"))
-
-
 def _offset_at(time: Column) -> Column:
     return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(time), F.col("time_zone"))) - time
 

@@ -110,6 +110,13 @@ def test_a_malformed_single_request_raises_its_reason(spark, fault, reason):
         lookup.Request(**{"name": "t.count", "start": at("2024-01-01"), "end": at("2024-01-02"), **fault})
 
 
+@pytest.mark.parametrize("per_series", [0, 1000], ids=["pieces", "broadcast"])
+def test_half_open_answers_by_both_routes(spark, data_dir, monkeypatch, per_series):
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_PER_SERIES", per_series)
+    expected = sql_rows(data_dir, serving.HALF_OPEN_VALUES_SQL)
+    assert_same_rows(serving.interval_values_half_open(spark, data_dir), expected)
+
+
 def test_requests_for_popular_series_and_more_names_than_can_be_pushed_down(awkward, awkward_dir, monkeypatch):
     monkeypatch.setattr(intervals, "MAX_PUSHED_NAMES", 3)
     monkeypatch.setattr(intervals, "POPULAR_FROM", 50)
@@ -140,9 +147,10 @@ def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, mo
     write_table(tmp_path, "intervals_minutes", rows)
     write_table(tmp_path, "interval_requests", requests)
     expected = sql_rows(tmp_path, serving.INTERVAL_VALUES_SQL)
-    assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
-    monkeypatch.setattr(intervals, "POPULAR_FROM", 0)
-    assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
+    routes = [("MAX_BROADCAST_PER_SERIES", 1000), ("MAX_BROADCAST_PER_SERIES", 0), ("POPULAR_FROM", 0)]
+    for limit, value in routes:
+        monkeypatch.setattr(intervals, limit, value)
+        assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
 
 
 def test_hot_request_keys_get_the_same_outcomes(awkward, awkward_dir):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from minutebook.operators import lookup
+from minutebook.operators import intervals, lookup
 from minutebook.operators.ingest import judge, valid_events
 from minutebook.plans import event_reports, ingest, rollups, series, series_reports, serving
 from minutebook.session import default_settings
@@ -12,6 +12,11 @@ from minutebook.sources.dataset import read_input
 from tests.support.frames import at
 
 
+@pytest.fixture(autouse=True)
+def as_for_many_requests(monkeypatch):
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows, mode="simple"):
