@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm.batches import map_groups
-from minutebook.llm.frames import Groups, checkpointed, keeps_only_result
+from minutebook.llm.frames import checkpointed, keeps_only_result
+from minutebook.operators.skew import Groups
 
 LINK = "node long, root long"
 

@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from minutebook.llm.batches import map_texts
 from minutebook.llm.containment_index import Containment, ContainmentIndex
-from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, spare_name, text_of
+from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of
+from minutebook.operators.skew import spare_name
 
 BLOCK_BYTES = 32 << 20
 

@@ -1,22 +1,19 @@
-"""DataFrame steps that the operators share: identifying documents, cutting lineage and joining skewed groups."""
+"""DataFrame steps that the operators share: identifying documents, adding results to them and cutting lineage."""
 
 from __future__ import annotations
 
 import functools
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebook.operators.skew import spare_name
 from minutebook.session import default_settings
 from minutebook.sources.scratch import scratch_folder, scratch_scope
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
-# The salts that a group uses are kept as the bits of one long.
-_SALTS = 64
-
 
 def text_of(column: str) -> Column:
     """A text column with null as empty, and bytes that aren't UTF-8 as U+FFFD."""
@@ -52,11 +49,6 @@ def join_outputs(rows: DataFrame, key: Column, facts: DataFrame, outputs: Output
     return joined.withColumns(dict(outputs(F.col(facts_name)))).drop(key_name, facts_name)
 
 
-def spare_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``rows`` as a table in shared scratch space. The shuffle files that led to it are freed at once.
 
@@ -85,35 +77,6 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
-class Groups:
-    """The rows of each ``key``, of which one may hold most of the table, without ever bringing them together.
-
-    Summaries are pre-aggregated. To join them back, rows are salted by the columns ``spread_by``, and a summary is
-    copied for just the salts that its group uses. Adaptive execution splits what is still too large.
-    """
-
-    def __init__(self, rows: DataFrame, key: str, *spread_by: str) -> None:
-        self._rows = rows
-        self._key = key
-        self._salt = F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int")
-
-    def agg(self, *aggregates: Column) -> DataFrame:
-        """One row per group, to be filtered or extended and then given to :meth:`join`."""
-        salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), self._salt))
-        return self._rows.groupBy(self._key).agg(salts.alias("salts"), *aggregates)
-
-    def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows joined with the ``summary`` of their group."""
-        salt = spare_name()
-        used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda bit: F.getbit("salts", bit) == 1)
-        copies = summary.withColumn(salt, F.explode(used)).drop("salts")
-        return self._rows.withColumn(salt, self._salt).join(copies, [self._key, salt], how).drop(salt)
-
-    def annotate(self, *aggregates: Column) -> DataFrame:
-        """The rows with ``aggregates`` of their group, as a window would give them."""
-        return self.join(self.agg(*aggregates))
-
-
 def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """Unite the spans from ``start`` up to ``end`` that overlap or touch, among rows that are equal in ``keys``."""
     in_order = Window.partitionBy(*keys).orderBy("start")

@@ -19,16 +19,9 @@ from pyspark.sql import functions as F
 from minutebook.llm.arrays import run_bounds, run_heads
 from minutebook.llm.batches import map_groups, map_local_groups, text_slices
 from minutebook.llm.components import LINK, connected_components, spanning_stars
-from minutebook.llm.frames import (
-    Groups,
-    checkpointed,
-    document_key,
-    join_outputs,
-    keeps_only_result,
-    spare_name,
-    text_of,
-)
+from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of
 from minutebook.llm.line_sketches import LineSimilarity
+from minutebook.operators.skew import Groups, spare_name
 
 # A circle is cut into tiles of about this many lines, or fewer if they are long.
 TILE_LINES, _TILE_BYTES = 256, 1 << 19

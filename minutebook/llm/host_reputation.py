@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.frames import Groups, checkpointed, keeps_only_result, spare_name, text_of
+from minutebook.llm.frames import checkpointed, keeps_only_result, text_of
 from minutebook.llm.logistic import sigmoid
 from minutebook.llm.repetition import RepetitionRules, judge_repetition
 from minutebook.llm.urls import (
@@ -29,6 +29,7 @@ from minutebook.llm.urls import (
     url_host,
     url_path,
 )
+from minutebook.operators.skew import Groups, spare_name
 
 _LEVELS = ("host", "domain", "suffix", "web")
 # A prior counts as this many pages: at least, if the outcomes can't tell, and at most.

@@ -23,16 +23,9 @@ from pyspark.sql.types import StructType
 
 from minutebook.llm.arrays import bytes_of, run_bounds, window_hashes, window_minima
 from minutebook.llm.batches import map_groups
-from minutebook.llm.frames import (
-    Groups,
-    checkpointed,
-    document_key,
-    join_outputs,
-    keeps_only_result,
-    merge_spans,
-    utf8_of,
-)
+from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, merge_spans, utf8_of
 from minutebook.llm.run_index import RunIndex, terminated
+from minutebook.operators.skew import Groups
 
 SHARD_BYTES = 1 << 20
 

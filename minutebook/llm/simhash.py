@@ -20,7 +20,8 @@ from minutebook.llm.arrays import run_bounds
 from minutebook.llm.batches import map_groups, map_texts
 from minutebook.llm.bit_planes import bits_of, close_pairs, words_of
 from minutebook.llm.components import LINK, connected_components, spanning_stars, unite
-from minutebook.llm.frames import Groups, checkpointed, document_key, keeps_only_result, spare_name, utf8_of
+from minutebook.llm.frames import checkpointed, document_key, keeps_only_result, utf8_of
+from minutebook.operators.skew import Groups, spare_name
 
 SHINGLE_WORDS, RADIUS, BUCKET_SIZE = 3, 3, 4096
 

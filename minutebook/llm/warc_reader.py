@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from minutebook.llm.frames import Groups, checkpointed, keeps_only_result, spare_name
+from minutebook.llm.frames import checkpointed, keeps_only_result
 from minutebook.llm.warc_format import ArchiveRange, DamagedArchiveError, locate
+from minutebook.operators.skew import Groups, spare_name
 from minutebook.session import task_count
 
 RANGE_BYTES = 32 << 20

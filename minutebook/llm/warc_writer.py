@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.instants import as_utc
-from minutebook.llm.frames import Groups, checkpointed, keeps_only_result, utf8_of
+from minutebook.llm.frames import checkpointed, keeps_only_result, utf8_of
 from minutebook.llm.warc_format import locate
+from minutebook.operators.skew import Groups
 from minutebook.sources.folders import Folder
 
 # The header field that carries a page's id.
