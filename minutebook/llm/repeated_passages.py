@@ -123,8 +123,9 @@ def _stretches(strings: DataFrame, deal: _Deal) -> DataFrame:
 
 @keeps_only_result
 def _stretch_places(strings: DataFrame, deal: _Deal) -> DataFrame:
-    schema = StructType([strings.schema["key"], *StructType.fromDDL("start long, end long, anchor long, recurs boolean")])
-    runs = checkpointed(strings.select("key", "data").mapInArrow(lambda batches: _anchor_runs(batches, deal), schema))
+    run = StructType.fromDDL("start long, end long, anchor long, recurs boolean")
+    schema = StructType([strings.schema["key"], *run])
+    runs = checkpointed(strings.mapInArrow(lambda batches: _anchor_runs(batches, deal), schema))
     anchors = Groups(runs, "anchor", "key")
     summary = anchors.agg(
         F.min(F.xxhash64("key", F.floor(F.col("start") / deal.tile))).alias("shard"),
@@ -137,7 +138,7 @@ def _stretch_places(strings: DataFrame, deal: _Deal) -> DataFrame:
 
 
 def _anchor_runs(batches: Iterable[pa.RecordBatch], deal: _Deal) -> Iterator[pa.RecordBatch]:
-    """The runs of windows, from ``start`` up to ``end``, that have one ``anchor``; and whether it ``recurs`` in them."""
+    """The runs of windows that have one ``anchor``, and whether it ``recurs`` in the run or in copies of it."""
     for batch in batches:
         data, offsets = bytes_of(batch["data"])
         window_ends = np.maximum(offsets[1:] - deal.window + 1, offsets[:-1])
@@ -159,7 +160,7 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], deal: _Deal) -> Iterator[pa.
                     "start": starts[heads] - offsets[owners],
                     "end": ends[bounds[1:] - 1] - offsets[owners],
                     "anchor": anchors[heads],
-                    "recurs": np.diff(bounds) > 1,
+                    "recurs": (np.diff(bounds) > 1) | (batch["copies"].to_numpy()[owners] > 1),
                 }
             )
 
