@@ -6,6 +6,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -62,8 +63,8 @@ def write_warc(
     revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes).select("page", "page.content"))
     date = as_utc(captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = captures.join(revisits, "page", "left").select(_record(date, content_type).alias("record"))
-    uri = target.uri
-    return records.mapInArrow(lambda batches: _write_file(batches, uri, compress), "path string, records long, bytes long")
+    write = partial(_write_file, folder=target.uri, compress=compress)
+    return records.mapInArrow(write, "path string, records long, bytes long")
 
 
 def base32_sha1(data: Column) -> Column:
@@ -82,7 +83,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     copies = Groups(checkpointed(pages), "content", "page")
     summary = copies.agg(F.min("page").alias("original"), F.count("*").alias("copies"))
     repeated = copies.join(summary.where(F.col("copies") > 1))
-    return repeated.where(F.col("page") != F.col("original")).select("page", "original")
+    return repeated.where(F.col("page") != F.col("original")).select("page", "original").distinct()
 
 
 def _record(date: str, content_type: str) -> Column:
