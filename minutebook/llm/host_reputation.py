@@ -35,7 +35,8 @@ _LEVELS = ("host", "domain", "suffix", "web")
 # A prior counts as this many pages: at least, if the outcomes can't tell, and at most.
 _WEAKEST, _DEFAULT_STRENGTH, _STRONGEST = 1.0, 10.0, 1000.0
 _GRID_POINTS, _GRID_ROWS = 1024, 128
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w{1,8};"
+# Elements that aren't the page's prose or merely repeat it, then comments, tags and character references.
+_MARKUP = r"(?is)<(script|style|title|h1|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w{1,8};"
 
 
 def judge_urls(
@@ -154,9 +155,11 @@ def _with_priors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
         (F.col("alpha") + F.col("bad")).alias("family_bad"),
         (F.col("alpha") + F.col("beta") + F.col("pages")).alias("family_pages"),
     )
-    rate = (F.col("family_bad") - told_bad) / (F.col("family_pages") - told_pages)
-    rate = F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))
-    return families.join(posteriors).withColumns({"alpha": strength * rate, "beta": strength * (1 - rate)})
+    evidence = F.col("family_pages") - told_pages
+    rate = F.least(F.greatest((F.col("family_bad") - told_bad) / evidence, F.lit(1e-6)), F.lit(1 - 1e-6))
+    # The parent's own rate is uncertain too, which widens the prior: this weight matches the variance of both steps.
+    weight = strength * evidence / (strength + evidence + 1)
+    return families.join(posteriors).withColumns({"alpha": weight * rate, "beta": weight * (1 - rate)})
 
 
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
