@@ -89,7 +89,7 @@ def _cases() -> list[dict]:
         for kind, form in ((kind, form) for kind, forms in formats.items() for form in forms):
             unannounced = {"kind": kind if is_telling else None, "format": form}
             cases += [unannounced, unannounced, {"kind": kind, "format": form, "cues": CUES[kind]}]
-            if kind not in ("email", "ip"):
+            if kind not in ("email", "ip") and not form.startswith("+"):
                 cases.append({"format": form, "cues": HARMLESS_CUES})
             if set(form) <= set("# "):
                 cases.append({"format": form, "units": UNITS})
