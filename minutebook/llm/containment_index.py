@@ -46,7 +46,8 @@ class Containment:
         letters = map_characters(points, lambda character: character.isalnum() * ord(character), np.uint64)
         word_starts = np.flatnonzero(np.diff(letters > 0))[::2] + 1
         # A polynomial hash of each word: weigh by the position in the slice, then divide out that of the word's start.
-        powers, inverses = (np.full(len(points), base, np.uint64).cumprod() for base in (GOLDEN, pow(GOLDEN, -1, 2**64)))
+        bases = (GOLDEN, pow(GOLDEN, -1, 2**64))
+        powers, inverses = (np.full(len(points), base, np.uint64).cumprod() for base in bases)
         words = mix(np.add.reduceat(letters * powers, word_starts) * inverses[word_starts])
         offsets = np.searchsorted(word_starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
         counts = np.maximum(np.diff(offsets) - self.shingle_words + 1, 0)

@@ -65,7 +65,8 @@ def _leaks(
     docs: DataFrame, key: Column, text_column: str, items: DataFrame, containment: Containment, block_bytes: int
 ) -> DataFrame:
     """The ``leaks`` of each document ``key`` that has some."""
-    leaks_type = ArrayType(StructType().add("item_id", items.schema["item_id"].dataType).add("containment", DoubleType()))
+    id_type = items.schema["item_id"].dataType
+    leaks_type = ArrayType(StructType().add("item_id", id_type).add("containment", DoubleType()))
     arrow_type = to_arrow_type(leaks_type)
 
     def search_for(block: list[Row]) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm.frames import checkpointed, keeps_only_result, text_of
@@ -82,7 +82,7 @@ def host_reputations(
 ) -> DataFrame:
     """A row for each host of ``outcomes`` and each further ``host`` of ``hosts``.
 
-    ``outcomes`` has a ``url`` and whether that page was ``bad``; null means unlabelled, and a repeated row counts again.
+    ``outcomes`` has a ``url`` and whether that page was ``bad``; null means unlabelled, and repeated rows all count.
     The result has ``host``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, and the
     ``bad_rate_bound`` that the rate exceeds with probability ``confidence``. Without any outcome all rates are a half.
     """
@@ -119,7 +119,7 @@ def content_outcomes(
 
 
 def beta_quantiles(alphas: np.ndarray, betas: np.ndarray, level: float) -> np.ndarray:
-    """Quantiles of beta distributions, by integrating the density of their log-odds, which is smooth and has one peak."""
+    """Quantiles of beta distributions, by integrating the density of their log-odds, which has one smooth peak."""
     shapes, inverse = np.unique(np.column_stack([alphas, betas]), axis=0, return_inverse=True)
     steps = np.linspace(-10, 10, _GRID_POINTS)
     quantiles = np.empty(len(shapes))
@@ -134,7 +134,7 @@ def beta_quantiles(alphas: np.ndarray, betas: np.ndarray, level: float) -> np.nd
 
 
 def _with_priors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
-    """The nodes of the first of ``levels``, which have ``pages`` and ``bad`` ones, with ``alpha`` and ``beta`` of a prior.
+    """Nodes of the first of ``levels``, given with ``pages`` and ``bad``, with their prior's ``alpha`` and ``beta``.
 
     A node's prior leaves its own pages out, as they would otherwise count twice. However many pages a node has, it
     tells its parent no more than one draw from the parent's distribution could, so a huge host doesn't speak for all.
@@ -163,7 +163,7 @@ def _with_priors(nodes: DataFrame, levels: tuple[str, ...]) -> DataFrame:
 
 
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
-    """Alpha plus beta of siblings' rates, by the method of moments: the variance within nodes over that between them."""
+    """Alpha plus beta of siblings' rates, by moments: the variance within nodes over that between them."""
     pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
     families = nodes.where(pages > 0).groupBy(parent)
     sums = families.agg(

@@ -32,7 +32,9 @@ class BoostedTrees:
     trees: tuple[Split | float, ...]
 
     @staticmethod
-    def fit(features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 5, rate: float = 0.4) -> BoostedTrees:
+    def fit(
+        features: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 5, rate: float = 0.4
+    ) -> BoostedTrees:
         """Add ``rounds`` trees, each a Newton step on the loss that the earlier ones leave, shrunk by ``rate``."""
         binned, margins, trees = np.clip(features, 0, _BINS - 1), np.zeros(len(labels)), []
         for _ in range(rounds):
@@ -77,7 +79,8 @@ def _merit(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
 def _evaluate(tree: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(tree, Split):
         return tree
-    return np.where(features[:, tree.feature] <= tree.limit, _evaluate(tree.low, features), _evaluate(tree.high, features))
+    goes_low = features[:, tree.feature] <= tree.limit
+    return np.where(goes_low, _evaluate(tree.low, features), _evaluate(tree.high, features))
 
 
 def _as_sql(tree: Split | float) -> str:

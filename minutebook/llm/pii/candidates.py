@@ -22,7 +22,7 @@ def is_card_number(match: Column) -> Column:
     """Whether a match has 12 to 19 digits that pass the Luhn check."""
     digits = F.regexp_extract_all(F.reverse(match), F.lit("[0-9]"), 0).cast("array<int>")
     doubled = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
-    checksum = F.aggregate(doubled, F.lit(0), lambda total, value: total + F.when(value > 9, value - 9).otherwise(value))
+    checksum = F.aggregate(doubled, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
     return F.when(F.length(digits_of(match)).between(12, 19), checksum % 10 == 0).otherwise(False)
 
 

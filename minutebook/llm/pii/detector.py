@@ -69,7 +69,8 @@ class PiiModel:
         margin = self.slope * self.trees.margin("features") + self.intercept
         probability = F.when(F.col("base"), 1.0).otherwise(1 / (1 + F.exp(-margin)))
         # Unlike a projection, a generator isn't copied into the filter, so the trees run once.
-        rated = candidates.withColumn("features", span_features()).withColumn("probability", F.explode(F.array(probability)))
+        described = candidates.withColumn("features", span_features())
+        rated = described.withColumn("probability", F.explode(F.array(probability)))
         threshold = constant(dict(self.thresholds), "map<string, double>")[F.col("kind")]
         return rated.where(F.col("base") | (F.col("probability") >= threshold)).drop("features")
 
@@ -85,7 +86,8 @@ def find_pii(docs: DataFrame, model: PiiModel, id_column: str = "doc_id", text_c
     key = document_key(id_column, text_column)
     chosen = model.select(propose_spans(docs.select(key.alias("key"), text_of(text_column).alias("text"))))
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    widest_first = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("base"), F.desc("probability"), rank)
+    precedence = (F.desc("end"), F.desc("base"), F.desc("probability"), rank)
+    widest_first = Window.partitionBy("key").orderBy("start", *precedence)
     reach = F.coalesce(F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     extends = F.col("end") > F.col("reach")
     span = F.struct("start", "end", "kind", "base", "probability")

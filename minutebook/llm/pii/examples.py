@@ -12,7 +12,13 @@ from minutebook.functions.literals import constant
 from minutebook.llm.pii.features import CUES, HARMLESS_CUES, UNITS
 
 # In a format, each of these characters stands for a random one of its alphabet.
-_ALPHABETS = {"#": digits, "~": ascii_lowercase, "^": ascii_uppercase, "%": digits + "abcdef", "*": ascii_letters + digits}
+_ALPHABETS = {
+    "#": digits,
+    "~": ascii_lowercase,
+    "^": ascii_uppercase,
+    "%": digits + "abcdef",
+    "*": ascii_letters + digits,
+}
 
 # Formats that are personal unless a harmless word announces them.
 _TELLING = {
@@ -24,7 +30,7 @@ _TELLING = {
         "~~é~~@~~~ü~~.~~",
     ),
     "ip": ("1##.##.1#.##", "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%:%%%%", "fe80::%%%%:%%%:%%%%:%%"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"),
+    "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####"),
     "phone": (
         "+1 (###) ###-####",
         "+## ### #######",
@@ -49,7 +55,7 @@ _AMBIGUOUS = {
 # Formats that look a little like personal data and never are: dates, times, amounts, versions, article codes and slugs.
 _HARMLESS = (
     *("20##-0#-1#", "0#.0#.20##", "0#/1#/19##", "20##-0#-2# 1#:##:##", "1#:##:##", "19##-20##", "19## 19## 20## 20##"),
-    *("##", "####", "######", "########", "# ### ### ###", "0.###############", "+#.##", "+## ###", "## ## ## ## ## ##"),
+    *("##", "####", "######", "########", "# ### ### ###", "0." + "#" * 15, "+#.##", "+## ###", "## ## ## ## ## ##"),
     *("0000 0000 0000 0000", "1#.0.1####.###", "#.##.3##.#", "~~~~~@#.##.#", "978-#-###-#####-#", "978##########"),
     *("~~~~-~~~-~~~~~~~-~~~~-20##", "~~~~~_~~~~~~~~_~~~~~~_#", "^^##^^^^^^^^", "%%:%%:%%"),
 )
@@ -75,7 +81,8 @@ def made_up_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
 
     def span(phrase: Column) -> Column:
         start = (phrase["slot"] * F.length(first) + F.length(phrase["lead"])).cast("long")
-        return F.struct(start.alias("start"), (start + F.length(phrase["value"])).alias("end"), phrase["kind"].alias("kind"))
+        end = start + F.length(phrase["value"])
+        return F.struct(start.alias("start"), end.alias("end"), phrase["kind"].alias("kind"))
 
     text, personal = F.concat(first, second), F.filter("phrases", lambda phrase: phrase["kind"].isNotNull())
     shouted = F.when(F.col("id") % 8 == 0, F.upper(text)).otherwise(text)

@@ -26,7 +26,8 @@ HARMLESS_CUES = (
 UNITS = ("bytes", "kg", "km", "ms", "usd", "eur", "people", "views")
 
 _COUNTED = ("[0-9]", "[a-z]", "[A-Z]", "[g-zG-Z]", " ", "-", r"\.", ":", r"[(\[]", "[_/]", "[0-9]+")
-_SHAPES = (r"\A\+", r"\A0", r"\A97[89]", r"\A(?:19|20)[0-9]{2}[ ./-]", r"[ ./-](?:19|20)[0-9]{2}\z", "::", r"[a-zA-Z]\z")
+_YEAR = "(?:19|20)[0-9]{2}"
+_SHAPES = (r"\A\+", r"\A0", r"\A97[89]", rf"\A{_YEAR}[ ./-]", rf"[ ./-]{_YEAR}\z", "::", r"[a-zA-Z]\z")
 _ENDINGS_BEFORE = (r"\p{Alnum}\z", r"\p{Alnum}[.,:/_-]\z", r"[0-9)] \z", r"[#$€£] ?\z", r"\+\z", r"""[=:] ?["']?\z""")
 _BEGINNINGS_AFTER = (r"\A\p{Alnum}", r"\A[.,:/_@-]\p{Alnum}", r"\A [0-9]", rf"(?i)\A ?(?:{'|'.join(UNITS)})\b")
 

@@ -101,7 +101,8 @@ def preference_pairs(grades: DataFrame, max_examples: int = MAX_EXAMPLES, rivals
     is_good = F.col("grade") == 1
     seats = F.when(is_good, max(bad, 1)).otherwise(max(good, 1))
     draws = F.array(*(F.pmod(F.xxhash64("id", F.lit(draw)), seats) + 1 for draw in range(rivals)))
-    challenges = seated.select(F.col("id").alias("rival"), (1 - F.col("grade")).alias("grade"), F.explode(draws).alias("seat"))
+    other_grade = (1 - F.col("grade")).alias("grade")
+    challenges = seated.select(F.col("id").alias("rival"), other_grade, F.explode(draws).alias("seat"))
     return challenges.join(seated, ["grade", "seat"]).select(
         F.when(is_good, F.col("id")).otherwise(F.col("rival")).alias("winner"),
         F.when(is_good, F.col("rival")).otherwise(F.col("id")).alias("loser"),
@@ -129,7 +130,8 @@ def fit_ranker(
         ordered = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser"), "winner", "loser")
         sample = checkpointed(ordered.limit(max_pairs))
         wanted = F.broadcast(sample.select(F.explode(F.array("winner", "loser")).alias("id")))
-        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(wanted, "id", "left_semi")
+        corpus = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        texts = corpus.join(wanted, "id", "left_semi")
         described = texts.select("id", map_texts(text_of("text"), as_lists, "array<double>").alias("features"))
         examples = described.groupBy("id").agg(F.min("features").alias("features")).toArrow()
         row_of = {example: row for row, example in enumerate(examples["id"].to_pylist())}
@@ -139,7 +141,9 @@ def fit_ranker(
     return QualityRanker(tuple(fit_logistic(differences, np.ones(len(known)), penalty).tolist()))
 
 
-def cut_at_quantile(ranker: QualityRanker, docs: DataFrame, reject_share: float, text_column: str = "text") -> QualityRanker:
+def cut_at_quantile(
+    ranker: QualityRanker, docs: DataFrame, reject_share: float, text_column: str = "text"
+) -> QualityRanker:
     """``ranker`` with the threshold that rejects the worst ``reject_share`` of all ``docs``; ties at the line pass."""
     values, counts = _histogram(docs.select(ranker.merit(text_column).alias("merit")))
     return replace(ranker, threshold=_quantile(values, counts, reject_share))

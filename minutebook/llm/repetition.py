@@ -46,7 +46,9 @@ class RepetitionRules:
     max_shares: Mapping[str, float] = field(default_factory=lambda: MAX_SHARES)
 
 
-def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text_column: str = "text") -> DataFrame:
+def judge_repetition(
+    docs: DataFrame, rules: RepetitionRules = RepetitionRules(), text_column: str = "text"
+) -> DataFrame:
     """``docs`` with the measures of :func:`measure_repetition`, ``base_failed``, and ``kept`` if no rule fails.
 
     Each row is judged alone, without a shuffle. A null or empty text has all measures zero and too few words. A value
@@ -55,7 +57,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
 
     def verdicts(found: Column) -> dict[str, Column]:
         words = found["n_words"]
-        base_failed = (words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_word_percent * words)
+        is_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_word_percent * words
+        base_failed = (words < rules.min_words) | is_repetitive
         within = [found[name] <= limit for name, limit in rules.max_shares.items()]
         passed = reduce(operator.and_, within, found["n_symbols"] <= rules.max_symbols_per_word * words)
         measures = {name: found[name] for name in (*COUNTS, *MAX_SHARES)}

@@ -84,7 +84,7 @@ def _entered_ranges(files: DataFrame, range_bytes: int, most_ranges: int, tasks:
 
 
 def _chain_from_file_starts(hops: DataFrame, most_hops: int) -> DataFrame:
-    """The hops from ``entry`` to ``exit`` that can be reached from byte zero. Each round doubles their ``target``'s reach."""
+    """The hops from ``entry`` to ``exit`` that byte zero leads to. Each round doubles the way to a ``target``."""
     exits = hops.select("path", F.explode(F.array(F.lit(0).cast("long"), "exit")).alias("entry")).distinct()
     nodes = hops.join(exits, ["path", "entry"]).withColumns({"target": F.col("exit"), "reached": F.col("entry") == 0})
     for _ in range(max(most_hops - 1, 0).bit_length()):

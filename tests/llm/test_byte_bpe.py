@@ -30,8 +30,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample_dir, t
 
     def expected(doc_id, text):
         ids = encoding.encode_ordinary(text)
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
-        return dict(zip(("doc_id", "n_tokens", "ids_sha256", "decoded_sha256"), (doc_id, len(ids), *digests), strict=True))
+        digests = {"ids_sha256": struct.pack(f"<{len(ids)}I", *ids), "decoded_sha256": text.encode()}
+        return {"doc_id": doc_id, "n_tokens": len(ids)} | {k: hashlib.sha256(v).hexdigest() for k, v in digests.items()}
 
     assert_same_rows(token_round_trip(spark, str(tmp_path)), [expected(doc_id, text or "") for doc_id, text in rows])
 
@@ -42,7 +42,8 @@ def test_gaps_ties_and_tokens_that_no_merge_reaches(spark):
     for row in passed_through(tokenizer.tokenize(documents(spark, with_odd_rows(["aaa", "abc ab", "xyz", "xyzz"])))):
         assert row["token_ids"] == oracle(ranks).encode_ordinary(row["text"] or "")
         assert row["n_tokens"] == len(row["token_ids"])
-    lists = spark.createDataFrame([([300, 255],), ([],), (None,), ([257],), ([-1],), ([301],), ([999],)], "ids array<int>")
+    given = [[300, 255], [], None, [257], [-1], [301], [999]]
+    lists = spark.createDataFrame([(ids,) for ids in given], "ids array<int>")
     assert [row[0] for row in lists.select(tokenizer.decode("ids")).collect()] == [b"xyz\xff", b"", *[None] * 5]
 
 
