@@ -86,11 +86,14 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 
 def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     unseen = made_up_examples(spark, 5000).join(made_up_examples(spark).select("text"), "text", "left_anti")
-    wanted, found = set(), set()
+    wanted, found, added = set(), set(), set()
     for row in rows_of(find_pii(unseen.withColumn("doc_id", F.lit(0)), model)):
         wanted |= {(row["text"], span["start"], span["end"]) for span in row["spans"]}
         found |= {(row["text"], span["start"], span["end"]) for span in row["pii_spans"]}
-    assert len(wanted & found) > 0.93 * max(len(wanted), len(found))
+        added |= {(row["text"], span["start"], span["end"]) for span in row["pii_spans"] if not span["base"]}
+    assert len(wanted & found) > 0.97 * len(wanted)
+    # Base spans stay by rule, even an order number that passes the Luhn check, so precision is that of the added ones.
+    assert len(wanted & added) > 0.97 * len(added)
 
 
 def test_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
