@@ -10,6 +10,7 @@ import base64
 import json
 import math
 import re
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 
@@ -40,15 +41,21 @@ def event_to_json(event: Column) -> Column:
     return line
 
 
-def parse_json_event(payload: bytes) -> dict | None:
-    """The fields of the event in a JSON payload, or ``None`` if it isn't exactly one event object.
+def parse_json_events(payloads: Iterable[bytes]) -> list[dict | None]:
+    """The fields of the event in each JSON payload, or ``None`` if it isn't exactly one event object.
 
     Names may be lowerCamel or snake_case, and null means absent. An unknown name, a value of the
     wrong type, two kinds in one attribute or a malformed time makes the whole payload undecodable.
     """
+    # A number with a fraction or an exponent may still be an integer of more bits than a float has.
+    decoder = json.JSONDecoder(parse_float=Decimal)
+    return [_event(payload, decoder) for payload in payloads]
+
+
+def _event(payload: bytes, decoder: json.JSONDecoder) -> dict | None:
     event = {"id": "", "type": "", "source": "", "attributes": []}
     try:
-        for name, value in json.loads(payload.decode()).items():
+        for name, value in decoder.decode(payload.decode()).items():
             read = _MEMBER_READERS[name]
             if value is not None:
                 event[name] = read(value)
@@ -88,14 +95,14 @@ def _boolean(value: bool) -> bool:
     return value
 
 
-def _integer(value: str | float) -> int:
+def _integer(value: str | int | Decimal) -> int:
     _require(_NUMBER.fullmatch(str(value)))
     number = Decimal(value)
     _require(-(2**63) <= number < 2**63 and number == number.to_integral_value())
     return int(number)
 
 
-def _double(value: str | float) -> float:
+def _double(value: str | int | Decimal) -> float:
     _require(value in ("NaN", "Infinity", "-Infinity") or _NUMBER.fullmatch(str(value)) and math.isfinite(float(value)))
     return float(value)
 

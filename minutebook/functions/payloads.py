@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions import event_binary, event_json, wire
 from minutebook.functions.event_binary import decode_events, encode_events
-from minutebook.functions.event_json import parse_json_event
+from minutebook.functions.event_json import parse_json_events
 from minutebook.schemas import BINARY, EVENT, STRING, optional, record
 
 DECODED = record(optional("form", STRING), optional("event", EVENT))
@@ -39,7 +39,7 @@ def decode_payloads(payloads: pa.Array) -> pa.Array:
     """Decode one Arrow batch: all of it as binary, and then the failures as JSON."""
     from_binary = decode_events(payloads)
     failed = pc.indices_nonzero(from_binary.is_null()).to_numpy()
-    from_json = pa.array(map(parse_json_event, payloads.take(failed).to_pylist()), from_binary.type)
+    from_json = pa.array(parse_json_events(payloads.take(failed).to_pylist()), from_binary.type)
     position = np.arange(len(payloads))
     position[failed] = len(payloads) + np.arange(len(failed))
     events = pa.concat_arrays([from_binary, from_json]).take(position)

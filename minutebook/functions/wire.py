@@ -2,11 +2,14 @@
 
 Spark's ``from_protobuf`` is a separate package and fails on times beyond its timestamp range,
 while a protobuf runtime costs Python calls for every field of every row. Here all messages of a
-batch advance one field at a time, so Python runs once per field position, not once per row.
+batch advance one field at a time, so Python runs once per field position, not once per row. The
+last few messages are finished one by one, so that one with very many fields can't hold up its batch.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +18,10 @@ import pyarrow.compute as pc
 
 VARINT, FIXED64, DELIMITED, GROUP_START, GROUP_END, FIXED32 = range(6)
 _MAX_VARINT_BYTES = 10
+_VARINT_BYTES = re.compile(rb"[\x80-\xff]{0,9}.", re.DOTALL)
 _MAX_GROUP_DEPTH = 100
+# For fewer messages than this, a step on whole arrays costs more than one in Python for each.
+MIN_MESSAGES_IN_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -102,39 +108,57 @@ class Messages:
 
 def _split(data: np.ndarray, begin: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split byte ranges into fields: which ranges are malformed, and (range, tag, value, end) of the rest."""
-    malformed = np.zeros(len(begin), bool)
-    depth = np.zeros(len(begin), np.int64)
     row = np.flatnonzero(begin < limit)
-    position = begin[row]
-    steps = [np.empty((5, 0), np.int64)]
-    while len(row):
-        tag, content = _read_varints(data, position)
-        wire = tag & 7
-        # A second varint is read in any case; the wire type then says whether it was a value, a length or neither.
-        value, after = _read_varints(data, np.minimum(content, limit[row]))
-        end = np.choose(wire, [after, content + 8, after + value, content, content, content + 4, -1, -1])
-        level = depth[row] + (wire == GROUP_START)
-        depth[row] = level - (wire == GROUP_END)
-        steps.append(np.stack([row, tag, value, end, level]))
-
-        has_number = (tag >= 8) & (tag < 2**32)
-        fits = (content <= end) & (end <= limit[row]) & ((wire != DELIMITED) | (value >= 0))
-        sound = has_number & fits & (depth[row] >= 0) & (level <= _MAX_GROUP_DEPTH)
-        malformed[row[~sound]] = True
-        unfinished = sound & (end < limit[row])
+    position, steps = begin[row], []
+    while len(row) >= MIN_MESSAGES_IN_STEP:
+        steps.append(_read_fields(data, row, position, limit[row]))
+        _, _, _, end, sound = steps[-1]
+        unfinished = (sound == 1) & (end < limit[row])
         row, position = row[unfinished], end[unfinished]
+    rest = [(one, start) for one, at in zip(row, position, strict=True) for start in _starts(data.data, at, limit[one])]
+    row, position = np.array(rest, np.int64).reshape(-1, 2).T
+    fields = np.concatenate([*steps, _read_fields(data, row, position, limit[row])], axis=1)
+    fields = fields.take(np.argsort(fields[0], kind="stable"), axis=1)
+    row, tag, _, _, sound = fields
 
-    fields = np.concatenate(steps, axis=1)
-    row, tag, _, _, level = fields
     # Groups are an obsolete way to nest fields. They are skipped, but each must close under its own number.
-    malformed |= depth != 0
+    nesting = (tag & 7 == GROUP_START).astype(np.int64) - (tag & 7 == GROUP_END)
+    unclosed = np.bincount(row, nesting, len(begin)).astype(np.int64)
+    depth = np.cumsum(nesting) - (np.cumsum(unclosed) - unclosed)[row]
+    level = depth + (nesting < 0)
+    malformed = unclosed != 0
+    malformed[row[(sound == 0) | (depth < 0) | (level > _MAX_GROUP_DEPTH)]] = True
     marks = np.flatnonzero(np.isin(tag & 7, (GROUP_START, GROUP_END)) & ~malformed[row])
     opening, closing = marks[np.lexsort((level[marks], row[marks]))].reshape(-1, 2).T
     malformed[row[opening][tag[opening] >> 3 != tag[closing] >> 3]] = True
 
-    kept = np.flatnonzero((level == 0) & ~malformed[row])
-    in_wire_order = kept[np.argsort(row[kept], kind="stable")]
-    return malformed, fields[:4].take(in_wire_order, axis=1)
+    return malformed, fields[:4].compress((level == 0) & ~malformed[row], axis=1)
+
+
+def _read_fields(data: np.ndarray, row: np.ndarray, position: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """The (range, tag, value, end, whether it is sound) of the field at each position."""
+    tag, content = _read_varints(data, position)
+    wire = tag & 7
+    # A second varint is read in any case; the wire type then says whether it was a value, a length or neither.
+    value, after = _read_varints(data, np.minimum(content, limit))
+    end = np.choose(wire, [after, content + 8, after + value, content, content, content + 4, -1, -1])
+    has_number = (tag >= 8) & (tag < 2**32)
+    fits = (content <= end) & (end <= limit) & ((wire != DELIMITED) | (value >= 0))
+    return np.stack([row, tag, value, end, has_number & fits])
+
+
+def _starts(data: memoryview, position: int, limit: int) -> Iterator[int]:
+    """Where the fields of one message start. Nothing is checked here: what follows a malformed field is moot."""
+    position, limit = int(position), int(limit)
+    while position < limit:
+        yield position
+        wire, position = data[position] & 7, _VARINT_BYTES.match(data, position).end()
+        if wire in (VARINT, DELIMITED):
+            digits = _VARINT_BYTES.match(data, position)
+            position = digits.end()
+            if wire == DELIMITED:
+                position += sum((byte & 0x7F) << 7 * place for place, byte in enumerate(digits[0])) % 2**64
+        position += 8 * (wire == FIXED64) + 4 * (wire == FIXED32)
 
 
 def _read_varints(data: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

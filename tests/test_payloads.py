@@ -1,6 +1,7 @@
 """The payload codec on Arrow batches, checked against the protobuf runtime. All payloads are made up."""
 
 import json
+import time
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from minutebook.functions.event_binary import decode_events, encode_events
 from minutebook.functions.payloads import decode_payloads
+from minutebook.functions.wire import MIN_MESSAGES_IN_STEP
 from minutebook.schemas import EVENT
 from tests.support import protos
 from tests.support.frames import arrow_table, is_same
@@ -75,7 +77,9 @@ def test_encoded_events_decode_to_themselves(batch):
     st.lists(damaged() | st.binary() | st.recursive(st.sampled_from([b"", b"k", b"\xff"]), field_sequences), max_size=8)
 )
 def test_any_bytes_decode_as_the_runtime_decodes_them(payloads):
-    assert is_same(decode_events(pa.array(payloads, pa.binary())).to_pylist(), list(map(protos.from_binary, payloads)))
+    expected = list(map(protos.from_binary, payloads))
+    for copies in (1, MIN_MESSAGES_IN_STEP // 2, MIN_MESSAGES_IN_STEP):
+        assert is_same(decode_events(pa.array(payloads * copies, pa.binary())).to_pylist(), expected * copies)
 
 
 @pytest.mark.parametrize(
@@ -112,6 +116,20 @@ def test_a_slice_of_a_batch_decodes_like_its_rows():
     assert decode_events(pa.array(payloads)[2:]).field("id").to_pylist() == ["2", "3"]
 
 
+def test_a_payload_with_very_many_fields_does_not_hold_up_its_batch():
+    ordinary = protos.to_binary(protos.event())
+    started = time.process_time()
+    decoded = decode_events(pa.array([b"\x78\x01" * 100_000 + ordinary, *[ordinary] * 100])).to_pylist()
+    assert time.process_time() - started < 1
+    assert decoded == [decoded[-1]] * 101
+
+
+@pytest.mark.parametrize("number", ["9007199254740993.0", "9.007199254740993e15", '"9007199254740993.00"'])
+def test_json_integers_keep_all_bits_however_they_are_written(number):
+    (decoded,) = decode_payloads(pa.array([b'{"attributes": {"n": {"intValue": %s}}}' % number.encode()])).to_pylist()
+    assert decoded["event"]["attributes"][0]["int_value"] == 2**53 + 1
+
+
 def test_forms_are_tried_in_order():
     event = protos.event(customer="")
     assert decoded(protos.to_binary(event)) == {"form": "binary", "event": event}
