@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from minutebook.functions.attributes import stored_attribute
 from minutebook.functions.instants import read_as_utc
 from minutebook.functions.rules import is_blank
-from minutebook.schemas import BOOLEAN, LONG, optional, record
+from minutebook.schemas import LONG, optional, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,14 +26,11 @@ def activity_events(activity: DataFrame, integer_properties: Sequence[str]) -> D
     if isinstance(activity.schema["ts"].dataType, TimestampNTZType):
         time = read_as_utc(time)
 
-    # The properties are parsed inside an envelope, because from_json ignores whatever follows the first value.
     members = record(*(optional(name, LONG) for name in integer_properties))
-    envelope = record(optional("body", members), optional("complete", BOOLEAN))
-    parsed = F.from_json(F.concat(F.lit('{"body":'), "props", F.lit(',"complete":true}')), envelope, _STRICT_JSON)
-    properties = F.when(F.col("parsed.complete"), F.col("parsed.body"))
+    parsed = F.when(_is_one_json_value(F.col("props")), F.from_json("props", members, _STRICT_JSON))
     attributes = F.array(
         stored_attribute("value", "float", F.col("value")),
-        *(stored_attribute(name, "int", properties[name]) for name in integer_properties),
+        *(stored_attribute(name, "int", F.col("parsed")[name]) for name in integer_properties),
     )
     usable = activity.where(F.col("ts").isNotNull() & ~is_blank(F.col("event_type")))
     return usable.withColumn("parsed", parsed).select(
@@ -44,3 +41,13 @@ def activity_events(activity: DataFrame, integer_properties: Sequence[str]) -> D
         time.alias("event_ts"),
         F.array_compact(attributes).alias("attributes"),
     )
+
+
+def _is_one_json_value(text: Column) -> Column:
+    """``from_json`` ignores whatever follows the first value, so the text is tried as the first of two list items.
+
+    The second is the text's own hash, which the text can't contain and so can't close the list with.
+    """
+    seal = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return (F.size(items) == 2) & (F.get(items, 1) == seal)
