@@ -8,11 +8,13 @@ would pair every request for a popular series with every row of it. Then each re
 *probe* per UTC day, which joins the widest pre-aggregated pieces (see
 :mod:`minutebook.operators.pieces`) that give its exact answer. So a busy series spreads over as many
 tasks as it has days, and a day inside a range costs one piece, or 96 if an interval ends within it,
-however many rows it holds.
+however many rows it holds. The requests of a popular series are also dealt into *lanes*, each with its
+own copy of the pieces, so that no task is left with all requests for one day.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -41,6 +43,7 @@ _REQUEST_BYTES_BESIDES_NAME = 160
 # A series with more requests than this is summed up for several eras: one per day of reading, up to a limit.
 POPULAR_FROM = 10_000
 MAX_ERAS = 16
+REQUESTS_PER_LANE = 2500
 # If the requests span more than this, it pays to look up which days have rows.
 _LONG_SPAN = 1500 * DAY
 _END_OF_TIME = 2**62
@@ -54,7 +57,7 @@ class _Scope(NamedTuple):
     earliest_read: int
     latest_read: int
     names: list[str] | None
-    popular: list[str]
+    popular: dict[str, int]
     fits_broadcast: bool
 
 
@@ -119,11 +122,11 @@ def _scope_of(ranges: DataFrame) -> _Scope:
     limits = (F.min("first"), F.max("last"), F.min("read"), F.max("read"))
     by_name = ranges.groupBy("name").agg(F.count("*").alias("requests"), *limits)
     most_asked = by_name.orderBy(F.desc("requests")).take(MAX_PUSHED_NAMES + 1)
-    popular = [name for name, requests, *_ in most_asked if requests > POPULAR_FROM]
+    popular = {name: requests for name, requests, *_ in most_asked if requests > POPULAR_FROM}
     if len(most_asked) > MAX_PUSHED_NAMES:
         return _Scope(*ranges.agg(*limits).first(), names=None, popular=popular, fits_broadcast=False)
     if not most_asked:
-        return _Scope(0, 0, 0, 0, names=[], popular=[], fits_broadcast=True)
+        return _Scope(0, 0, 0, 0, names=[], popular={}, fits_broadcast=True)
     names, counts, firsts, lasts, earliest_reads, latest_reads = zip(*most_asked, strict=True)
     size = sum(requests * (len(name.encode()) + _REQUEST_BYTES_BESIDES_NAME) for name, requests, *_ in most_asked)
     fits = max(counts) <= MAX_BROADCAST_PER_SERIES and size <= MAX_BROADCAST_BYTES
@@ -162,7 +165,7 @@ def _parts_from_rows(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _parts_from_pieces(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
     """Each request with the statistics that it sees per ``interval``; a minute that a bound cuts has a row apart."""
-    time = F.col("begin")
+    time = F.col("minute")
     interval = F.coalesce("interval", _interval_at(time, F.coalesce("offset", _offset_at(time)))).alias("interval")
     cut_minute = F.when(F.isnotnull("row_time"), time).alias("cut_minute")
     as_minute = F.struct(*one_minute(by_own_function(F.col("total"), F.col("lowest"), F.col("highest"))))
@@ -170,6 +173,7 @@ def _parts_from_pieces(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> Dat
     # Every pair passes through this aggregate, so its keys are only numbers; the request's text rejoins afterwards.
     return (
         _pieces_seen(rows, ranges, scope)
+        .withColumn("minute", round_down(F.col("begin"), MINUTE))
         .groupBy("request_id", interval, cut_minute)
         .agg(*combined())
         .join(ranges, "request_id")
@@ -181,10 +185,14 @@ def _parts_from_pieces(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> Dat
 def _pieces_seen(rows: DataFrame, ranges: DataFrame, scope: _Scope) -> DataFrame:
     """The pairs of a probe and a piece that belongs in its answer."""
     era_count = min(MAX_ERAS, (scope.latest_read - scope.earliest_read) // DAY + 1)
-    eras = Eras(scope.earliest_read, scope.latest_read, scope.popular, era_count)
+    eras = Eras(scope.earliest_read, scope.latest_read, list(scope.popular), era_count)
+    lane_counts = {name: math.ceil(requests / REQUESTS_PER_LANE) for name, requests in scope.popular.items()}
+    lanes = F.coalesce(constant(lane_counts, "map<string, long>")[F.col("name")], F.lit(1))
+    dealt = ranges.withColumn("lane", F.zeroifnull(F.pmod(F.xxhash64("request_id"), lanes)))
+    copies = cut_into_pieces(rows, eras).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Spark would estimate the probes by the size of the requests and might broadcast them.
-    probes = _probes(ranges, _midnights_to_probe(rows, scope), eras).hint("merge")
-    pairs = probes.join(cut_into_pieces(rows, eras), ["name", "shelf", "slot", "era"])
+    probes = _probes(dealt, _midnights_to_probe(rows, scope), eras).hint("merge")
+    pairs = probes.join(copies, ["name", "shelf", "slot", "era", "lane"])
     is_current = F.expr("written <= read AND (superseded IS NULL OR read < superseded)")
     is_inside = F.expr("first <= begin AND end <= last")
     is_inside_cut_minute = ~is_inside & F.expr("row_time BETWEEN first AND last")
