@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from minutebook.operators.cache_outcomes import mark_outcomes
 from minutebook.operators.intervals import answer_requests, pack
 from minutebook.operators.requests import read_time
+from minutebook.operators.skew import Groups
 from minutebook.operators.spans import time_span
-from minutebook.schemas import STORED_ANSWER, STORED_KEY
+from minutebook.schemas import PACKED_ANSWER, STORED_ANSWER, STORED_KEY
 from minutebook.sources.catalog import ANSWER_LIFETIME
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import materialize
@@ -48,5 +49,8 @@ def serve_with_store(
         misses = misses.join(entries, STORED_KEY.names, "left_anti")
     store.append(misses, load)
 
+    answers = misses if entries is None else misses.unionByName(entries.drop("day"))
+    entry = F.struct(*STORED_KEY.names).alias("entry")
     hits = marked.where(outcome == "hit").withColumn("read_ts", read_time(F.col("stored_at")))
-    return computed.unionByName(hits.join(store.full_scan().drop("day"), STORED_KEY.names))
+    served = Groups(hits.select("*", entry), "entry", "request_id").look_up(answers.select(entry, *PACKED_ANSWER.names))
+    return computed.unionByName(served.drop("entry"))

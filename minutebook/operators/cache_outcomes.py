@@ -12,8 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import HOUR, period_number, shifted, utc_date
+from minutebook.functions.instants import HOUR, MINUTE, period_number, shifted, utc_date
+from minutebook.operators.as_of import totals_as_of
 from minutebook.operators.requests import SETTLED_AGE, STALENESS, accepted, check, read_time
+from minutebook.operators.skew import Groups
 from minutebook.schemas import REQUEST_KEY
 from minutebook.session import spread
 from minutebook.sources.catalog import ANSWER_LIFETIME
@@ -36,16 +38,17 @@ def mark_outcomes(
     if entries is not None:
         candidates = candidates.unionByName(entries.select(candidates.columns))
 
-    # An entry is alive in two periods, and joining on the period spreads a hot key over time.
+    # An entry is alive in two periods, so a request meets at most two entries of its key.
     period = _period("stored_at")
     lives = _misses(candidates, max_per_task).withColumn("period", F.explode(F.array(period, period + 1)))
+    slot = F.struct(*REQUEST_KEY, "period").alias("slot")
+    refreshes = Groups(settled.withColumn("period", _period(asked_at)).select("*", slot), "slot", "request_id")
     is_miss = (F.col("stored_by") == F.col("request_id")) & (F.col("stored_at") == asked_at)
     served = (
-        settled.withColumn("period", _period(asked_at))
-        .join(lives, [*REQUEST_KEY, "period"])
+        refreshes.look_up(lives.select(slot, "stored_at", "stored_by"))
         .where((F.col("stored_at") <= asked_at) & (asked_at < _expiry("stored_at")))
         .withColumn("outcome", F.when(is_miss, "miss").otherwise("hit"))
-        .drop("period")
+        .drop("period", "slot")
     )
     bypassed = requests.where(~F.col("settled")).withColumn("outcome", F.lit("bypass"))
     return served.unionByName(bypassed, allowMissingColumns=True)
@@ -68,23 +71,31 @@ def daily_outcomes(marked: DataFrame) -> DataFrame:
 
 
 def overlooked_rows(requests: DataFrame, rows: DataFrame, settled_age: timedelta = SETTLED_AGE) -> DataFrame:
-    """Per hit in a log of requests, the rows of its range that were written since its answer was stored."""
-    marked = mark_outcomes(accepted(check(requests, settled_age)))
-    hits = marked.where(F.col("outcome") == "hit").withColumn("stored_read_ts", read_time(F.col("stored_at")))
+    """Per hit in a log of requests, the rows of its range that were written since its answer was stored.
+
+    Rows are joined once to each stored answer, and its hits then read their counts off a running total.
+    """
+    hits = materialize(mark_outcomes(accepted(check(requests, settled_age))).where(F.col("outcome") == "hit"))
+    stored_read = read_time(F.col("stored_at")).alias("stored_read_ts")
+    last_read = F.max("read_ts").alias("read_ts")
+    answers = hits.groupBy("stored_by", "name", "start_ts", "end_ts", stored_read).agg(last_read)
     # The miss was settled too, so only the few rows that came this late can have been overlooked.
     late = rows.where(F.col("insert_ts") >= shifted("interval_ts", settled_age - STALENESS))
 
-    # Hits and rows meet by the hour of writing: a hit spans at most 25 of them, whatever its range.
+    # Answers and rows meet by the hour of writing: an answer lives in at most 25 of them, whatever its range.
     hours = F.sequence(period_number("stored_read_ts", HOUR), period_number("read_ts", HOUR))
-    return (
-        spread(hits, "request_id")
+    overlooked = (
+        spread(answers, "stored_by")
         .withColumn("hour", F.explode(hours))
         .hint("merge")
         .join(late.withColumn("hour", period_number("insert_ts", HOUR)), ["name", "hour"])
         .where("interval_ts BETWEEN start_ts AND end_ts AND stored_read_ts < insert_ts AND insert_ts <= read_ts")
-        .groupBy("request_id", "stored_by")
+        .groupBy("stored_by", F.col("insert_ts").alias("time"))
         .agg(F.count("*").alias("overlooked_rows"), F.min("insert_ts").alias("first_overlooked_ts"))
     )
+    reads = hits.select("request_id", "stored_by", F.col("read_ts").alias("time"))
+    measures = {"overlooked_rows": F.sum, "first_overlooked_ts": F.min}
+    return totals_as_of(overlooked, reads, "stored_by", measures, MINUTE).where("overlooked_rows > 0").drop("time")
 
 
 def _misses(candidates: DataFrame, max_per_task: int) -> DataFrame:

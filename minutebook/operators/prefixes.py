@@ -11,21 +11,26 @@ from minutebook.functions.series import own_function
 from minutebook.operators.requests import read_time
 from minutebook.schemas import CUSTOMER_ATTRIBUTE, SOURCE_ATTRIBUTE, TYPE_ATTRIBUTE
 
+_LANES = 32
+
 
 def prefix_join(rows: DataFrame, text: Column, prefixes: DataFrame, prefix: Column) -> DataFrame:
     """Join each row to the ``prefixes`` that its ``text`` starts with.
 
     A ``startswith`` condition would be a nested loop over both tables. Here the text is cut at each
     length that a prefix has, which makes it a join on equal keys. Only those lengths are collected.
+    A short prefix may match every row, so the rows are dealt by their text into lanes that each have all prefixes.
     """
     lengths = sorted(length for (length,) in prefixes.select(F.length(prefix)).distinct().collect())
     keyed = (
         rows.withColumn("_length", F.explode(constant(lengths, "array<int>")))
         .where(F.col("_length") <= F.length(text))
         .withColumn("_prefix", F.left(text, F.col("_length")))
+        .withColumn("_lane", F.pmod(F.hash(text), F.lit(_LANES)))
     )
     wanted = prefixes.withColumns({"_prefix": prefix, "_length": F.length(prefix)})
-    return keyed.join(wanted, ["_prefix", "_length"]).drop("_prefix", "_length")
+    in_all_lanes = wanted.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    return keyed.join(in_all_lanes, ["_prefix", "_length", "_lane"]).drop("_prefix", "_length", "_lane")
 
 
 def matching_series(rows: DataFrame, listings: DataFrame) -> DataFrame:

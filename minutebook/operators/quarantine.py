@@ -11,6 +11,7 @@ from minutebook.functions.messages import identity, message_attribute, publish_o
 from minutebook.functions.rules import ID_MISMATCH, all_violations, is_blank, reason_of
 from minutebook.operators.dedup import keep_first
 from minutebook.operators.ingest import decode, judge, quarantined, validate
+from minutebook.operators.skew import Groups
 from minutebook.schemas import ID_ATTRIBUTE
 from minutebook.session import concurrently
 from minutebook.sources.loads import Load
@@ -83,8 +84,10 @@ def find_shadowed(messages: DataFrame) -> DataFrame:
     Rows have the columns of the event table besides those that describe the two messages.
     """
     is_valid = F.col("error").isNull()
+    # Only an identity with several messages can qualify, so the others aren't decoded.
+    senders = Groups(messages.withColumn("identity", identity()), "identity", "message_id")
+    judged = judge(senders.join(materialize(senders.agg(F.count("*").alias("sent")).where(F.col("sent") > 1))))
     # Payloads are smaller than decoded events, so they are shuffled and the few results decoded again.
-    judged = judge(messages).withColumn("identity", identity())
     by_identity = judged.groupBy("identity").agg(
         F.min(F.struct("publish_time", "message_id", "error")).alias("first"),
         F.min(F.when(is_valid, F.struct("publish_time", "message_id", "payload"))).alias("valid"),
