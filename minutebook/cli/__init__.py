@@ -5,9 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from minutebook.cli import queries, streams, upkeep
-from minutebook.cli.options import OPTIONS, moved_places
+from minutebook.cli.options import OPTIONS, moved_places, present
 from minutebook.session import build_session
 from minutebook.sources.workspace import Workspace
 
@@ -20,7 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = job.__name__.removesuffix("_command").replace("_", "-")
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
         subcommand.set_defaults(job=job, workspace=None, shards=None)
-        for option in options.split():
+        for option in [*options.split(), "--now", "--no-expiry"]:
             subcommand.add_argument(option, **OPTIONS[option])
     return parser
 
@@ -31,4 +32,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("minutebook").setLevel(logging.INFO)
     spark = build_session(f"minutebook {args.command}")
-    args.job(Workspace(spark, args.workspace, args.shards, moved_places(args)), args)
+    clock = None if args.no_expiry else partial(present, args)
+    args.job(Workspace(spark, args.workspace, args.shards, moved_places(args), clock), args)

@@ -6,7 +6,7 @@ import importlib
 import re
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from minutebook.functions.instants import DAY, HOUR, MINUTE, SECOND, as_utc
 from minutebook.operators.requests import AGGREGATE_FUNCTIONS, SETTLED_AGE
 from minutebook.operators.specs import Rule, parse_spec
 from minutebook.sources.loads import Load
+from minutebook.streaming.system import UPKEEP_INTERVAL
 
 
 def moment(text: str) -> datetime:
@@ -78,7 +79,7 @@ _PLACES = {
 OPTIONS = {
     "--workspace": _option("the folder of the deployment", required=True),
     **_PLACES,
-    "--input": _option("the Parquet file or folder to read", required=True),
+    "--input": _option("the file or folder to read", required=True),
     "--to": _option("the folder to write", required=True),
     "--output": _option("a new folder for the result as Parquet (default: print JSON lines)"),
     "--load": _option("a name under which this load takes effect only once, however often it is run", type=Load),
@@ -86,7 +87,7 @@ OPTIONS = {
     "--every": _option("time between batches, such as 90s (default: the job's usual interval)", type=duration),
     "--drain": _flag("handle what is there, then stop"),
     "--read-option": _option(
-        "an option of Spark's stream source, such as maxBytesPerTrigger=500g", type=setting, action="append"
+        "an option of Spark's stream source, such as maxFilesPerTrigger=5000", type=setting, action="append"
     ),
     "--memory": _option("how long ids are remembered to drop repeats (default: for good)", type=duration),
     "--spec": _option("rollup rules type:function:attribute,... (default: counts only)", type=spec, default=""),
@@ -98,17 +99,25 @@ OPTIONS = {
     "--since": _option("look for repeated events only from this time on (default: in all days)", type=moment),
     "--exclude-end": _flag("leave out rows at exactly the end of the range"),
     "--now": _option("the clock (default: the present)", type=moment),
+    "--no-expiry": _flag("let no day expire by itself, for replays of history"),
+    "--upkeep-every": _option("time between compactions (default: 6h)", type=duration, default=UPKEEP_INTERVAL),
+    "--customer": _option("a customer to erase; may be repeated", action="append", required=True),
     "--name": _option("the name of the series", required=True),
     "--prefix": _option("the literal start of the series names", default=""),
     "--zone": _option("an IANA time zone (default: UTC)", default="UTC"),
     "--granularity": _option("the intervals (default: MINUTE)", choices=GRANULARITIES, default="MINUTE"),
     "--function": _option("default: NONE, the series' own function", choices=AGGREGATE_FUNCTIONS, default="NONE"),
-    "--event-lifetime": _option("how long events are kept (default: 730d)", type=duration),
-    "--invalid-lifetime": _option("how long invalid messages are kept (default: 60d)", type=duration),
+    "--event-lifetime": _option("how long events are kept from now on (at first: 730d)", type=duration),
+    "--invalid-lifetime": _option("how long invalid messages are kept from now on (at first: 60d)", type=duration),
     "plan": _option("a function of minutebook.plans, such as series.series_catalog", type=plan),
 }
 
 
+def present(args: Namespace) -> datetime:
+    """The time that ``--now`` gives, or else that of the wall clock."""
+    return args.now or datetime.now(UTC)
+
+
 def moved_places(args: Namespace) -> dict[str, str]:
     """The places of the workspace that options put elsewhere."""
     addresses = {option["dest"]: getattr(args, option["dest"], None) for option in _PLACES.values()}

@@ -36,7 +36,8 @@ def answer_command(workspace: Workspace, args: Namespace) -> None:
 
 def list_command(workspace: Workspace, args: Namespace) -> None:
     """List series by the start of their names."""
-    deliver(series_with_prefix(workspace.table("intervals_minutes"), args.prefix, args.now), args)
+    directory, intervals = workspace.table("series_names"), workspace.table("intervals_minutes")
+    deliver(series_with_prefix(directory, intervals, args.prefix, args.now), args)
 
 
 def daily_series_command(workspace: Workspace, args: Namespace) -> None:
@@ -52,11 +53,9 @@ def report_command(workspace: Workspace, args: Namespace) -> None:
 
 
 COMMANDS = {
-    query_command: (
-        "--workspace --store --name --start --end --zone --granularity --function --exclude-end --now --output"
-    ),
+    query_command: "--workspace --store --name --start --end --zone --granularity --function --exclude-end --output",
     answer_command: "--workspace --input --store --settled-age --no-answer-store --load --output",
-    list_command: "--workspace --store --prefix --now --output",
+    list_command: "--workspace --store --prefix --output",
     daily_series_command: "--workspace --input --events-table --invalid-table --store --spec --zone --load --output",
     report_command: "plan --input --output",
 }

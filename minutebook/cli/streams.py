@@ -13,7 +13,7 @@ from minutebook.operators.serve import ServingOutputs
 from minutebook.sources.topic import SubscriberFolders, Topic
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.ingest import LOAD_INTERVAL, run_ingest
-from minutebook.streaming.monitors import run_hourly_view, run_invalid_rate
+from minutebook.streaming.monitors import follow_intervals, run_invalid_rate
 from minutebook.streaming.rollup import ROLLUP_INTERVAL, run_rollup
 from minutebook.streaming.runner import Run
 from minutebook.streaming.serve import SERVING_INTERVAL, run_serving
@@ -44,9 +44,10 @@ def serve_command(workspace: Workspace, args: Namespace) -> None:
 
 
 def live_command(workspace: Workspace, args: Namespace) -> None:
-    """Run ingest, rollup and serving side by side until stopped."""
-    with LiveSystem(workspace, args.spec, args.every) as system:
-        system.wait()
+    """Run ingest, rollup and serving side by side, with the upkeep of their tables, until stopped."""
+    options = {"store_answers": not args.no_answer_store, "memory": args.memory, "settled_age": args.settled_age}
+    with LiveSystem(workspace, args.spec, args.every, **options) as system:
+        system.wait(args.upkeep_every)
 
 
 def fan_out_command(workspace: Workspace, args: Namespace) -> None:
@@ -66,9 +67,9 @@ def watch_invalid_command(workspace: Workspace, args: Namespace) -> None:
 
 
 def hourly_view_command(workspace: Workspace, args: Namespace) -> None:
-    """Keep a table of all series by hour current with the interval table."""
-    rows = workspace.table("intervals_minutes").read_appends()
-    run_hourly_view(rows, workspace.table("hourly_values"), _run(workspace, args, ROLLUP_INTERVAL)).awaitTermination()
+    """Keep a table of all series by hour, and the directory of series, current with the interval table."""
+    tables = map(workspace.table, ("intervals_minutes", "hourly_values", "series_names"))
+    follow_intervals(*tables, _run(workspace, args, ROLLUP_INTERVAL)).awaitTermination()
 
 
 def _stream(topic: Topic, args: Namespace) -> DataFrame:
@@ -82,12 +83,13 @@ def _run(workspace: Workspace, args: Namespace, usual_interval: timedelta) -> Ru
 
 _PACE = "--every --drain --read-option"
 _INGEST_PLACES = "--source --topic --events-table --invalid-table"
+_SERVING = "--requests --store --settled-age --no-answer-store"
 
 COMMANDS = {
     ingest_command: f"--workspace {_INGEST_PLACES} --shards --memory {_PACE}",
     rollup_command: f"--workspace --topic --store --spec --memory {_PACE}",
-    serve_command: f"--workspace --requests --store --settled-age --no-answer-store {_PACE}",
-    live_command: f"--workspace {_INGEST_PLACES} --requests --store --spec --shards --every",
+    serve_command: f"--workspace {_SERVING} {_PACE}",
+    live_command: f"--workspace {_INGEST_PLACES} {_SERVING} --spec --shards --memory --every --upkeep-every",
     fan_out_command: f"--workspace --topic --input --to --memory {_PACE}",
     watch_invalid_command: f"--workspace --source --memory {_PACE}",
     hourly_view_command: "--workspace --store --every --drain",

@@ -5,21 +5,21 @@ from __future__ import annotations
 from argparse import Namespace
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook import schemas
-from minutebook.cli.options import deliver
-from minutebook.operators.event_upkeep import compact_events, merge_backlog
+from minutebook.cli.options import deliver, present
+from minutebook.operators.erasure import erase
+from minutebook.operators.event_upkeep import merge_backlog, restore_export
 from minutebook.operators.publish import publish, republish_events
 from minutebook.operators.quarantine import replay
 from minutebook.operators.rollup import backfill
-from minutebook.operators.series_upkeep import compact_in_place, rebuild_counts
+from minutebook.operators.series_upkeep import rebuild_counts
+from minutebook.operators.upkeep import tidy
 from minutebook.sources.catalog import LAYOUTS
 from minutebook.sources.json_lines import write_json_lines
-from minutebook.sources.table import Table
 from minutebook.sources.workspace import Workspace
 
 
@@ -36,10 +36,9 @@ def merge_command(workspace: Workspace, args: Namespace) -> None:
 
 
 def backfill_command(workspace: Workspace, args: Namespace) -> None:
-    """Roll up the stored events of a time range. Repeating the same command adds nothing."""
-    name = f"{args.start.isoformat()}/{args.end.isoformat()}"
+    """Roll up the stored events of a time range, replacing what the same series hold for the same minutes."""
     intervals = workspace.table("intervals_minutes")
-    backfill(_stored_events(workspace, args), args.spec, intervals, name, counts=not args.no_counts)
+    backfill(_stored_events(workspace, args), args.spec, intervals, not args.no_counts, args.start, args.end)
 
 
 def rebuild_counts_command(workspace: Workspace, args: Namespace) -> None:
@@ -63,24 +62,37 @@ def export_command(workspace: Workspace, args: Namespace) -> None:
     write_json_lines(_stored_events(workspace, args), args.to)
 
 
+def restore_command(workspace: Workspace, args: Namespace) -> None:
+    """Ingest a folder of exported JSON lines, storing only events whose id is new."""
+    restore_export(args.input, workspace.table("events"), workspace.table("invalid_messages"), present(args))
+
+
 def compact_command(workspace: Workspace, args: Namespace) -> None:
     """Drop repeated events, merge settled minutes, join the small files of all tables; print the retired folders."""
-    settled_before = (args.now or datetime.now(UTC)) - args.settled_age
-    jobs = {
-        "events": lambda table: compact_events(table, args.since),
-        "intervals_minutes": lambda table: compact_in_place(table, settled_before),
-    }
-    for name in LAYOUTS:
-        with _printing_retired_folders(workspace.table(name)) as table:
-            jobs.get(name, Table.compact)(table)
+    with _printing_retired_folders(workspace):
+        tidy(workspace, present(args) - args.settled_age, args.since)
 
 
 def expire_command(workspace: Workspace, args: Namespace) -> None:
-    """Remove old days from all tables that have a lifetime; print the retired folders."""
-    lifetimes = {"events": args.event_lifetime, "invalid_messages": args.invalid_lifetime}
-    for name in (name for name, layout in LAYOUTS.items() if layout.lifetime):
-        with _printing_retired_folders(workspace.table(name)) as table:
-            table.expire(args.now or datetime.now(UTC), lifetimes.get(name))
+    """Remove old days from all tables that have a lifetime, which options may change; print the retired folders."""
+    for name, lifetime in {"events": args.event_lifetime, "invalid_messages": args.invalid_lifetime}.items():
+        if lifetime is not None:
+            workspace.table(name).keep_for(lifetime)
+    with _printing_retired_folders(workspace):
+        for name in (name for name, layout in LAYOUTS.items() if layout.lifetime):
+            workspace.table(name).expire(present(args))
+
+
+def erase_command(workspace: Workspace, args: Namespace) -> None:
+    """Erase customers from the events, the quarantine and the series; print the retired folders, which hold them."""
+    with _printing_retired_folders(workspace):
+        erase(workspace, args.customer, args.spec)
+
+
+def retired_command(workspace: Workspace, args: Namespace) -> None:
+    """Print all folders that have ever left a table, so that their storage can be reclaimed."""
+    for path in (path for name in LAYOUTS for path in workspace.table(name).retired_since()):
+        print(path)
 
 
 def _stored_events(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -88,23 +100,26 @@ def _stored_events(workspace: Workspace, args: Namespace) -> DataFrame:
 
 
 @contextmanager
-def _printing_retired_folders(table: Table) -> Iterator[Table]:
-    before = table.snapshot()
-    yield table
-    for path in table.retired_since(before):
+def _printing_retired_folders(workspace: Workspace) -> Iterator[None]:
+    before = [(table, table.snapshot()) for table in map(workspace.table, LAYOUTS)]
+    yield
+    for path in (path for table, snapshot in before for path in table.retired_since(snapshot)):
         print(path)
 
 
 _STORED_EVENTS = "--workspace --events-table --start --end"
 
 COMMANDS = {
-    publish_command: "--workspace --input --source --now --load",
+    publish_command: "--workspace --input --source --load",
     merge_command: "--workspace --input --events-table --invalid-table --load",
     backfill_command: f"{_STORED_EVENTS} --store --spec --no-counts",
     rebuild_counts_command: f"{_STORED_EVENTS} --store",
     replay_command: "--workspace --invalid-table --start --end --source --load --output",
     republish_command: f"{_STORED_EVENTS} --topic --load",
     export_command: f"{_STORED_EVENTS} --to",
-    compact_command: "--workspace --events-table --invalid-table --store --since --settled-age --now",
-    expire_command: "--workspace --events-table --invalid-table --event-lifetime --invalid-lifetime --now",
+    restore_command: "--workspace --input --events-table --invalid-table",
+    compact_command: "--workspace --events-table --invalid-table --store --since --settled-age",
+    expire_command: "--workspace --events-table --invalid-table --event-lifetime --invalid-lifetime",
+    erase_command: "--workspace --events-table --invalid-table --store --customer --spec",
+    retired_command: "--workspace --events-table --invalid-table --store",
 }

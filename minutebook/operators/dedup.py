@@ -11,13 +11,13 @@ from minutebook.functions.literals import is_among
 from minutebook.functions.messages import identity, publish_order
 
 
-def keep_first(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+def keep_first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """The row of each ``key`` that comes first by ``order``. Rows that tie in both must be copies.
 
     Spark plans this filter as a group limit on both sides of the shuffle: each map task sends at
     most one row per key, so no task ever receives all the rows of a hot key.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -32,14 +32,14 @@ def first_messages(messages: DataFrame) -> DataFrame:
 
 
 def first_arrivals(events: DataFrame, attributes_of: Iterable[str] | None = None) -> DataFrame:
-    """The earliest-arrived row of each event id, or in a table without ``arrived_at`` the earliest by event time.
+    """The earliest-arrived row of each event id. Rows stored without ``arrived_at`` come first, by event time.
 
     Attributes are most of an event's size. If only those of some types are needed, name the types in
     ``attributes_of``: the others become null before the shuffle.
     """
     if attributes_of is not None:
         events = events.withColumn("attributes", F.when(is_among("type", set(attributes_of)), F.col("attributes")))
-    return keep_first(events, "id", "arrived_at" if "arrived_at" in events.columns else "event_ts")
+    return keep_first(events, "id", *(time for time in ("arrived_at", "event_ts") if time in events.columns))
 
 
 def classify_repeats(messages: DataFrame) -> DataFrame:

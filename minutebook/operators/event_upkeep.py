@@ -9,10 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import utc_date
+from minutebook.functions.instants import instant, utc_date
+from minutebook.functions.messages import message_attributes
 from minutebook.operators.dedup import first_arrivals, first_messages
 from minutebook.operators.ingest import judge, quarantined, valid_events
+from minutebook.schemas import ID_ATTRIBUTE
 from minutebook.session import concurrently, persisted
+from minutebook.sources.json_lines import read_json_lines
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
@@ -39,6 +42,21 @@ def merge_backlog(messages: DataFrame, events: Table, invalid: Table, load: Load
     return offered
 
 
+def restore_export(path: str, events: Table, invalid: Table, now: datetime | None = None) -> None:
+    """Ingest the JSON-lines files under ``path``, each line as a message that arrives ``now``.
+
+    A line's hash is its message id. Stored ids and quarantined lines are skipped, so restoring again adds nothing.
+    """
+    line = F.col("line")
+    messages = read_json_lines(events.spark, path).select(
+        F.sha2(line, 256).alias("message_id"),
+        instant(now).alias("publish_time"),
+        message_attributes({ID_ATTRIBUTE: F.from_json(line, "id string")["id"]}).alias("attributes"),
+        line.cast("binary").alias("payload"),
+    )
+    merge_backlog(messages.join(invalid.full_scan().select("message_id"), "message_id", "left_anti"), events, invalid)
+
+
 def compact_events(events: Table, since: datetime | None = None, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
     """Rewrite fragmented days into few clustered files, keep each id once, and return the days rewritten.
 

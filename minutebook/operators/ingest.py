@@ -42,8 +42,8 @@ def judge(messages: DataFrame) -> DataFrame:
 
 
 def valid_events(judged: DataFrame) -> DataFrame:
-    """The events of the valid messages, as rows of the event table."""
-    return judged.where(F.col("error").isNull()).select(*_stored_columns())
+    """The events of the valid messages, as rows of the event table. Each ``arrived_at`` its publish time."""
+    return judged.where(F.col("error").isNull()).select(*_stored_columns(), F.col("publish_time").alias("arrived_at"))
 
 
 def quarantined(judged: DataFrame, received_at: datetime | Column | None = None) -> DataFrame:
@@ -62,15 +62,12 @@ def republished(judged: DataFrame) -> DataFrame:
     """The valid events as binary messages with filterable attributes, in their original order.
 
     Only events that came as JSON are encoded; a binary payload passes on byte for byte, which also
-    keeps fields that this version doesn't know.
+    keeps fields that this version doesn't know. ``judged`` is read twice, so it should be persisted.
     """
-    event = F.col("event")
-    return judged.where(F.col("error").isNull()).select(
-        "message_id",
-        "publish_time",
-        filterable_attributes(event).alias("attributes"),
-        F.coalesce(encode_event(F.when(F.col("form") == "json", event)), "payload").alias("payload"),
-    )
+    valid, is_json = judged.where(F.col("error").isNull()), F.col("form") == "json"
+    as_binary = valid.where(~is_json).union(valid.where(is_json).withColumn("payload", encode_event("event")))
+    attributes = filterable_attributes(F.col("event")).alias("attributes")
+    return as_binary.select("message_id", "publish_time", attributes, "payload")
 
 
 def events_in(messages: DataFrame) -> DataFrame:

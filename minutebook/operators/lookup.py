@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import GRANULARITIES, interval_start, zone_names, zoned_text
-from minutebook.functions.instants import as_utc
-from minutebook.functions.series import function_of, own_function
+from minutebook.functions.instants import MINUTE, as_utc, floored
+from minutebook.functions.series import function_of
 from minutebook.operators import requests
+from minutebook.operators.directory import current_entries
 from minutebook.operators.requests import read_time
 from minutebook.operators.series import merge_minutes
 from minutebook.sources.table import Table
@@ -56,7 +57,7 @@ def series_values(intervals: Table, request: Request, now: datetime | None = Non
     function = own if request.aggregate_function == "NONE" else request.aggregate_function
     # A sum of sums or a minimum of minima needs no merged minutes, which saves a shuffle.
     values = rows if function == own else merge_minutes(rows)
-    start = F.unix_seconds(interval_start("interval_ts", request.time_zone, request.granularity))
+    start = F.unix_seconds(interval_start(floored("interval_ts", MINUTE), request.time_zone, request.granularity))
     local_start = zoned_text(F.col("interval_start"), request.time_zone)
     return (
         values.groupBy(start.alias("interval_start"))
@@ -66,8 +67,11 @@ def series_values(intervals: Table, request: Request, now: datetime | None = Non
     )
 
 
-def series_with_prefix(intervals: Table, prefix: str, now: datetime | None = None) -> DataFrame:
-    """The ``name`` and ``aggregate_function`` of each series that starts with the literal ``prefix``."""
-    visible = intervals.full_scan().where(F.col("name").startswith(prefix) & (F.col("insert_ts") <= read_time(now)))
-    names = visible.select("name").distinct()
-    return names.select("name", own_function().alias("aggregate_function"), read_time(now).alias("read_ts"))
+def series_with_prefix(directory: Table, intervals: Table, prefix: str, now: datetime | None = None) -> DataFrame:
+    """The ``name`` and ``aggregate_function`` of each series that starts with the literal ``prefix``.
+
+    Of the interval table, only what the directory hasn't taken in yet is opened.
+    """
+    is_listed = F.col("name").startswith(prefix) & (F.col("insert_ts") <= read_time(now))
+    listed = current_entries(directory, intervals).where(is_listed)
+    return listed.select("name", "aggregate_function", read_time(now).alias("read_ts"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,8 +13,10 @@ from minutebook.functions.instants import MINUTE, floored, instant
 from minutebook.functions.literals import constant
 from minutebook.functions.series import COUNT_MEASURE, merged, series_name
 from minutebook.operators.dedup import first_arrivals
+from minutebook.operators.spans import in_whole_minutes
 from minutebook.operators.specs import Rule
 from minutebook.sources.loads import Load
+from minutebook.sources.scratch import materialize
 from minutebook.sources.table import Table
 
 _MEASURES = "array<struct<measure: string, attribute: string>>"
@@ -46,27 +47,87 @@ def rollup(events: DataFrame, rules: Sequence[Rule] = (), counts: bool = True, b
 
     A hot series costs the shuffle at most one row per minute and map task.
     """
-    name = series_name(F.col("measure")).alias("name")
-    minute = floored("event_ts", MINUTE).alias("interval_ts")
-    return measurements(events, rules, counts).groupBy(name, minute, *by).agg(merged().alias("value"))
+    return measurements(events, rules, counts).groupBy(*_series_and_minute(), *by).agg(merged().alias("value"))
 
 
 def partial_rows(
-    events: DataFrame, rules: Sequence[Rule], load: Load, clock: datetime | Column | None = None, counts: bool = True
+    events: DataFrame,
+    rules: Sequence[Rule],
+    load: Load,
+    clock: datetime | Column | None = None,
+    insert_id: Column | None = None,
 ) -> DataFrame:
     """The rows that ``events`` add to the interval table, stamped with ``clock`` as their ``insert_ts``.
 
-    The clock may be a column of the events. ``insert_id`` differs between loads and between clock
-    values, but not between attempts of a task.
+    The clock may be a column of the events. Unless an expression for it is given, ``insert_id`` differs
+    between loads and between clock values, but not between attempts of a task.
     """
-    minutes = rollup(events.withColumn("insert_ts", instant(clock)), rules, counts, by=["insert_ts"])
-    return minutes.withColumn("insert_id", F.xxhash64(F.lit(load.name)).bitwiseXOR(F.unix_micros("insert_ts")))
+    if insert_id is None:
+        insert_id = F.xxhash64(F.lit(load.name)).bitwiseXOR(F.unix_micros("insert_ts"))
+    minutes = rollup(events.withColumn("insert_ts", instant(clock)), rules, by=["insert_ts"])
+    return minutes.withColumn("insert_id", insert_id.cast("long"))
+
+
+def append_rollup(
+    intervals: Table,
+    events: DataFrame,
+    rules: Sequence[Rule],
+    load: Load,
+    clock: datetime | Column | None = None,
+    insert_id: Column | None = None,
+) -> None:
+    """Append the partial rows of ``events``, once per ``load``.
+
+    Without a ``clock`` they count as written when they become visible. So however long the write takes, it
+    adds nothing to a moment that readers have already been served.
+    """
+    intervals.append(partial_rows(events, rules, load, clock, insert_id), load, stamp=clock is None)
 
 
 def backfill(
-    event_log: DataFrame, rules: Sequence[Rule], intervals: Table, name: str = "history", counts: bool = True
+    event_log: DataFrame,
+    rules: Sequence[Rule],
+    intervals: Table,
+    counts: bool = True,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> None:
-    """Roll up stored events, each id once. A backfill of the same ``name`` and rules takes effect only once."""
-    load = Load(f"backfill {json.dumps([name, counts, sorted(rules)])}")
+    """Roll up stored events, each id once, from the minute ``start``, included, to ``end``, excluded.
+
+    In one step, the result replaces whatever the table holds for the same series and minutes, and all that earlier
+    backfills wrote for these rules in the range. So a rerun over a grown log, with more rules or over an overlapping
+    range leaves what one fresh backfill would. Other series and minutes stay.
+    """
     events = first_arrivals(event_log, attributes_of=(rule.type for rule in rules))
-    intervals.append(partial_rows(events, rules, load, counts=counts), load)
+    measured = measurements(events.where(in_whole_minutes("event_ts", start, end)), rules, counts)
+    origin = F.min(_origin(F.col("type"), F.col("measure"))).alias("insert_id")
+    minutes = measured.groupBy(*_series_and_minute()).agg(origin, merged().alias("value"))
+    computed = minutes.withColumn("insert_ts", instant())
+    if not (days := intervals.snapshot().days_between(start, end)):
+        intervals.append(computed, stamp=True)
+        return
+    computed = materialize(computed)
+    sources = [*((rule.type, rule.measure) for rule in rules), *[("", COUNT_MEASURE)] * counts]
+    is_earlier_result = F.col("insert_id").isin([_origin(F.lit(kind), F.lit(measure)) for kind, measure in sources])
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        others = stored.where(~(is_earlier_result & in_whole_minutes("interval_ts", start, end)))
+        return without_minutes(others, computed).unionByName(computed, allowMissingColumns=True)
+
+    intervals.rewrite(days, replaced)
+
+
+def without_minutes(rows: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The interval rows whose series and minute aren't among ``minutes``."""
+    keys = minutes.select("name", F.col("interval_ts").alias("minute"))
+    keyed = rows.withColumn("minute", floored("interval_ts", MINUTE))
+    return keyed.join(keys, keys.columns, "left_anti").drop("minute")
+
+
+def _series_and_minute() -> list[Column]:
+    return [series_name(F.col("measure")).alias("name"), floored("event_ts", MINUTE).alias("interval_ts")]
+
+
+def _origin(event_type: Column, measure: Column) -> Column:
+    """The ``insert_id`` of backfilled rows. It names their rule, which a series name with dots in it can't."""
+    return F.xxhash64(F.when(measure != COUNT_MEASURE, event_type), measure)

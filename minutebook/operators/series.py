@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,14 @@ from minutebook.operators.requests import read_time
 
 def merge_minutes(rows: DataFrame) -> DataFrame:
     """One row per series and UTC minute: its ``value``, latest ``insert_ts`` and number of ``partial_rows``."""
-    return rows.groupBy("name", floored("interval_ts", MINUTE).alias("interval_ts")).agg(
-        merged().alias("value"), F.max("insert_ts").alias("insert_ts"), F.count("*").alias("partial_rows")
+    return merge_periods(rows, MINUTE)
+
+
+def merge_periods(rows: DataFrame, period: timedelta) -> DataFrame:
+    """Like :func:`merge_minutes` for any UTC ``period``. A row that was merged before counts as all of its parts."""
+    parts = F.sum(F.coalesce("partial_rows", F.lit(1))) if "partial_rows" in rows.columns else F.count("*")
+    return rows.groupBy("name", floored("interval_ts", period).alias("interval_ts")).agg(
+        merged().alias("value"), F.max("insert_ts").alias("insert_ts"), parts.alias("partial_rows")
     )
 
 

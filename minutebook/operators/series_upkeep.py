@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import EPOCH, MINUTE, as_utc, floored, instant, micros
-from minutebook.functions.series import is_count_series, merged
+from minutebook.functions.instants import MINUTE, as_utc
+from minutebook.functions.series import is_count_series
 from minutebook.operators.dedup import first_arrivals
 from minutebook.operators.rollup import partial_rows
-from minutebook.operators.series import merge_minutes
-from minutebook.operators.spans import time_span
-from minutebook.schemas import MERGED_VALUE
+from minutebook.operators.series import merge_minutes, merge_periods
+from minutebook.operators.spans import in_whole_minutes
 from minutebook.sources.loads import Load
-from minutebook.sources.table import Table
+from minutebook.sources.table import FOLD_ABOVE, Table
 
-# These jobs record how far they have come as their load number: the latest ``insert_ts`` merged, in
-# microseconds, and the ordinal of the first day that compaction hasn't merged.
-_MERGED_THROUGH = "merged through"
+# Compaction records how far it has come as its load number: the ordinal of the first day that it hasn't merged.
 _COMPACTED_BEFORE = "compacted before"
 
 
@@ -47,31 +44,33 @@ def compact_in_place(intervals: Table, settled_before: datetime) -> None:
 
     if days:
         mark = Load(_COMPACTED_BEFORE, first_unsettled.toordinal()) if first_unmerged < first_unsettled else None
-        intervals.rewrite(days, tidied, mark)
+        intervals.rewrite(days, tidied, mark, revises=False)
 
 
 def merge_into(table: Table, rows: DataFrame, period: timedelta, load: Load) -> None:
-    """Merge partial rows into a table of merged values per UTC ``period``, once per ``load``."""
+    """Upsert partial rows into a table of merged values per UTC ``period``, once per ``load``.
+
+    Only the merged increment is written, and :func:`merged_values` applies it on read. So a late row costs one row
+    and not its whole day. A day is folded together once it has gathered many increments.
+    """
+    table.append(merge_periods(rows, period), load)
+    table.compact(merged_values, above=FOLD_ABOVE)
 
-    def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("name", "interval_ts").agg(
-            merged().alias("value"), F.max("insert_ts").alias("insert_ts"), F.sum("partial_rows").alias("partial_rows")
-        )
 
-    parts = rows.withColumns({"interval_ts": floored("interval_ts", period), "partial_rows": F.lit(1)})
-    table.upsert(parts.select(MERGED_VALUE.names), merge, load)
+def merged_values(stored: DataFrame) -> DataFrame:
+    """The one value of each series and period in a scan of a merged table."""
+    return merge_minutes(stored)
 
 
-def catch_up(table: Table, rows: DataFrame, period: timedelta = MINUTE) -> None:
-    """Merge the partial rows written since the table's last run.
+def catch_up(table: Table, intervals: Table, period: timedelta = MINUTE) -> None:
+    """Upsert what was committed to the interval table since the merged table's last run.
 
-    How far the table is merged is saved in the same step as its values, so a rerun adds nothing
-    twice. ``rows`` must be complete up to their latest ``insert_ts``.
+    It goes by commits and not by ``insert_ts``, so a slow writer's rows are never passed over. Days that were repaired
+    or compacted are computed anew. How far the table is merged is saved with its values, so a rerun adds nothing.
     """
-    done = table.snapshot().progress.get(_MERGED_THROUGH)
-    new_rows = rows if done is None else rows.where(F.col("insert_ts") > F.timestamp_micros(F.lit(done)))
-    if span := time_span(new_rows, "insert_ts"):
-        merge_into(table, new_rows, period, Load(_MERGED_THROUGH, micros(span.last - EPOCH)))
+    news = intervals.news_for(table)
+    table.rewrite(news.rewritten_days, lambda _: merge_periods(news.rows, period), news.load)
+    table.compact(merged_values, above=FOLD_ABOVE)
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,18 +91,11 @@ def rebuild_counts(intervals: Table, event_log: DataFrame, start: datetime, end:
     Only the days of the range are rewritten, and they change in one step, so that no reader sees
     old and new counts together.
     """
-    start, end = as_utc(start), as_utc(end)
-    if (start - EPOCH) % MINUTE or (end - EPOCH) % MINUTE:
-        raise ValueError("the range must start and end on whole minutes")
-
-    def in_range(column: str) -> Column:
-        return (F.col(column) >= instant(start)) & (F.col(column) < instant(end))
-
     # An id may have arrived first with a time outside the range, so repeats go before the range applies.
-    counts = partial_rows(first_arrivals(event_log).where(in_range("event_ts")), [], Load.fresh())
+    counts = partial_rows(first_arrivals(event_log).where(in_whole_minutes("event_ts", start, end)), [], Load.fresh())
 
     def repaired(stored: DataFrame) -> DataFrame:
-        kept = stored.where(~(in_range("interval_ts") & is_count_series()))
+        kept = stored.where(~(in_whole_minutes("interval_ts", start, end) & is_count_series()))
         return kept.unionByName(counts, allowMissingColumns=True)
 
     intervals.rewrite(intervals.snapshot().days_between(start, end), repaired)

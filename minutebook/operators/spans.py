@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.instants import EPOCH, instant
+from minutebook.functions.instants import EPOCH, MINUTE, as_utc, instant
 
 
 class Span(NamedTuple):
@@ -27,3 +27,11 @@ def time_span(rows: DataFrame, column: str) -> Span | None:
 def split_at(rows: DataFrame, column: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows before ``moment``, and those from then on."""
     return rows.where(F.col(column) < instant(moment)), rows.where(F.col(column) >= instant(moment))
+
+
+def in_whole_minutes(column: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies from ``start``, included, to ``end``, excluded. A bound within a minute is refused."""
+    if any(bound and (as_utc(bound) - EPOCH) % MINUTE for bound in (start, end)):
+        raise ValueError("the range must start and end on whole minutes")
+    has_started = F.col(column) >= instant(start) if start else F.lit(True)
+    return has_started & (F.col(column) < instant(end)) if end else has_started

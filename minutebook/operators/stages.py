@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from minutebook.operators.ingest import IngestOutputs, events_in, ingest_backlog
-from minutebook.operators.rollup import partial_rows
+from minutebook.operators.rollup import append_rollup
 from minutebook.operators.specs import Rule
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
@@ -22,5 +22,5 @@ def load_backlog(messages: DataFrame, rules: Sequence[Rule], workspace: Workspac
     load = load or Load.fresh()
     outputs, intervals = IngestOutputs.of(workspace), workspace.table("intervals_minutes")
     ingest_backlog(messages, outputs, load)
-    intervals.append(partial_rows(events_in(outputs.topic.read_loads([load])), rules, load), load)
+    append_rollup(intervals, events_in(outputs.topic.read_loads([load])), rules, load)
     return intervals

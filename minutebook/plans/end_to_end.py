@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.operators.activity import activity_events
-from minutebook.operators.rollup import partial_rows
+from minutebook.operators.rollup import append_rollup
 from minutebook.operators.series import local_days
 from minutebook.operators.spans import split_at
 from minutebook.operators.specs import parse_spec
@@ -31,21 +31,21 @@ def messages_to_daily_series(spark: SparkSession, data_dir: str, zone: str = HOM
     return local_days(intervals.full_scan(), zone)
 
 
-def live_event_system(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_event_system(spark: SparkSession, data_dir: str, request_log: str = "interval_requests") -> DataFrame:
     """Replay messages and requests through ingest, rollup and serving as they run side by side.
 
     Series rows count as written at the end of the minute in which their messages were published, so
-    each response holds what had arrived by its request's time. The requests of the first half of
-    the replay are answered while the messages of the second half are being written.
+    each response holds what had arrived by its read time. That is an earlier request's if it comes
+    from the answer store. The requests of the first half of the replay are answered while the
+    messages of the second half are being written.
     """
     early_messages, late_messages = split_at(read_input(spark, data_dir, "raw_messages"), "publish_time", MIDWEEK)
-    early_requests, late_requests = split_at(read_input(spark, data_dir, "interval_requests"), "requested_at", MIDWEEK)
+    early_requests, late_requests = split_at(read_input(spark, data_dir, request_log), "requested_at", MIDWEEK)
     system = LiveSystem(
         Workspace(spark),
         configured_rules(spark, data_dir),
         every=timedelta(milliseconds=50),
         rollup_clock=end_of_arrival_minute("publish_time"),
-        store_answers=False,
     )
     with system:
         system.messages.send(early_messages)
@@ -57,12 +57,16 @@ def live_event_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return system.served.responses.full_scan().select("request_id", "timestamps", "interval_values", "read_ts")
 
 
+def live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live system under the requests of dashboards, which ask for the very minutes that are being written."""
+    return live_event_system(spark, data_dir, "live_requests")
+
+
 def import_activity_series(spark: SparkSession, data_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Map an existing activity table to events, store their minute rollups, and read them by local day."""
     events = activity_events(read_input(spark, data_dir, "events"), integer_properties=["k"])
     intervals = Workspace(spark).table("intervals_minutes")
-    load = Load("activity import")
-    intervals.append(partial_rows(events, parse_spec(ACTIVITY_SPEC), load), load)
+    append_rollup(intervals, events, parse_spec(ACTIVITY_SPEC), Load("activity import"))
     return local_days(intervals.full_scan(), zone)
 
 

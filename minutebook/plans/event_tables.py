@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook.functions.attributes import entry_named
+from minutebook.functions.instants import HOUR, instant
+from minutebook.operators.dedup import first_arrivals
+from minutebook.operators.erasure import erase
 from minutebook.operators.event_reports import day_contents
-from minutebook.operators.event_upkeep import expire_and_report, merge_backlog, rows_per_day
+from minutebook.operators.event_upkeep import expire_and_report, merge_backlog, restore_export, rows_per_day
+from minutebook.operators.rollup import append_rollup
+from minutebook.operators.series_upkeep import catch_up
 from minutebook.operators.spans import split_at
 from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import PRESENT, event_log
+from minutebook.schemas import ID_ATTRIBUTE, STORED_EVENT
 from minutebook.session import concurrently
 from minutebook.sources.catalog import EVENT_LIFETIME, INVALID_LIFETIME
-from minutebook.sources.dataset import read_input
+from minutebook.sources.dataset import BATCH_BYTES, read_input
+from minutebook.sources.json_lines import write_json_lines
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
 from minutebook.sources.workspace import Workspace
+from minutebook.streaming.runner import Run
+from minutebook.streaming.tables import ReplayClock, run_replayed_load
+
+READ_TIMES = tuple(datetime(*day, tzinfo=UTC) for day in ((2024, 11, 1), (2024, 12, 15), (2025, 1, 6), (2026, 11, 15)))
+DEPARTING_CUSTOMERS = ("org-zeltanvo", "v2")
 
 
 def load_event_table(
@@ -30,7 +44,7 @@ def load_event_table(
     """Bulk-load the event log in two loads by arrival time, and report what each day holds of each type."""
     events = Workspace(spark, shards=shards).table("events")
     loads = split_at(event_log(spark, data_dir), "arrived_at", second_load_from)
-    concurrently(spark, *(partial(events.append, rows.drop("arrived_at")) for rows in loads))
+    concurrently(spark, *(partial(events.append, rows) for rows in loads))
     return day_contents(events.full_scan())
 
 
@@ -67,13 +81,7 @@ def apply_retention(
     invalid_lifetime: timedelta = INVALID_LIFETIME,
 ) -> DataFrame:
     """Store events and invalid messages, expire their old days, and count each day's rows before and after."""
-    workspace = Workspace(spark)
-    invalid = workspace.table("invalid_messages")
-    events, _ = concurrently(
-        spark,
-        lambda: _stored_event_log(workspace, data_dir),
-        lambda: invalid.append(read_input(spark, data_dir, "invalid_messages")),
-    )
+    events, invalid = _stored_events_and_invalid(Workspace(spark), data_dir)
     event_days = expire_and_report(events, now, event_lifetime).select(F.lit("events").alias("table_name"), "*")
     return event_days.union(expire_and_report(invalid, now, invalid_lifetime).select(F.lit("invalid"), "*"))
 
@@ -101,7 +109,96 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("day", "rows_before", inserted.alias("inserted"), skipped.alias("skipped"), "rows_after")
 
 
+def self_expiring_tables(
+    spark: SparkSession,
+    data_dir: str,
+    read_times: Sequence[datetime] = READ_TIMES,
+    event_lifetime: timedelta = EVENT_LIFETIME,
+    invalid_lifetime: timedelta = INVALID_LIFETIME,
+) -> DataFrame:
+    """Stream events and invalid messages into tables that expire by themselves, and count their days at each read.
+
+    Nobody runs a retention job, and the readers aren't told the lifetimes.
+    """
+
+    def reads_of(label: str, name: str, rows: DataFrame, arrival: str, lifetime: timedelta) -> list[DataFrame]:
+        clock, seen = ReplayClock(), []
+        workspace = Workspace(spark, clock=clock)
+        queue, table, run = workspace.topic(name, rows.schema), workspace.table(name), Run(workspace.checkpoint(name))
+        table.keep_for(lifetime)
+        for read_at in sorted(read_times):
+            arrived, rows = split_at(rows, arrival, read_at)
+            queue.send(arrived)
+            run_replayed_load(queue.read_stream(maxBytesPerTrigger=BATCH_BYTES), table, run, clock, arrival)
+            clock.advance(read_at)
+            read = (F.lit(label).alias("table_name"), instant(read_at).alias("read_at"), "day")
+            seen.append(workspace.table(name).full_scan().select(*read))
+        return seen
+
+    invalid = read_input(spark, data_dir, "invalid_messages")
+    of_events, of_invalid = concurrently(
+        spark,
+        partial(reads_of, "events", "events", event_log(spark, data_dir), "arrived_at", event_lifetime),
+        partial(reads_of, "invalid", "invalid_messages", invalid, "received_at", invalid_lifetime),
+    )
+    seen = reduce(DataFrame.union, of_events + of_invalid)
+    return seen.groupBy(seen.columns).agg(F.count("*").alias("row_count"))
+
+
+UNEXPIRED_DAYS_SQL = f"""
+    SELECT table_name, read_at, day, count(*) AS row_count
+    FROM (SELECT 'events' AS table_name, {sql.utc_date("event_ts")} AS day, arrived_at, 730 AS lifetime FROM event_log
+          UNION ALL SELECT 'invalid', {sql.utc_date("received_at")}, received_at, 60 FROM invalid_messages),
+        (SELECT timezone('UTC', unnest(['2024-11-01', '2024-12-15', '2025-01-06', '2026-11-15'])::TIMESTAMP) AS read_at)
+    WHERE arrived_at < read_at AND day + 1 + lifetime > {sql.utc_date("read_at")}
+    GROUP BY 1, 2, 3
+"""
+
+
+def restore_exported_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the events, each id once, ingest those files into empty tables, and return each event or its error."""
+    workspace = Workspace(spark)
+    events, invalid = workspace.table("events"), workspace.table("invalid_messages")
+    write_json_lines(first_arrivals(event_log(spark, data_dir)), workspace.path("export"))
+    restore_export(workspace.path("export"), events, invalid, PRESENT)
+    sent_id = entry_named(F.col("message_attributes"), ID_ATTRIBUTE)["value"]
+    turned_away = invalid.full_scan().select(sent_id.alias("id"), "error")
+    return events.full_scan().select(STORED_EVENT.names).unionByName(turned_away, allowMissingColumns=True)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, customers: Collection[str] = DEPARTING_CUSTOMERS) -> DataFrame:
+    """Store events, quarantine, minute counts and hourly view; erase ``customers``; total each day before and after."""
+    workspace = Workspace(spark)
+    minutes, hours = workspace.table("intervals_minutes"), workspace.table("hourly_values")
+
+    def roll_up() -> None:
+        append_rollup(minutes, event_log(spark, data_dir), [], Load("history"))
+        catch_up(hours, minutes, HOUR)
+
+    (events, invalid), _ = concurrently(spark, partial(_stored_events_and_invalid, workspace, data_dir), roll_up)
+    tables = {"events": events, "invalid": invalid, "minutes": minutes, "hours": hours}
+
+    def totals(name: str) -> DataFrame:
+        scans = (table.full_scan().withColumn("table_name", F.lit(label)) for label, table in tables.items())
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+        return rows.groupBy("table_name", "day").agg(F.sum(F.coalesce("value", F.lit(1))).cast("long").alias(name))
+
+    before = totals("total_before")
+    erase(workspace, customers)
+    return before.join(totals("total_after"), ["table_name", "day"], "left").fillna(0)
+
+
+def _stored_events_and_invalid(workspace: Workspace, data_dir: str) -> tuple[Table, Table]:
+    invalid = workspace.table("invalid_messages")
+    events, _ = concurrently(
+        workspace.spark,
+        lambda: _stored_event_log(workspace, data_dir),
+        lambda: invalid.append(read_input(workspace.spark, data_dir, "invalid_messages")),
+    )
+    return events, invalid
+
+
 def _stored_event_log(workspace: Workspace, data_dir: str) -> Table:
     events = workspace.table("events")
-    events.append(event_log(workspace.spark, data_dir).drop("arrived_at"))
+    events.append(event_log(workspace.spark, data_dir))
     return events

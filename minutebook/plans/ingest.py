@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.attributes import flat_columns
 from minutebook.functions.messages import identity
@@ -16,18 +18,19 @@ from minutebook.operators.quarantine import rule_violations
 from minutebook.operators.spans import split_at
 from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import MIDWEEK
-from minutebook.sources.dataset import read_input, stream_input
+from minutebook.session import persisted
+from minutebook.sources.dataset import read_input
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.dedup import start_deduplicated
 from minutebook.streaming.ingest import run_ingest
-from minutebook.streaming.runner import Run, loads_of
+from minutebook.streaming.replay import replay
+from minutebook.streaming.runner import Run, loads_during
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ingest job and tell, from its tables, where each identity's message ended up."""
-    workspace = Workspace(spark)
-    outputs = IngestOutputs.of(workspace)
-    run_ingest(stream_input(spark, data_dir, "raw_messages"), outputs, Run(workspace.checkpoint("ingest")))
+    backlog, outputs = read_input(spark, data_dir, "raw_messages"), IngestOutputs.of(Workspace(spark))
+    replay(backlog, "publish_time", lambda messages, run: run_ingest(messages, outputs, run))
 
     stored = outputs.events.full_scan().selectExpr("id AS identity", "'events' AS destination", "day")
     invalid = outputs.invalid.full_scan().withColumnRenamed("message_attributes", "attributes")
@@ -42,13 +45,13 @@ def ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime = MIDWE
     """
     workspace = Workspace(spark)
     queue = workspace.topic("raw_messages")
-    outputs = IngestOutputs.of(workspace)
+    outputs, progress = IngestOutputs.of(workspace), Run(workspace.checkpoint("ingest"))
 
     def run(number: int, arrivals: DataFrame | None) -> DataFrame:
         if arrivals is not None:
             queue.send(arrivals)
-        query = run_ingest(queue.read_stream(), outputs, Run(workspace.checkpoint("ingest")))
-        return outputs.rows_added(loads_of(query)).select(F.lit(number).alias("run"), "*")
+        loads = loads_during(spark, progress, partial(run_ingest, queue.read_stream(), outputs))
+        return outputs.rows_added(loads).select(F.lit(number).alias("run"), "*")
 
     before, after = split_at(read_input(spark, data_dir, "raw_messages"), "publish_time", stop_at)
     return run(1, before).union(run(2, after)).union(run(3, None))
@@ -58,7 +61,7 @@ def ingest_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the backlog's valid events, with typed attributes, and return the table's rows."""
     events = Workspace(spark).table("events")
     events.append(valid_events(_judged_backlog(spark, data_dir)))
-    return events.full_scan().drop("day")
+    return events.full_scan().drop("arrived_at", "day")
 
 
 def ingest_invalid_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +74,8 @@ def ingest_invalid_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the backlog's valid events to a topic, and return each message's attributes and payload."""
     topic = Workspace(spark).topic("events")
-    topic.send(republished(_judged_backlog(spark, data_dir)))
+    with persisted(_judged_backlog(spark, data_dir)) as judged:
+        topic.send(republished(judged))
     return described(topic.read())
 
 
@@ -94,10 +98,13 @@ MESSAGE_REPEATS_SQL = f"""
 
 def dedup_message_stream(spark: SparkSession, data_dir: str, memory: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Drop repeats from the message stream with bounded state, and return the messages passed on."""
-    workspace = Workspace(spark)
-    passed = workspace.topic("kept_messages")
-    messages = stream_input(spark, data_dir, "raw_messages")
-    start_deduplicated(messages, passed.send, Run(workspace.checkpoint("dedup")), memory=memory)
+    backlog, passed = read_input(spark, data_dir, "raw_messages"), Workspace(spark).topic("kept_messages")
+
+    def drop_repeats(messages: DataFrame, run: Run) -> StreamingQuery:
+        return start_deduplicated(messages, passed.send, run, memory=memory)
+
+    # Each batch forgets the identities that the one before it left behind.
+    replay(backlog, "publish_time", drop_repeats, min_batches=6)
     return passed.read().select("message_id", identity().alias("identity"), "publish_time")
 
 

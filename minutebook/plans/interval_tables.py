@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.instants import MINUTE, floored
 from minutebook.functions.series import merged
-from minutebook.operators.series_upkeep import catch_up, changes_between, compacted, rebuild_counts
+from minutebook.operators.directory import entries_of, listing_summaries
+from minutebook.operators.series_upkeep import catch_up, changes_between, compacted, merged_values, rebuild_counts
 from minutebook.operators.spans import split_at
 from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import event_log, series_rows
-from minutebook.sources.dataset import stream_input
+from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
-from minutebook.streaming.monitors import run_hourly_view
+from minutebook.streaming.monitors import run_directory, run_hourly_view
+from minutebook.streaming.replay import replay
 from minutebook.streaming.runner import Run
 
 
@@ -30,13 +32,15 @@ def upsert_minute_values(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 12, 23, tzinfo=UTC)
 ) -> DataFrame:
     """Build a table of merged minutes as of ``first_run_at``, upsert the rows written since, and show each change."""
-    rows = series_rows(spark, data_dir)
-    minutes = Workspace(spark).table("minute_values")
-    earlier, _ = split_at(rows, "insert_ts", first_run_at)
-    catch_up(minutes, earlier)
-    before = minutes.full_scan()
-    catch_up(minutes, rows)
-    return changes_between(before, minutes.full_scan())
+    workspace = Workspace(spark)
+    intervals, minutes = workspace.table("intervals_minutes"), workspace.table("minute_values")
+
+    def values_after(written: DataFrame) -> DataFrame:
+        intervals.append(written)
+        catch_up(minutes, intervals)
+        return merged_values(minutes.full_scan())
+
+    return changes_between(*map(values_after, split_at(series_rows(spark, data_dir), "insert_ts", first_run_at)))
 
 
 MINUTE_CHANGES_SQL = f"""
@@ -76,10 +80,9 @@ REPAIRED_DAYS_SQL = f"""
 
 def stream_hourly_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a table of all series by UTC hour from the stream of partial rows, and return it."""
-    workspace = Workspace(spark)
-    view = workspace.table("hourly_values")
-    run_hourly_view(stream_input(spark, data_dir, "intervals_minutes"), view, Run(workspace.checkpoint("hourly_view")))
-    return view.full_scan().selectExpr(
+    view = Workspace(spark).table("hourly_values")
+    replay(series_rows(spark, data_dir), "insert_ts", lambda rows, run: run_hourly_view(rows, view, run))
+    return merged_values(view.full_scan()).selectExpr(
         "name", "interval_ts AS hour_start", "value", "partial_rows", "insert_ts AS last_insert_ts"
     )
 
@@ -89,3 +92,23 @@ HOURLY_VIEW_SQL = f"""
         count(*) AS partial_rows, max(insert_ts) AS last_insert_ts
     FROM intervals_minutes GROUP BY 1, 2
 """
+
+
+def series_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a directory of series from the stream of partial rows, and sum up each search's listing from it alone."""
+    workspace = Workspace(spark)
+    directory = workspace.table("series_names")
+    run_directory(stream_input(spark, data_dir, "intervals_minutes"), directory, Run(workspace.checkpoint("directory")))
+    return listing_summaries(entries_of(directory.full_scan()), read_input(spark, data_dir, "listing_requests"))
+
+
+LISTING_SUMMARIES_SQL = f"""
+    SELECT request_id, requested_at - INTERVAL 1 MINUTE AS read_ts,
+        count(*) FILTER (own = 'SUM') AS sum_series, count(*) FILTER (own = 'MIN') AS min_series,
+        count(*) FILTER (own = 'MAX') AS max_series,
+        min(name) AS first_name, max(name) AS last_name, max(added) AS last_added_ts
+    FROM listing_requests
+    LEFT JOIN (SELECT name, {sql.OWN_FUNCTION} AS own, min(insert_ts) AS added FROM intervals_minutes GROUP BY 1)
+        ON prefix(name, name_prefix) AND added <= requested_at - INTERVAL 1 MINUTE
+    GROUP BY 1, 2
+"""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebook.operators.quarantine import delivery_accounts, find_shadowed, quarantine_report, replay
+from minutebook.operators import quarantine
+from minutebook.operators.quarantine import delivery_accounts, find_shadowed, quarantine_report
 from minutebook.plans import sql_parts as sql
 from minutebook.schemas import STORED_EVENT
-from minutebook.sources.dataset import read_input, stream_input
+from minutebook.sources.dataset import read_input
 from minutebook.sources.scratch import materialize
 from minutebook.sources.workspace import Workspace
 from minutebook.streaming.monitors import run_invalid_rate, with_alerts
-from minutebook.streaming.runner import Run
+from minutebook.streaming.replay import replay
 
 
 def invalid_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +46,14 @@ def shadowed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend quarantined messages whose id attribute was missing or wrong, and resend those that now pass."""
     workspace = Workspace(spark)
-    quarantine = read_input(spark, data_dir, "invalid_messages")
-    return replay(quarantine, workspace.topic("raw_messages"), workspace.table("invalid_messages"))
+    invalid = read_input(spark, data_dir, "invalid_messages")
+    return quarantine.replay(invalid, workspace.topic("raw_messages"), workspace.table("invalid_messages"))
 
 
 def stream_invalid_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of invalid messages in sliding hours of the stream, and store the windows that alert."""
     workspace = Workspace(spark)
     windows, alerts = workspace.table("invalid_windows"), workspace.table("invalid_alerts")
-    messages = stream_input(spark, data_dir, "raw_messages")
-    run_invalid_rate(messages, windows, alerts, Run(workspace.checkpoint("invalid_rate")))
+    backlog = read_input(spark, data_dir, "raw_messages")
+    replay(backlog, "publish_time", lambda messages, run: run_invalid_rate(messages, windows, alerts, run))
     return with_alerts(windows.full_scan().drop("day"))

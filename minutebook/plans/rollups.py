@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from minutebook.plans import sql_parts as sql
 from minutebook.plans.common import MIDWEEK, configured_rules, event_log
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
+from minutebook.streaming.replay import replay
 from minutebook.streaming.rollup import ROLLUP_INTERVAL, end_of_arrival_minute, run_event_rollup, run_rollup
-from minutebook.streaming.runner import Run, loads_of
+from minutebook.streaming.runner import Run, loads_during
 
 _MINUTE_VALUE = ("name", "interval_ts", "value")
 
@@ -28,9 +30,8 @@ _MINUTE_VALUE = ("name", "interval_ts", "value")
 def rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming rollup job over the topic with the live spec, and merge the partial rows that it wrote."""
     rules = configured_rules(spark, data_dir)
-    workspace = Workspace(spark)
-    intervals = workspace.table("intervals_minutes")
-    run_rollup(stream_input(spark, data_dir, "topic_messages"), rules, intervals, Run(workspace.checkpoint("rollup")))
+    backlog, intervals = read_input(spark, data_dir, "topic_messages"), Workspace(spark).table("intervals_minutes")
+    replay(backlog, "publish_time", lambda messages, run: run_rollup(messages, rules, intervals, run))
     return merge_minutes(intervals.full_scan()).select(*_MINUTE_VALUE)
 
 
@@ -38,13 +39,13 @@ def rollup_restart(spark: SparkSession, data_dir: str, stop_at: datetime = MIDWE
     """Roll up with the live spec until ``stop_at``, restart with the next spec, and merge the rows of each run."""
     workspace = Workspace(spark)
     topic = workspace.topic("events")
-    intervals = workspace.table("intervals_minutes")
+    intervals, progress = workspace.table("intervals_minutes"), Run(workspace.checkpoint("rollup"))
 
     def run(number: int, spec_name: str, arrivals: DataFrame) -> DataFrame:
         rules = configured_rules(spark, data_dir, spec_name)
         topic.send(arrivals)
-        query = run_rollup(topic.read_stream(), rules, intervals, Run(workspace.checkpoint("rollup")))
-        return merge_minutes(intervals.read_loads(loads_of(query))).select(F.lit(number).alias("run"), *_MINUTE_VALUE)
+        loads = loads_during(spark, progress, partial(run_rollup, topic.read_stream(), rules, intervals))
+        return merge_minutes(intervals.read_loads(loads)).select(F.lit(number).alias("run"), *_MINUTE_VALUE)
 
     before, after = split_at(read_input(spark, data_dir, "topic_messages"), "publish_time", stop_at)
     return run(1, "live", before).union(run(2, "next", after))

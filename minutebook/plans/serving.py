@@ -19,6 +19,7 @@ from minutebook.plans.common import PRESENT, series_rows
 from minutebook.session import concurrently
 from minutebook.sources.dataset import read_input, stream_input
 from minutebook.sources.workspace import Workspace
+from minutebook.streaming.replay import replay
 from minutebook.streaming.runner import Run
 from minutebook.streaming.serve import run_outcome_tracking, run_serving
 
@@ -157,8 +158,8 @@ def stream_cache_outcomes(spark: SparkSession, data_dir: str, settled_age: timed
     """Track the answer store over the request stream: each request as a hit, a miss or a bypass."""
     workspace = Workspace(spark)
     keys, outcomes = workspace.table("stored_keys"), workspace.table("request_outcomes")
-    requests = stream_input(spark, data_dir, "interval_requests")
-    run_outcome_tracking(requests, keys, outcomes, Run(workspace.checkpoint("outcomes")), settled_age)
+    log = read_input(spark, data_dir, "interval_requests")
+    replay(log, "requested_at", lambda requests, run: run_outcome_tracking(requests, keys, outcomes, run, settled_age))
     return outcomes.full_scan().select("request_id", "outcome", "stored_by", "expires_at")
 
 

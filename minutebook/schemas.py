@@ -137,6 +137,13 @@ MERGED_VALUE = record(
     required("partial_rows", LONG),
 )
 
+# A series, with the time at which its first row was written.
+SERIES_ENTRY = record(
+    required("name", STRING),
+    required("aggregate_function", STRING),
+    required("insert_ts", TIMESTAMP),
+)
+
 INTERVAL_REQUEST = record(
     required("request_id", LONG),
     required("requested_at", TIMESTAMP),

@@ -12,6 +12,7 @@ from contextvars import copy_context
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
@@ -101,6 +102,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that skips no file. By default Spark ignores those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -50,17 +50,23 @@ LAYOUTS = {
         cluster_by=("name", "interval_ts"),
     ),
     "minute_values": Layout(
-        "One merged value per series and minute.",
+        "Merged values per series and minute: a base and recent increments, which merge when they are read.",
         schemas.MERGED_VALUE,
         time_column="interval_ts",
         cluster_by=("name", "interval_ts"),
     ),
     "hourly_values": Layout(
-        "One merged value per series and UTC hour.",
+        "Merged values per series and UTC hour: a base and recent increments, which merge when they are read.",
         schemas.MERGED_VALUE,
         time_column="interval_ts",
         cluster_by=("name", "interval_ts"),
     ),
+    "series_names": Layout(
+        "The directory of series. Of several entries for a name, the earliest holds.",
+        schemas.SERIES_ENTRY,
+        time_column="insert_ts",
+        cluster_by=("name",),
+    ),
     "responses": Layout(
         "One packed response per accepted request, with the time as of which it was read.",
         schemas.RESPONSE,

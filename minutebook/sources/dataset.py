@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook import schemas
+from minutebook.session import file_stream
+
+BATCH_BYTES = 16 << 30
 
 INPUT_SCHEMAS = {
     "raw_messages": schemas.MESSAGE,
@@ -14,6 +17,7 @@ INPUT_SCHEMAS = {
     "event_drafts": schemas.EVENT_DRAFT,
     "intervals_minutes": schemas.INTERVAL_ROW,
     "interval_requests": schemas.INTERVAL_REQUEST,
+    "live_requests": schemas.INTERVAL_REQUEST,
     "listing_requests": schemas.LISTING_REQUEST,
     "rollup_specs": schemas.ROLLUP_SPEC,
     "subscriptions": schemas.SUBSCRIPTION,
@@ -26,11 +30,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream.
-
-    The files of a backlog are in no particular order, so all that are present come as one
-    micro-batch, within which the jobs go by the rows' own times.
-    """
+def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of batches of whole files, for jobs to which the order of rows doesn't matter."""
+    reader = file_stream(spark).schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source wants a folder or a pattern; as a pattern, the name may also be a single file.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -66,12 +66,13 @@ class Folder:
             draft = _draft_name()
             write(f"{self.path}/{draft}")
             self.create_text(receipt, draft)
-        (self / self.read_text(receipt))._move_into(target)
+        (self / self.read_text(receipt)).move_into(target)
 
-    def _move_into(self, target: Folder) -> None:
+    def move_into(self, target: Folder) -> None:
+        """Move what lies here, if anything, to ``target``, leaving alone what that already holds."""
         if self.exists() and not self._rename(target) and self._files.isDirectory(self._path):
             for name in self.names():
-                (self / name)._move_into(target / name)
+                (self / name).move_into(target / name)
 
     def _rename(self, target: Folder) -> bool:
         self._files.mkdirs(target._path.getParent())

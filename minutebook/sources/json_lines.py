@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from minutebook.functions.event_json import event_to_json
 from minutebook.functions.events import event_of_row
 from minutebook.functions.instants import utc_date
 from minutebook.schemas import DATE, STRING, optional, record
-from minutebook.session import no_rows, partitioned_io
+from minutebook.session import partitioned_io
 from minutebook.sources.folders import Folder
 
 _LINE = record(optional("line", STRING), optional("day", DATE))
@@ -22,8 +23,8 @@ def write_json_lines(events: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as rows of ``line`` and ``day``."""
+    """The files under ``path`` as rows of ``line`` and, if they lie in day folders, ``day``."""
     if not any(name.startswith("day=") for name in Folder(spark, path).names()):
-        return no_rows(spark, _LINE)
+        return spark.read.schema(_LINE[:1]).text(path).withColumn("day", F.lit(None).cast(DATE))
     with partitioned_io(spark):
         return spark.read.schema(_LINE).text(path)

@@ -1,21 +1,24 @@
 """Day-partitioned Parquet tables whose changes appear all at once.
 
-Plain Parquet folders can't swap a day or repeat a load safely, so each write goes to a folder of
-its own, and a small version file then lists the folders that make up the table::
+Plain Parquet folders can't swap a day or repeat a load safely, so each write goes straight to a folder
+of its own, and a small version file then says which folders it adds and retires::
 
     data/load=append-<name>/day=2024-11-01/part-*.parquet
     data/load=rewrite-<name>/day=2024-11-01/part-*.parquet
     _versions/7.json
 
-No file is ever changed or deleted. Readers keep the version that they started with, and a job
-that fails before writing its version leaves the table as it was.
+No data file is ever moved, changed or deleted. Every reader goes by the versions and keeps the one that
+it started with, and a job that fails before writing its version leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,29 +27,50 @@ from pyspark.sql.types import StructType
 from minutebook.functions.instants import as_utc, instant, utc_date
 from minutebook.functions.literals import constant
 from minutebook.schemas import DATE, optional, record
-from minutebook.session import no_rows, partitioned_io, task_count
+from minutebook.session import file_stream, no_rows, partitioned_io, task_count
 from minutebook.sources.catalog import Layout
 from minutebook.sources.evolution import check_evolution, conform, implied_schema
 from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
-from minutebook.sources.versions import ConcurrentRewriteError, FoldersByDay, Snapshot, VersionLog
+from minutebook.sources.versions import Change, ConcurrentRewriteError, FoldersByDay, Snapshot, VersionLog
 
-_APPENDED, _REWRITTEN = "load=append-", "load=rewrite-"
+Clock = Callable[[], datetime]
+Transform = Callable[[DataFrame], DataFrame]
+
+# Tables that are merged on read fold a day into one folder when it has more than this many.
+FOLD_ABOVE = 64
+
+
+class News(NamedTuple):
+    """What a derived table has yet to see: all ``rows`` of the ``rewritten_days``, and those appended to other days.
+
+    Writing them under ``load`` records, in the same step, how far the derived table has come.
+    """
+
+    rows: DataFrame
+    rewritten_days: list[date]
+    is_revised: bool
+    load: Load
 
 
 class Table:
     """A table at ``path``, created by its first write. ``shards`` fixes the number of write tasks per load.
 
-    All reads add the partition as the column ``day``.
+    All reads add the partition as the column ``day``. With a ``clock``, the lifetime that is stored with the table
+    applies by itself: no read shows an expired day, and every append removes such days. Without one, as replays of
+    history need it, days stay until :meth:`expire` is called.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, shards: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, shards: int | None = None, clock: Clock | None = None
+    ) -> None:
         self.spark = spark
         self.layout = layout
         self.shards = shards
         self.root = Folder(spark, path)
         self.data = self.root / "data"
-        self._versions = VersionLog(self.root, layout.schema, layout.description)
+        self._clock = clock
+        self._versions = VersionLog(self.root, layout.schema, layout.lifetime)
 
     def snapshot(self) -> Snapshot:
         """The latest version."""
@@ -56,10 +80,10 @@ class Table:
         """The rows from ``start``, included, to ``end``, excluded. Only the days between are opened."""
         if self.layout.needs_time_range and (start is None or end is None):
             raise ValueError(f"reading {self.root.path} needs a time range on {self.layout.time_column}")
-        time = F.col(self.layout.time_column)
+        moment = F.col(self.layout.time_column)
         rows = self.read_days(self.snapshot().days_between(start, end))
-        rows = rows.where(time >= instant(start)) if start else rows
-        return rows.where(time < instant(end)) if end else rows
+        rows = rows.where(moment >= instant(start)) if start else rows
+        return rows.where(moment < instant(end)) if end else rows
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of whole days."""
@@ -71,97 +95,142 @@ class Table:
 
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows that ``loads`` appended, as far as they haven't been rewritten since."""
-        wanted = {_APPENDED + load.name for load in loads}
-        return self._scan({day: sorted(wanted.intersection(names)) for day, names in self.snapshot().folders.items()})
+        wanted, folders = tuple(map(_append_prefix, loads)), self.snapshot().folders
+        return self._scan({day: [name for name in names if name.startswith(wanted)] for day, names in folders.items()})
+
+    def read_appended(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that ``versions`` appended, on the days that the table still has."""
+        changes = (change for version in versions for change in self._versions.changes(version - 1, version))
+        appended, kept = _united(change.added for change in changes if not change.retired), self.snapshot().folders
+        return self._scan({day: names for day, names in appended.items() if day in kept})
 
-    def read_appends(self) -> DataFrame:
-        """A stream of the appended rows, which rewrites of the table don't disturb."""
-        reader = self.spark.readStream.schema(self.snapshot().schema)
-        rows = reader.parquet(f"{self.data.path}/{_APPENDED}*", recursiveFileLookup=True)
-        return rows.withColumn("day", utc_date(self.layout.time_column))
+    def read_versions(self) -> DataFrame:
+        """A stream with one row for each ``version``."""
+        self._versions.folder.create()
+        files = file_stream(self.spark).text(f"{self._versions.folder.path}/*.json")
+        return files.select(F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("version"))
 
-    def append(self, rows: DataFrame, load: Load | None = None, schema: StructType | None = None) -> None:
+    def news_for(self, derived: Table) -> News:
+        """What was committed here since ``derived`` last took this table's news, in whatever order it was written."""
+        reader, latest = f"news of {self.root.uri}", self.snapshot()
+        seen = derived.snapshot().progress.get(reader, 0)
+        changes = list(self._versions.changes(seen, latest.version)) if seen else [Change(latest.folders)]
+        rewritten = sorted({day for change in changes for day in change.retired})
+        appended = {day: names for day, names in _united(c.added for c in changes).items() if day not in rewritten}
+        rows = self._scan(appended | latest.folders_of(rewritten))
+        return News(rows, rewritten, any(change.revises for change in changes), Load(reader, latest.version))
+
+    def append(
+        self, rows: DataFrame, load: Load | None = None, schema: StructType | None = None, stamp: bool = False
+    ) -> None:
         """Add ``rows``, unless ``load`` was added before.
 
         Columns that the table lacks become nullable fields of it. To relax a required field, pass
         the load's ``schema``. Any other change raises ``SchemaError`` before anything is written.
+        With ``stamp``, the rows read back with the time of the commit as their ``insert_ts``.
         """
         base = self.snapshot()
         if base.includes(load):
             return
         schema = schema or implied_schema(base.schema, rows.drop("day"))
         check_evolution(base.schema, schema)
-        added = self._write(conform(rows, schema), _APPENDED + (load or Load.fresh()).name)
+        folder = _append_prefix(load or Load.fresh()) + uuid.uuid4().hex[:8]
+        added = self._write(conform(rows, schema), folder)
         new_schema = None if schema == base.schema else schema
         if added or new_schema or base.version == 0:
-            self._versions.commit(added, {}, load, new_schema)
+            commit_times = {folder: time.time_ns() // 1000} if stamp else {}
+            self._versions.commit(Change(added, commit_times=commit_times, schema=new_schema), load)
+        self._retire_before(self._first_kept_day())
 
     def rewrite(
         self,
         days: Iterable[date],
-        change: Callable[[DataFrame], DataFrame],
+        change: Transform,
         load: Load | None = None,
         files: Mapping[date, int] | None = None,
+        revises: bool = True,
     ) -> None:
         """Replace the rows of ``days`` by ``change`` of them, in at most ``files[day]`` files if given.
 
-        Rows that another job appends meanwhile stay as they are.
+        Rows that another job appends meanwhile stay as they are. A compaction, which only stores the same
+        content differently, says so with ``revises``.
         """
         base = self.snapshot()
         if base.includes(load):
             return
         retired = base.folders_of(days)
-        rows = conform(change(self._scan(retired)), base.schema)
-        self._versions.commit(self._write(rows, _REWRITTEN + Load.fresh().name, files), retired, load)
+        rows = change(self._scan(retired)).drop("day")
+        schema = implied_schema(base.schema, rows)
+        added = self._write(conform(rows, schema), f"load=rewrite-{Load.fresh().name}", files)
+        new_schema = None if schema == base.schema else schema
+        self._versions.commit(Change(added, retired, revises=revises and bool(retired), schema=new_schema), load)
 
-    def compact(self) -> None:
-        """Rewrite each fragmented day as one folder of few files, with the same rows."""
-        if days := self.snapshot().fragmented_days:
-            self.rewrite(days, lambda rows: rows)
+    def compact(self, merge: Transform = lambda rows: rows, above: int = 1) -> None:
+        """Rewrite each day of more than ``above`` folders as one folder of few files, with ``merge`` of its rows."""
+        if days := [day for day, names in self.snapshot().folders.items() if len(names) > above]:
+            self.rewrite(days, merge, revises=False)
 
-    def upsert(self, increment: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
-        """Rewrite only the days that ``increment`` touches, as ``merge`` of their rows and the increment's."""
-        days = self.days_of(increment) if self.snapshot().days else []
-        self.rewrite(days, lambda stored: merge(stored.drop("day").unionByName(increment)), load)
+    def record(self, load: Load) -> None:
+        """Note that ``load`` has taken effect, although it may have had no rows."""
+        self._versions.commit(Change(), load)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The partitions that ``rows`` belong to."""
         return [day for (day,) in rows.select(utc_date(self.layout.time_column)).distinct().collect()]
 
+    def keep_for(self, lifetime: timedelta) -> None:
+        """Store a new lifetime with the table."""
+        self._versions.commit(Change(lifetime=lifetime))
+
     def expire(self, now: datetime, lifetime: timedelta | None = None) -> list[date]:
-        """Remove and return the days that ended at least ``lifetime`` (by default the layout's) ago."""
-        lifetime = self.layout.lifetime if lifetime is None else lifetime
+        """Remove and return the days that ended at least ``lifetime`` (by default the table's) ago."""
+        lifetime = self.snapshot().lifetime if lifetime is None else lifetime
         if lifetime is None:
             raise ValueError(f"{self.root.path} has no default lifetime")
-        first_kept = (as_utc(now) - lifetime).date()
+        return self._retire_before((as_utc(now) - lifetime).date())
+
+    def retired_since(self, earlier: Snapshot | None = None) -> list[str]:
+        """The folders that left the table after a version, or ever. Their storage may be reclaimed."""
+        changes = self._versions.changes(earlier.version if earlier else 0, self.snapshot().version)
+        return sorted(self._paths(_united(change.retired for change in changes)))
+
+    def _first_kept_day(self) -> date:
+        lifetime = self.snapshot().lifetime if self._clock else None
+        return date.min if lifetime is None else (as_utc(self._clock()) - lifetime).date()
+
+    def _retire_before(self, first_kept: date) -> list[date]:
         while expired := {day: names for day, names in self.snapshot().folders.items() if day < first_kept}:
             # If another job has just rewritten one of the days, its new folder is as old.
             with suppress(ConcurrentRewriteError):
-                self._versions.commit({}, expired)
+                self._versions.commit(Change(retired=expired, revises=True))
                 break
         return sorted(expired)
 
-    def retired_since(self, earlier: Snapshot) -> list[str]:
-        """The folders of an earlier version that the table no longer uses, whose storage may be reclaimed."""
-        return sorted(set(self._paths(earlier.folders)) - set(self._paths(self.snapshot().folders)))
-
     def _paths(self, folders: FoldersByDay) -> list[str]:
         return [f"{self.data.path}/{name}/day={day}" for day, names in folders.items() for name in names]
 
     def _scan(self, folders: FoldersByDay) -> DataFrame:
-        schema = record(*self.snapshot().schema, optional("day", DATE))
-        paths = self._paths(folders)
+        snapshot, first_kept = self.snapshot(), self._first_kept_day()
+        schema = record(*snapshot.schema, optional("day", DATE))
+        paths = self._paths({day: names for day, names in folders.items() if day >= first_kept})
         if not paths:
             return no_rows(self.spark, schema)
         with partitioned_io(self.spark):
-            return self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths).drop("load")
+            rows = self.spark.read.schema(schema).option("basePath", self.data.path).parquet(*paths)
+        if stamped := snapshot.commit_times.keys() & {name for names in folders.values() for name in names}:
+            times = {name.removeprefix("load="): snapshot.commit_times[name] for name in stamped}
+            committed = F.timestamp_micros(constant(times, "map<string, long>")[F.col("load")])
+            rows = rows.withColumn("insert_ts", F.coalesce(committed, "insert_ts"))
+        return rows.drop("load")
 
     def _write(self, rows: DataFrame, folder: str, files: Mapping[date, int] | None = None) -> FoldersByDay:
         dated = rows.withColumn("day", utc_date(self.layout.time_column))
+        if (first_kept := self._first_kept_day()) > date.min:
+            dated = dated.where(F.col("day") >= first_kept)
         clustered = self._distribute(dated, files).sortWithinPartitions("day", *self.layout.cluster_by)
         target = self.data / folder
         with partitioned_io(rows.sparkSession):
-            self.root.write_once(folder, clustered.write.partitionBy("day").parquet, target)
+            clustered.write.partitionBy("day").parquet(target.path)
         days = (name.removeprefix("day=") for name in target.names() if name.startswith("day="))
         return {date.fromisoformat(day): [folder] for day in days}
 
@@ -175,3 +244,16 @@ class Table:
         if self.shards:
             return rows.repartitionByRange(self.shards, "day", *self.layout.cluster_by, row_hash)
         return rows.hint("rebalance", "day")
+
+
+def _append_prefix(load: Load) -> str:
+    """How the folders of a load begin; each attempt at it has an ending of its own."""
+    return f"load=append-{load.name}-"
+
+
+def _united(parts: Iterable[FoldersByDay]) -> dict[date, list[str]]:
+    folders: dict[date, list[str]] = {}
+    for part in parts:
+        for day, names in part.items():
+            folders.setdefault(day, []).extend(names)
+    return folders

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from minutebook.functions.messages import message_attribute
 from minutebook.schemas import ID_ATTRIBUTE, MESSAGE, STRING, optional, record
-from minutebook.session import no_rows
+from minutebook.session import file_stream, no_rows
 from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
 
@@ -42,7 +42,7 @@ class FolderTopic:
     def read_stream(self, **options: str | int) -> DataFrame:
         """The queue as a stream, oldest files first; ``options`` go to Spark's file source."""
         self.root.create()
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = file_stream(self.spark).schema(self.schema).options(**options)
         return reader.parquet(self.root.path, recursiveFileLookup=True)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from minutebook.schemas import MESSAGE
 from minutebook.sources.catalog import Layout, layout_named
 from minutebook.sources.scratch import scratch_folder
-from minutebook.sources.table import Table
+from minutebook.sources.table import Clock, Table
 from minutebook.sources.topic import Topic, open_topic
 
 
@@ -18,6 +18,7 @@ class Workspace:
     """Named places under ``root``, by default a new scratch folder that lasts as long as the application.
 
     ``elsewhere`` moves single places, such as ``tables/events`` or ``topics/raw_messages``, to other addresses.
+    With a ``clock``, the tables expire by themselves.
     """
 
     def __init__(
@@ -26,10 +27,12 @@ class Workspace:
         root: str | None = None,
         shards: int | None = None,
         elsewhere: Mapping[str, str] | None = None,
+        clock: Clock | None = None,
     ) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark)
         self.shards = shards
+        self.clock = clock
         self._elsewhere = elsewhere or {}
 
     def path(self, place: str) -> str:
@@ -38,7 +41,7 @@ class Workspace:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table ``name``, laid out as the catalogue says unless ``layout`` is given."""
-        return Table(self.spark, self.path(f"tables/{name}"), layout or layout_named(name), self.shards)
+        return Table(self.spark, self.path(f"tables/{name}"), layout or layout_named(name), self.shards, self.clock)
 
     def topic(self, name: str, schema: StructType = MESSAGE) -> Topic:
         """The topic ``name``."""

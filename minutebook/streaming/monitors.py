@@ -1,4 +1,4 @@
-"""Streams that keep a small table current: hourly values, the invalid rate and the heaviest series."""
+"""Streams that keep a small table current: hourly values, series names, the invalid rate and the heaviest series."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.instants import HOUR
+from minutebook.operators.directory import add_series, refresh_directory
 from minutebook.operators.ingest import judge
-from minutebook.operators.series_upkeep import merge_into
+from minutebook.operators.series_upkeep import catch_up, merge_into
 from minutebook.operators.sketches import SERIES_COUNTERS, add_to_counters
 from minutebook.sources.loads import Load
 from minutebook.sources.table import Table
@@ -27,6 +28,21 @@ def run_hourly_view(rows: DataFrame, view: Table, run: Run) -> StreamingQuery:
     return start(rows, lambda batch, load: merge_into(view, batch, HOUR, load), run)
 
 
+def run_directory(rows: DataFrame, directory: Table, run: Run) -> StreamingQuery:
+    """Enter the series of a stream of partial rows into the directory, in whatever order the rows come."""
+    return start(rows, lambda batch, load: add_series(directory, batch, load), run)
+
+
+def follow_intervals(intervals: Table, view: Table, directory: Table, run: Run) -> StreamingQuery:
+    """Keep the hourly view and the directory current with each new version of the interval table, repairs included."""
+
+    def refresh(versions: DataFrame, load: Load) -> None:
+        catch_up(view, intervals, HOUR)
+        refresh_directory(directory, intervals)
+
+    return start(intervals.read_versions(), refresh, run)
+
+
 def run_invalid_rate(
     messages: DataFrame, windows: Table, alerts: Table, run: Run, memory: timedelta | None = None
 ) -> StreamingQuery:
@@ -38,7 +54,7 @@ def run_invalid_rate(
     def record_counts(counts: DataFrame, load: Load) -> None:
         days = windows.days_of(counts)
         windows.rewrite(days, lambda stored: _summed(stored.drop("day").unionByName(counts)), load)
-        alerting = with_alerts(windows.read_days(days)).where("alert")
+        alerting = with_alerts(windows.read_days(days)).where("alert").drop("alert")
         alerts.rewrite(days, lambda _: alerting, load)
 
     return start_deduplicated(messages, record_counts, run, prepare=_window_counts, memory=memory)

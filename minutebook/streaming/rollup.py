@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.instants import MINUTE, floored, shifted
 from minutebook.operators.ingest import events_in
-from minutebook.operators.rollup import partial_rows
+from minutebook.operators.rollup import append_rollup
 from minutebook.operators.specs import Rule
 from minutebook.sources.table import Table
 from minutebook.streaming.dedup import start_deduplicated
@@ -48,4 +48,4 @@ def end_of_arrival_minute(arrival: str) -> Column:
 
 
 def _appender(rules: Sequence[Rule], intervals: Table, clock: datetime | Column | None) -> BatchHandler:
-    return lambda events, load: intervals.append(partial_rows(events, rules, load, clock), load)
+    return lambda events, load: append_rollup(intervals, events, rules, load, clock)

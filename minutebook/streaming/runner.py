@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.instants import interval_text
 from minutebook.session import default_settings, task_count
+from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import scratch_scope
 
@@ -50,9 +51,17 @@ def start(stream: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
     return query
 
 
-def loads_of(query: StreamingQuery) -> list[Load]:
-    """The loads that a short run of a stream wrote, as far as Spark keeps its recent progress."""
-    return [Load(str(query.id), progress.batchId) for progress in query.recentProgress if progress.numInputRows]
+def loads_during(spark: SparkSession, run: Run, drain: Callable[[Run], StreamingQuery]) -> list[Load]:
+    """Call ``drain``, and return the loads that its stream completed, by the commits in its checkpoint."""
+    commits = Folder(spark, run.checkpoint) / "commits"
+
+    def next_batch() -> int:
+        names = commits.names() if commits.exists() else []
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
+    first = next_batch()
+    query = drain(run)
+    return [Load(str(query.id), number) for number in range(first, next_batch())]
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
