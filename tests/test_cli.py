@@ -20,7 +20,7 @@ LATER = ("--now", "2100-01-01")
 @pytest.fixture
 def run(workspace, capsys):
     def printed_lines(command, *options):
-        main([command, "--workspace", workspace.root, *map(str, options)])
+        main([command, "--workspace", workspace.root, "--no-expiry", *map(str, options)])
         return capsys.readouterr().out.split("\n")[:-1]
 
     return printed_lines
@@ -57,8 +57,16 @@ def test_from_drafts_to_answers_and_upkeep(spark, workspace, tmp_path, run):
     assert spark.read.text(str(tmp_path / "export")).count() == 4
     assert FolderTopic(spark, tmp_path / "replayed").read().count() == 4
 
+    run("restore", "--input", tmp_path / "export", "--events-table", tmp_path / "restored")
+    assert spark.read.parquet(str(tmp_path / "restored/data")).count() == 4
+    assert run("erase", "--customer", "nobody") == []
+
     retired = run("expire", "--now", "2024-06-01")
     assert [Path(path).parents[2].name for path in retired] == ["invalid_messages"]
+    assert set(retired) < set(run("retired"))
+
+    main(["export", "--workspace", workspace.root, *ALL_TIME, *LATER, "--to", str(tmp_path / "expired")])
+    assert not list((tmp_path / "expired").glob("day=*"))
 
 
 def test_jobs_around_a_backlog(spark, workspace, awkward_dir, tmp_path, run):

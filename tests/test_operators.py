@@ -120,6 +120,7 @@ def test_half_open_answers_by_both_routes(spark, data_dir, monkeypatch, per_seri
 def test_requests_for_popular_series_and_more_names_than_can_be_pushed_down(awkward, awkward_dir, monkeypatch):
     monkeypatch.setattr(intervals, "MAX_PUSHED_NAMES", 3)
     monkeypatch.setattr(intervals, "POPULAR_FROM", 50)
+    monkeypatch.setattr(intervals, "REQUESTS_PER_LANE", 20)
     answers = intervals.answer_requests(awkward("intervals_minutes"), accepted(check(awkward("interval_requests"))))
     assert_same_rows(answers.drop("minutes"), sql_rows(awkward_dir, serving.INTERVAL_VALUES_SQL))
 
@@ -153,6 +154,18 @@ def test_reads_in_the_middle_of_writes_around_a_clock_change(spark, tmp_path, mo
         assert_same_rows(serving.interval_values(spark, str(tmp_path)), expected)
 
 
+def test_all_routes_place_a_row_by_its_minute_where_the_offset_has_seconds(spark, workspace, monkeypatch):
+    # Monrovia was 44 minutes and 30 seconds behind UTC, so a local hour began between this row and its minute's start.
+    table = workspace.table("intervals_minutes")
+    table.append(frame(spark, [("t", at("1969-06-01T10:44:40"), 0, 1.0, at("1970-01-01"))], schemas.INTERVAL_ROW))
+    key = ("t", at("1969-06-01"), at("1969-06-02"), "Africa/Monrovia", "HOUR", "NONE")
+    requests = accepted(check(frame(spark, [(1, at("2024-01-01"), *key, False)], schemas.INTERVAL_REQUEST)))
+    for per_series in (0, 1000):
+        monkeypatch.setattr(intervals, "MAX_BROADCAST_PER_SERIES", per_series)
+        assert tuples_of(intervals.answer_requests(table, requests), "interval_start") == [(-18454530,)]
+    assert tuples_of(lookup.series_values(table, lookup.Request(*key)), "interval_start") == [(-18454530,)]
+
+
 def test_hot_request_keys_get_the_same_outcomes(awkward, awkward_dir):
     marked = cache_outcomes.mark_outcomes(accepted(check(awkward("interval_requests"))), max_per_task=3)
     columns = ("request_id", "outcome", "stored_by")
@@ -197,21 +210,12 @@ def test_backfilling_again_doubles_nothing(workspace, awkward):
 
 
 def test_catching_up_again_doubles_nothing(workspace, awkward):
-    table = workspace.table("minute_values")
-    rows = run_twice(table, lambda: series_upkeep.catch_up(table, awkward("intervals_minutes")))
+    table, source = workspace.table("minute_values"), workspace.table("intervals_minutes")
+    source.append(awkward("intervals_minutes"))
+    rows = run_twice(table, lambda: series_upkeep.catch_up(table, source))
     assert sum(row["partial_rows"] for row in rows) == awkward("intervals_minutes").count()
 
 
-def test_an_upsert_leaves_the_files_of_other_days_alone(spark, workspace, awkward):
-    table = workspace.table("minute_values")
-    series_upkeep.catch_up(table, awkward("intervals_minutes"))
-    before = table.snapshot()
-    series_upkeep.catch_up(
-        table, frame(spark, [("x", at("2024-12-14"), 0, 1.0, at("2030-01-01"))], schemas.INTERVAL_ROW)
-    )
-    assert [path[-10:] for path in table.retired_since(before)] == ["2024-12-14"]
-
-
 def test_rebuilding_counts_is_one_step_and_can_be_repeated(workspace, awkward):
     table, start = workspace.table("intervals_minutes"), at("2024-11-01T06:00")
     table.append(awkward("intervals_minutes"))

@@ -27,6 +27,7 @@ PLANS = [
     (event_tables.load_event_table, event_tables.DAY_CONTENTS_SQL),
     (event_tables.scan_event_range, event_tables.NOVEMBER_ORDER_ATTRIBUTES_SQL),
     (event_tables.apply_retention, event_tables.RETAINED_DAYS_SQL),
+    (event_tables.self_expiring_tables, event_tables.UNEXPIRED_DAYS_SQL),
     (rollups.rollup_backfill, rollups.BACKFILLED_MINUTES_SQL),
     (rollups.rollup_added_rules, rollups.ADDED_RULE_MINUTES_SQL),
     (rollups.minute_counts, rollups.MINUTE_COUNTS_SQL),
@@ -36,6 +37,7 @@ PLANS = [
     (interval_tables.upsert_minute_values, interval_tables.MINUTE_CHANGES_SQL),
     (interval_tables.rebuild_count_range, interval_tables.REPAIRED_DAYS_SQL),
     (interval_tables.stream_hourly_view, interval_tables.HOURLY_VIEW_SQL),
+    (interval_tables.series_directory, interval_tables.LISTING_SUMMARIES_SQL),
     (serving.check_requests, serving.CHECKED_REQUESTS_SQL),
     (serving.interval_values, serving.INTERVAL_VALUES_SQL),
     (serving.interval_values_half_open, serving.HALF_OPEN_VALUES_SQL),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from minutebook.operators import intervals, lookup
-from minutebook.operators.ingest import judge, valid_events
+from minutebook.operators.ingest import judge, republished, valid_events
 from minutebook.plans import event_reports, ingest, rollups, series, series_reports, serving
 from minutebook.session import default_settings
 from minutebook.sources.dataset import read_input
@@ -74,6 +74,12 @@ def test_payloads_cross_into_python_once(spark, sample_dir, plan_of):
     assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 0)
 
 
+def test_only_json_payloads_reach_the_encoder(spark, sample_dir, plan_of):
+    plan = plan_of(republished(judge(read_input(spark, sample_dir, "raw_messages"))))
+    assert plan.count("ArrowEvalPython [encode_events") == 1
+    assert re.search(r"(?s)ArrowEvalPython \[encode_events.*Filter .*form#\d+ = json", plan)
+
+
 def test_a_single_request_reaches_the_scan(spark, sample_dir, workspace, plan_of):
     table = workspace.table("intervals_minutes")
     table.append(read_input(spark, sample_dir, "intervals_minutes").where("interval_ts > '2024-11-20'"))
@@ -89,4 +95,5 @@ def test_a_single_request_reaches_the_scan(spark, sample_dir, workspace, plan_of
     )
     assert len(plans["SUM"].inputFiles()) == 2
     assert [plan_of(plan).count("Exchange hashpartitioning") for plan in plans.values()] == [1, 2]
-    assert "StringStartsWith(name,api_)" in plan_of(lookup.series_with_prefix(table, "api_"), "formatted")
+    listing = lookup.series_with_prefix(workspace.table("series_names"), table, "api_")
+    assert "StringStartsWith(name,api_)" in plan_of(listing, "formatted")

@@ -4,6 +4,8 @@ import shutil
 from datetime import UTC, timedelta
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from minutebook.plans import end_to_end, rollups, serving
 from minutebook.plans.common import MIDWEEK
 from tests.support import model
@@ -52,7 +54,16 @@ def test_messages_end_up_in_their_local_day(spark, data_dir):
     assert_same_rows(end_to_end.messages_to_daily_series(spark, data_dir), expected)
 
 
-def test_live_responses_hold_what_was_published_by_their_time(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("plan", "dataset", "request_log"),
+    [
+        (end_to_end.live_event_system, "awkward_dir", "interval_requests"),
+        (end_to_end.live_event_system, "sample_dir", "interval_requests"),
+        (end_to_end.live_dashboards, "sample_dir", "live_requests"),
+    ],
+)
+def test_live_responses_hold_what_was_published_by_their_time(spark, request, tmp_path, plan, dataset, request_log):
+    data_dir = request.getfixturevalue(dataset)
     rules = model.rules_of(data_dir, "live")
     series_rows = [
         (name, minute, 0, value, message.publish_time.replace(second=0, microsecond=0) + timedelta(minutes=1))
@@ -61,8 +72,11 @@ def test_live_responses_hold_what_was_published_by_their_time(spark, data_dir, t
         for name, minute, value in model.measurements(message.event, rules)
     ]
     write_table(tmp_path, "intervals_minutes", series_rows)
-    shutil.copyfile(f"{data_dir}/interval_requests.parquet", tmp_path / "interval_requests.parquet")
-    expected = sql_rows(tmp_path, serving.PACKED_RESPONSES_SQL)
-    assert any(response["timestamps"] for response in expected)
-    assert_same_rows(end_to_end.live_event_system(spark, data_dir), expected)
+    shutil.copyfile(f"{data_dir}/{request_log}.parquet", tmp_path / "interval_requests.parquet")
+    computed = {row["request_id"]: row for row in sql_rows(tmp_path, serving.PACKED_RESPONSES_SQL)}
+    outcomes = sql_rows(tmp_path, serving.CACHE_OUTCOMES_SQL)
+    served_by = {row["request_id"]: row["stored_by"] for row in outcomes if row["outcome"] == "hit"}
+    expected = [{**computed[served_by.get(number, number)], "request_id": number} for number in computed]
+    assert served_by and any(response["timestamps"] for response in expected)
+    assert_same_rows(plan(spark, data_dir), expected)
     assert not spark.streams.active

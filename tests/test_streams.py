@@ -1,6 +1,9 @@
 """Streaming jobs across batch boundaries, restarts and crashes."""
 
+import os
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,20 +11,24 @@ from pyspark.errors import StreamingQueryException
 from minutebook import schemas
 from minutebook.operators.ingest import IngestOutputs
 from minutebook.operators.series import merge_minutes
-from minutebook.operators.series_upkeep import compact_in_place
+from minutebook.operators.series_upkeep import compact_in_place, merged_values
 from minutebook.operators.serve import ServingOutputs
 from minutebook.plans import interval_tables, publishing, quality, serving
 from minutebook.plans.common import configured_rules
 from minutebook.sources.dataset import read_input
 from minutebook.sources.topic import FolderTopic, SubscriberFolders
+from minutebook.sources.versions import VersionLog
 from minutebook.streaming import monitors
 from minutebook.streaming.dedup import start_deduplicated
 from minutebook.streaming.ingest import run_ingest
+from minutebook.streaming.replay import replay as replay_backlog
 from minutebook.streaming.rollup import run_rollup
-from minutebook.streaming.runner import Run
+from minutebook.streaming.runner import Run, loads_during, start
 from minutebook.streaming.serve import run_outcome_tracking, run_serving
 from minutebook.streaming.subscriptions import run_fan_out
-from tests.support import model
+from minutebook.streaming.system import LiveSystem
+from minutebook.streaming.tables import follow_appends
+from tests.support import model, protos
 from tests.support.awkward_data import message
 from tests.support.frames import assert_same_rows, at, frame, input_rows, rows_of, sql_rows, tuples_of
 
@@ -68,7 +75,9 @@ def test_ingest_writes_each_message_once(workspace, awkward_dir, replay):
 
     invalid = sorted((m.message_id,) for m in model.kept_messages(awkward_dir) if m.error)
     valid = sorted((m.message_id,) for m in model.kept_messages(awkward_dir) if not m.error)
-    assert_same_rows(outputs.events.full_scan().drop("day"), map(model.stored, model.valid_events(awkward_dir)))
+    kept = (m for m in model.kept_messages(awkward_dir) if not m.error)
+    events = ({**model.stored(m.event), "arrived_at": m.publish_time} for m in kept)
+    assert_same_rows(outputs.events.full_scan().drop("day"), events)
     assert tuples_of(outputs.invalid.full_scan(), "message_id") == invalid
     assert tuples_of(outputs.topic.read(), "message_id") == valid
 
@@ -143,9 +152,9 @@ def test_hourly_view_revises_old_hours_without_adding_a_row_twice(workspace, awk
         "intervals_minutes",
         order=["insert_ts"],
         job=lambda stream, run: monitors.run_hourly_view(stream, view, run),
-        fragile=view.rewrite,
+        fragile=view.append,
     )
-    stored = view.full_scan().drop("day").withColumnsRenamed(
+    stored = merged_values(view.full_scan()).withColumnsRenamed(
         {"interval_ts": "hour_start", "insert_ts": "last_insert_ts"}
     )
     assert_same_rows(stored, sql_rows(awkward_dir, interval_tables.HOURLY_VIEW_SQL))
@@ -208,15 +217,72 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, workspace):
     assert passed.read().count() == 2
 
 
-def test_a_stream_of_a_table_sees_its_appends_and_not_its_compactions(spark, workspace):
-    intervals, view = workspace.table("intervals_minutes"), workspace.table("hourly_values")
-    run = Run(workspace.checkpoint("view"))
-    monitors.run_hourly_view(intervals.read_appends(), view, run)
-    for insert_id, value in enumerate([4.0, 3.0]):
-        intervals.append(
-            frame(spark, [("t.count", at("2024-01-01"), insert_id, value, at("2024-01-02"))], schemas.INTERVAL_ROW)
-        )
+def test_a_replay_comes_in_ordered_bounded_batches_and_forgets_as_it_goes(spark, awkward_dir):
+    backlog, batches = read_input(spark, awkward_dir, "raw_messages"), []
+
+    def record(first, load):
+        batches.append([time for (time,) in tuples_of(first, "publish_time")])
+
+    def job(messages, run):
+        return start_deduplicated(messages, record, run, memory=timedelta(minutes=10))
+
+    query = replay_backlog(backlog, "publish_time", job, batch_rows=backlog.count() // 4 + 1)
+    times = [time for batch in batches for time in batch]
+    assert len(batches) == 4 and times == sorted(times) and len(times) >= len(model.kept_messages(awkward_dir))
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress if progress.numInputRows)
+
+
+def test_a_file_is_read_however_old_it_is(spark, workspace):
+    queue, passed, run = workspace.topic("queue"), workspace.topic("passed"), Run(workspace.checkpoint("copy"))
+    for name in ("recent", "old"):
+        queue.send(frame(spark, [message(name, at("2025-01-01"), b"")], schemas.MESSAGE))
+        if name == "old":
+            for file in Path(queue.root.path).rglob("*.parquet"):
+                os.utime(file, (1e6, 1e6))
+        start(queue.read_stream(), passed.send, run)
+    assert tuples_of(passed.read(), "message_id") == [("old",), ("recent",)]
+
+
+def test_a_run_reports_more_loads_than_spark_remembers(spark, workspace, tmp_path):
+    (tmp_path / "lines").mkdir()
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(str(tmp_path / "lines"))
+    for numbers in (range(103), range(103, 105), range(0)):
+        for number in numbers:
+            (tmp_path / f"lines/{number}").write_text("line")
+        loads = loads_during(spark, Run(workspace.checkpoint("job")), partial(start, stream, lambda batch, load: None))
+        assert [load.number for load in loads] == list(numbers)
+
+
+def test_a_stream_of_a_table_sees_no_compacted_expired_or_uncommitted_rows(spark, workspace, monkeypatch):
+    intervals, view, directory = map(workspace.table, ("intervals_minutes", "hourly_values", "series_names"))
+
+    def append(value, day):
+        intervals.append(frame(spark, [("t.count", at(day), int(value), value, at(day))], schemas.INTERVAL_ROW))
+
+    monitors.follow_intervals(intervals, view, directory, Run(workspace.checkpoint("view")))
+    for value, day in ((4.0, "2024-01-01"), (3.0, "2024-01-01"), (50.0, "2020-01-01")):
+        append(value, day)
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionLog, "commit", lambda *_: None)
+        append(600.0, "2024-01-01")
     compact_in_place(intervals, at("2025-01-01"))
-    monitors.run_hourly_view(intervals.read_appends(), view, run)
+    intervals.expire(at("2024-01-01"), timedelta(days=30))
+    seen = []
+    run = Run(workspace.checkpoint("rows"))
+    follow_appends(intervals, lambda rows, load: seen.extend(tuples_of(rows, "value")), run)
+    monitors.follow_intervals(intervals, view, directory, Run(workspace.checkpoint("view")))
+    assert seen == [(3.0,), (4.0,)]
     assert [row["value"] for row in rows_of(intervals.full_scan())] == [7.0]
     assert tuples_of(view.full_scan(), "value", "partial_rows") == [(7.0, 2)]
+
+
+def test_the_live_system_tidies_its_tables_while_it_runs(spark, workspace):
+    with LiveSystem(workspace, [], every=timedelta(milliseconds=50), memory=timedelta(hours=1)) as system:
+        for name in ("one", "two"):
+            sent = message(name, at("2025-01-01"), protos.to_binary(protos.event(id=name)), name)
+            system.messages.send(frame(spark, [sent], schemas.MESSAGE))
+            system.catch_up()
+        system.tidy()
+    assert system.ingested.events.snapshot().fragmented_days == system.intervals.snapshot().fragmented_days == []
+    assert tuples_of(system.intervals.full_scan(), "value") == [(2.0,)]
+    assert workspace.table("series_names").full_scan().count() == 1

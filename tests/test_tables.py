@@ -17,8 +17,9 @@ from minutebook.sources.evolution import SchemaError, check_evolution
 from minutebook.sources.folders import Folder
 from minutebook.sources.loads import Load
 from minutebook.sources.scratch import materialize, scratch_scope
-from minutebook.sources.versions import ConcurrentRewriteError, VersionLog
+from minutebook.sources.versions import Change, ConcurrentRewriteError, VersionLog
 from minutebook.sources.workspace import Workspace
+from minutebook.streaming.tables import ReplayClock
 from tests.support.frames import at, frame, tuples_of
 
 
@@ -96,21 +97,47 @@ def test_a_load_that_fails_before_its_commit_is_invisible_and_can_be_repeated(sp
     assert table.full_scan().count() == 1
 
 
-def test_a_load_whose_folder_was_only_half_moved_is_completed(spark, table, monkeypatch):
-    rename = Folder._rename
+def test_a_send_whose_folder_was_only_half_moved_is_completed(spark, workspace, monkeypatch):
+    rename, topic = Folder._rename, workspace.topic("events", STORED_EVENT)
 
-    def move_one_day_and_crash(folder, target):
-        if "load=append" not in target.path or target.path.endswith(".receipt"):
+    def move_one_file_and_crash(folder, target):
+        if target.path.endswith(".receipt"):
             return rename(folder, target)
-        rename(folder / "day=2024-01-01", target / "day=2024-01-01")
+        name = min(name for name in folder.names() if name.startswith("part-"))
+        rename(folder / name, target / name)
         raise OSError("lost the connection")
 
-    rows = events_at(spark, "2024-01-01", "2024-01-02")
+    rows = events_at(spark, "2024-01-01", "2024-01-02").repartitionByRange(2, "id")
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Folder, "_rename", move_one_day_and_crash)
-        table.append(rows, Load("stream", 0))
-    table.append(rows, Load("stream", 0))
-    assert tuples_of(table.full_scan(), "id") == [("e0",), ("e1",)]
+        patched.setattr(Folder, "_rename", move_one_file_and_crash)
+        topic.send(rows, Load("stream", 0))
+    topic.send(rows, Load("stream", 0))
+    assert tuples_of(topic.read(), "id") == [("e0",), ("e1",)]
+
+
+def test_commits_stay_small_and_a_new_reader_skips_the_old_ones(spark, tmp_path, monkeypatch):
+    writer, reader = (VersionLog(Folder(spark, tmp_path), STORED_EVENT, None) for _ in range(2))
+    for number in range(205):
+        writer.commit(Change({date(2024, 1, 1): [f"load={number:03}"]}), Load("stream", number))
+    sizes = [(tmp_path / f"_versions/{version}.json").stat().st_size for version in range(2, 206)]
+    assert max(sizes) < min(sizes) + 5
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    assert reader.latest() == writer.latest() and len(opened) == 6
+
+
+def test_with_a_clock_the_stored_lifetime_applies_to_every_reader_and_writer(spark, tmp_path):
+    clock = ReplayClock(at("2024-01-11T23:59:59"))
+    workspace = Workspace(spark, str(tmp_path), clock=clock)
+    workspace.table("events").keep_for(timedelta(days=10))
+    workspace.table("events").append(events_at(spark, "2023-12-31", "2024-01-01", "2024-01-02"), Load("first"))
+    table = workspace.table("events")
+    assert tuples_of(table.full_scan(), "id") == [("e1",), ("e2",)]
+    clock.advance(at("2024-01-12"))
+    for rows in (table.full_scan(), table.read_loads([Load("first")]), table.read_appended([2])):
+        assert tuples_of(rows, "id") == [("e2",)]
+    table.append(events_at(spark, "2024-01-12"))
+    assert [Path(path).name for path in workspace.table("events").retired_since()] == ["day=2024-01-01"]
 
 
 def test_a_rewrite_that_fails_midway_loses_nothing(spark, table):
