@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from minutebook.llm.arrays import GOLDEN, mix, ranges
+from minutebook.llm.arrays import GOLDEN, mix, ranges, run_heads
 from minutebook.llm.batches import map_texts
 from minutebook.llm.frames import text_of, with_outputs
 
@@ -31,9 +31,10 @@ MAX_SHARES = {
     "dup_10gram_share": 0.10,
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+SHARES = (*MAX_SHARES, "stutter_share")
 
 _TOP_LENGTHS, _DUP_LENGTHS = range(2, 5), range(5, 11)
-_MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MAX_SHARES)])
+_MEASURES = ", ".join([*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in SHARES)])
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def judge_repetition(
         base_failed = (words < rules.min_words) | is_repetitive
         within = [found[name] <= limit for name, limit in rules.max_shares.items()]
         passed = reduce(operator.and_, within, found["n_symbols"] <= rules.max_symbols_per_word * words)
-        measures = {name: found[name] for name in (*COUNTS, *MAX_SHARES)}
+        measures = {name: found[name] for name in (*COUNTS, *SHARES)}
         return {**measures, "base_failed": base_failed, "kept": ~base_failed & passed}
 
     def as_structs(texts: pa.Array) -> pa.Array:
@@ -76,6 +77,7 @@ def measure_repetition(texts: pa.Array) -> dict[str, np.ndarray]:
     * ``word_chars``: code points in words. ``n_symbols``: characters among ``#*$%&|<>``.
     * ``n_dup_lines``: lines equal to an earlier one, also as shares of the lines and of their characters.
     * ``n_repeat_words``: words in 3-grams that occur more than once, the first occurrence included.
+    * ``stutter_share``: the share of word characters in words that equal the word before them.
     * ``top_<n>gram_share``: the share of word characters in the occurrences of the most frequent repeated n-gram.
     * ``dup_<n>gram_share``: the share of word characters in n-grams that occurred earlier. Overlaps count once.
     """
@@ -99,6 +101,7 @@ def measure_repetition(texts: pa.Array) -> dict[str, np.ndarray]:
         "dup_line_char_share": share(line_owners, line_lengths, dup_lines),
     }
     hashes = tokens = _tokens(words, owners)
+    found["stutter_share"] = share(owners, lengths, ~run_heads(tokens))
     starts, text_ends = np.arange(len(words)), np.cumsum(found["n_words"])
     for n in (*_TOP_LENGTHS, *_DUP_LENGTHS):
         # Only an n-gram whose first n - 1 words repeat can repeat, so the hashes roll on from those alone.
@@ -113,7 +116,7 @@ def measure_repetition(texts: pa.Array) -> dict[str, np.ndarray]:
         chosen = _is_most_frequent(grams, counts, owners[starts], len(texts)) if kind == "top" else _seen_before(grams)
         covered = _covered(starts[chosen], n)
         found[f"{kind}_{n}gram_share"] = total(owners[covered], lengths[covered]) / np.maximum(found["word_chars"], 1)
-    return {name: found[name] for name in (*COUNTS, *MAX_SHARES)}
+    return {name: found[name] for name in (*COUNTS, *SHARES)}
 
 
 def _pieces(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:

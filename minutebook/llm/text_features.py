@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 from minutebook.llm.arrays import code_points_of, map_characters, owners_of
-from minutebook.llm.repetition import MAX_SHARES, measure_repetition
+from minutebook.llm.repetition import SHARES, measure_repetition
 
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _NEWLINE, _STOP, _EXCLAMATION, _SYMBOL, _OTHER = range(_CLASSES := 9)
 
-FEATURES = _CLASSES + _CLASSES**2 + 3 + len(MAX_SHARES)
+FEATURES = _CLASSES + _CLASSES**2 + 3 + len(SHARES)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -34,7 +34,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             np.log1p(found["n_words"]) / 10,
             np.log1p(found["word_chars"] / words) / 2,
             found["n_repeat_words"] / words,
-            *(found[name] for name in MAX_SHARES),
+            *(found[name] for name in SHARES),
         ]
     )
 

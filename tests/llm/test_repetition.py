@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -24,6 +25,7 @@ def brute_force(text):
         "n_dup_lines": len(again),
         "dup_line_share": len(again) / max(len(lines), 1),
         "dup_line_char_share": sum(map(len, again)) / max(sum(map(len, lines)), 1),
+        "stutter_share": sum(len(word) for before, word in pairwise(words) if word == before) / max(characters, 1),
     }
     for n in range(2, 11):
         grams = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
