@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import pairwise
 
 from minutebook.operators.ingest import judge
 from minutebook.plans import event_tables, ingest, quality
@@ -56,12 +57,18 @@ def test_quarantine_keeps_the_bytes_and_a_text_that_parses_back(spark, data_dir)
     assert_same_rows(parsed, expected)
 
 
-def test_bounded_dedup_passes_on_the_first_message_of_each_identity(spark, data_dir):
+def test_bounded_dedup_passes_on_each_first_message_and_no_repeat_within_its_memory(spark, data_dir):
+    passed = sorted(rows_of(ingest.dedup_message_stream(spark, data_dir)), key=lambda row: row["publish_time"])
+    by_identity = model.grouped(passed, lambda row: row["identity"]).values()
+    sent = {(m.message_id, m.identity, m.publish_time) for m in model.deliveries(data_dir)}
+    assert {tuple(row.values()) for row in passed} <= sent
+    gaps = [later["publish_time"] - row["publish_time"] for rows in by_identity for row, later in pairwise(rows)]
+    assert gaps and min(gaps) >= timedelta(minutes=10)
     expected = (
         {"message_id": m.message_id, "identity": m.identity, "publish_time": m.publish_time}
         for m in model.kept_messages(data_dir)
     )
-    assert_same_rows(ingest.dedup_message_stream(spark, data_dir), expected)
+    assert_same_rows([rows[0] for rows in by_identity], expected)
 
 
 def test_payload_headers(spark, data_dir):
