@@ -1,3 +1,3 @@
 """Event ingestion, per-minute rollups and time-series queries on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
