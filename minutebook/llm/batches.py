@@ -17,13 +17,20 @@ from minutebook.llm.arrays import offsets_of, run_bounds
 SLICE_BYTES = 1 << 17
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts, each of at most ``size`` bytes plus its last text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (texts[first:end] for first, end in pairwise(run_bounds(starts // size)))
+    return (slice(first, end) for first, end in pairwise(run_bounds(starts // size)))
+
+
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts of each of :func:`slices_of`."""
+    return (texts[part] for part in slices_of(texts, size))
 
 
-def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES) -> Column:
+def map_texts(
+    texts: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
+) -> Column:
     """One value per text, computed by ``kernel`` from slices of about ``size`` bytes."""
 
     def map_slices(batch: pa.Array) -> pa.Array:

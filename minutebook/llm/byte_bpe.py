@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import codecs
 import struct
-from array import array
 from collections.abc import Iterator, Mapping
 from itertools import chain
 
@@ -21,9 +20,10 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from minutebook.llm.arrays import list_array
-from minutebook.llm.batches import text_slices
+from minutebook.llm.arrays import bytes_of, list_array
+from minutebook.llm.batches import slices_of
 from minutebook.llm.frames import text_of
 
 # The pre-tokens of the GPT-2 family: contractions, words, numbers and symbols with a leading space, and white space.
@@ -63,15 +63,36 @@ class ByteBpe:
             entries = [line.split() for line in lines if line.strip()]
         return ByteBpe({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def encode(self, text_column: str = "text") -> Column:
-        """The token ids of each whole text; none for a null or empty one."""
-
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def tokenize(
+        self, docs: DataFrame, text_column: str = "text", packed: bool = False, decode: bool = False
+    ) -> DataFrame:
+        """``docs`` with ``token_ids`` and ``n_tokens`` in place of each whole text. A null or empty text has none.
+
+        ``packed`` gives the ids as little-endian 32-bit integers in one binary value, as training loaders map them.
+        ``decode`` adds the bytes that they stand for as ``decoded``, in the same pass. Nothing is shuffled.
+        """
+        added = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "long"}
+        added |= {"decoded": "binary"} if decode else {}
+        # The other columns travel as one struct, in which a placeholder stands for the text.
+        others = F.struct("*").withField(f"`{text_column}`", F.lit(False))
+        given = docs.select(others.alias("row"), text_of(text_column).alias("text"))
+
+        def tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = _Encoder(self.model, self.pattern, self._unmergeable)
-            for batch in batches:
-                yield pa.concat_arrays([encoder.encode(part) for part in text_slices(batch)])
-
-        return F.arrow_udf(encode_batches, "array<int>").asNondeterministic()(text_of(text_column))
+            tokens = _tokens_of(self.model) if decode else None
+            # Results are several times the size of their texts, so they leave slice by slice and not per batch.
+            for rows in (batch[part] for batch in batches for part in slices_of(batch["text"])):
+                as_bytes = encoder.encode(rows["text"])
+                data, offsets = bytes_of(as_bytes)
+                counts = np.diff(offsets) // 4
+                ids = list_array(data.view("<i4"), counts)
+                results = [as_bytes if packed else ids, counts, *([_decode(ids, tokens)] if decode else [])]
+                yield pa.record_batch({"row": rows["row"], "new": pa.StructArray.from_arrays(results, list(added))})
+
+        new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
+        mapped = given.mapInArrow(tokenize_batches, StructType([given.schema["row"]]).add("new", new))
+        kept = (F.col("row")[name].alias(name) for name in docs.drop(text_column, *added).columns)
+        return mapped.select(*kept, "new.*")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if the list is null or holds an id that isn't in the vocabulary."""
@@ -84,11 +105,6 @@ class ByteBpe:
 
         return F.arrow_udf(decode_batches, "binary")(ids)
 
-    def tokenize(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """``docs`` with their ``token_ids`` and ``n_tokens``. Each row is encoded alone, without a shuffle."""
-        encoded = docs.withColumn("token_ids", self.encode(text_column))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """A sentencepiece BPE model whose piece ids are ``ranks``. The obligatory unknown piece comes after them."""
@@ -115,15 +131,16 @@ class _Encoder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         if len(self._known) > _REMEMBERED_PRE_TOKENS:
             self._known.clear()
         pre_tokens = [self._split(text, concurrent=False) for text in texts.to_pylist()]
         new = list(set(chain.from_iterable(pre_tokens)).difference(self._known))
         pieces = [_as_piece(pre_token.encode()) for pre_token in new]
-        for pre_token, piece, ids in zip(new, pieces, self._processor.encode(pieces, num_threads=1), strict=True):
-            self._known[pre_token] = array("i", self._unmergeable.get(piece, ids)).tobytes()
-        packed = [b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens]
-        return list_array(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+        for pre_token, piece, merged in zip(new, pieces, self._processor.encode(pieces, num_threads=1), strict=True):
+            ids = self._unmergeable.get(piece, merged)
+            self._known[pre_token] = struct.pack(f"<{len(ids)}i", *ids)
+        return pa.array([b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens], pa.binary())
 
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,12 +86,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
-    tokenizer = default_tokenizer()
-    return tokenizer.tokenize(read_input(spark, data_dir, "documents")).select(
+    docs = read_input(spark, data_dir, "documents")
+    return default_tokenizer().tokenize(docs, packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.arrow_udf(_little_endian_bytes, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -151,9 +150,3 @@ def default_tokenizer(folder: str | None = None) -> ByteBpe:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-
-
-def _little_endian_bytes(lists: pa.Array) -> pa.Array:
-    offsets = lists.offsets.to_numpy()
-    buffers = [None, pa.py_buffer(4 * (offsets - offsets[0])), pa.py_buffer(lists.flatten().to_numpy().view("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)

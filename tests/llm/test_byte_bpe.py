@@ -39,8 +39,9 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample_dir, t
 def test_gaps_ties_and_tokens_that_no_merge_reaches(spark):
     ranks = BYTES | {b"aa": 256, b"bc": 258, b"ab": 259, b"xyz": 300}
     tokenizer = ByteBpe(ranks)
-    for row in passed_through(tokenizer.tokenize(documents(spark, with_odd_rows(["aaa", "abc ab", "xyz", "xyzz"])))):
-        assert row["token_ids"] == oracle(ranks).encode_ordinary(row["text"] or "")
+    docs = documents(spark, with_odd_rows(["aaa", "abc ab", "xyz", "xyzz"]))
+    for row in passed_through(tokenizer.tokenize(docs.withColumns({"original": docs.text, "n_tokens": docs.text}))):
+        assert row["token_ids"] == oracle(ranks).encode_ordinary(row["original"] or "")
         assert row["n_tokens"] == len(row["token_ids"])
     given = [[300, 255], [], None, [257], [-1], [301], [999]]
     lists = spark.createDataFrame([(ids,) for ids in given], "ids array<int>")
