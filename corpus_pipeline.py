@@ -42,9 +42,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text."""
-    tokenizer = default_tokenizer()
-    round_trip = tokenizer.decode("token_ids") == text_of("text").cast("binary")
-    return tokenizer.tokenize(docs).select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
+    texts = docs.select("doc_id", "text", F.sha2(text_of("text"), 256).alias("digest"))
+    round_trip = (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip")
+    return default_tokenizer().tokenize(texts, decode=True).select("doc_id", "token_ids", "n_tokens", round_trip)
 
 
 STAGES = [
