@@ -138,6 +138,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
 
 
+PLANS = (
+    warc_round_trip,
+    repetition_verdicts,
+    repeated_passage_removal,
+    fuzzy_line_dedup,
+    quality_scores,
+    token_round_trip,
+    benchmark_leaks,
+    simhash_groups,
+    personal_data_spans,
+    url_verdicts,
+)
+
+
 def trained_ranker(docs: DataFrame, labels: DataFrame) -> QualityRanker:
     """The quality ranker of four fifths of the labels; the rest is held out for measuring it."""
     return train_on_labels(docs, labels.where(~_is_held_out()))

@@ -1,8 +1,9 @@
 import pytest
 
 import corpus_pipeline
-from minutebook.llm import plans
+from minutebook.llm.__main__ import main
 from minutebook.llm.frames import checkpointed
+from minutebook.llm.plans import PLANS
 from tests.llm.support import CLASHING, ODD_TEXTS, passed_through, prose, table
 from tests.support.frames import rows_of
 
@@ -49,22 +50,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert len(encoded) == docs.count() and all(row["round_trip"] for row in encoded)
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [
-        plans.warc_round_trip,
-        plans.repetition_verdicts,
-        plans.repeated_passage_removal,
-        plans.fuzzy_line_dedup,
-        plans.quality_scores,
-        plans.token_round_trip,
-        plans.benchmark_leaks,
-        plans.simhash_groups,
-        plans.personal_data_spans,
-        plans.url_verdicts,
-        corpus_pipeline.run,
-    ],
-)
+def test_a_plan_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["benchmark_leaks", "--input", sample_dir, "--output", f"{tmp_path}/leaks"])
+    assert {row["contaminated"] for row in rows_of(spark.read.parquet(f"{tmp_path}/leaks"))} == {False, True}
+
+
+@pytest.mark.parametrize("plan", [*PLANS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, plan):
     settings = spark.conf.getAll
     assert plan(spark, empty_dir).collect() == []
