@@ -74,6 +74,12 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def is_repeated(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values equals a neighbour."""
+    heads = run_heads(ordered)
+    return ~(heads & np.append(heads[1:], True))
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, followed by where the last one ends."""
     return np.append(np.flatnonzero(run_heads(*columns)), len(columns[0]))

@@ -51,18 +51,8 @@ def map_groups(
 
     Unlike ``applyInArrow`` this costs nothing per group. The caller must have bounded the size of a group.
     """
-    return map_local_groups(rows.repartition(key), key, kernel, schema, size)
-
-
-def map_local_groups(
-    rows: DataFrame,
-    key: str,
-    kernel: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    size: int = SLICE_BYTES,
-) -> DataFrame:
-    """Like :func:`map_groups`, for the rows of each ``key`` that already share a partition."""
-    return rows.sortWithinPartitions(key).mapInArrow(lambda given: map(kernel, group_slices(given, key, size)), schema)
+    in_order = rows.repartition(key).sortWithinPartitions(key)
+    return in_order.mapInArrow(lambda batches: map(kernel, group_slices(batches, key, size)), schema)
 
 
 def group_slices(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,8 @@ def checkpointed(rows: DataFrame, folder: str | None = None) -> DataFrame:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Batches on their way to Python take memory outside the heap, of which executors have little.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     }
     with default_settings(spark, settings):
         rows.write.parquet(path)

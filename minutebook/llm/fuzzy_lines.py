@@ -10,23 +10,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.arrays import run_bounds, run_heads
-from minutebook.llm.batches import map_groups, map_local_groups, text_slices
+from minutebook.llm.arrays import bytes_of, is_repeated, run_bounds, run_heads
+from minutebook.llm.batches import map_groups, text_slices
 from minutebook.llm.components import LINK, connected_components, spanning_stars
-from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of
+from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of, with_outputs
 from minutebook.llm.line_sketches import LineSimilarity
 from minutebook.operators.skew import Groups, spare_name
+from minutebook.session import task_count
 
 # A circle is cut into tiles of about this many lines, or fewer if they are long.
 TILE_LINES, _TILE_BYTES = 256, 1 << 19
 
-_BANDED = "bucket long, line_id long, rank byte"
+# The pairs of bucket and line that are searched for shared buckets at once.
+_SHARD_ENTRIES = 1 << 18
 
 
 def drop_similar_lines(
@@ -43,38 +47,48 @@ def drop_similar_lines(
     counted. Every row is returned: a null text stays null, and a text that loses all its lines becomes empty.
     """
     key = document_key(id_column, text_column)
-    places = docs.select(key.alias("key"), F.posexplode(F.split(text_of(text_column), "\n")).alias("number", "line"))
+    places = docs.select(key.alias("key"), F.posexplode(_lines_of(text_column)).alias("number", "line"))
     kept = _kept_line_numbers(places.where(_has_content(F.col("line"))), similarity, tile_lines)
-    lines = spare_name()
+    numbers = spare_name()
 
-    def rewritten(facts: Column) -> dict[str, Column]:
+    def rewritten(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_content(line), number)))
-        numbers = F.coalesce(facts["numbers"], F.array())
-        staying = F.transform(F.sort_array(F.concat(blank, numbers)), lambda number: F.col(lines)[number])
-        n_lines = (F.size(lines) - F.size(blank)).cast("long")
+        staying = F.transform(F.sort_array(F.concat(blank, numbers)), lambda number: lines[number])
+        return F.struct(F.array_join(staying, "\n").alias("text"), (F.size(lines) - F.size(blank)).alias("n_lines"))
+
+    def outputs(result: Column) -> dict[str, Column]:
         return {
-            text_column: F.when(F.col(text_column).isNotNull(), F.array_join(staying, "\n")),
-            "n_lines": n_lines,
-            "n_removed_lines": n_lines - F.size(numbers),
+            text_column: F.when(F.col(text_column).isNotNull(), result["text"]),
+            "n_lines": result["n_lines"].cast("long"),
+            "n_removed_lines": (result["n_lines"] - F.size(numbers)).cast("long"),
         }
 
-    return join_outputs(docs.withColumn(lines, F.split(text_of(text_column), "\n")), key, kept, rewritten).drop(lines)
+    joined = join_outputs(docs, key, kept, lambda facts: {numbers: F.coalesce(facts["numbers"], F.array())})
+    # As a lambda's argument, the text is split once and not for every line.
+    return with_outputs(joined, F.transform(F.array(_lines_of(text_column)), rewritten)[0], outputs).drop(numbers)
+
+
+def _lines_of(text_column: str) -> Column:
+    return F.split(text_of(text_column), "\n")
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 @keeps_only_result
 def _kept_line_numbers(places: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
-    """For each document ``key`` that keeps a line, the ``numbers`` of those lines."""
-    distinct = places.groupBy("line").agg(F.min(F.struct("key", "number")).alias("place"))
-    lines = checkpointed(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-    circles = _circles(lines.where(F.length("line") >= similarity.shingle_length), similarity)
-    members = checkpointed(circles.join(lines.select("line_id", "line"), "line_id"))
-    grouped = _with_component(lines, _components(members, similarity, tile_lines))
-    earliest = grouped.groupBy("component").agg(F.min("place").alias("place"))
-    return earliest.groupBy("place.key").agg(F.collect_list("place.number").alias("numbers"))
+    """For each document ``key`` that has the first place of some line, the ``numbers`` of the lines that it keeps."""
+    # Grouping sorts the rows, and hashes compare faster than lines.
+    by_text = places.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct("key", "number")).alias("place"))
+    lines = checkpointed(by_text.select("line", "place", F.monotonically_increasing_id().alias("line_id")))
+    members = checkpointed(_circles(lines, similarity).join(lines, "line_id"))
+    grouped = _with_component(members.select("line_id", "place"), _components(members, similarity, tile_lines))
+    ranked = Groups(grouped, "component", "line_id").annotate(F.min("place").alias("earliest"))
+    beaten = ranked.where(F.col("place") != F.col("earliest")).select("place.key", F.col("place.number").alias("lost"))
+    verdicts = lines.select("place.*").unionByName(beaten, allowMissingColumns=True)
+    by_document = verdicts.repartition("key").groupBy("key")
+    return by_document.agg(F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("numbers"))
 
 
 def _with_component(lines: DataFrame, forest: DataFrame) -> DataFrame:
@@ -85,28 +99,39 @@ def _with_component(lines: DataFrame, forest: DataFrame) -> DataFrame:
 @keeps_only_result
 def _circles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Rows of ``circle`` and ``line_id`` such that any two lines that share a bucket share a circle."""
-    banded = lines.select("line_id", "line").mapInArrow(lambda batches: _band(batches, similarity), _BANDED)
-    # Of the lines of a batch that share a bucket, one goes to meet those of other batches. So no bucket is hot.
-    dealt = banded.repartition("bucket", F.when(F.col("rank") > 1, F.col("line_id")))
-    shared = checkpointed(map_local_groups(dealt, "bucket", _in_shared_buckets, "bucket long, line_id long"))
+    shards = max(lines.count() * similarity.bands // _SHARD_ENTRIES, 4 * task_count(lines.sparkSession))
+    band = partial(_band, similarity=similarity, shards=shards)
+    banded = lines.select("line_id", "line").mapInArrow(band, "shard long, entries binary")
+    shared = checkpointed(map_groups(banded, "shard", _in_shared_buckets, "bucket long, line_id long"))
     led = Groups(shared, "bucket", "line_id").annotate(F.min("line_id").alias("circle"))
     return led.select("circle", "line_id").distinct()
 
 
-def _band(batches: Iterable[pa.RecordBatch], similarity: LineSimilarity) -> Iterator[pa.RecordBatch]:
-    """A row per line and band. ``rank`` is 0 if no other line of the batch has the bucket, else 1 once and then 2."""
-    for batch in filter(len, batches):
+def _band(batches: Iterable[pa.RecordBatch], similarity: LineSimilarity, shards: int) -> Iterator[pa.RecordBatch]:
+    """The lines' entries, pairs of bucket and line id, packed into one row per batch and shard.
+
+    A bucket that several lines of a batch have is known to be shared, which their inverted ids say. One of them goes
+    to the bucket's shard to meet those of other batches, and the rest are spread over all shards. So no bucket is hot.
+    """
+    shingled = (rows.filter(pc.utf8_length(rows["line"]).to_numpy() >= similarity.shingle_length) for rows in batches)
+    for batch in filter(len, shingled):
         buckets = np.hstack([similarity.buckets(part) for part in text_slices(batch["line"])]).ravel()
         order = np.argsort(buckets)
         buckets, line_ids = buckets[order], batch["line_id"].to_numpy()[order % len(batch)]
-        heads = run_heads(buckets)
-        rank = np.where(heads, ~np.append(heads[1:], True), 2).astype(np.int8)
-        yield pa.record_batch({"bucket": buckets, "line_id": line_ids, "rank": rank})
-
-
-def _in_shared_buckets(banded: pa.RecordBatch) -> pa.RecordBatch:
-    sizes = np.diff(run_bounds(banded["bucket"].to_numpy()))
-    return banded.filter(np.repeat(sizes > 1, sizes) | (banded["rank"].to_numpy() > 0)).drop_columns("rank")
+        homes = np.where(run_heads(buckets), buckets, buckets ^ line_ids) % shards
+        by_home = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
+        entries = np.column_stack([buckets, np.where(is_repeated(buckets), ~line_ids, line_ids)]).take(by_home, axis=0)
+        bounds = run_bounds(homes[by_home])
+        buffers = [None, pa.py_buffer((16 * bounds).astype(np.int32)), pa.py_buffer(entries)]
+        packed = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        yield pa.record_batch({"shard": homes[by_home[bounds[:-1]]], "entries": packed})
+
+
+def _in_shared_buckets(shards: pa.RecordBatch) -> pa.RecordBatch:
+    entries = bytes_of(shards["entries"])[0].view(np.int64).reshape(-1, 2)
+    buckets, line_ids = entries.take(np.argsort(entries[:, 0]), axis=0).T
+    shared = is_repeated(buckets) | (line_ids < 0)
+    return pa.record_batch({"bucket": buckets[shared], "line_id": np.maximum(line_ids[shared], ~line_ids[shared])})
 
 
 def _components(members: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:

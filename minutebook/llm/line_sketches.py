@@ -10,13 +10,13 @@ import pyarrow as pa
 
 from minutebook.llm.arrays import (
     code_points_of,
+    is_repeated,
     mix,
     offsets_of,
     owners_of,
     permutations,
     ranges,
     run_heads,
-    window_hashes,
 )
 
 # The cells of a table of lines by shingles that is multiplied at once.
@@ -39,16 +39,19 @@ class LineSimilarity:
     def buckets(self, lines: pa.Array) -> np.ndarray:
         """A table of the lines' buckets, with a row per band. Every line must have a shingle."""
         points, offsets = code_points_of(lines)
-        hashes = (window_hashes(points, self.shingle_length) >> 32).astype(np.uint32)
+        hashes = _shingle_hashes(points, self.shingle_length)
         # The windows that run into the next line repeat their line's first shingle instead.
         hashes[offsets[1:-1, None] - np.arange(1, self.shingle_length)] = hashes[offsets[:-2], None]
-        signatures = np.empty((self.band_size * self.bands, len(lines)), np.uint32)
-        permuted = np.empty_like(hashes)
-        for minima, multiplier in zip(signatures, permutations(len(signatures), np.uint32), strict=True):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), offsets[:-1], out=minima)
+        # The greatest hash is as good a sample as the least, so each permutation serves two bands.
+        count = self.band_size * self.bands
+        extremes = np.empty((-(-count // 2), 2, len(lines)), np.uint32)
+        for (least, greatest), multiplier in zip(extremes, permutations(len(extremes), np.uint32), strict=True):
+            hashes *= multiplier
+            np.minimum.reduceat(hashes, offsets[:-1], out=least)
+            np.maximum.reduceat(hashes, offsets[:-1], out=greatest)
         buckets = np.arange(self.bands)[:, None]
-        for minima in signatures.reshape(self.band_size, self.bands, -1):
-            buckets = mix(buckets) + minima
+        for samples in extremes.reshape(-1, len(lines))[:count].reshape(self.band_size, self.bands, -1):
+            buckets = mix(buckets) + samples
         return mix(buckets).view(np.int64)
 
     def alike_pairs(self, lines: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +73,16 @@ class LineSimilarity:
         return left[left < right], right[left < right]
 
 
+def _shingle_hashes(points: np.ndarray, width: int) -> np.ndarray:
+    """A 32-bit hash of every ``width`` consecutive characters."""
+    hashes = np.ones(len(points) - width + 1, np.uint32)
+    for step, multiplier in enumerate(permutations(width + 1, np.uint32)):
+        hashes += points[step % width :][: len(hashes)]
+        hashes *= multiplier
+        hashes ^= hashes >> 15
+    return hashes
+
+
 def _numbered_windows(points: np.ndarray, width: int, bits: int) -> np.ndarray:
     """A number below ``2 ** bits`` for every ``width`` consecutive characters. Unlike hashes, these never collide."""
     alphabet = np.cumsum(np.bincount(points) > 0)
@@ -85,9 +98,8 @@ def _numbered_windows(points: np.ndarray, width: int, bits: int) -> np.ndarray:
 
 def _shared_counts(shingles: np.ndarray, members: np.ndarray, size: int) -> np.ndarray:
     """How many shingles each two of ``size`` lines share, given distinct (shingle, line) pairs in shingle order."""
-    heads = run_heads(shingles)
-    common = ~(heads & np.append(heads[1:], True))
-    columns, members = np.cumsum(heads[common]) - 1, members[common]
+    common = is_repeated(shingles)
+    columns, members = np.cumsum(run_heads(shingles[common])) - 1, members[common]
     shared, width = np.zeros((size, size)), max(_MATRIX_CELLS // size, 1)
     while len(columns):
         end = np.searchsorted(columns, columns[0] + width)
