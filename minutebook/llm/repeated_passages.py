@@ -108,21 +108,29 @@ def _repeated_spans(strings: DataFrame, deal: _Deal) -> DataFrame:
         again = _repeated_spans(checkpointed(_distinct(shards.join(crowded, "left_semi"))), deal.finer())
         marks = _long_matches(shards.join(crowded, "left_anti"), deal.window).unionByName(again)
     places = Groups(stretches.select("digest", "key", F.col("start").alias("offset")), "digest", "key")
-    placed = places.join(places.agg().join(marks.withColumnRenamed("key", "digest"), "digest"))
+    placed = places.look_up(marks.withColumnRenamed("key", "digest"))
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
 @keeps_only_result
 def _stretches(strings: DataFrame, deal: _Deal) -> DataFrame:
     """The windows whose anchor isn't unique, each in exactly one stretch of consecutive windows of one ``shard``."""
+
+    def cut_from(whole: Column) -> Column:
+        def with_data(place: Column) -> Column:
+            return place.withField("data", whole.substr(place["start"] + 1, place["size"]))
+
+        return F.transform("places", with_data)
+
     located = _stretch_places(strings, deal).join(strings.select("key", "data", "copies"), "key")
-    data = F.col("data").substr(F.col("start") + 1, F.col("end") - F.col("start") + deal.window - 1)
-    cut = located.select("key", "start", "shard", "copies", data.alias("data"))
-    return cut.withColumns({"digest": F.unhex(F.sha2("data", 256)), "size": F.length("data")})
+    # As a lambda's argument, a long string is fetched from its row once and not for every stretch.
+    cut = located.select("key", "copies", F.inline(F.transform(F.array("data"), cut_from)[0]))
+    return cut.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
 @keeps_only_result
 def _stretch_places(strings: DataFrame, deal: _Deal) -> DataFrame:
+    """For each ``key`` with stretches, their ``places``: shard, start and size."""
     run = StructType.fromDDL("start long, end long, anchor long, recurs boolean")
     schema = StructType([strings.schema["key"], *run])
     runs = checkpointed(strings.mapInArrow(lambda batches: _anchor_runs(batches, deal), schema))
@@ -134,7 +142,8 @@ def _stretch_places(strings: DataFrame, deal: _Deal) -> DataFrame:
     merged = merge_spans(anchors.join(checkpointed(summary.where("repeated"))), "key", "shard")
     first = F.explode(F.sequence("start", F.col("end") - 1, F.lit(deal.tile)))
     tiled = merged.select("key", "shard", first.alias("start"), "end")
-    return tiled.withColumn("end", F.least("end", F.col("start") + deal.tile))
+    size = F.least(F.col("end") - F.col("start"), F.lit(deal.tile)) + deal.window - 1
+    return tiled.groupBy("key").agg(F.collect_list(F.struct("shard", "start", size.alias("size"))).alias("places"))
 
 
 def _anchor_runs(batches: Iterable[pa.RecordBatch], deal: _Deal) -> Iterator[pa.RecordBatch]:
