@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -69,13 +69,12 @@ def _leaks(
     leaks_type = ArrayType(StructType().add("item_id", id_type).add("containment", DoubleType()))
     arrow_type = to_arrow_type(leaks_type)
 
-    def search_for(block: list[Row]) -> DataFrame:
-        index = ContainmentIndex([item.text for item in block], containment)
-        ids = [item.item_id for item in block]
+    def search_for(block: dict[str, set]) -> DataFrame:
+        index, ids = ContainmentIndex(list(block), containment), list(block.values())
 
         def search(texts: pa.Array) -> pa.Array:
             found = index.search(texts.to_pylist())
-            return pa.array([[(ids[item], share) for item, share in leaks] for leaks in found], arrow_type)
+            return pa.array([[(one, share) for item, share in hits for one in ids[item]] for hits in found], arrow_type)
 
         leaks = map_texts(text_of(text_column), search, leaks_type.simpleString(), _SEARCH_BYTES)
         searched = docs.select(key.alias("key"), leaks.alias("leaks"))
@@ -85,14 +84,14 @@ def _leaks(
     return found.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
 
 
-def _blocks(items: DataFrame, containment: Containment, block_bytes: int) -> Iterator[list[Row]]:
-    """The items in at least one block. An item weighs its text and twelve bytes per MinHash value."""
-    block, size = [], 0
-    for item in items.select("item_id", text_of("text").alias("text")).toLocalIterator():
-        weight = len(item.text.encode()) + 12 * containment.hash_count
+def _blocks(items: DataFrame, containment: Containment, block_bytes: int) -> Iterator[dict[str, set]]:
+    """At least one block of item ids by text. An item weighs its text and twelve bytes per MinHash value."""
+    block, size = {}, 0
+    for item_id, text in items.select("item_id", text_of("text")).toLocalIterator():
+        weight = len(text.encode()) + 12 * containment.hash_count
         if block and size + weight > block_bytes:
             yield block
-            block, size = [], 0
-        block.append(item)
+            block, size = {}, 0
+        block.setdefault(text, set()).add(item_id)
         size += weight
     yield block
