@@ -29,17 +29,22 @@ def add_series(directory: Table, rows: DataFrame, load: Load) -> None:
 
 def current_entries(directory: Table, intervals: Table) -> DataFrame:
     """The entries of an interval table, of which only what came after the directory's last refresh is read."""
-    return _with_news(directory.full_scan(), intervals.news_for(directory), intervals)
+    # The news come first: a refresh in between then repeats entries, which is harmless, and hides none.
+    news = intervals.news_for(directory)
+    return _with_news(directory.full_scan(), news, intervals)
 
 
 def refresh_directory(directory: Table, intervals: Table) -> None:
     """Bring the directory up to the interval table's latest version; series that a repair removed go too."""
-    news = intervals.news_for(directory)
-    if news.is_revised:
-        directory.rewrite(directory.snapshot().days, lambda stored: _with_news(stored, news, intervals), news.load)
-    else:
-        add_series(directory, news.rows, news.load)
-        directory.record(news.load)
+
+    def enter(news: News) -> None:
+        if news.is_revised:
+            directory.rewrite(directory.snapshot().days, lambda stored: _with_news(stored, news, intervals), news.load)
+        else:
+            add_series(directory, news.rows, news.load)
+            directory.record(news.load)
+
+    intervals.pass_news(directory, enter)
 
 
 def listing_summaries(entries: DataFrame, listings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from minutebook.operators.rollup import partial_rows
 from minutebook.operators.series import merge_minutes, merge_periods
 from minutebook.operators.spans import in_whole_minutes
 from minutebook.sources.loads import Load
-from minutebook.sources.table import FOLD_ABOVE, Table
+from minutebook.sources.table import FOLD_ABOVE, News, Table
 
 # Compaction records how far it has come as its load number: the ordinal of the first day that it hasn't merged.
 _COMPACTED_BEFORE = "compacted before"
@@ -68,9 +68,12 @@ def catch_up(table: Table, intervals: Table, period: timedelta = MINUTE) -> None
     It goes by commits and not by ``insert_ts``, so a slow writer's rows are never passed over. Days that were repaired
     or compacted are computed anew. How far the table is merged is saved with its values, so a rerun adds nothing.
     """
-    news = intervals.news_for(table)
-    table.rewrite(news.rewritten_days, lambda _: merge_periods(news.rows, period), news.load)
-    table.compact(merged_values, above=FOLD_ABOVE)
+
+    def upsert(news: News) -> None:
+        table.rewrite(news.rewritten_days, lambda _: merge_periods(news.rows, period), news.load)
+        table.compact(merged_values, above=FOLD_ABOVE)
+
+    intervals.pass_news(table, upsert)
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Load:
-    """The ``number``-th write of one ``writer``, such as a stream's micro-batch. Numbers only grow."""
+    """The ``number``-th write of one ``writer``, such as a stream's micro-batch. Numbers only grow.
+
+    A load that ``follows`` a number is refused unless that is still the writer's last.
+    """
 
     writer: str
     number: int = 0
+    follows: int | None = None
 
     @staticmethod
     def fresh() -> Load:

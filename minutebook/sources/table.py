@@ -39,6 +39,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Tables that are merged on read fold a day into one folder when it has more than this many.
 FOLD_ABOVE = 64
+# The writer whose load number in a derived table is the version of its one source table.
+_SOURCE_VERSION = "source version"
 
 
 class News(NamedTuple):
@@ -112,13 +114,19 @@ class Table:
 
     def news_for(self, derived: Table) -> News:
         """What was committed here since ``derived`` last took this table's news, in whatever order it was written."""
-        reader, latest = f"news of {self.root.uri}", self.snapshot()
-        seen = derived.snapshot().progress.get(reader, 0)
+        seen, latest = derived.snapshot().progress.get(_SOURCE_VERSION, 0), self.snapshot()
         changes = list(self._versions.changes(seen, latest.version)) if seen else [Change(latest.folders)]
         rewritten = sorted({day for change in changes for day in change.retired})
         appended = {day: names for day, names in _united(c.added for c in changes).items() if day not in rewritten}
         rows = self._scan(appended | latest.folders_of(rewritten))
-        return News(rows, rewritten, any(change.revises for change in changes), Load(reader, latest.version))
+        load = Load(_SOURCE_VERSION, latest.version, follows=seen)
+        return News(rows, rewritten, any(change.revises for change in changes), load)
+
+    def pass_news(self, derived: Table, write: Callable[[News], None]) -> None:
+        """Have ``write`` put the news into ``derived``; if another job does so first, again with what is still new."""
+        while True:
+            with suppress(ConcurrentRewriteError):
+                return write(self.news_for(derived))
 
     def append(
         self, rows: DataFrame, load: Load | None = None, schema: StructType | None = None, stamp: bool = False

@@ -81,6 +81,21 @@ def test_upserts_write_only_their_increment_and_keep_rows_that_commit_out_of_ord
     assert spark.read.parquet(view.data.path).count() == 201 + 1
 
 
+def test_two_jobs_that_catch_up_at_once_add_each_row_once(spark, workspace, monkeypatch):
+    intervals, view = workspace.table("intervals_minutes"), workspace.table("minute_values")
+    intervals.append(points(spark, ("t.count", "2024-01-01", 4.0, "2024-01-02")))
+    rival_news = intervals.news_for(view)
+    intervals.append(points(spark, ("t.count", "2024-01-01", 3.0, "2024-01-02")))
+
+    def overtaken(*arguments):
+        Table.rewrite(view, [], lambda _: merged_values(rival_news.rows), rival_news.load)
+        Table.rewrite(view, *arguments)
+
+    monkeypatch.setattr(view, "rewrite", overtaken)
+    catch_up(view, intervals)
+    assert tuples_of(merged_values(view.full_scan()), "value") == [(7.0,)]
+
+
 def test_a_day_with_many_increments_is_folded(spark, workspace, monkeypatch):
     monkeypatch.setattr("minutebook.operators.series_upkeep.FOLD_ABOVE", 2)
     intervals, view = workspace.table("intervals_minutes"), workspace.table("hourly_values")
