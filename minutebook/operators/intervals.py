@@ -18,7 +18,7 @@ import math
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.calendar import CALENDAR_UNITS, first_day, zoned_text
@@ -93,9 +93,12 @@ def answer_requests(intervals: Table | DataFrame, requests: DataFrame, end_inclu
 
 
 def answer_for_clients(intervals: Table | DataFrame, requests: DataFrame) -> DataFrame:
-    """Answers as a client gets them: it sends its bounds in whole seconds, and unpacks the response."""
+    """Answers as a client sees them, which sends its bounds in whole seconds: the rows of :func:`unpack`."""
     sent = requests.withColumns({bound: floored(bound, SECOND) for bound in ("start_ts", "end_ts")})
-    return unpack(pack(sent, answer_requests(intervals, sent)))
+    answers = answer_requests(intervals, sent).join(sent.select("request_id", "time_zone"), "request_id")
+    position = F.row_number().over(Window.partitionBy("request_id").orderBy("interval_start"))
+    local_start = zoned_text(F.col("interval_start"), F.col("time_zone"))
+    return answers.select("request_id", position.alias("position"), local_start.alias("local_start"), "value")
 
 
 def pack(requests: DataFrame, answers: DataFrame) -> DataFrame:

@@ -166,6 +166,14 @@ def test_all_routes_place_a_row_by_its_minute_where_the_offset_has_seconds(spark
     assert tuples_of(lookup.series_values(table, lookup.Request(*key)), "interval_start") == [(-18454530,)]
 
 
+def test_unpacking_a_response_gives_the_view_of_a_client(awkward):
+    in_seconds = "unix_micros(start_ts) % 1000000 = 0 AND unix_micros(end_ts) % 1000000 = 0"
+    rows, requests = awkward("intervals_minutes"), accepted(check(awkward("interval_requests"))).where(in_seconds)
+    unpacked = rows_of(intervals.unpack(intervals.pack(requests, intervals.answer_requests(rows, requests))))
+    assert unpacked
+    assert_same_rows(intervals.answer_for_clients(rows, requests), unpacked)
+
+
 def test_hot_request_keys_get_the_same_outcomes(awkward, awkward_dir):
     marked = cache_outcomes.mark_outcomes(accepted(check(awkward("interval_requests"))), max_per_task=3)
     columns = ("request_id", "outcome", "stored_by")
