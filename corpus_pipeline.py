@@ -24,10 +24,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of alike lines, and update ``n_chars``. A document that loses all its lines goes."""
+    """Keep one of each group of alike lines, and update ``n_chars``.
+
+    Every document stays. Copies lose all their lines, and the next stage takes those empty texts as one group.
+    """
     cleaned = drop_similar_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
-    staying = cleaned.where((F.col("n_removed_lines") < F.col("n_lines")) | (F.col("n_lines") == 0))
-    return staying.select("rest.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
+    return cleaned.select("rest.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
