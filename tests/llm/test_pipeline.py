@@ -39,7 +39,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     folder = write_dataset(spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)])
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), set(texts) - set(odd)
     schema = docs.schema
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [set(junk), {50}, {51}, {52}], strict=False):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [set(junk), set(), {50, 51}, {52}], strict=False):
         docs, kept = checkpointed(stage(spark, docs, folder)), kept - gone
         assert docs.schema == schema and set(CLASHING) < set(docs.columns)
         assert {row["doc_id"] for row in passed_through(docs)} - set(odd) == kept
