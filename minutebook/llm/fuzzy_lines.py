@@ -47,7 +47,9 @@ def drop_similar_lines(
     counted. Every row is returned: a null text stays null, and a text that loses all its lines becomes empty.
     """
     key = document_key(id_column, text_column)
-    places = docs.select(key.alias("key"), F.posexplode(_lines_of(text_column)).alias("number", "line"))
+    # In the same projection as the lines, the key would hash the whole text again for each of them.
+    keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
+    places = keyed.select("key", F.posexplode(_lines_of("text")).alias("number", "line"))
     kept = _kept_line_numbers(places.where(_has_content(F.col("line"))), similarity, tile_lines)
     numbers = spare_name()
 
