@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.arrays import bytes_of, is_repeated, run_bounds, run_heads
+from minutebook.llm.arrays import bytes_of, is_repeated, run_bounds
 from minutebook.llm.batches import map_groups, text_slices
 from minutebook.llm.components import LINK, connected_components, spanning_stars
-from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of, with_outputs
+from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, with_outputs
 from minutebook.llm.line_sketches import LineSimilarity
 from minutebook.operators.skew import Groups, spare_name
 from minutebook.session import task_count
@@ -30,7 +30,9 @@ from minutebook.session import task_count
 TILE_LINES, _TILE_BYTES = 256, 1 << 19
 
 # The pairs of bucket and line that are searched for shared buckets at once.
-_SHARD_ENTRIES = 1 << 18
+_SHARD_ENTRIES = 1 << 16
+# A bucket with more lines of one batch than this is spread over all shards.
+_BUSY_BUCKET = 8
 
 
 def drop_similar_lines(
@@ -47,11 +49,11 @@ def drop_similar_lines(
     counted. Every row is returned: a null text stays null, and a text that loses all its lines becomes empty.
     """
     key = document_key(id_column, text_column)
-    # In the same projection as the lines, the key would hash the whole text again for each of them.
-    keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    places = keyed.select("key", F.posexplode(_lines_of("text")).alias("number", "line"))
+    # In the same projection as the single lines, the key would hash the whole text again for each of them.
+    split = docs.select(key.alias("key"), _lines_of(text_column).alias("lines")).withColumn("total", F.size("lines"))
+    places = split.select("key", "total", F.posexplode_outer("lines").alias("number", "line"))
     kept = _kept_line_numbers(places.where(_has_content(F.col("line"))), similarity, tile_lines)
-    numbers = spare_name()
+    numbers, total = spare_name(), spare_name()
 
     def rewritten(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~_has_content(line), number)))
@@ -65,13 +67,18 @@ def drop_similar_lines(
             "n_removed_lines": (result["n_lines"] - F.size(numbers)).cast("long"),
         }
 
-    joined = join_outputs(docs, key, kept, lambda facts: {numbers: F.coalesce(facts["numbers"], F.array())})
+    def decisions(facts: Column) -> dict[str, Column]:
+        return {numbers: F.coalesce(facts["numbers"], F.array()), total: facts["total"]}
+
+    untouched = F.struct(F.col(text_column).alias("text"), F.col(total).alias("n_lines"))
     # As a lambda's argument, the text is split once and not for every line.
-    return with_outputs(joined, F.transform(F.array(_lines_of(text_column)), rewritten)[0], outputs).drop(numbers)
+    shortened = F.transform(F.array(_lines_of(text_column)), rewritten)[0]
+    result = F.when(F.size(numbers) == F.col(total), untouched).otherwise(shortened)
+    return with_outputs(join_outputs(docs, key, kept, decisions), result, outputs).drop(numbers, total)
 
 
 def _lines_of(text_column: str) -> Column:
-    return F.split(text_of(text_column), "\n")
+    return F.split(F.coalesce(text_column, F.lit("")), "\n")
 
 
 def _has_content(line: Column) -> Column:
@@ -80,9 +87,9 @@ def _has_content(line: Column) -> Column:
 
 @keeps_only_result
 def _kept_line_numbers(places: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
-    """For each document ``key`` that has the first place of some line, the ``numbers`` of the lines that it keeps."""
+    """For each document ``key`` with the first place of some line, the ``numbers`` that it keeps of its ``total``."""
     # Grouping sorts the rows, and hashes compare faster than lines.
-    by_text = places.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct("key", "number")).alias("place"))
+    by_text = places.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct("key", "number", "total")).alias("place"))
     lines = checkpointed(by_text.select("line", "place", F.monotonically_increasing_id().alias("line_id")))
     members = checkpointed(_circles(lines, similarity).join(lines, "line_id"))
     grouped = _with_component(members.select("line_id", "place"), _components(members, similarity, tile_lines))
@@ -90,7 +97,8 @@ def _kept_line_numbers(places: DataFrame, similarity: LineSimilarity, tile_lines
     beaten = ranked.where(F.col("place") != F.col("earliest")).select("place.key", F.col("place.number").alias("lost"))
     verdicts = lines.select("place.*").unionByName(beaten, allowMissingColumns=True)
     by_document = verdicts.repartition("key").groupBy("key")
-    return by_document.agg(F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("numbers"))
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("lost"))
+    return by_document.agg(numbers.alias("numbers"), F.max("total").alias("total"))
 
 
 def _with_component(lines: DataFrame, forest: DataFrame) -> DataFrame:
@@ -104,25 +112,30 @@ def _circles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shards = max(lines.count() * similarity.bands // _SHARD_ENTRIES, 4 * task_count(lines.sparkSession))
     band = partial(_band, similarity=similarity, shards=shards)
     banded = lines.select("line_id", "line").mapInArrow(band, "shard long, entries binary")
-    shared = checkpointed(map_groups(banded, "shard", _in_shared_buckets, "bucket long, line_id long"))
-    led = Groups(shared, "bucket", "line_id").annotate(F.min("line_id").alias("circle"))
-    return led.select("circle", "line_id").distinct()
+    shared = checkpointed(map_groups(banded, "shard", _in_shared_buckets, "circle long, line_id long, busy boolean"))
+    busy = Groups(shared.where("busy").withColumnRenamed("circle", "bucket"), "bucket", "line_id")
+    led = busy.annotate(F.min("line_id").alias("circle")).drop("bucket")
+    return shared.where(~F.col("busy")).unionByName(led).drop("busy").distinct()
 
 
 def _band(batches: Iterable[pa.RecordBatch], similarity: LineSimilarity, shards: int) -> Iterator[pa.RecordBatch]:
     """The lines' entries, pairs of bucket and line id, packed into one row per batch and shard.
 
-    A bucket that several lines of a batch have is known to be shared, which their inverted ids say. One of them goes
-    to the bucket's shard to meet those of other batches, and the rest are spread over all shards. So no bucket is hot.
+    The lines of a bucket that is busy in this batch have inverted ids. One of them goes to the bucket's shard to tell
+    those of other batches, and the rest are spread over all shards. So no bucket is hot.
     """
     shingled = (rows.filter(pc.utf8_length(rows["line"]).to_numpy() >= similarity.shingle_length) for rows in batches)
     for batch in filter(len, shingled):
         buckets = np.hstack([similarity.buckets(part) for part in text_slices(batch["line"])]).ravel()
-        order = np.argsort(buckets)
-        buckets, line_ids = buckets[order], batch["line_id"].to_numpy()[order % len(batch)]
-        homes = np.where(run_heads(buckets), buckets, buckets ^ line_ids) % shards
+        line_ids, homes = np.tile(batch["line_id"].to_numpy(), similarity.bands), buckets % shards
+        ordered = np.sort(buckets)
+        crowded = ordered[_BUSY_BUCKET:][ordered[_BUSY_BUCKET:] == ordered[:-_BUSY_BUCKET]]
+        busy = pc.indices_nonzero(pc.is_in(buckets, pa.array(crowded))).to_numpy()
+        spread = np.delete(busy, np.unique(buckets[busy], return_index=True)[1])
+        homes[spread] = (buckets[spread] ^ line_ids[spread]) % shards
+        line_ids[busy] = ~line_ids[busy]
         by_home = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-        entries = np.column_stack([buckets, np.where(is_repeated(buckets), ~line_ids, line_ids)]).take(by_home, axis=0)
+        entries = np.column_stack([buckets, line_ids]).take(by_home, axis=0)
         bounds = run_bounds(homes[by_home])
         buffers = [None, pa.py_buffer((16 * bounds).astype(np.int32)), pa.py_buffer(entries)]
         packed = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
@@ -130,10 +143,15 @@ def _band(batches: Iterable[pa.RecordBatch], similarity: LineSimilarity, shards:
 
 
 def _in_shared_buckets(shards: pa.RecordBatch) -> pa.RecordBatch:
+    """The lines of shared buckets with the least of them as ``circle``; a ``busy`` bucket stands in for its own."""
     entries = bytes_of(shards["entries"])[0].view(np.int64).reshape(-1, 2)
-    buckets, line_ids = entries.take(np.argsort(entries[:, 0]), axis=0).T
-    shared = is_repeated(buckets) | (line_ids < 0)
-    return pa.record_batch({"bucket": buckets[shared], "line_id": np.maximum(line_ids[shared], ~line_ids[shared])})
+    buckets, marked_ids = entries.take(np.argsort(entries[:, 0]), axis=0).T
+    shared = is_repeated(buckets) | (marked_ids < 0)
+    buckets, marked_ids = buckets[shared], marked_ids[shared]
+    bounds = run_bounds(buckets)
+    least = np.repeat(np.minimum.reduceat(marked_ids, bounds[:-1]), np.diff(bounds))
+    line_ids, busy = np.maximum(marked_ids, ~marked_ids), least < 0
+    return pa.record_batch({"circle": np.where(busy, buckets, least), "line_id": line_ids, "busy": busy})
 
 
 def _components(members: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:

@@ -8,16 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from minutebook.llm.arrays import (
-    code_points_of,
-    is_repeated,
-    mix,
-    offsets_of,
-    owners_of,
-    permutations,
-    ranges,
-    run_heads,
-)
+from minutebook.llm.arrays import code_points_of, is_repeated, mix, owners_of, permutations, run_heads
 
 # The cells of a table of lines by shingles that is multiplied at once.
 _MATRIX_CELLS = 1 << 20
@@ -39,9 +30,7 @@ class LineSimilarity:
     def buckets(self, lines: pa.Array) -> np.ndarray:
         """A table of the lines' buckets, with a row per band. Every line must have a shingle."""
         points, offsets = code_points_of(lines)
-        hashes = _shingle_hashes(points, self.shingle_length)
-        # The windows that run into the next line repeat their line's first shingle instead.
-        hashes[offsets[1:-1, None] - np.arange(1, self.shingle_length)] = hashes[offsets[:-2], None]
+        hashes = self._within_lines(_shingle_hashes(points, self.shingle_length), offsets)
         # The greatest hash is as good a sample as the least, so each permutation serves two bands.
         count = self.band_size * self.bands
         extremes = np.empty((-(-count // 2), 2, len(lines)), np.uint32)
@@ -57,13 +46,12 @@ class LineSimilarity:
     def alike_pairs(self, lines: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all pairs of alike lines within each of the groups that ``bounds`` delimit."""
         points, offsets = code_points_of(lines)
-        counts = np.diff(offsets) - self.shingle_length + 1
         line_bits = len(lines).bit_length()
-        shingles = _numbered_windows(points, self.shingle_length, 63 - line_bits)[ranges(offsets[:-1], counts)]
-        entries, entry_offsets = shingles << line_bits | owners_of(counts), offsets_of(counts)
+        shingles = self._within_lines(_numbered_windows(points, self.shingle_length, 63 - line_bits), offsets)
+        entries = shingles << line_bits | owners_of(np.diff(offsets))[: len(shingles)]
         pairs = []
         for first, end in pairwise(bounds):
-            group = np.sort(entries[entry_offsets[first] : entry_offsets[end]])
+            group = np.sort(entries[offsets[first] : offsets[end]])
             group = group[run_heads(group)]
             members = (group & (1 << line_bits) - 1) - first
             sizes = np.bincount(members)
@@ -72,6 +60,11 @@ class LineSimilarity:
         left, right = np.concatenate(pairs).T
         return left[left < right], right[left < right]
 
+    def _within_lines(self, windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Let the windows that run into the next line repeat their line's first shingle instead."""
+        windows[offsets[1:-1, None] - np.arange(1, self.shingle_length)] = windows[offsets[:-2], None]
+        return windows
+
 
 def _shingle_hashes(points: np.ndarray, width: int) -> np.ndarray:
     """A 32-bit hash of every ``width`` consecutive characters."""
