@@ -29,9 +29,9 @@ def empty_dir(spark, tmp_path_factory):
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item, footer = prose("item", 20), prose("footer", 12)
     clean = {number: f"{prose(number, 150, 15)}\n{footer}" for number in range(30)}
-    # Deliberately spoilt texts, a copy, a copy with other line breaks, and a text that quotes the benchmark.
+    # Deliberately spoilt texts, two copies, a copy with other line breaks, and a text that quotes the benchmark.
     junk = {number: prose(number, 150, 15).replace(" ", "$$$ ") for number in range(30, 45)}
-    planted = {50: clean[1], 51: clean[0].replace("\n", " "), 52: f"{prose(52, 150, 15)} {item}"}
+    planted = {49: clean[2], 50: clean[1], 51: clean[0].replace("\n", " "), 52: f"{prose(52, 150, 15)} {item}"}
     odd = {100 + number: text for number, text in enumerate(ODD_TEXTS)}
     texts = clean | junk | planted | odd
     rows = [(doc_id, text, None, text and len(text) or 0) for doc_id, text in texts.items()]
@@ -43,6 +43,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         docs, kept = checkpointed(stage(spark, docs, folder)), kept - gone
         assert docs.schema == schema and set(CLASHING) < set(docs.columns)
         assert {row["doc_id"] for row in passed_through(docs)} - set(odd) == kept
+    # The emptied copies and the odd texts without words are one group, of which the least id stays.
+    assert [row["doc_id"] for row in rows_of(docs) if not (row["text"] or "").split()] == [49]
     final = [row for row in rows_of(docs) if row["doc_id"] in clean]
     assert len(final) == len(clean) and [row["doc_id"] for row in final if footer in row["text"]] == [0]
     assert all(row["n_chars"] == len(row["text"]) for row in final)
