@@ -29,6 +29,18 @@ from minutebook.llm.frames import text_of
 # The pre-tokens of the GPT-2 family: contractions, words, numbers and symbols with a leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, in hexadecimal.
+_ADDED_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-33479 3D000-3FC3F
+"""
+_ADDED_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_ADDED = "[{}]".format(regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _ADDED_LETTERS + _ADDED_NUMBERS))
+_UNASSIGNED = "\uffff"
+
 # Byte b is the letter U+0100 + b. None of these means anything to sentencepiece.
 _BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 # The piece types and the model type of sentencepiece's model format.
@@ -41,7 +53,7 @@ _DECODED_ROWS = 256
 class ByteBpe:
     """A tokenizer whose ids are ``ranks``. Each match of ``pattern`` is encoded by itself; no token is special.
 
-    Letters and digits in the pattern follow the Unicode version of the installed ``regex`` package.
+    Letters and numbers in the pattern are those of Unicode 16, as in tiktoken; later ones count as unassigned.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -126,7 +138,7 @@ class _Encoder:
 
     def __init__(self, model: bytes, pattern: str, unmergeable: Mapping[str, list[int]]) -> None:
         self._processor = _processor(model)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._unmergeable = unmergeable
         self._known: dict[str, bytes] = {}
 
@@ -134,7 +146,7 @@ class _Encoder:
         """The packed ids of each text."""
         if len(self._known) > _REMEMBERED_PRE_TOKENS:
             self._known.clear()
-        pre_tokens = [self._split(text, concurrent=False) for text in texts.to_pylist()]
+        pre_tokens = list(map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _ADDED).to_pylist()))
         new = list(set(chain.from_iterable(pre_tokens)).difference(self._known))
         pieces = [_as_piece(pre_token.encode()) for pre_token in new]
         for pre_token, piece, merged in zip(new, pieces, self._processor.encode(pieces, num_threads=1), strict=True):
@@ -142,6 +154,11 @@ class _Encoder:
             self._known[pre_token] = struct.pack(f"<{len(ids)}i", *ids)
         return pa.array([b"".join(map(self._known.__getitem__, of_text)) for of_text in pre_tokens], pa.binary())
 
+    def _split(self, text: str, has_added: bool) -> list[str]:
+        if not has_added:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(regex.sub(_ADDED, _UNASSIGNED, text))]
+
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten()

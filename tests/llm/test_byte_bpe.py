@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import struct
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,18 @@ def test_gaps_ties_and_tokens_that_no_merge_reaches(spark):
     assert [row[0] for row in lists.select(tokenizer.decode("ids")).collect()] == [b"xyz\xff", b"", *[None] * 5]
 
 
+def test_every_code_point_is_a_letter_number_space_or_symbol_as_for_tiktoken(spark):
+    # A character merges with the one before it only if both are of one class.
+    leads = "a1!"
+    merges = (lead.encode() + bytes([byte]) for lead in leads for byte in range(256))
+    ranks = BYTES | {token: rank for rank, token in enumerate(merges, 256)}
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    texts = ["".join(f"{lead}{point:c}\n" for point in part for lead in leads) for part in batched(points, 4096)]
+    tokenized = ByteBpe(ranks).tokenize(documents(spark, list(enumerate(texts))))
+    expected = oracle(ranks).encode_ordinary_batch(texts)
+    assert tokenized.orderBy("doc_id").select("token_ids").toArrow()["token_ids"].to_pylist() == expected
+
+
 def test_unusable_vocabularies_and_patterns_are_refused():
     with pytest.raises(ValueError, match="256"):
         ByteBpe({b"a": 0})
