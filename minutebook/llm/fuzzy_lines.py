@@ -46,7 +46,8 @@ def drop_similar_lines(
 
     Lines end at ``\\n``. A group holds all lines that a chain of alike pairs connects; its line with the least id, then
     position, stays. Lines shorter than a shingle match only their exact copies. Blank lines always stay and aren't
-    counted. Every row is returned: a null text stays null, and a text that loses all its lines becomes empty.
+    counted. Every row is returned: a null text stays null, and a text that loses all its lines becomes empty. Rows
+    equal in id and text are one document, and each gets its result; null ids come last.
     """
     key = document_key(id_column, text_column)
     # In the same projection as the single lines, the key would hash the whole text again for each of them.

@@ -81,7 +81,8 @@ def find_pii(docs: DataFrame, model: PiiModel, id_column: str = "doc_id", text_c
     A span has ``start`` and ``end`` in code points, a ``kind``, whether it is a ``base`` span, and a ``probability``.
     Base spans are well-formed addresses, IPv4 numbers, card numbers and international phone numbers, and always stay.
     The model adds others, unless they lie within another span. Spans are in order of start, then of ``KINDS``; where
-    they overlap, all that any covers is redacted. A null text has no spans and stays null.
+    they overlap, all that any covers is redacted. A null text has no spans and stays null. Every row is returned, and
+    its result depends on its own text alone, also if ids are null or rows repeat.
     """
     key = document_key(id_column, text_column)
     chosen = model.select(propose_spans(docs.select(key.alias("key"), text_of(text_column).alias("text"))))
