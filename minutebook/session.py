@@ -42,8 +42,8 @@ def build_session(app_name: str = "minutebook", settings: Mapping[str, str] | No
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

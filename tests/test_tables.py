@@ -226,12 +226,38 @@ def test_a_nested_field_may_be_added():
     check_evolution(STORED_EVENT, with_field(required("attributes", wider)))
 
 
-def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
+@pytest.fixture
+def share(spark, monkeypatch):
+    """Make the session name a shared folder, or none. A running one can't really change that setting."""
+
+    def name_folder(folder):
+        get, key = spark.conf.get, "spark.checkpoint.dir"
+        monkeypatch.setattr(spark.conf, "get", lambda name, *default: folder if name == key else get(name, *default))
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+
+    return name_folder
+
+
+def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark, tmp_path, share):
+    share(tmp_path.as_uri())
     lasting = materialize(spark.range(3))
     with scratch_scope():
         (passing,) = concurrently(spark, lambda: materialize(spark.range(3)))
         file = Folder(spark, passing.inputFiles()[0])
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert file.exists() and urlsplit(shared).path in file.path
+        assert file.exists() and Path(urlsplit(file.path).path).is_relative_to(tmp_path)
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_local_session_gets_scratch_space_without_being_changed(spark, monkeypatch, share):
+    share(None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert materialize(spark.range(3)).count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_separate_executors_need_a_shared_folder(spark, monkeypatch, share, master):
+    share(None)
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        materialize(spark.range(3))
