@@ -4,6 +4,9 @@
 shuffle every copy of a hot key to one task. Instead the state is a running count of deliveries per
 key, which is pre-aggregated like any count and holds no payloads. Its updates reach the batch beside
 the messages, and a key is new when the batch accounts for all of its deliveries.
+
+The count scans the source for itself. Of a folder it reads only the columns of the key, so payloads are
+read once; a Kafka topic, which has no columns to skip, is fetched twice.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries, restarts and crashes."""
 
 import os
+import re
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -209,6 +210,15 @@ def test_bounded_dedup_forgets_old_identities_and_loses_no_late_message(spark, w
     assert query.lastProgress.stateOperators[0].numRowsTotal == 4
 
 
+@pytest.mark.parametrize("memory", [None, timedelta(minutes=10)])
+def test_dedup_reads_the_payloads_of_a_folder_once(spark, workspace, capsys, memory):
+    queue, passed, run = workspace.topic("queue"), workspace.topic("passed"), Run(workspace.checkpoint("dedup"))
+    queue.send(frame(spark, [message("m", at("2025-01-01"), b"")], schemas.MESSAGE))
+    start_deduplicated(queue.read_stream(), passed.send, run, memory=memory).explain()
+    scanned_columns = re.findall(r"FileScan parquet \[(.*?)\]", capsys.readouterr().out)
+    assert sum("payload" in columns for columns in scanned_columns) == 1
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, workspace):
     queue, passed = workspace.topic("queue"), workspace.topic("passed")
     queue.send(frame(spark, [message("m", at("2025-01-01"), b"")], schemas.MESSAGE))
