@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm.decontamination import drop_contaminated
+from minutebook.llm.decontamination import drop_contaminated, with_passages
 from minutebook.llm.frames import checkpointed, text_of
 from minutebook.llm.fuzzy_lines import drop_similar_lines
 from minutebook.llm.plans import default_tokenizer, trained_ranker
@@ -38,8 +38,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or a passage of one that line dedup has left of their quote."""
+    return drop_contaminated(docs, with_passages(read_input(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -59,6 +60,22 @@ class Containment:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-self.threshold / (1 + _BLOCK_FACTOR)))
 
 
+def passages_of(item: str, least_words: int) -> list[str]:
+    """The item, and those of its parts with ``least_words`` or more that can outlast the removal of other lines.
+
+    These are each line, with as many following lines as it takes to be that long, and the first line joined to the
+    last, which is what a quote that starts and ends in mid-line keeps.
+    """
+    lines = [words for line in item.split("\n") if (words := _WORD.findall(line.lower()))]
+    if len(lines) < 2:
+        return [item]
+    parts = [lines[0] + lines[-1]]
+    for first in range(len(lines)):
+        runs = accumulate(lines[first : first + least_words])
+        parts.append(next((run for run in runs if len(run) >= least_words), []))
+    return [item, *dict.fromkeys(" ".join(part) for part in parts if len(part) >= least_words)]
+
+
 class ContainmentIndex:
     """The index of ``items``. Those with fewer words than a shingle are contained in nothing."""
 

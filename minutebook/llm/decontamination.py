@@ -16,11 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from minutebook.llm.batches import map_texts
-from minutebook.llm.containment_index import Containment, ContainmentIndex
+from minutebook.llm.containment_index import Containment, ContainmentIndex, passages_of
 from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of
 from minutebook.operators.skew import spare_name
 
 BLOCK_BYTES = 32 << 20
+# Fewer words in a row turn up in unrelated texts by chance.
+PASSAGE_WORDS = 8
 
 _SEARCH_BYTES = 1 << 18
 
@@ -61,6 +63,19 @@ def drop_contaminated(
     return docs.withColumn(name, key).join(leaking, name, "left_anti").drop(name)
 
 
+def with_passages(items: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The ``item_id`` and ``text`` of each item and of its passages, for searching texts that have lost lines.
+
+    Passages are those of :func:`passages_of`. A null text becomes an empty one.
+    """
+
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([passages_of(text, least_words) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    listed = items.select("item_id", map_texts(text_of("text"), split, "array<string>").alias("passages"))
+    return listed.select("item_id", F.explode("passages").alias("text"))
+
+
 @keeps_only_result
 def _leaks(
     docs: DataFrame, key: Column, text_column: str, items: DataFrame, containment: Containment, block_bytes: int

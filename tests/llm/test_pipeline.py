@@ -52,6 +52,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert len(encoded) == docs.count() and all(row["round_trip"] for row in encoded)
 
 
+def test_quotes_are_dropped_although_line_dedup_has_cut_them(spark, tmp_path):
+    shapes = [(20, 12, 12, 3), (2, 15, 15, 8), (6, 20, 6), (5, 5, 5, 5, 5, 5)]
+    items = [[prose(f"{shape} {place}", words) for place, words in enumerate(shape)] for shape in shapes]
+    quotes = ["\n".join(lines) for lines in [*items[:3] * 3, items[3][1:4]]]
+    harmless = ["", items[2][0]]
+    texts = [f"{prose(n, 60)} {quote} {prose(n + 0.5, 60)}" for n, quote in enumerate(harmless + quotes)]
+    rows = [(doc_id, text, None, len(text)) for doc_id, text in enumerate(texts)]
+    benchmark = [*enumerate(map("\n".join, items)), (None, None), (9, "\n\n")]
+    folder = write_dataset(spark, tmp_path, documents=rows, benchmark=benchmark)
+    cut = checkpointed(corpus_pipeline.dedup_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder))
+    assert sum(items[0][1] in row["text"] for row in rows_of(cut)) == 1
+    assert sorted(row["doc_id"] for row in passed_through(corpus_pipeline.decontaminate(spark, cut, folder))) == [0, 1]
+
+
 def test_a_plan_runs_from_the_command_line(spark, sample_dir, tmp_path):
     main(["benchmark_leaks", "--input", sample_dir, "--output", f"{tmp_path}/leaks"])
     assert {row["contaminated"] for row in rows_of(spark.read.parquet(f"{tmp_path}/leaks"))} == {False, True}
