@@ -5,14 +5,18 @@ its MinHash. So items are partitioned by size, in powers of two, and for each pa
 ``_BLOCK_FACTOR`` times its least size. Suppose a text contains a share t of an item's shingles, wherever they lie. Then
 the item's least shingle is in the text with probability t, and also the least of its block with probability at least
 ``1 / (1 + _BLOCK_FACTOR)``. That bound holds for all sizes of items and texts, and gives the number of hashes.
+
+An item with fewer words than a shingle must occur whole. Its signature is the hash of its first tokens, and its
+partition is minus their number. Texts are probed for it at every token, so it is never overlooked.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -20,7 +24,16 @@ import numpy as np
 from minutebook.llm.arrays import GOLDEN, map_characters, mix, owners_of, permutations, ranges, window_hashes
 
 _BLOCK_FACTOR = 4
+_HEAD_TOKENS = 8
 _WORD = re.compile(r"[^\W_]+")
+# Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, the Tai scripts, Javanese, kana, Han and Yi.
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua980-\ua9df\u3005-\u312f\u31a0-\u31ff"
+    r"\u3400-\ua48f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_UNSPACED_LETTER = re.compile(rf"(?=\w)[{_UNSPACED}]")
+# A token is a word, except that each letter of those scripts is one of its own.
+_TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[^\W_]")
 
 
 @dataclass(frozen=True)
@@ -29,6 +42,7 @@ class Containment:
 
     Shingles are ``shingle_words`` words; a word is a run of letters and digits, lower-cased. A pair that just meets
     the threshold is overlooked with probability below ``miss_rate``, and a whole copy far less often.
+    An item with fewer words is one shingle. In scripts without spaces, it may start and end within a run of letters.
     """
 
     threshold: float = 0.8
@@ -40,25 +54,58 @@ class Containment:
         words = _WORD.findall(text.lower())
         return set(zip(*(words[skipped:] for skipped in range(self.shingle_words)), strict=False))
 
-    def shingle_hashes(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the shingles of ``texts``, and for each text where its own start and how many they are."""
-        lowered = [text.lower() for text in texts]
-        points = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
-        letters = map_characters(points, lambda character: character.isalnum() * ord(character), np.uint64)
-        word_starts = np.flatnonzero(np.diff(letters > 0))[::2] + 1
-        # A polynomial hash of each word: weigh by the position in the slice, then divide out that of the word's start.
-        bases = (GOLDEN, pow(GOLDEN, -1, 2**64))
-        powers, inverses = (np.full(len(points), base, np.uint64).cumprod() for base in bases)
-        words = mix(np.add.reduceat(letters * powers, word_starts) * inverses[word_starts])
-        offsets = np.searchsorted(word_starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
-        counts = np.maximum(np.diff(offsets) - self.shingle_words + 1, 0)
-        return window_hashes(words, self.shingle_words), offsets[:-1], counts
+    def shares_in(self, text: str) -> Callable[[str], float]:
+        """A function that gives the exact share of an item's shingles in ``text``. The item must have a word."""
+        shingles, tokens = cache(lambda: self.shingles(text)), cache(lambda: _spaced_tokens(text))
+
+        def share(item: str) -> float:
+            wanted = self.shingles(item)
+            return len(wanted & shingles()) / len(wanted) if wanted else float(_spaced_tokens(item) in tokens())
+
+        return share
 
     @property
     def hash_count(self) -> int:
         """The MinHash values per item and block."""
         return math.ceil(math.log(self.miss_rate) / math.log1p(-self.threshold / (1 + _BLOCK_FACTOR)))
 
+    def signature(self, item: str) -> tuple[int, np.ndarray]:
+        """An item's partition and its hash values, of which it has none if it has no word."""
+        shingles = np.unique(window_hashes(_word_hashes([item])[0], self.shingle_words))
+        if len(shingles):
+            block = _BLOCK_FACTOR << len(shingles).bit_length() - 1
+            return block, np.outer(shingles, permutations(self.hash_count)).min(axis=0)
+        head = _word_hashes([item], tokens=True)[0][:_HEAD_TOKENS]
+        return -len(head), window_hashes(head, max(len(head), 1))
+
+    def probes(self, texts: Sequence[str], partitions: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each of ``partitions`` with the rows of hash values to look up in it, and the number of each row's text."""
+        if blocks := sorted(partition for partition in partitions if partition > 0):
+            size = blocks[0]
+            minima, block_counts = self._block_minima(texts, size)
+            for block in blocks:
+                while size < block:
+                    (minima, block_counts), size = _merge_neighbours(minima, block_counts), 2 * size
+                yield block, minima, owners_of(block_counts)
+        if widths := [-partition for partition in partitions if partition < 0]:
+            tokens, offsets = _word_hashes(texts, tokens=True)
+            for width in widths:
+                counts = np.maximum(np.diff(offsets) - width + 1, 0)
+                yield -width, window_hashes(tokens, width)[ranges(offsets[:-1], counts), None], owners_of(counts)
+
+    def _block_minima(self, texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The signature of each block of ``size`` shingles, and how many blocks each text has."""
+        words, offsets = _word_hashes(texts)
+        hashes, firsts = window_hashes(words, self.shingle_words), offsets[:-1]
+        counts = np.maximum(np.diff(offsets) - self.shingle_words + 1, 0)
+        block_counts = -(-counts // size)
+        owners = owners_of(block_counts)
+        places = firsts[owners] + size * ranges(0, block_counts) + np.arange(size)[:, None]
+        blocks = hashes[np.minimum(places, (firsts + counts - 1)[owners])]
+        permuted, multipliers = np.empty_like(blocks), permutations(self.hash_count)
+        minima = [np.multiply(blocks, multiplier, out=permuted).min(axis=0) for multiplier in multipliers]
+        return np.column_stack(minima), block_counts
+
 
 def passages_of(item: str, least_words: int) -> list[str]:
     """The item, and those of its parts with ``least_words`` or more that can outlast the removal of other lines.
@@ -77,55 +124,36 @@ def passages_of(item: str, least_words: int) -> list[str]:
 
 
 class ContainmentIndex:
-    """The index of ``items``. Those with fewer words than a shingle are contained in nothing."""
+    """The index of ``items``. Those without a word are contained in nothing."""
 
     def __init__(self, items: Sequence[str], containment: Containment) -> None:
         self._items = items
         self._containment = containment
-        self._multipliers = permutations(containment.hash_count)
-        signatures: dict[int, dict[int, np.ndarray]] = {}
-        for number, item in enumerate(items):
-            shingles = np.unique(containment.shingle_hashes([item])[0])
-            if len(shingles):
-                block = _BLOCK_FACTOR << len(shingles).bit_length() - 1
-                signatures.setdefault(block, {})[number] = np.outer(shingles, self._multipliers).min(axis=0)
-        self._partitions = {block: _Partition(signatures[block]) for block in sorted(signatures)}
+        members: dict[int, dict[int, np.ndarray]] = {}
+        for number, (partition, values) in enumerate(map(containment.signature, items)):
+            if len(values):
+                members.setdefault(partition, {})[number] = values
+        self._partitions = {partition: _Partition(signed) for partition, signed in members.items()}
 
     def search(self, texts: Sequence[str]) -> list[list[tuple[int, float]]]:
         """For each text, the numbers of the items that it contains, with the exact share of their shingles."""
         found = [[] for _ in texts]
-        shingled, shingles = None, set()
+        current, share_of = None, None
         for text, item in zip(*np.divmod(self._candidates(texts), len(self._items)), strict=True):
-            if text != shingled:
-                shingled, shingles = text, self._containment.shingles(texts[text])
-            wanted = self._containment.shingles(self._items[item])
-            if (share := len(wanted & shingles) / len(wanted)) >= self._containment.threshold:
+            if text != current:
+                current, share_of = text, self._containment.shares_in(texts[text])
+            if (share := share_of(self._items[item])) >= self._containment.threshold:
                 found[text].append((int(item), share))
         return found
 
     def _candidates(self, texts: Sequence[str]) -> np.ndarray:
-        """The pairs of text and item that share a MinHash value, each as one number, in ascending order."""
+        """The pairs of text and item that share a hash value, each as one number, in ascending order."""
         pairs = [np.zeros(0, np.int64)]
-        size = next(iter(self._partitions), _BLOCK_FACTOR)
-        minima, block_counts = self._block_minima(texts, size)
-        for block, partition in self._partitions.items():
-            while size < block:
-                (minima, block_counts), size = _merge_neighbours(minima, block_counts), 2 * size
-            cells, items = partition.look_up(minima.ravel())
-            pairs.append(owners_of(block_counts)[cells // len(self._multipliers)] * len(self._items) + items)
+        for partition, values, owners in self._containment.probes(texts, self._partitions):
+            cells, items = self._partitions[partition].look_up(values.ravel())
+            pairs.append(owners[cells // values.shape[1]] * len(self._items) + items)
         return np.unique(np.concatenate(pairs))
 
-    def _block_minima(self, texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The signature of each block of ``size`` shingles, and how many blocks each text has."""
-        hashes, firsts, counts = self._containment.shingle_hashes(texts)
-        block_counts = -(-counts // size)
-        owners = owners_of(block_counts)
-        places = firsts[owners] + size * ranges(0, block_counts) + np.arange(size)[:, None]
-        blocks = hashes[np.minimum(places, (firsts + counts - 1)[owners])]
-        permuted = np.empty_like(blocks)
-        minima = [np.multiply(blocks, multiplier, out=permuted).min(axis=0) for multiplier in self._multipliers]
-        return np.column_stack(minima), block_counts
-
 
 class _Partition:
     """The MinHash values of the items of one size, sorted, behind a bitmap that turns most lookups away."""
@@ -148,6 +176,27 @@ class _Partition:
         return values.view(np.int64) & len(self._occupied) - 1
 
 
+def _word_hashes(texts: Sequence[str], tokens: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of ``texts``, or of their ``tokens``, and each text's offset among them."""
+    lowered = [text.lower() for text in texts]
+    points = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
+    letters = map_characters(points, lambda character: character.isalnum() * ord(character), np.uint64)
+    if tokens:
+        alone = map_characters(points, lambda character: bool(_UNSPACED_LETTER.match(character)), bool)
+        starts = np.flatnonzero((letters[1:] > 0) & ((letters[:-1] == 0) | alone[:-1] | alone[1:])) + 1
+    else:
+        starts = np.flatnonzero(np.diff(letters > 0))[::2] + 1
+    # A polynomial hash of each word: weigh by the position in the slice, then divide out that of the word's start.
+    bases = (GOLDEN, pow(GOLDEN, -1, 2**64))
+    powers, inverses = (np.full(len(points), base, np.uint64).cumprod() for base in bases)
+    words = mix(np.add.reduceat(letters * powers, starts) * inverses[starts])
+    return words, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
+
+
+def _spaced_tokens(text: str) -> str:
+    return " ".join(["", *_TOKEN.findall(text.lower()), ""])
+
+
 def _merge_neighbours(minima: np.ndarray, block_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of blocks of twice the size."""
     merged_counts = (block_counts + 1) // 2

@@ -37,8 +37,8 @@ def flag_contaminated(
 ) -> DataFrame:
     """``docs`` with ``leaks``, the ``item_id`` and exact ``containment`` of each item in them, and ``contaminated``.
 
-    ``items`` has ``item_id`` and ``text``. Leaks are sorted, and a repeated item is listed once. Null, empty and very
-    short texts neither contain nor are contained. An index takes at most ``block_bytes``, or else holds one item.
+    ``items`` has ``item_id`` and ``text``. Leaks are sorted, and a repeated item is listed once. Null texts and those
+    without a word neither contain nor are contained. An index takes at most ``block_bytes``, or else holds one item.
     Every row is returned and judged by its own text, also if ids are null or rows repeat.
     """
 

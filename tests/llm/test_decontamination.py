@@ -10,14 +10,19 @@ ITEMS = [(size, prose(f"item {size}", size)) for size in (5, 9, 14, 24, 54, 104,
 ODD_ITEMS = [(1, None), (2, ""), (3, "one"), (4, ITEMS[2][1]), ITEMS[2], (None, "the only item without an id")]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(words, width):
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(text, items):
-    present = shingles(text)
-    shares = {(item_id, len(wanted & present) / len(wanted)) for item_id, item in items if (wanted := shingles(item))}
+    worded = [(item_id, words, min(len(words), 5)) for item_id, item in items if (words := words_of(item))]
+    present = set().union(*(shingles(words_of(text), width) for width in {width for _, _, width in worded}))
+    shingled = [(item_id, shingles(words, width)) for item_id, words, width in worded]
+    shares = {(item_id, len(wanted & present) / len(wanted)) for item_id, wanted in shingled}
     return {(item_id, share) for item_id, share in shares if share >= 0.8}
 
 
@@ -49,6 +54,28 @@ def test_just_the_clean_documents_stay(spark, items):
     assert sorted(row["text"] or "" for row in kept) == sorted(t or "" for _, t in rows if not brute_force(t, items))
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1])
+def test_short_items_are_found_where_they_occur_whole(spark, block_bytes):
+    # The questions and the texts are made up for the test.
+    items = ["Who painted blue owls?", "owls", "蓝色的猫头鹰住在哪里，吃什么？", "นกฮูกกินอะไร", "RGB是什么", "?!"]
+    expected = {
+        f"{prose(1, 900)} WHO painted,\nblue owls {prose(2, 900)}": [0, 1],
+        "who painted blue": [],
+        "owls": [1],
+        "who painted the blue fowls?!": [],
+        "请问蓝色的猫头鹰住在哪里，吃什么呢": [2],
+        "蓝色的猫头鹰住在哪里，喝什么？": [],
+        "ถามว่านกฮูกกินอะไรบ้าง": [3],
+        "请问rgb是什么意思": [4],
+        "sRGB是什么": [],
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    benchmark = table(spark, list(enumerate(items)), "item_id long, text string")
+    flagged = passed_through(flag_contaminated(docs, benchmark, block_bytes=block_bytes))
+    found = {row["text"]: [tuple(leak.values()) for leak in row["leaks"]] for row in flagged}
+    assert found == {text: [(item_id, 1.0) for item_id in ids] for text, ids in expected.items()}
+
+
 def test_items_at_the_threshold_are_found_in_long_texts():
     items = [prose(f"item {number}", 4 + 5 * (1 + number % 30)) for number in range(300)]
     parts = [" ".join(item.split()[: 4 + 4 * (1 + number % 30)]) for number, item in enumerate(items)]
