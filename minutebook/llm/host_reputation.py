@@ -35,8 +35,18 @@ _LEVELS = ("host", "domain", "suffix", "web")
 # A prior counts as this many pages: at least, if the outcomes can't tell, and at most.
 _WEAKEST, _DEFAULT_STRENGTH, _STRONGEST = 1.0, 10.0, 1000.0
 _GRID_POINTS, _GRID_ROWS = 1024, 128
-# Elements that aren't the page's prose or merely repeat it, then comments, tags and character references.
-_MARKUP = r"(?is)<(script|style|title|h1|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w{1,8};"
+_NAME_END = r"(?![^\s/>])"
+# The search for an element's end stops at the next tag of its name, so unclosed ones don't each scan the whole page.
+_UP_TO_NAMESAKE = rf"(?:[^<]++|<(?!/?\2{_NAME_END}))*+"
+_END_TAG = rf"</\2{_NAME_END}[^<>]*+>"
+_NESTED = rf"<\2{_UP_TO_NAMESAKE}{_END_TAG}{_UP_TO_NAMESAKE}"
+# Scripts, styles and comments, which run to the end of the page unless closed; closed elements that aren't the page's
+# prose or merely repeat it; then all other tags, and character references.
+_MARKUP = (
+    rf"(?is)<(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^<>]*+>|\z)|<!--.*?(?:-->|\z)"
+    rf"|<(title|h1|nav|footer){_NAME_END}{_UP_TO_NAMESAKE}(?:{_NESTED})*+{_END_TAG}"
+    r"|<[^<>]*+>|&#?\w{1,8};"
+)
 
 
 def judge_urls(

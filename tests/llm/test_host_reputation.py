@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from minutebook.llm.host_reputation import beta_quantiles, host_reputations, judge_urls
+from minutebook.llm.host_reputation import beta_quantiles, content_outcomes, host_reputations, judge_urls
 from minutebook.llm.plans import url_verdicts
 from minutebook.llm.urls import ALLOW, UrlRule, domain_and_suffix
 from tests.llm.support import passed_through, prose, table
@@ -40,6 +40,19 @@ def test_the_longest_rule_decides_and_reputation_does_the_rest(spark, tmp_path):
     assert Counter(found) == Counter(expected)
 
 
+def test_only_scripts_styles_and_comments_hide_the_rest_of_a_page(spark):
+    # The spam is made up for the test.
+    good, spam = prose("page", 80), "buy now " * 200
+    heads = ["<h1>Home", "<title>Home", "<footer>", "<nav-bar>Home</nav-bar>", "<style-box>", "<h1>" * 50_000]
+    heads += [f"<nav>{spam}</nav >", f"<script>{spam}</SCRIPT\n>", f"<nav id=a>{spam}<nav>{spam}</nav>{spam}</nav>"]
+    expected = {f"{head}<p>{good}</p>": False for head in [*heads, f"<footer>{'<b>buy</b>' * 50_000}</footer>"]}
+    expected |= {f"<h1>Home<p>{good}</p><h1>{spam}</h1>": False, f"<p>{good}</p><h1>Offers<p>{spam}</p>": True}
+    expected |= {f"{head}{good}": None for head in ("<script>", "<style media=all>", "<!--")}
+    pages = table(spark, [(str(n), html) for n, html in enumerate(expected)], "url string, html string")
+    found = {int(row["url"]): row["bad"] for row in rows_of(content_outcomes(pages))}
+    assert found == dict(enumerate(expected.values()))
+
+
 def verdicts_on(spark, urls, further_counts):
     counts = {f"good{n}.{domain}.test": (n % 3, 30) for n in range(8) for domain in ("fair", "fine", "nice")}
     counts |= {f"bad{n}.farm.test": (30 - n % 3, 30) for n in range(8)} | further_counts
