@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate
@@ -124,13 +124,15 @@ def passages_of(item: str, least_words: int) -> list[str]:
 
 
 class ContainmentIndex:
-    """The index of ``items``. Those without a word are contained in nothing."""
+    """The index of ``items``, from their ``signatures`` if known. Those without a word are contained in nothing."""
 
-    def __init__(self, items: Sequence[str], containment: Containment) -> None:
+    def __init__(
+        self, items: Sequence[str], containment: Containment, signatures: Iterable[tuple[int, np.ndarray]] | None = None
+    ) -> None:
         self._items = items
         self._containment = containment
         members: dict[int, dict[int, np.ndarray]] = {}
-        for number, (partition, values) in enumerate(map(containment.signature, items)):
+        for number, (partition, values) in enumerate(signatures or map(containment.signature, items)):
             if len(values):
                 members.setdefault(partition, {})[number] = values
         self._partitions = {partition: _Partition(signed) for partition, signed in members.items()}

@@ -1,30 +1,34 @@
 """Finding and dropping the documents that contain items of a benchmark.
 
-The items are indexed in blocks of bounded size, and each block is sent to one pass over the corpus. That pass searches
-and verifies in place, so the search shuffles no text.
+Tasks sign the items. An index that is known to be small is sent to one pass over the corpus, which searches and
+verifies in place. Otherwise one pass joins the hash values of the documents with those of the items, and a second
+verifies the pairs, however large the benchmark is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from minutebook.llm.batches import map_texts
+from minutebook.llm.arrays import list_array, run_heads
+from minutebook.llm.batches import map_texts, slices_of
 from minutebook.llm.containment_index import Containment, ContainmentIndex, passages_of
 from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, text_of
 from minutebook.operators.skew import spare_name
+from minutebook.session import spread
 
 BLOCK_BYTES = 32 << 20
 # Fewer words in a row turn up in unrelated texts by chance.
 PASSAGE_WORDS = 8
 
 _SEARCH_BYTES = 1 << 18
+_MOST_SLOTS = 1 << 27
+_HITS = pa.list_(pa.struct({"item": pa.int64(), "containment": pa.float64()}))
 
 
 def flag_contaminated(
@@ -38,7 +42,7 @@ def flag_contaminated(
     """``docs`` with ``leaks``, the ``item_id`` and exact ``containment`` of each item in them, and ``contaminated``.
 
     ``items`` has ``item_id`` and ``text``. Leaks are sorted, and a repeated item is listed once. Null texts and those
-    without a word neither contain nor are contained. An index takes at most ``block_bytes``, or else holds one item.
+    without a word neither contain nor are contained. An index of over ``block_bytes`` is joined, not broadcast.
     Every row is returned and judged by its own text, also if ids are null or rows repeat.
     """
 
@@ -81,33 +85,90 @@ def _leaks(
     docs: DataFrame, key: Column, text_column: str, items: DataFrame, containment: Containment, block_bytes: int
 ) -> DataFrame:
     """The ``leaks`` of each document ``key`` that has some."""
-    id_type = items.schema["item_id"].dataType
-    leaks_type = ArrayType(StructType().add("item_id", id_type).add("containment", DoubleType()))
-    arrow_type = to_arrow_type(leaks_type)
-
-    def search_for(block: dict[str, set]) -> DataFrame:
-        index, ids = ContainmentIndex(list(block), containment), list(block.values())
-
-        def search(texts: pa.Array) -> pa.Array:
-            found = index.search(texts.to_pylist())
-            return pa.array([[(one, share) for item, share in hits for one in ids[item]] for hits in found], arrow_type)
-
-        leaks = map_texts(text_of(text_column), search, leaks_type.simpleString(), _SEARCH_BYTES)
-        searched = docs.select(key.alias("key"), leaks.alias("leaks"))
-        return checkpointed(searched.select("key", F.explode("leaks").alias("leak")))
-
-    found = reduce(DataFrame.union, map(search_for, _blocks(items, containment, block_bytes)))
-    return found.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-
-
-def _blocks(items: DataFrame, containment: Containment, block_bytes: int) -> Iterator[dict[str, set]]:
-    """At least one block of item ids by text. An item weighs its text and twelve bytes per MinHash value."""
-    block, size = {}, 0
-    for item_id, text in items.select("item_id", text_of("text")).toLocalIterator():
-        weight = len(text.encode()) + 12 * containment.hash_count
-        if block and size + weight > block_bytes:
-            yield block
-            block, size = {}, 0
-        block.setdefault(text, set()).add(item_id)
-        size += weight
-    yield block
+    named = checkpointed(items.select("item_id", text_of("text").alias("wanted")))
+    signed = checkpointed(_signed(named.select("wanted").distinct(), containment))
+    text_bytes, value_count, partitions = signed.agg(
+        F.sum(F.octet_length("wanted")), F.sum(F.size("values")), F.collect_set("partition")
+    ).first()
+    texts = docs.select(key.alias("key"), text_of(text_column).alias("text"))
+    # An index weighs its texts and twelve bytes per hash value.
+    if not partitions or text_bytes + 12 * value_count <= block_bytes:
+        found = _searched_in_place(texts, signed, containment)
+    else:
+        probes = _probes(texts, containment, partitions, _bitmap(signed, value_count))
+        entries = signed.select("item", "partition", F.explode("values").alias("value"))
+        # The planner takes exploded rows to be as small as their file, and might broadcast them.
+        pairs = probes.join(entries.hint("merge"), ["partition", "value"]).select("key", "item").distinct()
+        found = _verified(checkpointed(pairs), texts, signed, containment)
+    leaks = checkpointed(found).join(signed.select("item", "wanted").join(named, "wanted").drop("wanted"), "item")
+    return leaks.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("leaks"))
+
+
+def _signed(items: DataFrame, containment: Containment) -> DataFrame:
+    """Each ``wanted`` text that has a word, with a number as ``item``, its ``partition`` and its hash ``values``."""
+
+    def sign(texts: pa.Array) -> pa.Array:
+        partitions, values = zip(*map(containment.signature, texts.to_pylist()), strict=True)
+        lists = list_array(np.concatenate(values).view(np.int64), np.array([len(one) for one in values]))
+        return pa.StructArray.from_arrays([pa.array(partitions, pa.int64()), lists], ["partition", "values"])
+
+    signature = map_texts(F.col("wanted"), sign, "struct<partition: long, values: array<long>>")
+    signed = spread(items, "wanted").select("wanted", signature.alias("signature")).select("wanted", "signature.*")
+    return signed.where(F.size("values") > 0).withColumn("item", F.monotonically_increasing_id())
+
+
+def _searched_in_place(texts: DataFrame, signed: DataFrame, containment: Containment) -> DataFrame:
+    """Rows of ``key``, ``item`` and ``containment``, from an index of all of ``signed``, which must be small."""
+    table = signed.toArrow()
+    numbers, values = table["item"].to_pylist(), (one.view(np.uint64) for one in table["values"].to_numpy())
+    signatures = zip(table["partition"].to_pylist(), values, strict=True)
+    index = ContainmentIndex(table["wanted"].to_pylist(), containment, signatures)
+
+    def search(batch: pa.Array) -> pa.Array:
+        found = index.search(batch.to_pylist())
+        return pa.array([[(numbers[item], share) for item, share in hits] for hits in found], _HITS)
+
+    hits = map_texts(F.col("text"), search, "array<struct<item: long, containment: double>>", _SEARCH_BYTES)
+    return texts.select("key", hits.alias("hits")).select("key", F.inline("hits"))
+
+
+def _bitmap(signed: DataFrame, value_count: int) -> np.ndarray:
+    """Words of 64 bits, of bounded number, in which the low bits of each hash value of ``signed`` have set one."""
+    slots = min(64 << value_count.bit_length(), _MOST_SLOTS)
+    word = F.shiftright(F.col("value").bitwiseAND(slots - 1), 6).cast("int").alias("word")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(value & 63))")).alias("bits")
+    table = signed.select(F.explode("values").alias("value")).groupBy(word).agg(bits).toArrow()
+    bitmap = np.zeros(slots // 64, np.int64)
+    bitmap[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return bitmap
+
+
+def _probes(texts: DataFrame, containment: Containment, partitions: list[int], bitmap: np.ndarray) -> DataFrame:
+    """Each ``key`` with its distinct pairs of ``partition`` and hash ``value``, unless ``bitmap`` rules them out."""
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices_of(batch["text"], _SEARCH_BYTES)):
+            for partition, table, owners in containment.probes(rows["text"].to_pylist(), partitions):
+                values = table.ravel().view(np.int64)
+                cells = np.flatnonzero(bitmap.take(values >> 6 & len(bitmap) - 1) >> (values & 63) & 1)
+                cells = cells[np.argsort(values[cells], kind="stable")]
+                owners, values = owners[cells // table.shape[1]], values[cells]
+                heads = run_heads(values, owners)
+                keys = rows["key"].take(owners[heads])
+                yield pa.record_batch({"key": keys, "partition": np.full(len(keys), partition), "value": values[heads]})
+
+    schema = texts.select("key", *(F.lit(None).cast("long").alias(name) for name in ("partition", "value"))).schema
+    return texts.mapInArrow(probe, schema)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, signed: DataFrame, containment: Containment) -> DataFrame:
+    """Those ``pairs`` of ``key`` and ``item`` whose exact ``containment`` meets the threshold."""
+
+    def shares(batch: pa.Array, wanted: pa.Array) -> pa.Array:
+        shares_in = lru_cache(1)(containment.shares_in)
+        both = zip(batch.to_pylist(), wanted.to_pylist(), strict=True)
+        return pa.array([shares_in(text)(item) for text, item in both], pa.float64())
+
+    joined = texts.join(pairs.join(signed.select("item", "wanted"), "item"), "key")
+    share = F.arrow_udf(shares, "double").asNondeterministic()("text", "wanted").alias("containment")
+    return joined.select("key", "item", share).where(F.col("containment") >= containment.threshold)

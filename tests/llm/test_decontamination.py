@@ -1,10 +1,12 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from minutebook.llm.containment_index import Containment, ContainmentIndex
 from minutebook.llm.decontamination import BLOCK_BYTES, drop_contaminated, flag_contaminated
 from tests.llm.support import documents, edited, passed_through, prose, table, with_odd_rows
+from tests.support.frames import rows_of
 
 ITEMS = [(size, prose(f"item {size}", size)) for size in (5, 9, 14, 24, 54, 104, 700)]
 ODD_ITEMS = [(1, None), (2, ""), (3, "one"), (4, ITEMS[2][1]), ITEMS[2], (None, "the only item without an id")]
@@ -37,7 +39,7 @@ def corpus():
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 6000])
-def test_leaks_equal_brute_force_in_one_block_or_several(spark, block_bytes):
+def test_leaks_equal_brute_force_whether_broadcast_or_joined(spark, block_bytes):
     rows, items = corpus(), table(spark, ITEMS + ODD_ITEMS, "item_id long, text string")
     flagged = passed_through(flag_contaminated(documents(spark, rows), items, block_bytes=block_bytes))
     assert len(flagged) == len(rows)
@@ -76,6 +78,27 @@ def test_short_items_are_found_where_they_occur_whole(spark, block_bytes):
     assert found == {text: [(item_id, 1.0) for item_id in ids] for text, ids in expected.items()}
 
 
+@pytest.mark.parametrize(("block_bytes", "passes"), [(BLOCK_BYTES, 1), (6000, 2)])
+def test_tasks_sign_the_items_and_passes_do_not_grow_with_them(spark, block_bytes, passes):
+    rows, seen = [(number, prose(number, 20)) for number in range(40)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    class InTasks(Containment):
+        def signature(self, item):
+            assert TaskContext.get() is not None
+            return super().signature(item)
+
+    docs = documents(spark, rows).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    flagged = flag_contaminated(docs, table(spark, rows, "item_id long, text string"), InTasks(), block_bytes=block_bytes)
+    assert seen.value == passes * len(rows)
+    found = {row["doc_id"]: row["leaks"] for row in rows_of(flagged)}
+    assert found == {number: [{"item_id": number, "containment": 1.0}] for number, _ in rows}
+
+
 def test_items_at_the_threshold_are_found_in_long_texts():
     items = [prose(f"item {number}", 4 + 5 * (1 + number % 30)) for number in range(300)]
     parts = [" ".join(item.split()[: 4 + 4 * (1 + number % 30)]) for number, item in enumerate(items)]
