@@ -15,6 +15,7 @@ from minutebook.operators.dedup import first_arrivals
 from minutebook.operators.requests import SETTLED_AGE
 from minutebook.operators.rollup import measurements
 from minutebook.operators.specs import Rule, rule_table
+from minutebook.session import spread
 from minutebook.sources.scratch import materialize
 
 
@@ -49,13 +50,19 @@ def count_differences(rows: DataFrame, event_log: DataFrame) -> DataFrame:
     Appending ``correction`` as a partial row makes the minute right. Both sides add up in one
     aggregation, which takes the place of a full outer join.
     """
-    stored = rows.where(is_count_series()).select("name", "interval_ts", F.col("value").alias("stored"))
+    key = ["name", "interval_ts"]
+    stored = rows.where(is_count_series()).select(
+        "name", floored("interval_ts", MINUTE).alias("interval_ts"), F.col("value").alias("stored")
+    )
     expected = first_arrivals(event_log).select(
-        series_name().alias("name"), F.col("event_ts").alias("interval_ts"), F.lit(1).alias("expected")
+        series_name().alias("name"), floored("event_ts", MINUTE).alias("interval_ts"), F.lit(1).alias("expected")
     )
+    # Spark shares out a union's tasks by compressed size. Minute rows pack so well that a few tasks would hold them
+    # all, on top of the hash table of any aggregation that made them.
     minutes = (
-        stored.unionByName(expected, allowMissingColumns=True)
-        .groupBy("name", floored("interval_ts", MINUTE).alias("interval_ts"))
+        spread(stored, *key)
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(key)
         .agg(*(F.coalesce(F.sum(side), F.lit(0)).cast("long").alias(side) for side in ("stored", "expected")))
     )
     correction = F.col("expected") - F.col("stored")

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from minutebook import schemas
 from minutebook.operators import intervals, lookup
 from minutebook.operators.ingest import judge, republished, valid_events
+from minutebook.operators.rollup import rollup
+from minutebook.operators.rollup_audits import count_differences
 from minutebook.plans import event_reports, ingest, rollups, series, series_reports, serving
-from minutebook.session import default_settings
+from minutebook.session import default_settings, task_count
 from minutebook.sources.dataset import read_input
-from tests.support.frames import at
+from tests.support.frames import at, frame, tuples_of
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +47,17 @@ def test_one_scan_and_one_shuffle_after_a_partial_aggregate(spark, sample_dir, p
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_", plan)
 
 
+def test_audited_minutes_are_spread_over_all_tasks_before_they_meet_the_events(spark, plan_of):
+    time = at("2024-12-02 10:00:30")
+    log = frame(spark, [("twice", "view", "web", "c", time, [], time)] * 2, schemas.LOGGED_EVENT).repartition(2)
+    differences = count_differences(rollup(log), log)
+    above, _, below = plan_of(differences).partition("Union")
+    after_rollup = below.partition("HashAggregate")[0]
+    assert re.search(rf"\(name#\d+, interval_ts#\d+, {task_count(spark)}\), REPARTITION_BY_NUM", after_rollup)
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_", above)
+    assert tuples_of(differences) == [("view.c.count", at("2024-12-02 10:00"), 2, 1, "excess", -1)]
+
+
 @pytest.mark.parametrize("query", [rollups.minute_counts, event_reports.top_customers, event_reports.traffic_totals])
 def test_attributes_are_not_read_unless_needed(spark, sample_dir, plan_of, query):
     assert "attributes" not in plan_of(query(spark, sample_dir), "formatted")
