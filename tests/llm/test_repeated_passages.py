@@ -1,6 +1,7 @@
 import os
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from minutebook.llm.arrays import bytes_of
+from minutebook.llm.plans import repeated_passage_removal
 from minutebook.llm.repeated_passages import remove_repeated_passages
 from minutebook.llm.run_index import RunIndex, terminated
 from tests.llm.support import documents, edited, passed_through, prose, with_odd_rows
+from tests.support.frames import tuples_of
 
 STRINGS = st.lists(st.text("ab\0", max_size=30).map(str.encode), min_size=1, max_size=5)
 
@@ -66,6 +69,23 @@ def test_overfull_shards_are_dealt_again_with_the_same_result(spark):
     assert_like_brute_force(remove_repeated_passages(documents(spark, rows), 80, shard_bytes=600), rows, 80)
 
 
+def test_the_summary_tells_the_input_size_from_the_loss_and_counts_bytes_not_words(spark, tmp_path):
+    # Made up for the test: passages of 80 words each, one of 400 bytes and one of 399.
+    long, short = (" ".join(f"{letter}{n:03}" for n in range(80)) + end for letter, end in (("a", "."), ("b", "")))
+    cases = [
+        (f"é{long}1", 403, 400, 1, "é1"),
+        (f"2{long}3{long}4", 803, 800, 2, "234"),
+        (long, 400, 400, 1, ""),
+        (f"5{short}6", 401, 0, 0, f"5{short}6"),
+        (f"7{short}8", 401, 0, 0, f"7{short}8"),
+        (None, 0, 0, 0, ""),
+    ]
+    documents(spark, list(enumerate(case[0] for case in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    summary = repeated_passage_removal(spark, str(tmp_path))
+    expected = [(n, *counts, sha256(kept.encode()).hexdigest()) for n, (_, *counts, kept) in enumerate(cases)]
+    assert tuples_of(summary, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeated_passages(documents(spark, []), 0)
