@@ -59,15 +59,21 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left."""
-    spans = F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeated_passages(read_input(spark, data_dir, "documents")).select(
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of what is left.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words or more, also those too short to go.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    return remove_repeated_passages(read_input(spark, data_dir, "documents"), report_words=50).select(
         "doc_id",
         F.length(utf8_of("text")).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
-        F.size(spans).cast("long").alias("n_spans"),
+        covered("repeated_spans").alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered("repeated_word_spans").alias("n_repeated_words"),
     )
 
 

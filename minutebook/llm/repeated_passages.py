@@ -8,12 +8,15 @@ highly repetitive collection. A task builds its run-length index, and marks the
 
 A passage that very many documents share overfills its shard with different surroundings. Such shards are dealt again
 with longer anchors, in the end with the whole window, where a shard holds one distinct window.
+
+Repeated runs of words are found in the same way, with a code for each word as the *symbols* in place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.llm.arrays import bytes_of, run_bounds, window_hashes, window_minima
-from minutebook.llm.batches import map_groups
+from minutebook.llm.arrays import bytes_of, mix, offsets_of, ranges, run_bounds, window_hashes, window_minima
+from minutebook.llm.batches import map_groups, map_texts
 from minutebook.llm.frames import checkpointed, document_key, join_outputs, keeps_only_result, merge_spans, utf8_of
 from minutebook.llm.run_index import RunIndex, terminated
 from minutebook.operators.skew import Groups
@@ -32,16 +35,22 @@ SHARD_BYTES = 1 << 20
 # Below 2 ** 16 symbols, each round of suffix sorting triples the sorted length.
 _INDEX_BYTES = 48_000
 _SCAN_WINDOWS = 1 << 16
+_WORD_CODE_BYTES = 5
 
 
 @dataclass(frozen=True)
 class _Deal:
-    """How windows go to shards: by anchors of ``anchor`` bytes, of which those within ``tile`` bytes stay together."""
+    """How windows go to shards: by anchors of ``anchor`` symbols, of which those within a ``tile`` stay together."""
 
     window: int
     anchor: int
     tile: int
     shard_bytes: int
+    symbol_bytes: int
+
+    @staticmethod
+    def coarsest(window: int, shard_bytes: int, symbol_bytes: int = 1) -> _Deal:
+        return _Deal(window, max(window // 4, 1), 4096 // symbol_bytes, shard_bytes, symbol_bytes)
 
     @property
     def is_finest(self) -> bool:
@@ -57,6 +66,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    report_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``repeated_spans``, and with what is left without them as ``kept_bytes`` and ``kept_text``.
 
@@ -64,17 +74,28 @@ def remove_repeated_passages(
     in any row including its own. All occurrences go, the first too, and a repeated row is a copy like any other.
     Spans are the maximal removed runs, in order, from byte ``start`` up to ``end``. A cut may split a character, whose
     rest is U+FFFD in ``kept_text``. A null text gives no spans and empty remains.
+
+    A repeat of many short words can be too short to go. With ``report_words``, ``repeated_word_spans`` marks each word
+    in a run of that many words that also starts elsewhere, removed or not. These spans count words, which are split at
+    ASCII white space and compared by 40-bit hashes. The report costs a second search and changes no other column.
     """
     if min_length < 1 or not 0 < shard_bytes <= SHARD_BYTES:
         raise ValueError(f"min_length must be positive, and shard_bytes between 1 and {SHARD_BYTES}")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     key, data = document_key(id_column, text_column), utf8_of(text_column)
     strings = docs.select(key.alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    found = _spans_by_key(strings, _Deal(min_length, max(min_length // 4, 1), 4096, shard_bytes))
+    found = _spans_by_key(strings, _Deal.coarsest(min_length, shard_bytes))
+    if report_words:
+        found = checkpointed(found.join(_word_spans_by_key(strings, report_words, shard_bytes), "key", "full"))
 
     def remains(facts: Column) -> dict[str, Column]:
         spans = F.coalesce(facts["spans"], F.array())
         kept = _without(data, spans)
-        return {"repeated_spans": spans, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
+        outputs = {"repeated_spans": spans, "kept_bytes": kept.cast("binary"), "kept_text": F.make_valid_utf8(kept)}
+        if report_words:
+            outputs["repeated_word_spans"] = F.coalesce(facts["word_spans"], F.array())
+        return outputs
 
     return join_outputs(docs, key, found, remains)
 
@@ -93,20 +114,53 @@ def _without(data: Column, spans: Column) -> Column:
 
 @keeps_only_result
 def _spans_by_key(strings: DataFrame, deal: _Deal) -> DataFrame:
-    spans = merge_spans(_repeated_spans(strings, deal), "key")
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return _listed(_repeated_spans(strings, deal), "spans")
+
+
+@keeps_only_result
+def _word_spans_by_key(strings: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    coded = checkpointed(strings.withColumn("data", map_texts(F.col("data"), _word_codes, "binary")))
+    return _listed(_repeated_spans(coded, _Deal.coarsest(min_words, shard_bytes, _WORD_CODE_BYTES)), "word_spans")
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as the codes of its words, end to end. A code sums the hashes of a word's bytes with their places."""
+    data, offsets = bytes_of(texts)
+    spaced = np.insert(data, offsets, ord(" "))
+    in_word = (spaced != ord(" ")) & ((spaced < ord("\t")) | (spaced > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word)).reshape(-1, 2).T
+    lengths = ends - starts
+    hashes = np.add.reduceat(mix(ranges(0, lengths) << 8 | spaced[in_word]), offsets_of(lengths)[:-1])
+    codes = hashes.view(np.uint8).reshape(-1, 8)[:, :_WORD_CODE_BYTES].tobytes()
+    bounds = np.searchsorted(starts, offsets + np.arange(len(offsets))) * _WORD_CODE_BYTES
+    return pa.array([codes[first:end] for first, end in pairwise(bounds)], pa.binary())
+
+
+def _symbols_of(strings: pa.Array, symbol_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``symbol_bytes`` bytes of the strings as one integer, and each string's offset among those."""
+    data, offsets = bytes_of(strings)
+    if symbol_bytes == 1:
+        return data, offsets
+    padded = np.pad(data.reshape(-1, symbol_bytes), ((0, 0), (0, 8 - symbol_bytes)))
+    return padded.ravel().view(np.uint64), offsets // symbol_bytes
+
+
+def _listed(spans: DataFrame, name: str) -> DataFrame:
+    """For each ``key``, the maximal runs that its spans cover, in order, as the array ``name``."""
+    merged = merge_spans(spans, "key")
+    return merged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
 
 
 def _repeated_spans(strings: DataFrame, deal: _Deal) -> DataFrame:
     """Spans, maybe overlapping, that cover the repeated windows of ``data``; a row stands for ``copies`` strings."""
     stretches = _stretches(strings, deal)
-    crowded = None if deal.is_finest else _crowded_shards(stretches, deal.shard_bytes)
+    crowded = None if deal.is_finest else _crowded_shards(stretches, deal.shard_bytes // deal.symbol_bytes)
     if crowded is None or crowded.isEmpty():
-        marks = _long_matches(stretches, deal.window)
+        marks = _long_matches(stretches, deal)
     else:
         shards = Groups(stretches, "shard", "key")
         again = _repeated_spans(checkpointed(_distinct(shards.join(crowded, "left_semi"))), deal.finer())
-        marks = _long_matches(shards.join(crowded, "left_anti"), deal.window).unionByName(again)
+        marks = _long_matches(shards.join(crowded, "left_anti"), deal).unionByName(again)
     places = Groups(stretches.select("digest", "key", F.col("start").alias("offset")), "digest", "key")
     placed = places.look_up(marks.withColumnRenamed("key", "digest"))
     return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
@@ -118,7 +172,8 @@ def _stretches(strings: DataFrame, deal: _Deal) -> DataFrame:
 
     def cut_from(whole: Column) -> Column:
         def with_data(place: Column) -> Column:
-            return place.withField("data", whole.substr(place["start"] + 1, place["size"]))
+            start, size = place["start"] * deal.symbol_bytes, place["size"] * deal.symbol_bytes
+            return place.withField("data", whole.substr(start + 1, size))
 
         return F.transform("places", with_data)
 
@@ -149,7 +204,7 @@ def _stretch_places(strings: DataFrame, deal: _Deal) -> DataFrame:
 def _anchor_runs(batches: Iterable[pa.RecordBatch], deal: _Deal) -> Iterator[pa.RecordBatch]:
     """The runs of windows that have one ``anchor``, and whether it ``recurs`` in the run or in copies of it."""
     for batch in batches:
-        data, offsets = bytes_of(batch["data"])
+        data, offsets = _symbols_of(batch["data"], deal.symbol_bytes)
         window_ends = np.maximum(offsets[1:] - deal.window + 1, offsets[:-1])
         edges = np.union1d(offsets, window_ends)
         for first in range(0, len(data) - deal.window + 1, _SCAN_WINDOWS):
@@ -193,17 +248,21 @@ def _distinct(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("shard", F.col("digest").alias("key"), "data").agg(F.sum("copies").alias("copies"))
 
 
-def _long_matches(stretches: DataFrame, min_length: int) -> DataFrame:
-    """For each stretch's digest as ``key``, the spans covered by matches of ``min_length`` bytes within its shard."""
+def _long_matches(stretches: DataFrame, deal: _Deal) -> DataFrame:
+    """For each stretch's digest as ``key``, the spans covered by matches of a whole window within its shard."""
 
     def mark(shards: pa.RecordBatch) -> pa.RecordBatch:
-        text, offsets = terminated(*bytes_of(shards["data"]))
+        symbols, offsets = _symbols_of(shards["data"], deal.symbol_bytes)
+        if deal.symbol_bytes > 1:
+            # The index packs several symbols into a sort key, so it takes wide ones by their rank.
+            symbols = np.unique_inverse(symbols).inverse_indices
+        text, offsets = terminated(symbols, offsets)
         # A stretch with copies is indexed once; it matches them up to its end.
         copy_ends = np.repeat(np.where(shards["copies"].to_numpy() > 1, offsets[1:] - 1, 0), np.diff(offsets))
         lengths = np.maximum(RunIndex.build(text).match_ends(text), copy_ends) - np.arange(len(text))
-        starts, ends = np.flatnonzero(np.diff(lengths >= min_length, prepend=False)).reshape(-1, 2).T
+        starts, ends = np.flatnonzero(np.diff(lengths >= deal.window, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(offsets, starts, "right") - 1
-        spans = {"start": starts - offsets[owners], "end": ends - offsets[owners] + min_length - 1}
+        spans = {"start": starts - offsets[owners], "end": ends - offsets[owners] + deal.window - 1}
         return pa.record_batch({"key": shards["key"].take(owners), **spans})
 
     return map_groups(_distinct(stretches), "shard", mark, "key binary, start long, end long", _INDEX_BYTES)

@@ -86,6 +86,57 @@ def test_the_summary_tells_the_input_size_from_the_loss_and_counts_bytes_not_wor
     assert tuples_of(summary, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
+def test_the_summary_reports_a_repeat_of_fifty_words_that_is_too_short_to_remove(spark, tmp_path):
+    # Made up for the test: passages of 55, 50 and 49 words, all under 400 bytes, each quoted by two documents.
+    passages = [" ".join(f"{words}-{n}" for n in range(words)) for words in (55, 50, 49)]
+    texts = [f"{prose(n, 40)} {passage} {prose(n + 10, 40)}" for n, passage in enumerate(passages * 2)]
+    texts += [prose("clean", 500), None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    summary = repeated_passage_removal(spark, str(tmp_path))
+    expected = [(n, 0, words) for n, words in enumerate([55, 50, 0, 55, 50, 0, 0, 0])]
+    assert tuples_of(summary, "doc_id", "n_removed", "n_repeated_words") == expected
+
+
+def assert_words_like_brute_force(result, rows, length):
+    def windows_of(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+    counts = Counter(window for _, text in rows for window in windows_of(text))
+    for row in passed_through(result):
+        windows = windows_of(row["text"])
+        marks = bytearray(len(windows) + length)
+        for start, window in enumerate(windows):
+            if counts[window] > 1:
+                marks[start : start + length] = b"\1" * length
+        spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", marks)]
+        assert row["repeated_word_spans"] == spans
+
+
+def test_reported_words_equal_brute_force_and_leave_the_removal_alone(spark):
+    base, quote, opening, closing = prose("base", 2000), prose("quote", 50), prose("opening", 52), prose("closing", 49)
+    texts = [prose(1, 100), prose(2, 100), base, edited(base, 1, 30), quote, quote.replace(" ", " \r\n\t\v\f")]
+    texts += [quote.upper(), quote.replace(" ", "\xa0", 1), "x " * 50, "y " * 51, f"{prose(3, 50)} and {prose(3, 50)}"]
+    texts += [f"{opening} form{n} {quote}" if n % 2 else f"from{n} {closing} to{n}" for n in range(400)]
+    rows = with_odd_rows([*texts, "z" * 500])
+    result = remove_repeated_passages(documents(spark, rows), report_words=50)
+    assert_words_like_brute_force(result, rows, 50)
+    assert_like_brute_force(result, rows, 400)
+
+
+def test_overfull_shards_of_words_are_dealt_again_with_the_same_report(spark):
+    passage = prose("passage", 40)
+    texts = [f"{prose(n, 10)} {edited(passage, n, n % 3)} {prose(-n - 0.5, 10)}" for n in range(120)]
+    rows = list(enumerate([*texts, *("z " * n for n in range(20, 30))]))
+    result = remove_repeated_passages(documents(spark, rows), 1000, shard_bytes=600, report_words=24)
+    assert_words_like_brute_force(result, rows, 24)
+
+
+def test_a_report_needs_at_least_one_word(spark):
+    with pytest.raises(ValueError, match="report_words"):
+        remove_repeated_passages(documents(spark, []), report_words=0)
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="min_length"):
         remove_repeated_passages(documents(spark, []), 0)
